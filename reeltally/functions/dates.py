@@ -45,8 +45,9 @@ def moment(value: datetime) -> Column:
 
 
 def to_micros(column: str) -> Column:
-    """Microseconds on the wall clock since 1970."""
-    return F.timestamp_diff("MICROSECOND", moment(_EPOCH), column)
+    """Microseconds on the wall clock since 1970. `timestamp_diff` would apply the session's zone."""
+    seconds = (F.col(column) - moment(_EPOCH)).cast("decimal(18,6)")
+    return (seconds * 1_000_000).cast("bigint")
 
 
 def from_micros(micros: Column) -> Column:

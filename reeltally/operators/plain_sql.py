@@ -51,3 +51,11 @@ LIKED_PAIRS = """
 liked AS (
     SELECT DISTINCT movie_id, user_id FROM ratings
     WHERE movie_id IS NOT NULL AND user_id IS NOT NULL AND rating IN (4, 5))"""
+
+RATED_EVENTS = """
+rated_events AS (SELECT DISTINCT * FROM rating_feed WHERE rating IS NOT NULL)"""
+
+REVISIONS = f"""
+revisions AS (
+    SELECT movie_id, user_id, rating, rating_date, event_id FROM rating_feed
+    WHERE {IS_ATTRIBUTED} AND (rating IS NULL OR rating BETWEEN 1 AND 5))"""

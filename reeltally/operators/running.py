@@ -13,34 +13,32 @@ def with_running(
     keys: Sequence[str],
     chunk: Sequence[str],
     order: Sequence[str],
-    latest: Mapping[str, Column] | None = None,
+    previous: Mapping[str, Column] | None = None,
     counts: Mapping[str, Column] | None = None,
 ) -> DataFrame:
     """Add what a window over `keys`, ordered by `chunk` and then `order`, would add.
 
-    `latest` names columns that carry the last non-null value of an expression forward. `counts`
-    names columns that count the rows so far for which a condition holds. Both include the row
-    itself. `keys` and `chunk` must not be null.
+    `previous` names columns that hold an expression's last non-null value on an earlier row.
+    `counts` names columns that count the rows, up to and including this one, for which a
+    condition holds. Rows with a null in `keys` or `chunk` get no meaningful values.
 
     No task sees more than one chunk of a group: chunks are scanned independently, and a second
     scan over one summary row per chunk supplies what each inherits from those before it.
     """
-    latest, counts = latest or {}, counts or {}
+    previous, counts = previous or {}, counts or {}
     chunk_keys = [*chunk, *keys]
-    so_far = (
-        Window.partitionBy(*chunk_keys)
-        .orderBy(*order)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
+    in_chunk = Window.partitionBy(*chunk_keys).orderBy(*order)
+    so_far = in_chunk.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    earlier_rows = in_chunk.rowsBetween(Window.unboundedPreceding, -1)
     earlier_chunks = (
         Window.partitionBy(*keys).orderBy(*chunk).rowsBetween(Window.unboundedPreceding, -1)
     )
 
     summary, inherited, local, combined = [], [], {}, {}
-    for name, value in latest.items():
+    for name, value in previous.items():
         summary.append(F.max_by(value, F.when(value.isNotNull(), F.struct(*order))).alias(name))
         inherited.append(F.last(name, ignorenulls=True).over(earlier_chunks).alias(f"_from_{name}"))
-        local[name] = F.last(value, ignorenulls=True).over(so_far)
+        local[name] = F.last(value, ignorenulls=True).over(earlier_rows)
         combined[name] = F.coalesce(name, f"_from_{name}")
     for name, condition in counts.items():
         summary.append(F.count_if(condition).alias(name))

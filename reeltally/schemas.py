@@ -15,6 +15,7 @@ _RATING = {
 }
 _TITLE = {"movie_id": T.LongType(), "year_of_release": T.DoubleType(), "title": T.StringType()}
 _POSITION = {"file_name": T.StringType(), "line_no": T.LongType()}
+_REJECTION = {"reason": T.StringType(), "line_text": T.StringType()}
 
 RATING_COLUMNS = list(_RATING)
 
@@ -22,7 +23,9 @@ SHARD = _schema(**_RATING)
 RATINGS = _schema(**_RATING, shard=T.IntegerType())
 TITLES = _schema(**_TITLE)
 LOADED_RATINGS = _schema(file_name=T.StringType(), **_RATING)
-REJECTED_LINES = _schema(**_POSITION, reason=T.StringType(), line_text=T.StringType())
+LOADED_TITLES = _schema(file_name=T.StringType(), **_TITLE)
+REJECTED_RATING_LINES = _schema(**_POSITION, **_REJECTION)
+REJECTED_TITLE_LINES = _schema(file_name=T.StringType(), **_REJECTION)
 TEXT_LINES = _schema(**_POSITION, line_text=T.StringType())
 BYTE_LINES = _schema(**_POSITION, line_bytes=T.BinaryType())
 RATING_FEED = _schema(event_id=T.LongType(), **_RATING, received_at=T.TimestampNTZType())

@@ -30,7 +30,8 @@ class Files:
     """Listings and tiny marker files. Table data never passes through this class."""
 
     def __init__(self, spark: SparkSession):
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._parquet_reader = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
         self._configuration = spark._jsparkSession.sessionState().newHadoopConf()
 
     def _locate(self, path: str):
@@ -56,6 +57,30 @@ class Files:
         system, location = self._locate(join(literal(str(folder)), pattern))
         return _visible(system.globStatus(location) or [])
 
+    def size(self, path: str) -> int:
+        """The bytes in a file, or in all files below a folder."""
+        system, location = self._locate(path)
+        return system.getContentSummary(location).getLength()
+
+    def parquet_types(self, path: str) -> dict[str, str]:
+        """Column types from the footer of a Parquet file, or of a data set's first file."""
+        system, location = self._locate(path)
+        if system.getFileStatus(location).isDirectory():
+            parts = self.children(path)
+            return self.parquet_types(parts[0].path) if parts else {}
+        footer = self._parquet_reader.readFooter(self._configuration, location)
+        return {
+            field.getName(): str(
+                field.getLogicalTypeAnnotation()
+                or (field.getPrimitiveTypeName() if field.isPrimitive() else "GROUP")
+            )
+            for field in footer.getFileMetaData().getSchema().getFields()
+        }
+
+    def make_folder(self, path: str) -> None:
+        system, location = self._locate(path)
+        system.mkdirs(location)
+
     def read_text(self, path: str) -> str:
         system, location = self._locate(path)
         stream = system.open(location)

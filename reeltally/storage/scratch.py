@@ -1,6 +1,9 @@
 """Working storage in the cluster's shared folder, which outlives any executor."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -9,6 +12,8 @@ from reeltally.storage.parquet import store
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_scope: ContextVar[list[str]] = ContextVar("scratch_scope")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a local session may do without one."""
@@ -24,7 +29,23 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new folder in the shared folder that lasts as long as the application."""
-    return Files(spark).make_transient(shared_folder(spark), label)
+    folder = Files(spark).make_transient(shared_folder(spark), label)
+    _scope.get([]).append(folder)
+    return folder
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch folders made inside a block when it ends, as a long-lived stream must."""
+    made: list[str] = []
+    token = _scope.set(made)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        files = Files(spark)
+        for folder in made:
+            files.remove_own(folder)
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:

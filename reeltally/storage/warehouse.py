@@ -56,7 +56,7 @@ class Warehouse:
         self, name: str, location: str, schema: StructType, partition_by: Sequence[str] = ()
     ) -> DataFrame:
         """Create or replace an external table over Parquet files, without copying them."""
-        spark, table = self.spark, self.sql_name(name)
+        spark, files, table = self.spark, Files(self.spark), self.sql_name(name)
         partitions = ", ".join(map(_identifier, partition_by))
         spark.sql(
             f"CREATE DATABASE IF NOT EXISTS {_identifier(self.database)} "
@@ -66,7 +66,7 @@ class Warehouse:
         spark.sql(
             f"CREATE TABLE {table} ({schema.toNullable().toDDL()}) USING parquet "
             + (f"PARTITIONED BY ({partitions}) " if partitions else "")
-            + f"LOCATION {_text(Files(spark).qualified(location))}"
+            + f"LOCATION {_text(files.qualified(location))}"
         )
         if partitions:
             with session_settings(spark, {"spark.sql.hive.gatherFastStats": "false"}):

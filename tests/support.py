@@ -1,6 +1,7 @@
 """Helpers that write small tables and compare results."""
 
 import math
+from inspect import getmodule
 from pathlib import Path
 
 import duckdb
@@ -60,7 +61,8 @@ def assert_matches_sql(frame, statement: str, data_dir: str) -> None:
 
 def stated_queries(queries, plain_sql) -> list[str]:
     """The names of a module's queries that have a plain SQL statement."""
-    return [name for name in vars(queries) if name.islower() and hasattr(plain_sql, name.upper())]
+    own = [name for name, value in vars(queries).items() if getmodule(value) is queries]
+    return [name for name in own if hasattr(plain_sql, name.upper())]
 
 
 def final_plan(frame) -> str:
