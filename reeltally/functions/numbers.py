@@ -1,5 +1,7 @@
 """Sums and means that stay exact, whatever the ratings' size and the order of addition."""
 
+from fractions import Fraction
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -12,6 +14,11 @@ def quotient(dividend: Column, divisor: int) -> Column:
     return F.call_function("div", dividend, F.lit(divisor))
 
 
+def share_of(count: str, share: Fraction) -> Column:
+    """The least whole number that is at least `share` of a count, without float error."""
+    return quotient(F.col(count) * share.numerator + (share.denominator - 1), share.denominator)
+
+
 def exact_sum(column: str) -> Column:
     """Aggregate: the sum of a bigint column as a decimal; null if there is no value.
 

@@ -1,0 +1,115 @@
+"""The few NumPy routines that run inside tasks, each on a bounded piece of the data."""
+
+import sys
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
+
+# The routines travel with their tasks, so executors don't need this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+_VALUE_BITS = 7
+
+
+class _Baskets:
+    """One side of a tile: its entries, basket by basket, in the order of their items' codes."""
+
+    def __init__(self, tile: pa.Table, side: str):
+        encoded = pc.dictionary_encode(pa.array(_flat(tile[f"items_{side}"])))
+        codes = encoded.indices.to_numpy().astype(np.int64)
+        self.items = encoded.dictionary.to_numpy()
+        self.needs = np.empty(len(self.items), dtype=np.int64)
+        self.needs[codes] = _flat(tile[f"needs_{side}"])
+        self.lengths = pc.list_value_length(tile[f"items_{side}"]).to_numpy()
+        self.ends = np.cumsum(self.lengths)
+        baskets = np.repeat(np.arange(tile.num_rows), self.lengths)
+        order = np.argsort(baskets * len(self.items) + codes, kind="stable")
+        self.codes = codes[order]
+        has_values = f"values_{side}" in tile.column_names
+        self.values = _flat(tile[f"values_{side}"])[order] if has_values else None
+
+
+def multiply_tile(tile: pa.Table) -> pa.Table:
+    """One tile of `operators.overlap`: sum over its baskets, and keep the cells that can qualify.
+
+    Each product is one integer, made of its cell and its two values, so that a plain sort brings
+    the products of a cell together.
+    """
+    left = _Baskets(tile, "a")
+    if tile["block_a"][0] == tile["block_b"][0]:
+        # A basket meets itself, and each entry pairs up with those after it.
+        right, first = left, np.arange(len(left.codes)) + 1
+    else:
+        right = _Baskets(tile, "b")
+        first = np.repeat(right.ends - right.lengths, left.lengths)
+    partners = np.repeat(right.ends, left.lengths) - first
+
+    has_values = left.values is not None
+    left_terms, right_terms = left.codes * len(right.items), right.codes
+    if has_values:
+        left_terms = ((left_terms << _VALUE_BITS) + left.values) << _VALUE_BITS
+        right_terms = (right_terms << 2 * _VALUE_BITS) + right.values
+    products = right_terms[_ranges(first, partners)]
+    products += np.repeat(left_terms, partners)
+    products.sort()
+
+    cells = products >> 2 * _VALUE_BITS if has_values else products
+    starts = np.flatnonzero(np.diff(cells, prepend=-1))
+    shared = np.diff(starts, append=len(cells))
+    a, b = np.divmod(cells[starts], len(right.items))
+    need_a, need_b = left.needs[a], right.needs[b]
+    keep = (shared >= np.maximum(need_a, need_b)) | (np.minimum(need_a, need_b) == 0)
+    shared = shared[keep]
+    result = {"item_a": left.items[a[keep]], "item_b": right.items[b[keep]], "shared": shared}
+    if has_values:
+        kept = products[_ranges(starts[keep], shared)]
+        x, y = (kept >> _VALUE_BITS) % 2**_VALUE_BITS, kept % 2**_VALUE_BITS
+        terms = {"sum_a": x, "sum_b": y, "squares_a": x * x, "squares_b": y * y, "products": x * y}
+        offsets = np.cumsum(shared) - shared
+        result |= {name: np.add.reduceat(term, offsets) for name, term in terms.items()}
+    return pa.table(result)
+
+
+def solve_ridge(equations: pa.Array, penalties: list[float]) -> pa.Array:
+    """Solve one small ridge regression per row, given as upper triangle and right-hand side."""
+    size = len(penalties)
+    rows, columns = np.triu_indices(size)
+    packed = _flat(equations).reshape(len(equations), len(rows) + size)
+    matrices = np.empty((len(packed), size, size))
+    matrices[:, rows, columns] = matrices[:, columns, rows] = packed[:, : len(rows)]
+    solutions = np.linalg.solve(matrices + np.diag(penalties), packed[:, len(rows) :, None])
+    return _lists(solutions[:, :, 0])
+
+
+def multiply_rows(vectors: pa.Array, matrix: np.ndarray) -> pa.Array:
+    """Multiply each row vector by a small matrix."""
+    return _lists(_flat(vectors).reshape(len(vectors), len(matrix)) @ matrix)
+
+
+def triangular_factor(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Reduce a partition's rows of a tall matrix to the rows of R in its QR decomposition."""
+    factor = []
+    for batch in batches:
+        rows = _flat(batch["vector"]).reshape(batch.num_rows, -1)
+        factor = np.linalg.qr(np.vstack([*factor, rows]), mode="r")
+    if len(factor):
+        yield pa.record_batch({"vector": factor.tolist()})
+
+
+def _flat(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return pc.list_flatten(lists).to_numpy()
+
+
+def _lists(rows: np.ndarray) -> pa.Array:
+    offsets = np.arange(len(rows) + 1, dtype=np.int32) * rows.shape[1]
+    return pa.ListArray.from_arrays(offsets, rows.ravel())
+
+
+def _ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The ranges of the given starts and lengths, one after the other."""
+    indices = np.repeat(starts - np.cumsum(lengths) + lengths, lengths)
+    indices += np.arange(len(indices))
+    return indices

@@ -1,17 +1,19 @@
 """Working storage in the cluster's shared folder, which outlives any executor."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from reeltally.storage.files import Files, join
 from reeltally.storage.parquet import store
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_STEPS_PER_PLAN = 3
+
 _scope: ContextVar[list[str]] = ContextVar("scratch_scope")
 
 
@@ -57,11 +59,10 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return store(rows, join(scratch_folder(rows.sparkSession, label), "rows"))
 
 
-def materialize_measured(rows: DataFrame, label: str, **metrics: Column) -> tuple[DataFrame, dict]:
-    """`materialize`, with whole-table aggregates taken during the write instead of a second scan.
-
-    A retried task may be counted twice, so use the figures to size work, never in a result.
-    """
-    observation = Observation()
-    observed = rows.observe(observation, *[value.alias(name) for name, value in metrics.items()])
-    return materialize(observed, label), observation.get
+def iterate(step: Callable[[DataFrame], DataFrame], state: DataFrame, times: int) -> DataFrame:
+    """Apply `step` repeatedly and return the stored result, cutting the lineage on the way."""
+    for done in range(1, times + 1):
+        state = step(state)
+        if done % _STEPS_PER_PLAN == 0 and done < times:
+            state = materialize(state, "iteration")
+    return materialize(state, "iteration")
