@@ -51,7 +51,7 @@ def current_ratings(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 def merge_rating_feed(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the current ratings, then apply the feed's additions, revisions and withdrawals."""
-    table = ratings.rating_table(spark, Warehouse(spark, out_dir).path("merged_ratings"))
+    table = ratings.rating_table(spark, Warehouse(spark, out_dir).path(ratings.MERGED_RATINGS))
     ratings.load_ratings(table, read_table(spark, data_dir, "ratings"))
     ratings.merge_feed(table, read_table(spark, data_dir, "rating_feed"))
     return table.read()
@@ -61,7 +61,7 @@ def merge_title_changes(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Store the catalog, then apply its edits."""
-    table = catalog.title_table(spark, Warehouse(spark, out_dir).path("merged_titles"))
+    table = catalog.title_table(spark, Warehouse(spark, out_dir).path(catalog.MERGED_TITLES))
     catalog.load_titles(table, read_table(spark, data_dir, "titles"))
     catalog.merge_changes(table, read_table(spark, data_dir, "title_changes"))
     return table.read().drop("changed_at")
@@ -89,7 +89,7 @@ def refresh_title_summary(
 ) -> DataFrame:
     """Summarize the ratings once, then add the feed month by month to the stored totals."""
     history, titles, feed = read_tables(spark, data_dir, "ratings", "titles", "rating_feed")
-    totals = summaries.totals_table(spark, Warehouse(spark, out_dir).path("title_totals"))
+    totals = summaries.totals_table(spark, Warehouse(spark, out_dir).path(summaries.TITLE_TOTALS))
     totals.replace(title_totals(history, titles))
     summaries.add_monthly_deliveries(totals, feed, titles)
     return present(totals.read())

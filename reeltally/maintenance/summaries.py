@@ -12,6 +12,8 @@ from reeltally.operators.summary import TITLE_KEY
 from reeltally.operators.votes import current_votes
 from reeltally.storage.keyed_table import KeyedTable
 
+TITLE_TOTALS = "title_totals"
+
 _TOTALS_SCHEMA = "title string, year_of_release int, votes_number bigint, rating_total decimal(38,0)"
 
 

@@ -4,7 +4,7 @@ import pytest
 
 from reeltally.session import build_session
 from tests import awkward
-from tests.support import write_tables
+from tests.support import write_files, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -42,6 +42,14 @@ def awkward_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("awkward"), **awkward.tables())
 
 
+@pytest.fixture(scope="session")
+def raw_dir(tmp_path_factory):
+    """The awkward rating and title lines as a delivery of plain files."""
+    tables = awkward.tables()
+    lines = tables["rating_lines"] + tables["title_lines"]
+    return write_files(tmp_path_factory.mktemp("raw") / "new delivery", lines)
+
+
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"))

@@ -1,8 +1,12 @@
 """Helpers that write small tables and compare results."""
 
 import math
+from contextlib import contextmanager
 from inspect import getmodule
+from itertools import count, groupby
+from operator import itemgetter
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
@@ -22,6 +26,40 @@ def write_tables(folder, **rows_by_table) -> str:
     return str(folder)
 
 
+def write_files(folder, lines) -> str:
+    """Write rows of file name, line number and text or bytes as plain files."""
+    Path(folder).mkdir(parents=True, exist_ok=True)
+    for name, numbered in groupby(sorted(lines), key=itemgetter(0)):
+        raw = [line if isinstance(line, bytes) else line.encode() for _, _, line in numbered]
+        Path(folder, name).write_bytes(b"".join(line + b"\n" for line in raw))
+    return str(folder)
+
+
+def data_files(folder) -> dict[Path, int]:
+    """The Parquet files below a folder with their times of change."""
+    return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("part-*.parquet")}
+
+
+class Stopped(Exception):
+    """Stands in for a crash."""
+
+
+@contextmanager
+def stopping(owner, method: str, calls=(1,), after_running: bool = False):
+    """Make the numbered `calls` of a method raise `Stopped`, before or after it has run."""
+    original, counter = getattr(owner, method), count(1)
+
+    def replacement(*arguments, **options):
+        if next(counter) not in calls:
+            return original(*arguments, **options)
+        if after_running:
+            original(*arguments, **options)
+        raise Stopped
+
+    with patch.object(owner, method, replacement):
+        yield
+
+
 def run_sql(statement: str, data_dir: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows of a DuckDB statement over the tables of a data folder."""
     with duckdb.connect() as database:
