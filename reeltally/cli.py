@@ -16,6 +16,7 @@ from reeltally.plans import build, end_to_end, publish
 from reeltally.session import build_session
 from reeltally.sources.shards import SHARD_PATTERN, read_mixed_shards
 from reeltally.sources.tables import Sources, read_table
+from reeltally.sources.text import list_files, read_lines
 from reeltally.storage.parquet import read_parquet
 from reeltally.storage.warehouse import Warehouse
 from reeltally.streaming.base import StreamJob, read_feed
@@ -72,7 +73,8 @@ def _load_titles(warehouse: Warehouse, options: Options) -> DataFrame:
 
 def _flatten(warehouse: Warehouse, options: Options) -> DataFrame:
     """Convert sectioned rating files to flat CSV."""
-    return flat.flatten_sections(options.raw, warehouse)
+    csv_files = list_files(warehouse.spark, flat.flatten_sections(options.raw, warehouse))
+    return read_lines(warehouse.spark, csv_files).select("file_name", "line_text")
 
 
 def _load_csv(warehouse: Warehouse, options: Options) -> DataFrame:

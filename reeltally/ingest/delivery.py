@@ -7,7 +7,7 @@ from pyspark.sql.types import StructType
 
 from reeltally import schemas
 from reeltally.ingest.outcomes import LOADED, REJECTED, outcome_folder, write_outcomes
-from reeltally.ingest.sections import parse_ratings, read_body_lines
+from reeltally.ingest.sections import load_rating_files
 from reeltally.ingest.titles import read_titles
 from reeltally.sources.text import list_files
 from reeltally.storage.day_table import DAY, DayTable
@@ -53,22 +53,23 @@ def ingest_delivery(raw_dir: str, warehouse: Warehouse) -> Delivery:
 
 def load_ratings(raw_dir: str, warehouse: Warehouse) -> DataFrame:
     """Load the rating files into `typed_ratings`, and their bad lines into `rejected_ratings`."""
-    spark = warehouse.spark
-    parsed = parse_ratings(read_body_lines(spark, rating_files(spark, raw_dir)))
-    return _store(parsed, warehouse, "ratings", schemas.LOADED_RATINGS, schemas.REJECTED_RATING_LINES)
+    spark, path = warehouse.spark, warehouse.path("ratings_per_file")
+    load_rating_files(spark, rating_files(spark, raw_dir), path)
+    _register(warehouse, "rejected_ratings", path, REJECTED, schemas.REJECTED_RATING_LINES)
+    return _register(warehouse, "typed_ratings", path, LOADED, schemas.LOADED_RATINGS)
 
 
 def load_titles(raw_dir: str, warehouse: Warehouse) -> DataFrame:
     """Load the catalog files into `typed_titles`, and their bad lines into `rejected_titles`."""
-    parsed = read_titles(warehouse.spark, title_files(warehouse.spark, raw_dir))
-    typed = _store(parsed, warehouse, "titles", schemas.LOADED_TITLES, schemas.REJECTED_TITLE_LINES)
+    spark, path = warehouse.spark, warehouse.path("titles_per_file")
+    parsed = read_titles(spark, title_files(spark, raw_dir))
+    write_outcomes(parsed, path, schemas.LOADED_TITLES, schemas.REJECTED_TITLE_LINES)
+    _register(warehouse, "rejected_titles", path, REJECTED, schemas.REJECTED_TITLE_LINES)
+    typed = _register(warehouse, "typed_titles", path, LOADED, schemas.LOADED_TITLES)
     return typed.drop("file_name")
 
 
-def _store(
-    parsed: DataFrame, warehouse: Warehouse, kind: str, loaded: StructType, rejected: StructType
+def _register(
+    warehouse: Warehouse, table: str, path: str, outcome: str, schema: StructType
 ) -> DataFrame:
-    path = warehouse.path(f"{kind}_per_file")
-    write_outcomes(parsed, path, loaded, rejected)
-    warehouse.register(f"rejected_{kind}", outcome_folder(path, REJECTED), rejected, ["file_name"])
-    return warehouse.register(f"typed_{kind}", outcome_folder(path, LOADED), loaded, ["file_name"])
+    return warehouse.register(table, outcome_folder(path, outcome), schema, ["file_name"])

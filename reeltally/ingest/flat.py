@@ -4,35 +4,43 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reeltally import schemas
-from reeltally.functions.parsing import DAY, INTEGER, matches, unpadded
+from reeltally.functions.parsing import is_record, record_values, section_key, unpadded
 from reeltally.ingest.delivery import rating_files
-from reeltally.ingest.sections import read_body_lines
-from reeltally.sources.text import list_files, number_lines, read_lines, write_lines
-from reeltally.storage.parquet import write_parquet
+from reeltally.ingest.outcomes import LOADED, make_outcome_folders, outcome_folder, outcome_of
+from reeltally.sources.text import list_files, numbered_lines, read_lines, write_pieces
+from reeltally.storage.parquet import write_runs
 from reeltally.storage.scratch import materialize
 from reeltally.storage.warehouse import Warehouse
 
 FLAT_CSV = "flat_csv"
-HEADERLESS_LINES = "headerless_lines"
 FLAT_RATINGS = "flat_ratings"
 REFUSED_FILES = "refused_files"
 
 
-def flatten_sections(raw_dir: str, warehouse: Warehouse) -> DataFrame:
-    """Write each sectioned rating file as CSV under `flat_csv`, and return the written lines.
+def flatten_sections(raw_dir: str, warehouse: Warehouse) -> str:
+    """Write each sectioned rating file as CSV under `flat_csv`, and return the folder of the CSV.
 
     Every line is put behind its section's key as it is. Nothing is checked or quoted, which is
-    why the lines are written as text. Lines above a file's first header go to `headerless_lines`.
+    why the lines are written as text. Lines above a file's first header are rejected unchanged.
     """
-    spark, csv_dir = warehouse.spark, warehouse.path(FLAT_CSV)
-    body = materialize(read_body_lines(spark, rating_files(spark, raw_dir)), "body-lines")
-    has_header = F.col("section").isNotNull()
-    warehouse.replace(HEADERLESS_LINES, body.where(~has_header).select(*schemas.TEXT_LINES.names))
-    csv_line = F.concat("section", F.lit(","), unpadded(F.col("line_text")))
-    write_lines(body.where(has_header).withColumn("line_text", csv_line), csv_dir)
-    return number_lines(read_lines(spark, list_files(spark, csv_dir))).select(
-        "file_name", F.col("line_no").alias("row_no"), F.col("line_text").alias("csv_line")
-    )
+    spark, path, text = warehouse.spark, warehouse.path(FLAT_CSV), F.col("line_text")
+    csv_line = F.concat("section", F.lit(","), unpadded(text))
+    with numbered_lines(spark, rating_files(spark, raw_dir), section_key(text)) as lines:
+        body = lines.where(section_key(text).isNull()).withColumns(
+            {"outcome": outcome_of(F.isnotnull("section")), "line_text": F.coalesce(csv_line, text)}
+        )
+        write_pieces(body, path, ["outcome", "file_name"])
+    make_outcome_folders(spark, path)
+    return outcome_folder(path, LOADED)
+
+
+def flattened_lines(warehouse: Warehouse, outcome: str = LOADED) -> DataFrame:
+    """Read back what `flatten_sections` wrote, with the lines of each file numbered."""
+    spark = warehouse.spark
+    files = list_files(spark, outcome_folder(warehouse.path(FLAT_CSV), outcome))
+    with numbered_lines(spark, files) as lines:
+        numbered = lines.select(*schemas.TEXT_LINES.names).toDF("file_name", "row_no", "csv_line")
+        return materialize(numbered, "csv-lines")
 
 
 def load_strictly(csv_dir: str, warehouse: Warehouse) -> DataFrame:
@@ -41,29 +49,22 @@ def load_strictly(csv_dir: str, warehouse: Warehouse) -> DataFrame:
     `refused_files` lists the others, each with its first bad line. The files are scanned once to
     judge them and once to load them, so no output of a refused file ever exists.
     """
-    spark = warehouse.spark
-    lines = read_lines(spark, list_files(spark, csv_dir)).where(F.col("line_text") != "")
-    day = F.substring_index("line_text", ",", -1)
-    is_good = matches(F.col("line_text"), f"{INTEGER},{INTEGER},{INTEGER},({DAY})?") & (
-        (day == "") | day.try_cast("date").isNotNull()
-    )
+    spark, text = warehouse.spark, F.col("line_text")
+    lines = read_lines(spark, list_files(spark, csv_dir)).where(text != "")
     refused = warehouse.replace(
         REFUSED_FILES,
-        lines.where(~is_good)
+        lines.where(~is_record(text, integers=3))
         .groupBy("file_name")
         .agg(
-            F.min_by("line_text", F.struct("part", "offset", "position")).alias("first_bad_line"),
+            F.min_by(text, F.struct("part", "offset", "position")).alias("first_bad_line"),
             F.count("*").alias("bad_lines"),
         ),
     )
-    fields = F.split("line_text", ",")
-    accepted = lines.join(refused, "file_name", "left_anti").select(
-        "file_name",
-        F.get(fields, 0).try_cast("bigint").alias("movie_id"),
-        F.get(fields, 1).try_cast("bigint").alias("user_id"),
-        F.get(fields, 2).try_cast("bigint").alias("rating"),
-        day.try_cast("date").cast("timestamp_ntz").alias("rating_date"),
+    accepted = (
+        lines.join(refused, "file_name", "left_anti")
+        .select("file_name", *record_values(text, 3, wanted=F.lit(True)))
+        .toDF(*schemas.LOADED_RATINGS.names)
     )
     path = warehouse.path(FLAT_RATINGS)
-    write_parquet(accepted, path, ["file_name"])
+    write_runs(accepted, path, ["file_name"])
     return warehouse.register(FLAT_RATINGS, path, schemas.LOADED_RATINGS, ["file_name"])

@@ -1,21 +1,32 @@
 """Storing good and bad lines apart in a single pass over the raw files."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reeltally.storage.files import Files, join
-from reeltally.storage.parquet import write_parquet
+from reeltally.storage.parquet import write_runs
 
 LOADED = "loaded"
 REJECTED = "rejected"
 
 
+def outcome_of(is_good: Column) -> Column:
+    """The partition column that parts good lines from bad ones."""
+    return F.when(is_good, LOADED).otherwise(REJECTED).alias("outcome")
+
+
 def outcome_folder(path: str, outcome: str) -> str:
-    """The part of `write_outcomes`' output that holds one outcome, in a folder per input file."""
+    """The part of a load's output that holds one outcome, in a folder per input file."""
     return join(path, f"outcome={outcome}")
 
 
+def make_outcome_folders(spark: SparkSession, path: str) -> None:
+    """Give readers a folder for each outcome, even one that no line had."""
+    for outcome in (LOADED, REJECTED):
+        Files(spark).make_folder(outcome_folder(path, outcome))
+
+
 def write_outcomes(parsed: DataFrame, path: str, loaded: StructType, rejected: StructType) -> None:
     """Replace `path` with the `loaded` columns of good lines and the `rejected` ones of the rest.
 
@@ -28,8 +39,6 @@ def write_outcomes(parsed: DataFrame, path: str, loaded: StructType, rejected: S
         for name in schema.names
         if name != "file_name"
     ]
-    outcome = F.when(is_good, LOADED).otherwise(REJECTED).alias("outcome")
-    write_parquet(parsed.select(outcome, "file_name", *columns), path, ["outcome", "file_name"])
-    files = Files(parsed.sparkSession)
-    for kind in (LOADED, REJECTED):
-        files.make_folder(outcome_folder(path, kind))
+    rows = parsed.select(outcome_of(is_good), "file_name", *columns)
+    write_runs(rows, path, ["outcome", "file_name"])
+    make_outcome_folders(parsed.sparkSession, path)

@@ -10,8 +10,8 @@ from reeltally import schemas
 from reeltally.functions.dates import day_of
 from reeltally.functions.numbers import or_zero
 from reeltally.ingest.delivery import rating_files
-from reeltally.ingest.outcomes import LOADED, REJECTED, outcome_folder, write_outcomes
-from reeltally.ingest.sections import parse_ratings, read_body_lines
+from reeltally.ingest.outcomes import LOADED, REJECTED, outcome_folder
+from reeltally.ingest.sections import load_rating_files
 from reeltally.retries import retry_once
 from reeltally.storage.commits import CommitLog
 from reeltally.storage.files import literal
@@ -55,14 +55,8 @@ class ResumableIngest:
     def load(self, files: Mapping[str, str]) -> None:
         """Load files as one step, retrying once, and record them as finished."""
         step = self._log.next_number()
-
-        def write() -> None:
-            parsed = parse_ratings(read_body_lines(self.spark, files))
-            write_outcomes(
-                parsed, self._log.folder(step), schemas.LOADED_RATINGS, schemas.REJECTED_RATING_LINES
-            )
-
-        retry_once(f"load step {step}", write)
+        folder = self._log.folder(step)
+        retry_once(f"load step {step}", lambda: load_rating_files(self.spark, files, folder))
         self._log.seal(step, files=list(files))
 
     def ratings(self) -> DataFrame:

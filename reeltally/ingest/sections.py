@@ -1,7 +1,8 @@
 """Sectioned rating text: a header `movie_id:`, then that movie's `user_id,rating,date` lines.
 
-What a line means depends on a header that may be any distance above it. `operators.running`
-carries headers down without giving a whole file or section to one task.
+What a line means depends on a header that may be any distance above it. Headers are carried down
+without giving a whole file or section to one task: by `sources.text` for files, and by
+`operators.running` for tables of `file_name`, `line_no` and `line_text`.
 """
 
 from collections.abc import Mapping
@@ -10,81 +11,45 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reeltally import schemas
+from reeltally.functions import parsing
 from reeltally.functions.numbers import quotient
-from reeltally.functions.parsing import parse_day, parse_integer, section_key, unpadded
+from reeltally.ingest.outcomes import write_outcomes
 from reeltally.operators.running import with_running
-from reeltally.sources.text import number_lines, read_lines
+from reeltally.sources.text import numbered_lines
 from reeltally.storage.scratch import materialize
 
 LINES_PER_CHUNK = 100_000
 
+# The section of a header without a valid id. No id has this many digits.
+_NO_MOVIE = 10**18
 
-def _header_key() -> Column:
-    return section_key(unpadded(F.col("line_text")))
 
+def load_rating_files(spark: SparkSession, files: Mapping[str, str], path: str) -> None:
+    """Replace `path` with the typed good lines and the bad lines of each file."""
+    with numbered_lines(spark, files, _opened_section()) as lines:
+        write_outcomes(_parsed(lines), path, schemas.LOADED_RATINGS, schemas.REJECTED_RATING_LINES)
 
-def _chunked(lines: DataFrame) -> DataFrame:
-    return lines.withColumn("chunk", quotient(F.col("line_no"), LINES_PER_CHUNK))
-
-
-def read_body_lines(spark: SparkSession, files: Mapping[str, str]) -> DataFrame:
-    """The non-header lines of text files, each with its `line_no` and its `section`.
-
-    `section` is the key of the nearest header above, and null before a file's first header.
-    """
-    lines = number_lines(read_lines(spark, files), section=_header_key())
-    return lines.where(_header_key().isNull())
-
-
-def body_lines(lines: DataFrame) -> DataFrame:
-    """Like `read_body_lines`, for a table of `file_name`, `line_no` and `line_text`."""
-    sectioned = with_running(
-        _chunked(lines), ["file_name"], ["chunk"], ["line_no"], {"section": _header_key()}
-    )
-    return sectioned.where(_header_key().isNull()).drop("chunk")
 
-
-def parse_ratings(body: DataFrame) -> DataFrame:
-    """Add the typed rating columns to body lines, and a `reason` to those that cannot be loaded."""
-    line = unpadded(F.col("line_text"))
-    user, rating, day = (F.get("fields", index) for index in range(3))
-    reason = (
-        F.when(line == "", "blank")
-        .when(F.col("section").isNull(), "no_header")
-        .when(F.col("movie_id").isNull(), "bad_header")
-        .when(F.size("fields") != 3, "field_count")
-        .when(F.col("user_id").isNull(), "bad_user")
-        .when(F.col("rating").isNull(), "bad_rating")
-        .when(F.col("rating_date").isNull() & (day != ""), "bad_date")
-    )
-    typed = {
-        "movie_id": parse_integer(F.col("section")),
-        "user_id": parse_integer(user),
-        "rating": parse_integer(rating),
-        "rating_date": parse_day(day),
-    }
-    return (
-        body.withColumn("fields", F.split(line, ",", 4))
-        .withColumns(typed)
-        .withColumn("reason", reason)
-        .drop("fields", "section")
-    )
+def parse_line_table(lines: DataFrame) -> DataFrame:
+    """The non-header rows of a line table with their typed values, or else a `reason`."""
+    return _parsed(_down_each_file(lines, section=_opened_section()))
 
 
 def rejected_lines(lines: DataFrame) -> DataFrame:
     """The lines of a line table that cannot be loaded, unchanged, with position and reason."""
-    parsed = parse_ratings(body_lines(lines))
-    return parsed.where(F.col("reason").isNotNull()).select(*schemas.REJECTED_RATING_LINES.names)
+    rejected = parse_line_table(lines).where(F.col("reason").isNotNull())
+    return rejected.select(*schemas.REJECTED_RATING_LINES.names)
 
 
 def section_index(lines: DataFrame) -> DataFrame:
     """One row per header of a line table: its movie, its length, and which opening it is."""
-    own_header = F.when(_header_key().isNotNull(), F.col("line_no"))
+    outline = lines.select("file_name", "line_no", _opened_section().alias("section"))
+    own_header = F.when(F.col("section").isNotNull(), F.col("line_no"))
     sections = materialize(
-        with_running(_chunked(lines), ["file_name"], ["chunk"], ["line_no"], {"above": own_header})
-        .groupBy("file_name", F.coalesce(own_header, "above").alias("line_no"))
+        _down_each_file(outline, header_above=own_header)
+        .groupBy("file_name", F.coalesce(own_header, "header_above").alias("line_no"))
         .agg(
-            F.max(parse_integer(_header_key())).alias("movie_id"),
+            F.nullif(F.max("section"), F.lit(_NO_MOVIE)).alias("movie_id"),
             (F.count("*") - 1).alias("body_lines"),
         )
         .where(F.col("line_no").isNotNull()),
@@ -99,3 +64,44 @@ def section_index(lines: DataFrame) -> DataFrame:
     )
     occurrence = F.when(F.col("movie_id").isNotNull(), F.col("openings").cast("int"))
     return numbered.select(*sections.columns, occurrence.alias("occurrence"))
+
+
+def _opened_section() -> Column:
+    """The movie that a header names; null for any other line."""
+    key = parsing.section_key(F.col("line_text"))
+    return F.when(key.isNotNull(), F.coalesce(parsing.parse_integer(key), F.lit(_NO_MOVIE)))
+
+
+def _chunked(lines: DataFrame) -> DataFrame:
+    return lines.withColumn("chunk", quotient(F.col("line_no"), LINES_PER_CHUNK))
+
+
+def _down_each_file(lines: DataFrame, **previous: Column) -> DataFrame:
+    carried = with_running(_chunked(lines), ["file_name"], ["chunk"], ["line_no"], previous)
+    return carried.drop("chunk")
+
+
+def _parsed(lines: DataFrame) -> DataFrame:
+    """Judge and type the non-header lines. A good line costs one pattern match."""
+    line, section = F.col("line"), F.col("section")
+    fault = (
+        F.when(~parsing.matches(line, "[^,]*,[^,]*,[^,]*"), "field_count")
+        .when(~line.rlike(rf"\A{parsing.INTEGER},"), "bad_user")
+        .when(~line.rlike(f",{parsing.INTEGER},"), "bad_rating")
+        .otherwise("bad_date")
+    )
+    reason = (
+        F.when(line == "", "blank")
+        .when(section.isNull(), "no_header")
+        .when(section == _NO_MOVIE, "bad_header")
+        .when(~parsing.is_record(line, integers=2), fault)
+    )
+    is_good = F.col("reason").isNull()
+    values = [F.when(is_good, section), *parsing.record_values(line, 2, wanted=is_good)]
+    return (
+        lines.where(parsing.section_key(F.col("line_text")).isNull())
+        .withColumn("line", parsing.unpadded(F.col("line_text")))
+        .withColumn("reason", reason)
+        .withColumns(dict(zip(schemas.RATING_COLUMNS, values)))
+        .drop("line", "section")
+    )

@@ -2,6 +2,7 @@
 
 import sys
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -11,9 +12,33 @@ from pyspark import cloudpickle
 # The routines travel with their tasks, so executors don't need this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# Batches stay limited by their rows. A limit in bytes has Spark measure the batch after each row.
+ARROW_SETTINGS = {"spark.sql.execution.arrow.maxBytesPerBatch": str(2**31 - 1)}
+
 _VALUE_BITS = 7
 
 
+def number_and_carry(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Number the rows of each `split` as their `position`, and fill a null `section` from above.
+
+    The rows of a split must come together and in order, as they do straight from a scan.
+    """
+    split = None
+    for batch in batches:
+        splits = batch["split"].to_numpy()
+        borders = np.flatnonzero(splits[1:] != splits[:-1]) + 1
+        for start, end in pairwise([0, *borders.tolist(), len(splits)]):
+            columns = dict(zip(batch.column_names, batch[start:end].columns))
+            own = columns["section"]
+            if splits[start] != split:
+                split, rows_above, section_above = splits[start], 0, pa.nulls(1, own.type)
+            numbers = np.arange(1, len(own) + 1)
+            source = np.maximum.accumulate(np.where(own.is_valid(), numbers, 0))
+            sections = pa.concat_arrays([section_above, own]).take(source)
+            yield pa.record_batch(columns | {"section": sections, "position": rows_above + numbers})
+            rows_above, section_above = rows_above + len(own), sections[-1:]
+
+
 class _Baskets:
     """One side of a tile: its entries, basket by basket, in the order of their items' codes."""
 

@@ -34,9 +34,12 @@ def with_running(
         Window.partitionBy(*keys).orderBy(*chunk).rowsBetween(Window.unboundedPreceding, -1)
     )
 
+    # A struct turns a hash aggregation into a sort, so it is used only where it is needed.
+    position = F.struct(*order) if len(order) > 1 else F.col(order[0])
+
     summary, inherited, local, combined = [], [], {}, {}
     for name, value in previous.items():
-        summary.append(F.max_by(value, F.when(value.isNotNull(), F.struct(*order))).alias(name))
+        summary.append(F.max_by(value, F.when(value.isNotNull(), position)).alias(name))
         inherited.append(F.last(name, ignorenulls=True).over(earlier_chunks).alias(f"_from_{name}"))
         local[name] = F.last(value, ignorenulls=True).over(earlier_rows)
         combined[name] = F.coalesce(name, f"_from_{name}")

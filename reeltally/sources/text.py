@@ -5,20 +5,25 @@ another in name order. Large files are split over many tasks, except compressed
 which Spark cannot split.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from reeltally.functions.numbers import quotient
-from reeltally.operators.running import with_running
+from reeltally.functions.numbers import or_zero, quotient
+from reeltally.operators.kernels import ARROW_SETTINGS, number_and_carry
+from reeltally.session import session_settings
 from reeltally.storage.files import Files, literal
+from reeltally.storage.scratch import materialize_lookup
 
 LINES_PER_PIECE = 2_000_000
 
 _NAME_PREFIX = "file_name="
-_CHUNKED_LINES = "file_name string, part string, offset bigint, position bigint, line_text string"
+_SPLIT_LINES = "file_name string, part string, offset bigint, position bigint, line_text string"
+_SPLIT_COUNT_SETTING = "spark.sql.files.minPartitionNum"
 
 
 def list_files(spark: SparkSession, folder: str) -> dict[str, str]:
@@ -32,17 +37,15 @@ def list_files(spark: SparkSession, folder: str) -> dict[str, str]:
     return dict(sorted(paths.items()))
 
 
-def file_name_in(spark: SparkSession, folder: str) -> Column:
-    """On a scan of `folder`: the name under which `list_files` lists the row's file."""
+def file_name_in(spark: SparkSession, folder: str, part: str = "_metadata.file_path") -> Column:
+    """The name under which `list_files` lists the file of `folder` that the path `part` is in."""
 
     def decoded(text: Column) -> Column:
         escaped = F.replace(text, F.lit("+"), F.lit("%2B"))
         return F.when(text.contains("%"), F.url_decode(escaped)).otherwise(text)
 
     root = Files(spark).qualified(folder).rstrip("/")
-    entry = F.substring_index(
-        F.substring_index("_metadata.file_path", "/", root.count("/") + 2), "/", -1
-    )
+    entry = F.substring_index(F.substring_index(part, "/", root.count("/") + 2), "/", -1)
     parallel_name = decoded(decoded(F.substr(entry, F.lit(len(_NAME_PREFIX) + 1))))
     return F.when(entry.startswith(_NAME_PREFIX), parallel_name).otherwise(decoded(entry))
 
@@ -53,14 +56,13 @@ def read_lines(spark: SparkSession, files: Mapping[str, str], encoding: str = "U
     Within a `file_name`, the columns `part`, `offset` and `position` give the order of the lines.
     """
     if not files:
-        return spark.createDataFrame([], _CHUNKED_LINES).limit(0)
-    paths = list(files.values())
+        return spark.createDataFrame([], _SPLIT_LINES).limit(0)
     text = F.col("value")
     if encoding != "UTF-8":
         text = F.decode(text.cast("binary"), encoding)
-    scan = spark.read.text([literal(p) for p in paths], lineSep="\n", recursiveFileLookup=True)
-    return scan.select(
-        file_name_in(spark, paths[0].rpartition("/")[0]).alias("file_name"),
+    paths = [literal(path) for path in files.values()]
+    return spark.read.text(paths, lineSep="\n", recursiveFileLookup=True).select(
+        file_name_in(spark, _folder_of(files)).alias("file_name"),
         F.col("_metadata.file_path").alias("part"),
         F.col("_metadata.file_block_start").alias("offset"),
         F.monotonically_increasing_id().alias("position"),
@@ -68,14 +70,51 @@ def read_lines(spark: SparkSession, files: Mapping[str, str], encoding: str = "U
     )
 
 
-def number_lines(lines: DataFrame, **previous: Column) -> DataFrame:
-    """Give the rows of `read_lines` their `line_no`, however their files were split.
+@contextmanager
+def numbered_lines(
+    spark: SparkSession, files: Mapping[str, str], header: Column | None = None
+) -> Iterator[DataFrame]:
+    """The lines of files with their `line_no` and `section`, to be stored within the block.
+
+    `header` is an expression of `line_text` that is null for all but header lines. A line's
+    `section` is its value at the nearest header, looking up the file from the line itself. `piece`
+    tells apart the runs of consecutive lines that were read together, and rises along a file.
 
-    Each keyword adds a column with an expression's last non-null value further up in the file.
+    No line is shuffled. A first scan notes each split's length and last header. From these notes
+    every split learns where it starts, so that the second scan can handle it by itself.
     """
-    chunk, order = ["part", "offset"], ["position"]
-    numbered = with_running(lines, ["file_name"], chunk, order, previous, {"line_no": F.lit(True)})
-    return numbered.drop(*chunk, *order)
+    # Spark sizes splits by the number of cores, which could change between the two scans.
+    splits = spark.conf.get(_SPLIT_COUNT_SETTING, None) or spark.sparkContext.defaultParallelism
+    with session_settings(spark, {_SPLIT_COUNT_SETTING: str(splits), **ARROW_SETTINGS}):
+        section = F.lit(None).cast("boolean") if header is None else header
+        lines = read_lines(spark, files).withColumn("section", section)
+        starts = _split_starts(lines, file_name_in(spark, _folder_of(files), "part"))
+        slim = lines.select(_split_id(), "section", "line_text")
+        yield (
+            slim.mapInArrow(number_and_carry, StructType(list(slim.schema)).add("position", "long"))
+            .join(materialize_lookup(starts, "splits"), "split")
+            .select(
+                "file_name",
+                (F.col("lines_above") + F.col("position")).alias("line_no"),
+                "line_text",
+                F.coalesce("section", "section_above").alias("section"),
+                F.col("lines_above").alias("piece"),
+            )
+        )
+
+
+def write_pieces(lines: DataFrame, folder: str, file_by: Sequence[str] = ("file_name",)) -> None:
+    """Replace `folder` with text files, from lines whose every `piece` is in one partition."""
+    layout = [*file_by, "piece"]
+    (
+        lines.withColumn("piece", F.lpad(F.col("piece").cast("string"), 19, "0"))
+        .sortWithinPartitions(*layout, "line_no")
+        .select(*layout, "line_text")
+        .write.mode("overwrite")
+        .options(partitionOverwriteMode="static", maxRecordsPerFile=0)
+        .partitionBy(*layout)
+        .text(folder, lineSep="\n")
+    )
 
 
 def write_lines(lines: DataFrame, folder: str, lines_per_piece: int = LINES_PER_PIECE) -> None:
@@ -83,14 +122,37 @@ def write_lines(lines: DataFrame, folder: str, lines_per_piece: int = LINES_PER_
 
     A long file is written by many tasks, as numbered pieces in a folder.
     """
-    piece = F.lpad(quotient(F.col("line_no"), lines_per_piece).cast("string"), 19, "0")
-    (
-        lines.withColumn("piece", piece)
-        .repartition("file_name", "piece")
-        .sortWithinPartitions("file_name", "piece", "line_no")
-        .select("file_name", "piece", "line_text")
-        .write.mode("overwrite")
-        .options(partitionOverwriteMode="static", maxRecordsPerFile=0)
-        .partitionBy("file_name", "piece")
-        .text(folder, lineSep="\n")
+    pieces = lines.withColumn("piece", quotient(F.col("line_no"), lines_per_piece))
+    write_pieces(pieces.repartition("file_name", "piece"), folder)
+
+
+def _folder_of(files: Mapping[str, str]) -> str:
+    return next(iter(files.values()), "").rpartition("/")[0] + "/"
+
+
+def _split_id() -> Column:
+    return F.xxhash64("part", "offset").alias("split")
+
+
+def _split_starts(lines: DataFrame, file_name: Column) -> DataFrame:
+    """One row per split: its file, the lines above it, and the section that is open there."""
+    header_position = F.when(F.col("section").isNotNull(), F.col("position"))
+    above = (
+        Window.partitionBy("file_name")
+        .orderBy("part", "offset")
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
+    return (
+        # Grouping by section first keeps this a hash aggregation even if the section is text.
+        lines.groupBy("part", "offset", "section")
+        .agg(F.count("*").alias("lines"), F.max("position").alias("position"))
+        .groupBy("part", "offset")
+        .agg(F.sum("lines").alias("lines"), F.max_by("section", header_position).alias("section"))
+        .withColumn("file_name", file_name)
+        .select(
+            _split_id(),
+            "file_name",
+            or_zero(F.sum("lines").over(above)).alias("lines_above"),
+            F.last("section", ignorenulls=True).over(above).alias("section_above"),
+        )
     )

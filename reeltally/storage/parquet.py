@@ -36,6 +36,12 @@ def write_parquet(
     writer.partitionBy(*partition_by).parquet(path)
 
 
+def write_runs(rows: DataFrame, path: str, partition_by: Sequence[str]) -> None:
+    """`write_parquet` for tasks that each fill only a few partitions, and so need not sort."""
+    with session_settings(rows.sparkSession, {"spark.sql.maxConcurrentOutputFileWriters": "16"}):
+        write_parquet(rows, path, partition_by)
+
+
 def store(rows: DataFrame, path: str) -> DataFrame:
     """Replace `path` with `rows` and return the stored rows."""
     write_parquet(rows, path)

@@ -11,6 +11,7 @@ from reeltally.storage.files import Files, join
 from reeltally.storage.parquet import store
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+MAX_BROADCAST_BYTES = 32 * 2**20
 
 _STEPS_PER_PLAN = 3
 
@@ -23,7 +24,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder
-    if context.master != "local" and not context.master.startswith("local["):
+    if not context.master.startswith("local"):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="reeltally-"))
     return context.getCheckpointDir()
@@ -59,6 +60,16 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return store(rows, join(scratch_folder(rows.sparkSession, label), "rows"))
 
 
+def materialize_lookup(
+    rows: DataFrame, label: str, max_bytes: int = MAX_BROADCAST_BYTES
+) -> DataFrame:
+    """Like `materialize`, and marked for broadcast if the stored table proves small enough."""
+    spark = rows.sparkSession
+    path = join(scratch_folder(spark, label), "rows")
+    stored = store(rows, path)
+    return stored.hint("broadcast") if Files(spark).size(path) <= max_bytes else stored
+
+
 def iterate(step: Callable[[DataFrame], DataFrame], state: DataFrame, times: int) -> DataFrame:
     """Apply `step` repeatedly and return the stored result, cutting the lineage on the way."""
     for done in range(1, times + 1):

@@ -11,9 +11,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from reeltally.ingest import delivery, flat, plain_sql, queries, resumable, sections
+from reeltally.ingest.outcomes import REJECTED
 from reeltally.ingest.resumable import ResumableIngest
 from reeltally.session import session_settings
-from reeltally.sources.text import list_files, number_lines, read_lines, write_lines
+from reeltally.sources.text import list_files, numbered_lines, write_lines
 from reeltally.storage.commits import CommitLog
 from reeltally.storage.lock import RunInProgressError, exclusive_run
 from reeltally.storage.warehouse import Warehouse
@@ -23,6 +24,7 @@ from tests.support import (
     assert_matches_sql,
     assert_same_rows,
     data_files,
+    final_plan,
     rows_of,
     stopping,
     write_files,
@@ -33,12 +35,22 @@ LINES = TABLES["rating_lines"]
 GOOD, BAD = by_hand.good_ratings(LINES), by_hand.bad_positions(LINES)
 
 
-@pytest.mark.parametrize("split_bytes", ["128m", "300"])
-def test_delivery_loads_the_same_however_files_are_split(spark, raw_dir, tmp_path, split_bytes):
+@pytest.fixture(params=[("128m", "10000"), ("300", "7")], ids=["large-splits", "tiny-splits"])
+def any_splits(request, spark):
+    split_bytes, batch_rows = request.param
+    settings = {
+        "spark.sql.files.maxPartitionBytes": split_bytes,
+        "spark.sql.files.openCostInBytes": "0",
+        "spark.sql.execution.arrow.maxRecordsPerBatch": batch_rows,
+    }
+    with session_settings(spark, settings):
+        yield
+
+
+@pytest.mark.usefixtures("any_splits")
+def test_delivery_loads_the_same_however_files_are_split(spark, raw_dir, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path))
-    splits = {"spark.sql.files.maxPartitionBytes": split_bytes, "spark.sql.files.openCostInBytes": "0"}
-    with session_settings(spark, splits):
-        loaded = delivery.ingest_delivery(raw_dir, warehouse)
+    loaded = delivery.ingest_delivery(raw_dir, warehouse)
     assert_same_rows(loaded.ratings.collect(), GOOD)
     rejected = spark.table(warehouse.sql_name("rejected_ratings"))
     assert_same_rows(
@@ -94,10 +106,21 @@ def test_files_written_in_pieces_read_back_in_order(spark, tmp_path):
     lines = LINES + [("_odd:name=1.txt", 1, "a"), ("_odd:name=1.txt", 2, "")]
     table = spark.createDataFrame(lines, "file_name string, line_no long, line_text string")
     write_lines(table, str(tmp_path), lines_per_piece=25)
-    read_back = number_lines(read_lines(spark, list_files(spark, str(tmp_path))))
-    assert_same_rows(read_back.select(*table.columns).collect(), lines)
+    with numbered_lines(spark, list_files(spark, str(tmp_path))) as read_back:
+        assert_same_rows(read_back.select(*table.columns).collect(), lines)
+
 
+def test_lines_are_numbered_without_a_shuffle_on_a_cluster_that_changes_size(spark, raw_dir):
+    with (
+        session_settings(spark, {"spark.sql.files.openCostInBytes": "0"}),
+        numbered_lines(spark, delivery.rating_files(spark, raw_dir)) as lines,
+        session_settings(spark, {"spark.sql.leafNodeDefaultParallelism": "37"}),
+    ):
+        assert_same_rows(lines.select("file_name", "line_no", "line_text").collect(), LINES)
+        assert "ShuffleQueryStage" not in final_plan(lines)
 
+
+@pytest.mark.usefixtures("any_splits")
 def test_flattening_passes_every_line_through(spark, raw_dir):
     warehouse = Warehouse(spark)
     lines = list(by_hand.flattened(LINES))
@@ -106,9 +129,13 @@ def test_flattening_passes_every_line_through(spark, raw_dir):
         for name, rows in groupby((row for row in lines if row[2]), key=lambda row: row[0])
         for row_no, (_, _, line) in enumerate(rows, 1)
     ]
-    assert_same_rows(flat.flatten_sections(raw_dir, warehouse).collect(), expected)
-    headerless = warehouse.read(flat.HEADERLESS_LINES).select("file_name", "line_no")
-    assert_same_rows(headerless.collect(), [row[:2] for row in lines if not row[2]])
+    flat.flatten_sections(raw_dir, warehouse)
+    assert_same_rows(flat.flattened_lines(warehouse).collect(), expected)
+    headerless = [row[:2] for row in lines if not row[2]]
+    assert_same_rows(
+        flat.flattened_lines(warehouse, REJECTED).collect(),
+        [line for line in LINES if line[:2] in headerless],
+    )
 
 
 def test_one_bad_line_refuses_its_whole_file(spark, tmp_path):
@@ -150,9 +177,9 @@ def test_restart_replaces_half_written_output_and_keeps_finished_files(spark, ra
 
 def test_a_failed_step_is_retried_exactly_once(spark, raw_dir, tmp_path):
     ingest = ResumableIngest(spark, str(tmp_path))
-    with stopping(resumable, "write_outcomes", calls=(1, 2)), pytest.raises(Stopped):
+    with stopping(resumable, "load_rating_files", calls=(1, 2)), pytest.raises(Stopped):
         ingest.run(raw_dir)
-    with stopping(resumable, "write_outcomes", after_running=True):
+    with stopping(resumable, "load_rating_files", after_running=True):
         ingest.run(raw_dir)
     _assert_complete(ingest)
 
