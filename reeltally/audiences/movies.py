@@ -11,14 +11,13 @@ from reeltally.operators.joins import splittable
 from reeltally.operators.overlap import both_ways, overlaps
 from reeltally.operators.ranking import top_per_group
 from reeltally.operators.vote_matrix import VoteMatrix
-from reeltally.operators.votes import PAIR, current_votes, liked_pairs, rated_pairs
+from reeltally.operators.votes import liked_pairs, rated_pairs, stored_stars
 from reeltally.storage.scratch import iterate, materialize
 
 
 def similar_movies(ratings: DataFrame, size: int = 10, min_shared: int = 10) -> DataFrame:
     """Each movie's closest movies by the Pearson correlation of their shared raters' votes."""
-    votes = materialize(current_votes(ratings).select(*PAIR, "rating"), "votes")
-    pairs = overlaps(votes, "movie_id", "user_id", min_shared, value="rating")
+    pairs = overlaps(stored_stars(ratings), "movie_id", "user_id", min_shared, value="rating")
     # Whole numbers, so that a covariance of exactly zero is never taken for a positive one.
     n, sum_a, sum_b = (F.col(name).cast("decimal(18,0)") for name in ("shared", "sum_a", "sum_b"))
     covariance = n * F.col("products") - sum_a * sum_b
@@ -73,7 +72,7 @@ def movie_centrality(ratings: DataFrame, steps: int = 10, damping: float = 0.85)
     links = F.count("*")
     value = (1 - damping) + damping * F.sum("outflow")
     outflow = (value / links).alias("outflow")
-    with VoteMatrix(liked_pairs(ratings)) as matrix:
+    with VoteMatrix(materialize(liked_pairs(ratings), "likes")) as matrix:
 
         def two_steps(movies: DataFrame) -> DataFrame:
             users = matrix.per_user(movies, outflow)

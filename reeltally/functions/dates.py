@@ -24,9 +24,9 @@ def known_year(column: str = "year_of_release") -> Column:
     return F.when(has_known_year(column), F.col(column).cast("int"))
 
 
-def decade_of(column: str = "year_of_release") -> Column:
+def decade_of(year: Column | str = "year_of_release") -> Column:
     """An integer year truncated toward zero to tens: 1999 gives 1990, and -15 gives -10."""
-    return F.col(column) - F.col(column) % 10
+    return (quotient(year, 10) * 10).cast("int")
 
 
 def day_of(column: str = "rating_date") -> Column:

@@ -9,7 +9,7 @@ _LIMB = 1_000_000_000
 _RANKING_DECIMALS = 9
 
 
-def quotient(dividend: Column, divisor: int) -> Column:
+def quotient(dividend: Column | str, divisor: int) -> Column:
     """Integer division, truncated toward zero."""
     return F.call_function("div", dividend, F.lit(divisor))
 
@@ -47,8 +47,13 @@ def rounded_mean(total: str, count: str) -> Column:
 
 
 def ranking_value(column: str) -> Column:
-    """A float score as rankings compare it: rounded, so that summation noise cannot break ties."""
-    return F.round(column, _RANKING_DECIMALS)
+    """A float score in whole billionths, so that summation noise cannot break a tie in a ranking.
+
+    `round` would do the same by way of a decimal string, at many times the cost.
+    """
+    shifted = F.col(column) * 10.0**_RANKING_DECIMALS + 0.5
+    nearest = F.rint(shifted)
+    return nearest - (nearest > shifted).cast("int")
 
 
 def noise(*seeds: Column) -> Column:

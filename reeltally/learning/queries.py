@@ -12,7 +12,6 @@ from reeltally.learning.recommender import Recommender
 from reeltally.learning.tastes import TasteModel
 from reeltally.operators.votes import PAIR
 from reeltally.sources.tables import read_table
-from reeltally.storage.scratch import materialize
 from reeltally.storage.warehouse import Warehouse
 
 
@@ -42,9 +41,8 @@ def recommend_movies(spark: SparkSession, data_dir: str, out_dir: str | None = N
     """Store ten `recommendations` per active user, marking those that hit the held-out vote."""
     warehouse = Warehouse(spark, out_dir)
     split = hold_out_latest(read_table(spark, data_dir, "ratings"))
-    training = materialize(split.training, "training")
-    recommender = Recommender.fit(training, warehouse.path("recommender"))
-    lists = recommender.recommend(split.held_out, training)
+    recommender = Recommender.fit(split.training, warehouse.path("recommender"))
+    lists = recommender.recommend(split.held_out, split.training)
     marked = lists.join(split.held_out, PAIR, "left").select(
         *lists.columns, F.col("rating").isNotNull().alias("held_out")
     )

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reeltally.operators.vote_matrix import VoteMatrix
-from reeltally.operators.votes import PAIR, current_votes
+from reeltally.operators.votes import stored_stars
 from reeltally.storage.scratch import iterate
 
 
@@ -20,7 +20,7 @@ def bias_adjusted_scores(
     A vote is modeled as the overall mean plus a movie's and a user's offset. Each sweep refits
     the movies' offsets; the damping pulls those that rest on few votes toward zero.
     """
-    with VoteMatrix(current_votes(ratings).select(*PAIR, "rating")) as matrix:
+    with VoteMatrix(stored_stars(ratings)) as matrix:
         mean = F.lit(matrix.votes.select(F.avg("rating")).first()[0]).cast("double")
 
         def offset(other_offset: Column, damping: int) -> Column:
@@ -46,7 +46,7 @@ def trust_weighted_scores(ratings: DataFrame, sweeps: int = 5) -> DataFrame:
     distance = F.col("rating") - F.col("trusted_rating")
     weight = (1 / (1 + F.avg(distance * distance))).alias("weight")
     score = (F.sum(F.col("weight") * F.col("rating")) / F.sum("weight")).alias("trusted_rating")
-    with VoteMatrix(current_votes(ratings).select(*PAIR, "rating")) as matrix:
+    with VoteMatrix(stored_stars(ratings)) as matrix:
 
         def sweep(movies: DataFrame) -> DataFrame:
             return matrix.per_movie(matrix.per_user(movies, weight), *_plain_scores(), score)

@@ -1,11 +1,17 @@
-"""Joins that several jobs need in the same shape."""
+"""Joins and unions that several jobs need in the same shape."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def union_all(parts: Iterable[DataFrame]) -> DataFrame:
+    """Stack tables by column name, keeping repeats."""
+    return reduce(DataFrame.unionByName, parts)
+
+
 def splittable(per_key: DataFrame) -> DataFrame:
     """Prepare an aggregate for a join on its own grouping key with rows that may be skewed.
 

@@ -98,15 +98,18 @@ def multiply_tile(tile: pa.Table) -> pa.Table:
     return pa.table(result)
 
 
-def solve_ridge(equations: pa.Array, penalties: list[float]) -> pa.Array:
-    """Solve one small ridge regression per row, given as upper triangle and right-hand side."""
+def solve_ridge(equations: pa.Array, penalties: list[float], baseline: float) -> pa.Array:
+    """Solve one small ridge regression per row, given as upper triangle and right-hand side.
+
+    The first input must be the constant 1. `baseline` is taken off all targets.
+    """
     size = len(penalties)
     rows, columns = np.triu_indices(size)
     packed = _flat(equations).reshape(len(equations), len(rows) + size)
     matrices = np.empty((len(packed), size, size))
     matrices[:, rows, columns] = matrices[:, columns, rows] = packed[:, : len(rows)]
-    solutions = np.linalg.solve(matrices + np.diag(penalties), packed[:, len(rows) :, None])
-    return _lists(solutions[:, :, 0])
+    targets = packed[:, len(rows) :, None] - baseline * matrices[:, :, :1]
+    return _lists(np.linalg.solve(matrices + np.diag(penalties), targets)[:, :, 0])
 
 
 def multiply_rows(vectors: pa.Array, matrix: np.ndarray) -> pa.Array:

@@ -1,24 +1,29 @@
 """The user-by-movie matrix, laid out for algorithms that sweep over it again and again."""
 
 import math
+from contextlib import ExitStack
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reeltally.session import shuffle_partitions
-from reeltally.storage.scratch import materialize
+from reeltally.operators.kernels import ARROW_SETTINGS
+from reeltally.session import session_settings, shuffle_partitions
 
 # Per-movie values hold a few dozen numbers at most, so this many of them take some 200 MB.
 MAX_BROADCAST_MOVIES = 1_000_000
 MIN_HOT_ROWS = 1_000_000
 
+# Every sweep generates the same code. Under one class name the JVM has to compile it only once.
+_SWEEP_SETTINGS = {"spark.sql.codegen.useIdInClassName": "false", **ARROW_SETTINGS}
+
 
 class VoteMatrix:
     """Passes values from movies to users and back, without shuffling the votes each time.
 
-    The votes are stored once in the shared folder and cached partitioned by user. Per-movie values
-    are broadcast if the movies are few enough; otherwise a second copy is partitioned by movie.
-    Use it in a `with` block, and store the results before the block ends and frees the caches.
+    `votes` should be a stored table, from which a lost part of the cache can be rebuilt. They are
+    cached partitioned by user. Per-movie values are broadcast if the movies are few enough;
+    otherwise a second copy is partitioned by movie. Use the matrix in a `with` block, and store
+    the results before the block ends and frees the caches.
     """
 
     def __init__(
@@ -27,19 +32,22 @@ class VoteMatrix:
         max_broadcast_movies: int = MAX_BROADCAST_MOVIES,
         min_hot_rows: int = MIN_HOT_ROWS,
     ):
-        self.votes = materialize(votes, "votes")
-        rows, movies = self.votes.select(F.count("*"), F.count_distinct("movie_id")).first()
-        self._by_user = _Layout(self.votes, "user_id", rows, min_hot_rows)
+        self.votes = votes
+        rows, movies = votes.select(F.count("*"), F.count_distinct("movie_id")).first()
+        self._by_user = _Layout(votes, "user_id", rows, min_hot_rows)
         self._by_movie = None
         if movies > max_broadcast_movies:
-            self._by_movie = _Layout(self.votes, "movie_id", rows, min_hot_rows)
+            self._by_movie = _Layout(votes, "movie_id", rows, min_hot_rows)
+        self._cleanup = ExitStack()
 
     def __enter__(self) -> "VoteMatrix":
+        self._cleanup.enter_context(session_settings(self.votes.sparkSession, _SWEEP_SETTINGS))
+        for layout in filter(None, (self._by_user, self._by_movie)):
+            self._cleanup.callback(layout.rows.unpersist)
         return self
 
     def __exit__(self, *_error) -> None:
-        for layout in filter(None, (self._by_user, self._by_movie)):
-            layout.rows.unpersist()
+        self._cleanup.close()
 
     def per_user(self, movie_values: DataFrame, *aggregates: Column) -> DataFrame:
         """Aggregate each user's votes, with the columns of their movies' `movie_values`."""

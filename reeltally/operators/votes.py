@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reeltally.functions.dates import from_micros, to_micros
+from reeltally.storage.scratch import materialize
 
 STARS = range(1, 6)
 LIKING_STARS = (4, 5)
@@ -48,6 +49,11 @@ def current_votes(ratings: DataFrame) -> DataFrame:
     )
 
 
+def stored_stars(ratings: DataFrame) -> DataFrame:
+    """The movie, user and rating of the current votes, as a working table for repeated use."""
+    return materialize(current_votes(ratings).select(*PAIR, "rating"), "votes")
+
+
 def rated_pairs(ratings: DataFrame) -> DataFrame:
     """Each movie and user that share any row, once, whatever its rating or date."""
     known = F.col("movie_id").isNotNull() & F.col("user_id").isNotNull()

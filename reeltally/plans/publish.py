@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 
 from reeltally import schemas
 from reeltally.operators.summary import summarize
-from reeltally.sources.shards import read_matching
+from reeltally.sources.shards import find_matching, read_shards
+from reeltally.storage.parquet import read_parquet
 from reeltally.storage.warehouse import Warehouse
 
 RATINGS_VIEW = "rating_shards"
@@ -28,8 +29,8 @@ def publish_summary(
     stay available to SQL as the views `rating_shards` and `title_catalog`.
     """
     spark = warehouse.spark
-    ratings = read_matching(spark, shard_dir, ratings_pattern, schemas.SHARD)
-    titles = read_matching(spark, shard_dir, titles_pattern, schemas.TITLES)
+    ratings = read_shards(spark, find_matching(spark, shard_dir, ratings_pattern))
+    titles = read_parquet(spark, schemas.TITLES, *find_matching(spark, shard_dir, titles_pattern))
     ratings.createOrReplaceTempView(RATINGS_VIEW)
     titles.createOrReplaceTempView(TITLES_VIEW)
     return warehouse.create(table, summarize(spark.table(RATINGS_VIEW), spark.table(TITLES_VIEW)))

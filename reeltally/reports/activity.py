@@ -11,6 +11,7 @@ from reeltally.functions.dates import day_of, month_of
 from reeltally.functions.numbers import or_zero
 from reeltally.operators.ranking import top_per_group
 from reeltally.operators.votes import valid_votes
+from reeltally.storage.scratch import materialize
 
 
 def _votes_and_stars() -> list[Column]:
@@ -119,8 +120,9 @@ def monthly_chart(ratings: DataFrame, size: int = 10) -> DataFrame:
     """
     # A greater standing is a better one; the bitwise complement reverses the order of the ids.
     standing = F.struct("votes", "stars", F.bitwise_not("movie_id").alias("reversed_id"))
-    totals = _movie_months(ratings).withColumn("standing", standing)
-    chart = top_per_group(totals, ["rating_month"], [F.desc("standing")], size)
+    totals = materialize(_movie_months(ratings), "movie-months").withColumn("standing", standing)
+    best_first = [F.desc("votes"), F.desc("stars"), F.asc("movie_id")]
+    chart = materialize(top_per_group(totals, ["rating_month"], best_first, size), "chart")
     month_before = totals.select(
         F.add_months("rating_month", 1).alias("rating_month"),
         "movie_id",

@@ -128,14 +128,6 @@ def decade_rollup(ratings: DataFrame, titles: DataFrame) -> DataFrame:
         .rollup(*levels)
         .agg(F.count_distinct("movie_id").alias("movies"), *summed())
     )
-    movie_years = summary.dated_titles(titles).select("movie_id", "year_of_release").distinct()
-    raters = (
-        ratings.where(F.col("user_id").isNotNull())
-        .join(movie_years, "movie_id")
-        .withColumn("decade", decade_of())
-        .rollup(*levels)
-        .agg(F.count_distinct("user_id").alias("raters"))
-    )
     # A roll-up of nothing has no rows, but the dashboard always shows its overall line.
     overall_line = ratings.sparkSession.range(0, 1, 1, 1).select(F.col("id").alias("raters"))
     grain = (
@@ -145,7 +137,7 @@ def decade_rollup(ratings: DataFrame, titles: DataFrame) -> DataFrame:
     )
     counts = ["movies", "raters", "votes_number"]
     return (
-        votes.unionByName(raters, allowMissingColumns=True)
+        votes.unionByName(_raters_per_level(ratings, titles), allowMissingColumns=True)
         .unionByName(overall_line, allowMissingColumns=True)
         .groupBy(*levels)
         .agg(*[or_zero(F.sum(name)).alias(name) for name in counts], *summed(["rating_total"]))
@@ -153,6 +145,37 @@ def decade_rollup(ratings: DataFrame, titles: DataFrame) -> DataFrame:
     )
 
 
+def _raters_per_level(ratings: DataFrame, titles: DataFrame) -> DataFrame:
+    """The different `raters` of each release year, of each decade, and of all movies.
+
+    A roll-up would shuffle every rating once per level. Here each user's set of years, which the
+    calendar bounds, is shuffled once and then counted toward all levels.
+    """
+    movie_years = summary.dated_titles(titles).select("movie_id", "year_of_release").distinct()
+    nothing = F.lit(None).cast("int")
+
+    def level(decade: Column, year: Column) -> Column:
+        return F.struct(decade.alias("decade"), year.alias("year_of_release"))
+
+    levels = F.concat(
+        F.transform("years", lambda year: level(decade_of(year), year)),
+        F.transform(
+            F.array_distinct(F.transform("years", lambda year: decade_of(year))),
+            lambda decade: level(decade, nothing),
+        ),
+        F.array(level(nothing, nothing)),
+    )
+    return (
+        ratings.where(F.col("user_id").isNotNull())
+        .join(movie_years, "movie_id")
+        .groupBy("user_id")
+        .agg(F.collect_set("year_of_release").alias("years"))
+        .select(F.inline(levels))
+        .groupBy("decade", "year_of_release")
+        .agg(F.count("*").alias("raters"))
+    )
+
+
 def rating_by_movie_age(ratings: DataFrame, titles: DataFrame) -> DataFrame:
     """Votes and average rating by the years between a movie's release and its rating."""
     per_movie_year = (

@@ -1,6 +1,14 @@
-"""Parquet shards of ratings, including those that a pandas loader left behind."""
+"""Parquet shards of ratings, including those that a pandas loader left behind.
+
+Such older shards count nanoseconds, and may call their time `date`. Columns are matched by name,
+and each shard's footer is checked before anything is read, since Spark would quietly fill a
+missing column with nulls.
+"""
 
 import re
+from collections import defaultdict
+from collections.abc import Iterable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +17,7 @@ from pyspark.sql.types import StructType
 from reeltally import schemas
 from reeltally.functions.dates import from_micros
 from reeltally.functions.numbers import quotient
-from reeltally.sources.tables import union_all
+from reeltally.operators.joins import union_all
 from reeltally.storage.files import Files
 from reeltally.storage.parquet import read_parquet
 
@@ -28,45 +36,62 @@ class ShardError(ValueError):
     """A shard doesn't fit the ratings schema."""
 
 
-def read_matching(spark: SparkSession, folder: str, pattern: str, schema: StructType) -> DataFrame:
-    """All Parquet data sets of a folder whose names match `pattern`, as one scan."""
+class _DateColumn(NamedTuple):
+    name: str
+    in_nanoseconds: bool
+
+
+def find_matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The paths of a folder's data sets whose names match `pattern`; there must be some."""
     paths = [entry.path for entry in Files(spark).matching(folder, pattern)]
     if not paths:
         raise FileNotFoundError(f"nothing in {folder} matches {pattern}")
-    return read_parquet(spark, schema, *paths)
+    return paths
 
 
-def read_mixed_shards(spark: SparkSession, folder: str, pattern: str = SHARD_PATTERN) -> DataFrame:
-    """Old and new shards as one ratings table, with `shard` taken from each one's name.
+def read_shards(spark: SparkSession, paths: Iterable[str]) -> DataFrame:
+    """Shards as one table, repeats kept. All shards of the same kind share one scan."""
+    files, kinds = Files(spark), defaultdict(list)
+    for path in paths:
+        kinds[_check(files, path)].append(path)
+    return union_all(_scan(spark, date, alike) for date, alike in kinds.items())
+
 
-    Columns are matched by name, and every shard's footer is checked before anything is read.
-    """
-    files = Files(spark)
+def read_mixed_shards(spark: SparkSession, folder: str, pattern: str = SHARD_PATTERN) -> DataFrame:
+    """A folder's old and new shards as one ratings table, with `shard` from each one's name."""
     shards = [
-        _read_shard(spark, entry.name, entry.path, files.parquet_types(entry.path))
-        for entry in files.matching(folder, pattern)
+        read_shards(spark, [path]).withColumn("shard", F.lit(_number(name)))
+        for name, path, _ in Files(spark).matching(folder, pattern)
     ]
     return union_all(shards) if shards else read_parquet(spark, schemas.RATINGS)
 
 
-def _read_shard(spark: SparkSession, name: str, path: str, types: dict[str, str]) -> DataFrame:
+def _number(name: str) -> int:
     number = re.search(r"((?:(?<=_)-)?[0-9]+)(\.parquet)?$", name)
     if not number:
         raise ShardError(f"shard {name} has no number in its name")
+    return int(number[1])
+
+
+def _check(files: Files, path: str) -> _DateColumn:
+    """Raise `ShardError` unless a shard has the ratings' columns, and tell how it holds time."""
+    types = files.parquet_types(path)
     is_renamed = "rating_date" not in types and _LEGACY_DATE_COLUMN in types
     date_column = _LEGACY_DATE_COLUMN if is_renamed else "rating_date"
     for column, allowed in {**dict.fromkeys(_ID_COLUMNS, _BIGINT), date_column: _TIMESTAMP}.items():
         if column not in types:
-            raise ShardError(f"shard {name} lacks the column {column}")
+            raise ShardError(f"shard {path} lacks the column {column}")
         if types[column] not in allowed:
-            raise ShardError(f"shard {name} holds {column} as {types[column]}")
+            raise ShardError(f"shard {path} holds {column} as {types[column]}")
+    return _DateColumn(date_column, types[date_column] == _NANOSECONDS)
+
 
-    # Spark has no nanosecond type, but it can read such a column as its plain count.
-    stored_type, rating_date = "timestamp_ntz", F.col(date_column)
-    if types[date_column] == _NANOSECONDS:
+def _scan(spark: SparkSession, date: _DateColumn, paths: Sequence[str]) -> DataFrame:
+    stored_type, rating_date = "timestamp_ntz", F.col(date.name)
+    if date.in_nanoseconds:
+        # Spark has no nanosecond type, but it can read such a column as its plain count.
         whole_micros = rating_date - F.pmod(rating_date, F.lit(1000))
         stored_type, rating_date = "long", from_micros(quotient(whole_micros, 1000))
-    schema = StructType([schemas.SHARD[c] for c in _ID_COLUMNS]).add(date_column, stored_type)
-    return read_parquet(spark, schema, path).select(
-        *_ID_COLUMNS, rating_date.alias("rating_date"), F.lit(int(number[1])).alias("shard")
-    )
+    schema = StructType([schemas.SHARD[name] for name in _ID_COLUMNS]).add(date.name, stored_type)
+    rows = read_parquet(spark, schema, *paths)
+    return rows.select(*_ID_COLUMNS, rating_date.alias("rating_date"))

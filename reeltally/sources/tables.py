@@ -1,12 +1,12 @@
 """The stored input tables, by name."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping
 from fnmatch import fnmatchcase
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from reeltally import schemas
+from reeltally.sources.shards import read_shards
 from reeltally.storage.files import Files, join
 from reeltally.storage.parquet import read_parquet
 
@@ -28,11 +28,6 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
-def union_all(parts: Iterable[DataFrame]) -> DataFrame:
-    """Stack tables by column name, keeping repeats."""
-    return reduce(DataFrame.unionByName, parts)
-
-
 class Sources:
     """Maps source names to Parquet locations, so that jobs never spell out a path.
 
@@ -53,7 +48,7 @@ class Sources:
         return cls(spark, {entry.name.removesuffix(_SUFFIX): entry.path for entry in entries})
 
     def ratings(self) -> DataFrame:
-        """All rating shards as one scan, repeats kept."""
+        """All rating shards as one table, repeats kept."""
         shards = [
             location
             for name, location in sorted(self.locations.items())
@@ -61,7 +56,7 @@ class Sources:
         ]
         if not shards:
             raise LookupError(f"no rating shard among the sources {sorted(self.locations)}")
-        return read_parquet(self.spark, schemas.SHARD, *shards)
+        return read_shards(self.spark, shards)
 
     def titles(self) -> DataFrame:
         """The catalog."""

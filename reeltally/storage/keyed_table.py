@@ -85,9 +85,8 @@ class KeyedTable:
         """Each key's change with the highest `version`, if that is above the stored one's."""
         newest_first = [F.desc(name) for name in version]
         latest = materialize(first_per_group(changes, self.keys, newest_first), "changes")
-        stored = (
-            self.lookup(latest).groupBy(*self.keys).agg(F.max(F.struct(*version)).alias("_stored"))
-        )
+        versions = self.lookup(latest).select(*self.keys, *version).distinct()
+        stored = versions.select(*self.keys, F.struct(*version).alias("_stored"))
         return (
             join_null_safe(latest, stored, self.keys, "left")
             .where(F.col("_stored").isNull() | (F.struct(*version) > F.col("_stored")))

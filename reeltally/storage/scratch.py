@@ -13,8 +13,6 @@ from reeltally.storage.parquet import store
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 MAX_BROADCAST_BYTES = 32 * 2**20
 
-_STEPS_PER_PLAN = 3
-
 _scope: ContextVar[list[str]] = ContextVar("scratch_scope")
 
 
@@ -71,9 +69,8 @@ def materialize_lookup(
 
 
 def iterate(step: Callable[[DataFrame], DataFrame], state: DataFrame, times: int) -> DataFrame:
-    """Apply `step` repeatedly and return the stored result, cutting the lineage on the way."""
-    for done in range(1, times + 1):
-        state = step(state)
-        if done % _STEPS_PER_PLAN == 0 and done < times:
-            state = materialize(state, "iteration")
-    return materialize(state, "iteration")
+    """Apply `step` repeatedly. Every state is stored, so a lost executor costs one step at most."""
+    state = materialize(state, "iteration")
+    for _ in range(times):
+        state = materialize(step(state), "iteration")
+    return state

@@ -43,6 +43,14 @@ def test_a_shard_that_does_not_fit_is_named(spark, tmp_path, shard, complaint):
         read_mixed_shards(spark, str(tmp_path))
 
 
+def test_sources_keep_the_dates_of_old_shards(spark, tmp_path):
+    pq.write_table(_shard("ns", "date"), tmp_path / "old.parquet")
+    pq.write_table(_shard(), tmp_path / "new.parquet")
+    paths = {"ratings_1": f"{tmp_path}/old.parquet", "ratings_2": f"{tmp_path}/new.parquet"}
+    dates = Sources(spark, paths).ratings().select("rating_date")
+    assert_same_rows(dates.collect(), zip(MOMENTS * 2))
+
+
 def test_sources_combine_all_shards_and_keep_repeats(spark, tmp_path):
     for name in ("ratings_1", "ratings_2", "ratings_backup"):
         pq.write_table(_shard(), tmp_path / f"{name}.parquet")
