@@ -2,8 +2,10 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 from importlib import import_module
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,6 +15,7 @@ from reeltally.ingest.resumable import FILES_PER_STEP, ResumableIngest
 from reeltally.maintenance import catalog, layout, ratings, summaries
 from reeltally.operators.summary import present
 from reeltally.plans import build, end_to_end, publish
+from reeltally.quality.ratings import source_checks
 from reeltally.session import build_session
 from reeltally.sources.shards import SHARD_PATTERN, read_mixed_shards
 from reeltally.sources.tables import Sources, read_table
@@ -40,6 +43,22 @@ FEED_STREAMS = {
     "recommendations": LiveRecommendations,
 }
 
+INPUTS = {
+    "raw": "folder of sectioned rating files and catalog files",
+    "csv": "folder of flat rating CSV files",
+    "shards": "folder of Parquet rating shards and their catalog",
+    "data": "folder of Parquet tables",
+    "feed": "Parquet file or folder of rating events",
+    "changes": "Parquet file or folder of catalog edits",
+}
+NAME_PATTERNS = {
+    "raw": {"--title-files": delivery.TITLE_FILES},
+    "shards": {
+        "--ratings-pattern": publish.RATINGS_PATTERN,
+        "--titles-pattern": publish.TITLES_PATTERN,
+    },
+}
+
 Options = argparse.Namespace
 
 
@@ -56,30 +75,32 @@ def named_queries() -> dict[str, Callable[..., DataFrame]]:
 
 def _ingest(warehouse: Warehouse, options: Options) -> DataFrame:
     """Load a raw delivery into typed and day-partitioned tables."""
-    return delivery.ingest_delivery(options.raw, warehouse).ratings
+    return delivery.ingest_delivery(options.raw, warehouse, options.title_files).ratings
 
 
 def _resume(warehouse: Warehouse, options: Options) -> DataFrame:
     """Load those rating files of a delivery that earlier runs have not finished."""
-    ingest = ResumableIngest(warehouse.spark, warehouse.path("resumable_ratings"))
+    out_dir = warehouse.path("resumable_ratings")
+    ingest = ResumableIngest(warehouse.spark, out_dir, options.title_files)
     ingest.run(options.raw, options.files_per_step)
     return ingest.report()
 
 
 def _load_titles(warehouse: Warehouse, options: Options) -> DataFrame:
     """Load only the catalog files of a delivery."""
-    return delivery.load_titles(options.raw, warehouse)
+    return delivery.load_titles(options.raw, warehouse, options.title_files)
 
 
 def _flatten(warehouse: Warehouse, options: Options) -> DataFrame:
     """Convert sectioned rating files to flat CSV."""
-    csv_files = list_files(warehouse.spark, flat.flatten_sections(options.raw, warehouse))
+    csv_dir = flat.flatten_sections(options.raw, warehouse, options.title_files)
+    csv_files = list_files(warehouse.spark, csv_dir)
     return read_lines(warehouse.spark, csv_files).select("file_name", "line_text")
 
 
 def _load_csv(warehouse: Warehouse, options: Options) -> DataFrame:
     """Load flat rating CSV files, refusing any file that has a bad line."""
-    return flat.load_strictly(options.raw, warehouse)
+    return flat.load_strictly(options.csv, warehouse)
 
 
 def _load_shards(warehouse: Warehouse, options: Options) -> DataFrame:
@@ -88,21 +109,40 @@ def _load_shards(warehouse: Warehouse, options: Options) -> DataFrame:
     return warehouse.replace("combined_ratings", shards)
 
 
+def _check(warehouse: Warehouse, options: Options) -> DataFrame:
+    """Store the source checks, and end with an error if a required one has failed."""
+    sources = Sources.in_folder(warehouse.spark, options.data)
+    checks = warehouse.replace("source_checks", source_checks(sources.ratings(), sources.titles()))
+    passed = {row.check_name for row in checks.where("passed").collect()}
+    if failed := sorted(set(options.require) - passed):
+        raise SystemExit(f"required checks did not pass: {', '.join(failed)}")
+    return checks
+
+
 def _build(warehouse: Warehouse, options: Options) -> DataFrame:
     """Build the enriched ratings and the title summary, or one of them."""
     return build.build(Sources.in_folder(warehouse.spark, options.data), warehouse, options.only)
 
 
+def _shard_folder(options: Options) -> publish.ShardFolder:
+    return publish.ShardFolder(options.shards, options.ratings_pattern, options.titles_pattern)
+
+
 def _publish(warehouse: Warehouse, options: Options) -> DataFrame:
     """Summarize Parquet shards into a new table; fail if it exists."""
-    return publish.publish_summary(
-        options.data, warehouse, options.table, options.ratings_pattern, options.titles_pattern
-    )
+    return publish.publish_summary(_shard_folder(options), warehouse, options.table)
+
+
+def _sql(warehouse: Warehouse, options: Options) -> DataFrame:
+    """Replace a table with a Spark SQL query over `rating_shards` and `title_catalog`."""
+    statement = options.file.read_text(encoding="utf-8")
+    rows = publish.run_statement(warehouse.spark, _shard_folder(options), statement)
+    return warehouse.replace(options.table, rows)
 
 
 def _dashboard(warehouse: Warehouse, options: Options) -> DataFrame:
     """Run all stages from a raw delivery to the summary and the two top lists."""
-    return end_to_end.refresh_dashboard(options.raw, warehouse)
+    return end_to_end.refresh_dashboard(options.raw, warehouse, options.title_files)
 
 
 def _feed(warehouse: Warehouse, options: Options) -> DataFrame:
@@ -146,7 +186,8 @@ def _refresh(warehouse: Warehouse, options: Options) -> DataFrame:
 
 def _watch(warehouse: Warehouse, options: Options) -> DataFrame:
     """Load sectioned rating files as they land in a folder."""
-    job = FileIngest(warehouse.spark, warehouse.path("stream-files"), options.raw)
+    out_dir = warehouse.path("stream-files")
+    job = FileIngest(warehouse.spark, out_dir, options.raw, options.title_files)
     job.run(job.arrivals(), options.every)
     return job.result()
 
@@ -181,20 +222,20 @@ def _query(warehouse: Warehouse, options: Options) -> DataFrame:
     return warehouse.replace(f"result_{options.name}", rows)
 
 
+def _add_input(job: argparse.ArgumentParser, kind: str) -> None:
+    job.add_argument(f"--{kind}", required=True, help=INPUTS[kind])
+    for option, pattern in NAME_PATTERNS.get(kind, {}).items():
+        job.add_argument(option, default=pattern, help="a name pattern (default: %(default)s)")
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="reeltally", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
-    locations = {
-        "raw": "folder of raw text files",
-        "data": "folder of Parquet tables",
-        "feed": "Parquet file or folder of rating events",
-        "changes": "Parquet file or folder of catalog edits",
-    }
 
     def command(name: str, run: Callable, *inputs: str) -> argparse.ArgumentParser:
         job = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
-        for location in inputs:
-            job.add_argument(f"--{location}", required=True, help=locations[location])
+        for kind in inputs:
+            _add_input(job, kind)
         job.add_argument("--out", required=True, help="folder for the job's tables")
         job.add_argument("--database", help="catalog database in which to register tables")
         job.add_argument("--show", type=int, metavar="N", help="print N rows of the result")
@@ -206,14 +247,17 @@ def _parser() -> argparse.ArgumentParser:
     job.add_argument("--files-per-step", type=int, default=FILES_PER_STEP)
     command("load-titles", _load_titles, "raw")
     command("flatten", _flatten, "raw")
-    command("load-csv", _load_csv, "raw")
+    command("load-csv", _load_csv, "csv")
     command("load-shards", _load_shards, "data").add_argument("--pattern", default=SHARD_PATTERN)
 
+    job = command("check", _check, "data")
+    job.add_argument("--require", nargs="+", default=[], metavar="CHECK", help="such as movie_null")
     command("build", _build, "data").add_argument("--only", choices=build.TABLES)
-    job = command("publish", _publish, "data")
+    job = command("publish", _publish, "shards")
     job.add_argument("--table", default=publish.PUBLISHED_SUMMARY)
-    job.add_argument("--ratings-pattern", default=publish.RATINGS_PATTERN)
-    job.add_argument("--titles-pattern", default=publish.TITLES_PATTERN)
+    job = command("sql", _sql, "shards")
+    job.add_argument("file", type=Path, help="local file that holds the query")
+    job.add_argument("--table", required=True)
     command("dashboard", _dashboard, "raw")
 
     command("append", _append, "feed")
@@ -227,7 +271,7 @@ def _parser() -> argparse.ArgumentParser:
     command("watch", _watch, "raw").add_argument("--every", help=every)
     job = command("stream", _stream, "feed")
     job.add_argument("name", choices=FEED_STREAMS)
-    job.add_argument("--data", help=locations["data"])
+    job.add_argument("--data", help=INPUTS["data"])
     job.add_argument("--every", help=every)
     job.add_argument("--files-per-batch", type=int)
 
@@ -241,6 +285,8 @@ def _parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the job that the command line names."""
     options = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("reeltally").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session()
     result = options.run(Warehouse(spark, options.out, options.database), options)
     if options.show:

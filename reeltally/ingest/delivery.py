@@ -1,5 +1,6 @@
 """Loading a whole delivery: sectioned rating files and catalog files in one folder."""
 
+from fnmatch import fnmatchcase
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,9 @@ from reeltally.storage.warehouse import Warehouse
 
 RATINGS_BY_DAY = "ratings_by_day"
 
+# Catalog files match this pattern, whatever their case. All other files hold ratings.
+TITLE_FILES = "*titles*"
+
 
 class Delivery(NamedTuple):
     """The stored content of a loaded delivery."""
@@ -23,50 +27,51 @@ class Delivery(NamedTuple):
     titles: DataFrame
 
 
-def is_titles_file(name: str) -> bool:
-    """Catalog files have `titles` in their name; every other file holds ratings."""
-    return "titles" in name.lower()
-
+class DeliveryFiles(NamedTuple):
+    """The paths of a delivery's two kinds of file, by name."""
 
-def rating_files(spark: SparkSession, raw_dir: str) -> dict[str, str]:
-    """The rating files of a delivery, by name."""
-    return {n: path for n, path in list_files(spark, raw_dir).items() if not is_titles_file(n)}
+    ratings: dict[str, str]
+    titles: dict[str, str]
 
 
-def title_files(spark: SparkSession, raw_dir: str) -> dict[str, str]:
-    """The catalog files of a delivery, by name."""
-    return {n: path for n, path in list_files(spark, raw_dir).items() if is_titles_file(n)}
+def find_files(spark: SparkSession, raw_dir: str, title_files: str = TITLE_FILES) -> DeliveryFiles:
+    """Tell a folder's files apart by name. With an empty pattern, all of them hold ratings."""
+    found = DeliveryFiles({}, {})
+    for name, path in list_files(spark, raw_dir).items():
+        kind = found.titles if fnmatchcase(name.lower(), title_files.lower()) else found.ratings
+        kind[name] = path
+    return found
 
 
-def ingest_delivery(raw_dir: str, warehouse: Warehouse) -> Delivery:
+def ingest_delivery(raw_dir: str, warehouse: Warehouse, title_files: str = TITLE_FILES) -> Delivery:
     """Load a delivery, replacing what an earlier load left in the warehouse.
 
     Besides the tables of `load_titles` and `load_ratings`, this builds `ratings_by_day`, which is
     partitioned by day and clustered by movie. Text goes straight to Parquet, with no CSV between.
     """
-    titles = load_titles(raw_dir, warehouse)
+    titles = load_titles(raw_dir, warehouse, title_files)
     by_day = DayTable(warehouse.spark, warehouse.path(RATINGS_BY_DAY), schemas.LOADED_RATINGS)
-    by_day.replace(load_ratings(raw_dir, warehouse))
+    by_day.replace(load_ratings(raw_dir, warehouse, title_files))
     warehouse.register(RATINGS_BY_DAY, by_day.path, by_day.schema, [DAY])
     return Delivery(by_day.read().drop(DAY), titles)
 
 
-def load_ratings(raw_dir: str, warehouse: Warehouse) -> DataFrame:
+def load_ratings(raw_dir: str, warehouse: Warehouse, title_files: str = TITLE_FILES) -> DataFrame:
     """Load the rating files into `typed_ratings`, and their bad lines into `rejected_ratings`."""
     spark, path = warehouse.spark, warehouse.path("ratings_per_file")
-    load_rating_files(spark, rating_files(spark, raw_dir), path)
+    load_rating_files(spark, find_files(spark, raw_dir, title_files).ratings, path)
     _register(warehouse, "rejected_ratings", path, REJECTED, schemas.REJECTED_RATING_LINES)
     return _register(warehouse, "typed_ratings", path, LOADED, schemas.LOADED_RATINGS)
 
 
-def load_titles(raw_dir: str, warehouse: Warehouse) -> DataFrame:
+def load_titles(raw_dir: str, warehouse: Warehouse, title_files: str = TITLE_FILES) -> DataFrame:
     """Load the catalog files into `typed_titles`, and their bad lines into `rejected_titles`."""
     spark, path = warehouse.spark, warehouse.path("titles_per_file")
-    parsed = read_titles(spark, title_files(spark, raw_dir))
+    parsed = read_titles(spark, find_files(spark, raw_dir, title_files).titles)
     write_outcomes(parsed, path, schemas.LOADED_TITLES, schemas.REJECTED_TITLE_LINES)
     _register(warehouse, "rejected_titles", path, REJECTED, schemas.REJECTED_TITLE_LINES)
-    typed = _register(warehouse, "typed_titles", path, LOADED, schemas.LOADED_TITLES)
-    return typed.drop("file_name")
+    _register(warehouse, "typed_titles", path, LOADED, schemas.LOADED_TITLES)
+    return warehouse.measured("typed_titles").drop("file_name")
 
 
 def _register(

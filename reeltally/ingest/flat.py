@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from reeltally import schemas
 from reeltally.functions.parsing import is_record, record_values, section_key, unpadded
-from reeltally.ingest.delivery import rating_files
+from reeltally.ingest.delivery import TITLE_FILES, find_files
 from reeltally.ingest.outcomes import LOADED, make_outcome_folders, outcome_folder, outcome_of
 from reeltally.sources.text import list_files, numbered_lines, read_lines, write_pieces
 from reeltally.storage.parquet import write_runs
@@ -17,7 +17,7 @@ FLAT_RATINGS = "flat_ratings"
 REFUSED_FILES = "refused_files"
 
 
-def flatten_sections(raw_dir: str, warehouse: Warehouse) -> str:
+def flatten_sections(raw_dir: str, warehouse: Warehouse, title_files: str = TITLE_FILES) -> str:
     """Write each sectioned rating file as CSV under `flat_csv`, and return the folder of the CSV.
 
     Every line is put behind its section's key as it is. Nothing is checked or quoted, which is
@@ -25,7 +25,8 @@ def flatten_sections(raw_dir: str, warehouse: Warehouse) -> str:
     """
     spark, path, text = warehouse.spark, warehouse.path(FLAT_CSV), F.col("line_text")
     csv_line = F.concat("section", F.lit(","), unpadded(text))
-    with numbered_lines(spark, rating_files(spark, raw_dir), section_key(text)) as lines:
+    files = find_files(spark, raw_dir, title_files).ratings
+    with numbered_lines(spark, files, section_key(text)) as lines:
         body = lines.where(section_key(text).isNull()).withColumns(
             {"outcome": outcome_of(F.isnotnull("section")), "line_text": F.coalesce(csv_line, text)}
         )

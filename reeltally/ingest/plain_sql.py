@@ -39,3 +39,18 @@ headers AS (
 SELECT *, CASE WHEN movie_id IS NOT NULL THEN CAST(row_number() OVER (
               PARTITION BY movie_id ORDER BY file_name, line_no) AS INTEGER) END AS occurrence
 FROM headers"""
+
+DELIVERY_LINE_ACCOUNTS = f"""
+WITH {JUDGED_LINES},
+kinds AS (
+    SELECT file_name, coalesce(reason, 'loadable') AS kind FROM judged
+    UNION ALL SELECT file_name, 'header' FROM trimmed WHERE is_header)
+SELECT file_name, count(*) AS lines, count(*) FILTER (kind = 'header') AS headers,
+       count(*) FILTER (kind = 'loadable') AS loadable, count(*) FILTER (kind = 'blank') AS blank,
+       count(*) FILTER (kind = 'no_header') AS no_header,
+       count(*) FILTER (kind = 'bad_header') AS bad_header,
+       count(*) FILTER (kind = 'field_count') AS field_count,
+       count(*) FILTER (kind = 'bad_user') AS bad_user,
+       count(*) FILTER (kind = 'bad_rating') AS bad_rating,
+       count(*) FILTER (kind = 'bad_date') AS bad_date
+FROM kinds GROUP BY file_name"""

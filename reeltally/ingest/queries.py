@@ -18,3 +18,8 @@ def rating_line_rejects(
 def section_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each movie's sections start and how long they are."""
     return sections.section_index(read_table(spark, data_dir, "rating_lines"))
+
+
+def delivery_line_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What would become of each raw file's lines, for accepting or returning a delivery."""
+    return sections.line_accounts(read_table(spark, data_dir, "rating_lines"))

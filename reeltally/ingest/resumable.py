@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 from reeltally import schemas
 from reeltally.functions.dates import day_of
 from reeltally.functions.numbers import or_zero
-from reeltally.ingest.delivery import rating_files
+from reeltally.ingest.delivery import TITLE_FILES, find_files
 from reeltally.ingest.outcomes import LOADED, REJECTED, outcome_folder
 from reeltally.ingest.sections import load_rating_files
 from reeltally.retries import retry_once
@@ -28,8 +28,9 @@ class ResumableIngest:
     stopped early has no record: its files are loaded again, over what it left.
     """
 
-    def __init__(self, spark: SparkSession, out_dir: str):
+    def __init__(self, spark: SparkSession, out_dir: str, title_files: str = TITLE_FILES):
         self.spark = spark
+        self.title_files = title_files
         self._log = CommitLog(spark, out_dir)
 
     def run(
@@ -49,7 +50,7 @@ class ResumableIngest:
     def unfinished(self, raw_dir: str) -> dict[str, str]:
         """The rating files of `raw_dir` that no step has recorded."""
         finished = {name for step in self._log.numbers() for name in self._log.note(step)["files"]}
-        files = rating_files(self.spark, raw_dir)
+        files = find_files(self.spark, raw_dir, self.title_files).ratings
         return {name: path for name, path in files.items() if name not in finished}
 
     def load(self, files: Mapping[str, str]) -> None:

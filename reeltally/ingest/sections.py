@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from reeltally import schemas
 from reeltally.functions import parsing
-from reeltally.functions.numbers import quotient
+from reeltally.functions.numbers import or_zero, quotient
 from reeltally.ingest.outcomes import write_outcomes
 from reeltally.operators.running import with_running
 from reeltally.sources.text import numbered_lines
@@ -20,6 +20,9 @@ from reeltally.storage.scratch import materialize
 
 LINES_PER_CHUNK = 100_000
 
+# Why a line cannot be loaded; the first that applies is given.
+REASONS = ("blank", "no_header", "bad_header", "field_count", "bad_user", "bad_rating", "bad_date")
+
 # The section of a header without a valid id. No id has this many digits.
 _NO_MOVIE = 10**18
 
@@ -41,6 +44,24 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
     return rejected.select(*schemas.REJECTED_RATING_LINES.names)
 
 
+def line_accounts(lines: DataFrame) -> DataFrame:
+    """Each file's lines, divided into headers, loadable lines and the rejects of each reason."""
+    reason = F.col("reason")
+    kinds = {"loadable": reason.isNull(), **{name: reason == name for name in REASONS}}
+    totals = lines.groupBy("file_name").agg(F.count("*").alias("lines"))
+    judged = (
+        parse_line_table(lines)
+        .groupBy("file_name")
+        .agg(*[F.count_if(applies).alias(name) for name, applies in kinds.items()])
+    )
+    return totals.join(judged, "file_name", "left").select(
+        "file_name",
+        "lines",
+        (F.col("lines") - or_zero(sum(map(F.col, kinds)))).alias("headers"),
+        *[or_zero(name).alias(name) for name in kinds],
+    )
+
+
 def section_index(lines: DataFrame) -> DataFrame:
     """One row per header of a line table: its movie, its length, and which opening it is."""
     outline = lines.select("file_name", "line_no", _opened_section().alias("section"))

@@ -99,14 +99,7 @@ SELECT {SUMMARY_COLUMNS}
 FROM (SELECT movie_id, rating FROM ratings UNION ALL SELECT movie_id, rating FROM rated_events)
 JOIN dated USING (movie_id) GROUP BY title, year_of_release"""
 
-SUMMARY_CHANGE_REPORT = f"""
-WITH {_MERGED_TITLES},
-catalogs AS (
-    SELECT 'old' AS side, movie_id, {KNOWN_YEAR} AS year, title FROM titles
-    UNION ALL SELECT 'new', movie_id, {KNOWN_YEAR}, title FROM merged),
-sides AS (
-    SELECT side, title, year, count(rating) AS votes, {AVG_RATING} AS mean
-    FROM ratings JOIN catalogs USING (movie_id) WHERE year IS NOT NULL GROUP BY side, title, year),
+_DIFFERENCES_OF_SIDES = """
 compared AS (
     SELECT title, year AS year_of_release,
            max(votes) FILTER (side = 'old') AS old_votes,
@@ -118,3 +111,23 @@ SELECT title, year_of_release,
             ELSE 'changed' END AS change_kind,
        old_votes, new_votes, old_avg, new_avg
 FROM compared WHERE (old_votes, old_avg) IS DISTINCT FROM (new_votes, new_avg)"""
+
+SUMMARY_CHANGE_REPORT = f"""
+WITH {_MERGED_TITLES},
+catalogs AS (
+    SELECT 'old' AS side, movie_id, {KNOWN_YEAR} AS year, title FROM titles
+    UNION ALL SELECT 'new', movie_id, {KNOWN_YEAR}, title FROM merged),
+sides AS (
+    SELECT side, title, year, count(rating) AS votes, {AVG_RATING} AS mean
+    FROM ratings JOIN catalogs USING (movie_id) WHERE year IS NOT NULL GROUP BY side, title, year),
+{_DIFFERENCES_OF_SIDES}"""
+
+SUMMARY_CLEANING_REPORT = f"""
+WITH {DATED_TITLES},
+sides AS (
+    SELECT 'old' AS side, title, year_of_release AS year, count(rating) AS votes,
+           {AVG_RATING} AS mean
+    FROM ratings JOIN dated USING (movie_id) GROUP BY title, year_of_release
+    UNION ALL
+    SELECT 'new', title, year_of_release, votes_number, avg_rating FROM ({CLEAN_TITLE_SUMMARY})),
+{_DIFFERENCES_OF_SIDES}"""

@@ -8,7 +8,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from reeltally.maintenance import catalog, layout, ratings, summaries
-from reeltally.operators.summary import present, title_totals
+from reeltally.operators.summary import present, summarize, title_totals
 from reeltally.operators.votes import current_votes
 from reeltally.sources.tables import read_table, read_tables, table_path
 from reeltally.storage.warehouse import Warehouse
@@ -84,6 +84,12 @@ def clean_title_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.clean_summary(*read_tables(spark, data_dir, "ratings", "titles"))
 
 
+def summary_cleaning_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dashboard rows that repeated and invalid input distorts, before and after cleaning."""
+    tables = read_tables(spark, data_dir, "ratings", "titles")
+    return summaries.differences(summarize(*tables), summaries.clean_summary(*tables))
+
+
 def refresh_title_summary(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:

@@ -14,7 +14,7 @@ from reeltally.storage.keyed_table import KeyedTable
 
 TITLE_TOTALS = "title_totals"
 
-_TOTALS_SCHEMA = "title string, year_of_release int, votes_number bigint, rating_total decimal(38,0)"
+_TOTALS_SCHEMA = "title string, year_of_release int, votes_number bigint, rating_total decimal(38)"
 
 
 def clean_summary(ratings: DataFrame, titles: DataFrame) -> DataFrame:
@@ -46,15 +46,19 @@ def change_report(ratings: DataFrame, titles: DataFrame, changes: DataFrame) ->
     """The summary rows that `changes` would add, drop or alter. Ratings are added up only once."""
     per_movie = ratings.groupBy("movie_id").agg(*summary.vote_totals())
 
-    def under(catalog: DataFrame, side: str) -> DataFrame:
-        totals = summary.credit_titles(per_movie, catalog).groupBy(*TITLE_KEY).agg(*summary.summed())
-        return totals.select(
-            *TITLE_KEY,
-            F.col("votes_number").alias(f"{side}_votes"),
-            summary.average_rating().alias(f"{side}_avg"),
-        )
+    def under(catalog: DataFrame) -> DataFrame:
+        credited = summary.credit_titles(per_movie, catalog)
+        return summary.present(credited.groupBy(*TITLE_KEY).agg(*summary.summed()))
 
-    old, new = under(titles, "old"), under(with_changes(titles, changes), "new")
+    return differences(under(titles), under(with_changes(titles, changes)))
+
+
+def differences(old_summary: DataFrame, new_summary: DataFrame) -> DataFrame:
+    """The rows that are `added`, `dropped` or `changed` from one title summary to another."""
+    old, new = (
+        rows.withColumnsRenamed({"votes_number": f"{side}_votes", "avg_rating": f"{side}_avg"})
+        for side, rows in (("old", old_summary), ("new", new_summary.drop("decade")))
+    )
     kind = (
         F.when(F.isnull("old_votes"), "added")
         .when(F.isnull("new_votes"), "dropped")
@@ -63,6 +67,7 @@ def change_report(ratings: DataFrame, titles: DataFrame, changes: DataFrame) ->
     )
     return (
         join_null_safe(old, new, TITLE_KEY, "full")
-        .select(*TITLE_KEY, kind.alias("change_kind"), "old_votes", "new_votes", "old_avg", "new_avg")
+        .withColumn("change_kind", kind)
         .where(F.col("change_kind").isNotNull())
+        .select(*TITLE_KEY, "change_kind", "old_votes", "new_votes", "old_avg", "new_avg")
     )

@@ -1,6 +1,8 @@
 """Views of the rating feed. They work on stored events and on streams alike."""
 
-from pyspark.sql import DataFrame
+from datetime import timedelta
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reeltally.operators.votes import is_attributed, on_scale, valid_votes
@@ -8,6 +10,13 @@ from reeltally.operators.votes import is_attributed, on_scale, valid_votes
 # Of two events for one user and movie, the one that is greater in these columns stands.
 EVENT_ORDER = ["rating_date", "event_id"]
 
+GRACE = timedelta(hours=24)
+
+
+def is_late(grace: timedelta = GRACE) -> Column:
+    """True for an event that was received more than `grace` after the user acted."""
+    return F.col("received_at") > F.col("rating_date") + grace
+
 
 def distinct_events(feed: DataFrame) -> DataFrame:
     """Each event once. A copy may come any time later, so a stream gets no watermark here."""

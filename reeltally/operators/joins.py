@@ -1,11 +1,17 @@
 """Joins and unions that several jobs need in the same shape."""
 
+import math
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reeltally.session import shuffle_partitions
+
+# A task's hash table of this many keys takes some 50 MB.
+MAX_HASHED_KEYS = 500_000
+
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """Stack tables by column name, keeping repeats."""
@@ -21,6 +27,18 @@ def splittable(per_key: DataFrame) -> DataFrame:
     return per_key.hint("rebalance")
 
 
+def hashed(stored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Prepare a stored table's unique keys for a join with far more rows, sparing them a sort.
+
+    The keys are counted and cut into as many partitions as it takes for each to fit in memory.
+    """
+    needed = math.ceil(stored.count() / MAX_HASHED_KEYS)
+    partitions = max(needed, shuffle_partitions(stored.sparkSession))
+    if needed <= 1:
+        return F.broadcast(stored.select(*keys))
+    return stored.select(*keys).repartition(partitions, *keys).hint("shuffle_hash")
+
+
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Like `left.join(right, keys, how)`, except that null keys match each other."""
     twins = {key: f"_right_{key}" for key in keys}

@@ -1,17 +1,16 @@
 """The user-by-movie matrix, laid out for algorithms that sweep over it again and again."""
 
-import math
 from contextlib import ExitStack
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reeltally.operators.kernels import ARROW_SETTINGS
+from reeltally.kernels import ARROW_SETTINGS
+from reeltally.operators.skew import hot_keys
 from reeltally.session import session_settings, shuffle_partitions
 
 # Per-movie values hold a few dozen numbers at most, so this many of them take some 200 MB.
 MAX_BROADCAST_MOVIES = 1_000_000
-MIN_HOT_ROWS = 1_000_000
 
 # Every sweep generates the same code. Under one class name the JVM has to compile it only once.
 _SWEEP_SETTINGS = {"spark.sql.codegen.useIdInClassName": "false", **ARROW_SETTINGS}
@@ -26,18 +25,11 @@ class VoteMatrix:
     the results before the block ends and frees the caches.
     """
 
-    def __init__(
-        self,
-        votes: DataFrame,
-        max_broadcast_movies: int = MAX_BROADCAST_MOVIES,
-        min_hot_rows: int = MIN_HOT_ROWS,
-    ):
+    def __init__(self, votes: DataFrame, max_broadcast_movies: int = MAX_BROADCAST_MOVIES):
         self.votes = votes
-        rows, movies = votes.select(F.count("*"), F.count_distinct("movie_id")).first()
-        self._by_user = _Layout(votes, "user_id", rows, min_hot_rows)
-        self._by_movie = None
-        if movies > max_broadcast_movies:
-            self._by_movie = _Layout(votes, "movie_id", rows, min_hot_rows)
+        movies = votes.select("movie_id").distinct().count()
+        self._by_user = _Layout(votes, "user_id")
+        self._by_movie = _Layout(votes, "movie_id") if movies > max_broadcast_movies else None
         self._cleanup = ExitStack()
 
     def __enter__(self) -> "VoteMatrix":
@@ -51,40 +43,44 @@ class VoteMatrix:
 
     def per_user(self, movie_values: DataFrame, *aggregates: Column) -> DataFrame:
         """Aggregate each user's votes, with the columns of their movies' `movie_values`."""
-        if self._by_movie:
-            joined = self._by_movie.join(movie_values)
-        else:
-            joined = self._by_user.rows.join(F.broadcast(movie_values), "movie_id")
-        return joined.groupBy("user_id").agg(*aggregates)
+        return self._with_movies(movie_values).groupBy("user_id").agg(*aggregates)
 
     def per_movie(self, user_values: DataFrame, *aggregates: Column) -> DataFrame:
         """Aggregate each movie's votes, with the columns of their users' `user_values`."""
         return self._by_user.join(user_values).groupBy("movie_id").agg(*aggregates)
 
+    def user_by_user(self, movie_values: DataFrame) -> DataFrame:
+        """The votes with their `movie_values`, in one run per user or per piece of a hot user."""
+        joined = self._with_movies(movie_values)
+        if self._by_movie:
+            return self._by_user.arrange(joined)
+        return joined.sortWithinPartitions("user_id")
 
-class _Layout:
-    """Votes cached in sorted partitions of `key`, with any oversized key salted into pieces."""
+    def _with_movies(self, movie_values: DataFrame) -> DataFrame:
+        if self._by_movie:
+            return self._by_movie.join(movie_values)
+        return self._by_user.rows.join(F.broadcast(movie_values), "movie_id")
 
-    def __init__(self, votes: DataFrame, key: str, total_rows: int, min_hot_rows: int):
-        partitions = shuffle_partitions(votes.sparkSession)
-        piece_rows = max(total_rows / partitions, min_hot_rows)
-        hot = {}
-        if total_rows > piece_rows:
-            # Fewer keys than there are partitions can each exceed a partition's share.
-            oversized = votes.groupBy(key).count().where(F.col("count") > piece_rows).collect()
-            hot = {value: math.ceil(2 * rows / piece_rows) for value, rows in oversized}
 
+class _Layout:
+    """Votes cached in sorted partitions of `key`, with any hot key salted into pieces."""
+
+    def __init__(self, votes: DataFrame, key: str):
         self._keys, self._pieces = [key], None
-        if hot:
+        if hot := hot_keys(votes, key):
             by_key = F.map_from_arrays(F.lit(list(hot)), F.lit(list(hot.values())))
             self._keys = [key, "_salt"]
             self._pieces = F.when(F.col(key).isin(list(hot)), by_key[F.col(key)]).otherwise(1)
-            salt = F.pmod(F.hash("movie_id", "user_id"), self._pieces)
-            votes = votes.withColumn("_salt", salt)
-        self.rows = votes.repartition(partitions, *self._keys).sortWithinPartitions(*self._keys)
+        self.rows = self.arrange(votes)
         # Joins can rely on a cache's partitioning only once the cache is filled.
         self.rows.persist().count()
 
+    def arrange(self, votes: DataFrame) -> DataFrame:
+        if self._pieces is not None:
+            votes = votes.withColumn("_salt", F.pmod(F.hash("movie_id", "user_id"), self._pieces))
+        partitions = shuffle_partitions(votes.sparkSession)
+        return votes.repartition(partitions, *self._keys).sortWithinPartitions(*self._keys)
+
     def join(self, values: DataFrame) -> DataFrame:
         if self._pieces is not None:
             values = values.withColumn("_salt", F.explode(F.sequence(F.lit(0), self._pieces - 1)))

@@ -8,7 +8,8 @@ from reeltally.storage.scratch import materialize
 
 STARS = range(1, 6)
 LIKING_STARS = (4, 5)
-PAIR = ["movie_id", "user_id"]
+# The user comes first because sorts are fastest when their first key has few ties.
+PAIR = ["user_id", "movie_id"]
 
 _STAR_BITS = 3
 
@@ -18,10 +19,19 @@ def on_scale() -> Column:
     return F.col("rating").between(STARS[0], STARS[-1])
 
 
+def is_liking() -> Column:
+    """True for a rating of four or five stars."""
+    return F.col("rating").isin(*LIKING_STARS)
+
+
+def is_paired() -> Column:
+    """True for a row that says who rated what."""
+    return F.col("user_id").isNotNull() & F.col("movie_id").isNotNull()
+
+
 def is_attributed() -> Column:
     """True for a row that says who rated what and when."""
-    movie, user, date = (F.col(name).isNotNull() for name in (*PAIR, "rating_date"))
-    return movie & user & date
+    return is_paired() & F.col("rating_date").isNotNull()
 
 
 def valid_votes(ratings: DataFrame) -> DataFrame:
@@ -41,7 +51,8 @@ def current_votes(ratings: DataFrame) -> DataFrame:
         .groupBy(*PAIR)
         .agg(F.max(packed).alias("winner"), F.count("*").alias("versions"))
         .select(
-            *PAIR,
+            "movie_id",
+            "user_id",
             F.pmod("winner", F.lit(2**_STAR_BITS)).alias("rating"),
             from_micros(F.shiftright("winner", _STAR_BITS)).alias("rating_date"),
             "versions",
@@ -56,10 +67,9 @@ def stored_stars(ratings: DataFrame) -> DataFrame:
 
 def rated_pairs(ratings: DataFrame) -> DataFrame:
     """Each movie and user that share any row, once, whatever its rating or date."""
-    known = F.col("movie_id").isNotNull() & F.col("user_id").isNotNull()
-    return ratings.where(known).select(*PAIR).distinct()
+    return ratings.where(is_paired()).select(*PAIR).distinct()
 
 
 def liked_pairs(ratings: DataFrame) -> DataFrame:
     """Each movie and user, once, where the user ever gave the movie four or five stars."""
-    return rated_pairs(ratings.where(F.col("rating").isin(*LIKING_STARS)))
+    return rated_pairs(ratings.where(is_liking()))

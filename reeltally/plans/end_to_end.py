@@ -1,25 +1,36 @@
 """The whole way from a raw delivery to the tables that the dashboard reads."""
 
+import logging
+
 from pyspark.sql import DataFrame
 
-from reeltally.ingest.delivery import ingest_delivery
+from reeltally.ingest.delivery import TITLE_FILES, ingest_delivery
 from reeltally.plans.build import store_enriched, store_summary
 from reeltally.reports.dashboard import most_voted, top_rated
+from reeltally.storage.lock import exclusive_run
 from reeltally.storage.warehouse import Warehouse
 
 TOP_RATED = "top_rated_titles"
 MOST_VOTED = "most_voted_titles"
 
+_log = logging.getLogger(__name__)
+
 
-def refresh_dashboard(raw_dir: str, warehouse: Warehouse) -> DataFrame:
+def refresh_dashboard(
+    raw_dir: str, warehouse: Warehouse, title_files: str = TITLE_FILES
+) -> DataFrame:
     """Ingest, enrich, summarize and store both top lists; return the stored summary.
 
     Each stage reads what the one before it stored. A failed stage ends the run with its error,
-    and the tables of later stages keep their earlier content.
+    and the tables of later stages keep their earlier content. A warehouse has one run at a time.
     """
-    delivery = ingest_delivery(raw_dir, warehouse)
-    store_enriched(delivery.ratings, delivery.titles, warehouse)
-    summary = store_summary(warehouse)
-    warehouse.replace(TOP_RATED, top_rated(summary))
-    warehouse.replace(MOST_VOTED, most_voted(summary))
+    with exclusive_run(warehouse.spark, warehouse.root):
+        _log.info("loading %s into %s", raw_dir, warehouse.root)
+        delivery = ingest_delivery(raw_dir, warehouse, title_files)
+        _log.info("joining ratings and titles")
+        store_enriched(delivery.ratings, delivery.titles, warehouse)
+        _log.info("building the summary and the top lists")
+        summary = store_summary(warehouse)
+        warehouse.replace(TOP_RATED, top_rated(summary))
+        warehouse.replace(MOST_VOTED, most_voted(summary))
     return summary

@@ -1,6 +1,6 @@
 """The dashboard's stored tables as plain DuckDB statements, for the tests to compare with."""
 
-from reeltally.operators.plain_sql import JOINED_RATINGS, SUMMARY_COLUMNS
+from reeltally.operators.plain_sql import DATED_TITLES, JOINED_RATINGS, SUMMARY_COLUMNS
 
 BUILD_ENRICHED_RATINGS = f"""
 WITH {JOINED_RATINGS}
@@ -8,3 +8,7 @@ SELECT movie_id, user_id, rating, rating_date, year_of_release, title FROM joine
 
 BUILD_TITLE_SUMMARY = f"""
 SELECT {SUMMARY_COLUMNS} FROM ({BUILD_ENRICHED_RATINGS}) GROUP BY title, year_of_release"""
+
+TITLES_KNOWN_YEAR = f"WITH {DATED_TITLES} SELECT * FROM dated WHERE movie_id IS NOT NULL"
+
+TITLE_SUMMARY_SQL = BUILD_TITLE_SUMMARY

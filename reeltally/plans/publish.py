@@ -1,11 +1,11 @@
-"""A standalone job that publishes the summary straight from Parquet shards."""
+"""Standalone jobs that publish a table straight from Parquet shards."""
 
-from pyspark.sql import DataFrame
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, SparkSession
 
-from reeltally import schemas
 from reeltally.operators.summary import summarize
-from reeltally.sources.shards import find_matching, read_shards
-from reeltally.storage.parquet import read_parquet
+from reeltally.sources.shards import find_matching, read_catalog, read_shards
 from reeltally.storage.warehouse import Warehouse
 
 RATINGS_VIEW = "rating_shards"
@@ -15,22 +15,53 @@ RATINGS_PATTERN = "ratings*.parquet"
 TITLES_PATTERN = "*titles.parquet"
 PUBLISHED_SUMMARY = "published_summary"
 
+# The summary in Spark SQL, as a starting point for statements of one's own over the two views.
+SUMMARY_STATEMENT = f"""
+WITH movie_votes AS (
+    SELECT movie_id, count(rating) AS votes, sum(CAST(rating AS DECIMAL(19))) AS stars
+    FROM {RATINGS_VIEW} GROUP BY movie_id),
+title_votes AS (
+    SELECT title, CAST(year_of_release AS INT) AS year_of_release, sum(votes) AS votes_number,
+           CAST(sum(stars) AS DECIMAL(24)) AS stars
+    FROM movie_votes JOIN {TITLES_VIEW} USING (movie_id)
+    WHERE year_of_release BETWEEN -2147483648 AND 2147483647
+    GROUP BY 1, 2)
+SELECT title, year_of_release, year_of_release - year_of_release % 10 AS decade,
+       CAST(round(try_divide(stars, CAST(votes_number AS DECIMAL(13))), 2) AS DOUBLE) AS avg_rating,
+       votes_number
+FROM title_votes"""
+
+
+class ShardFolder(NamedTuple):
+    """A folder of Parquet data sets, with the name patterns of its ratings and its catalog."""
+
+    path: str
+    ratings_pattern: str = RATINGS_PATTERN
+    titles_pattern: str = TITLES_PATTERN
+
+
+def expose_shards(spark: SparkSession, folder: ShardFolder) -> None:
+    """Make a folder's inputs available to SQL as the views `rating_shards` and `title_catalog`."""
+    ratings = read_shards(spark, find_matching(spark, folder.path, folder.ratings_pattern))
+    titles = read_catalog(spark, find_matching(spark, folder.path, folder.titles_pattern))
+    ratings.createOrReplaceTempView(RATINGS_VIEW)
+    titles.createOrReplaceTempView(TITLES_VIEW)
+
+
+def run_statement(spark: SparkSession, folder: ShardFolder, statement: str) -> DataFrame:
+    """The rows of a Spark SQL statement over the views of `expose_shards`."""
+    expose_shards(spark, folder)
+    return spark.sql(statement)
+
 
 def publish_summary(
-    shard_dir: str,
-    warehouse: Warehouse,
-    table: str = PUBLISHED_SUMMARY,
-    ratings_pattern: str = RATINGS_PATTERN,
-    titles_pattern: str = TITLES_PATTERN,
+    folder: ShardFolder, warehouse: Warehouse, table: str = PUBLISHED_SUMMARY
 ) -> DataFrame:
     """Summarize the shards of a folder into a new table, without storing joined rows.
 
-    A published table is never overwritten: if it exists, `FileExistsError` is raised. The inputs
-    stay available to SQL as the views `rating_shards` and `title_catalog`.
+    A published table is never overwritten: if it exists, `FileExistsError` is raised. The views of
+    `expose_shards` stay available afterwards.
     """
     spark = warehouse.spark
-    ratings = read_shards(spark, find_matching(spark, shard_dir, ratings_pattern))
-    titles = read_parquet(spark, schemas.TITLES, *find_matching(spark, shard_dir, titles_pattern))
-    ratings.createOrReplaceTempView(RATINGS_VIEW)
-    titles.createOrReplaceTempView(TITLES_VIEW)
+    expose_shards(spark, folder)
     return warehouse.create(table, summarize(spark.table(RATINGS_VIEW), spark.table(TITLES_VIEW)))

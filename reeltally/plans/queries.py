@@ -1,8 +1,10 @@
-"""The dashboard's stored tables, built from the sources of a data folder."""
+"""The dashboard's tables, built from the sources of a data folder."""
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reeltally.operators.summary import dated_titles
 from reeltally.plans.build import ENRICHED_RATINGS, build
+from reeltally.plans.publish import SUMMARY_STATEMENT, ShardFolder, run_statement
 from reeltally.sources.tables import Sources
 from reeltally.storage.warehouse import Warehouse
 
@@ -19,3 +21,13 @@ def build_title_summary(
 ) -> DataFrame:
     """Store the enriched ratings, and then the dashboard's summary of them."""
     return build(Sources.in_folder(spark, data_dir), Warehouse(spark, out_dir))
+
+
+def titles_known_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The catalog rows that can reach the dashboard: those with an id and a known year."""
+    return dated_titles(Sources.in_folder(spark, data_dir).titles())
+
+
+def title_summary_sql(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dashboard's summary from one Spark SQL statement over views of the shards."""
+    return run_statement(spark, ShardFolder(data_dir), SUMMARY_STATEMENT)

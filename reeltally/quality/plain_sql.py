@@ -1,6 +1,13 @@
 """The quality checks as plain DuckDB statements, for the tests to compare with."""
 
-from reeltally.operators.plain_sql import DATED_TITLES, JOINED_RATINGS, KNOWN_YEAR
+from reeltally.operators.plain_sql import (
+    CURRENT_VOTES,
+    DATED_TITLES,
+    IS_ATTRIBUTED,
+    JOINED_RATINGS,
+    KNOWN_YEAR,
+    REVISIONS,
+)
 
 SHARD_ROW_COUNTS = """
 SELECT shard, count(*) AS row_count, count(rating) AS rated_rows,
@@ -97,3 +104,29 @@ SELECT year_of_release, title_a, title_b,
            concat(array_to_string([chr(list_position(alphabet, c)) FOR c IN chars_b], '')))
            AS INTEGER) AS edits
 FROM pairs WHERE edits <= 2 AND 10 * edits <= greatest(len(chars_a), len(chars_b))"""
+
+FEED_HEALTH = f"""
+WITH events AS (
+    SELECT *, count(*) OVER (PARTITION BY event_id) AS copies,
+           CASE WHEN NOT ({IS_ATTRIBUTED}) OR rating NOT BETWEEN 1 AND 5 THEN 'unusable'
+                WHEN rating IS NULL THEN 'withdrawal' ELSE 'vote' END AS kind,
+           date_diff('microsecond', rating_date, received_at) / 3600e6 AS delay
+    FROM rating_feed QUALIFY row_number() OVER (PARTITION BY event_id) = 1)
+SELECT CAST(received_at AS DATE) AS received_day, count(*) AS events,
+       CAST(sum(copies - 1) AS BIGINT) AS extra_copies, count(*) FILTER (kind = 'vote') AS votes,
+       count(*) FILTER (kind = 'withdrawal') AS withdrawals,
+       count(*) FILTER (kind = 'unusable') AS unusable, count(*) FILTER (delay > 24) AS late,
+       count(*) FILTER (delay < 0) AS ahead, max(delay) AS longest_delay_hours
+FROM events GROUP BY received_day"""
+
+RATING_TRANSITIONS = f"""
+WITH {CURRENT_VOTES}, {REVISIONS},
+moves AS (
+    SELECT latest.rating AS old_rating, revisions.rating AS new_rating
+    FROM revisions LEFT JOIN latest USING (movie_id, user_id)
+    WHERE coalesce(revisions.rating_date >= latest.rating_date, true)
+    QUALIFY row_number() OVER (
+        PARTITION BY movie_id, user_id ORDER BY revisions.rating_date DESC, event_id DESC) = 1)
+SELECT old_rating, new_rating, count(*) AS pairs,
+       count(*) / sum(count(*)) OVER (PARTITION BY old_rating) AS share
+FROM moves GROUP BY old_rating, new_rating"""

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reeltally.quality import catalog, ratings
+from reeltally.quality import catalog, feed, ratings
 from reeltally.sources.tables import read_table, read_tables
 
 
@@ -39,3 +39,13 @@ def merged_title_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spellings of what is probably one title, between which its votes are divided."""
     return catalog.near_duplicate_titles(read_table(spark, data_dir, "titles"))
+
+
+def feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Day by day, how much of the feed came twice, late or unusable."""
+    return feed.feed_health(read_table(spark, data_dir, "rating_feed"))
+
+
+def rating_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A preview of a feed merge: how many ratings go from each number of stars to each other."""
+    return feed.rating_transitions(*read_tables(spark, data_dir, "ratings", "rating_feed"))

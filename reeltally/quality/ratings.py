@@ -63,7 +63,7 @@ def source_checks(ratings: DataFrame, titles: DataFrame) -> DataFrame:
 
 
 def _rating_failures(ratings: DataFrame, titles: DataFrame) -> DataFrame:
-    has_movie, has_user = (F.col(name).isNotNull() for name in PAIR)
+    has_movie, has_user = F.isnotnull("movie_id"), F.isnotnull("user_id")
     row_checks = {
         "user_null": ~has_user,
         "rating_null": F.col("rating").isNull(),

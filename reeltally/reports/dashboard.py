@@ -2,7 +2,7 @@
 
 import string
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reeltally.functions.dates import day_of, decade_of, month_of
@@ -116,6 +116,18 @@ def series_summary(ratings: DataFrame, titles: DataFrame) -> DataFrame:
     )
 
 
+def remakes(title_summary: DataFrame) -> DataFrame:
+    """Each voted title that was used in an earlier year too, beside the latest such release."""
+    by_year = Window.partitionBy("title").orderBy("year_of_release")
+    measures = ["year_of_release", "avg_rating", "votes_number"]
+    earlier = [F.lag(name).over(by_year).alias(f"earlier_{name}") for name in measures]
+    return (
+        title_summary.where(F.col("title").isNotNull() & (F.col("votes_number") > 0))
+        .select("title", *measures, *earlier)
+        .where(F.col("earlier_year_of_release").isNotNull())
+    )
+
+
 def decade_rollup(ratings: DataFrame, titles: DataFrame) -> DataFrame:
     """Movies, raters, votes and average rating per release year, per decade and overall.
 

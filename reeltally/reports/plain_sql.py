@@ -31,6 +31,14 @@ SELECT decade,
        title, year_of_release, avg_rating, votes_number
 FROM ({TITLE_SUMMARY}) WHERE votes_number >= 25 QUALIFY place <= 10"""
 
+REMAKE_COMPARISON = f"""
+WITH voted AS (SELECT * FROM ({TITLE_SUMMARY}) WHERE votes_number > 0)
+SELECT remake.title, remake.year_of_release, remake.avg_rating, remake.votes_number,
+       earlier.year_of_release AS earlier_year_of_release, earlier.avg_rating AS earlier_avg_rating,
+       earlier.votes_number AS earlier_votes_number
+FROM voted remake ASOF JOIN voted earlier
+  ON remake.title = earlier.title AND remake.year_of_release > earlier.year_of_release"""
+
 WEIGHTED_TITLE_RANKING = f"""
 WITH {JOINED_RATINGS},
 scored AS (

@@ -42,6 +42,11 @@ def series_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.series_summary(*read_tables(spark, data_dir, "ratings", "titles"))
 
 
+def remake_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each remake is rated and voted on, next to the release that it follows."""
+    return dashboard.remakes(title_summary(spark, data_dir))
+
+
 def decade_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Movies, raters, votes and average rating by release year, by decade and in all."""
     return dashboard.decade_rollup(*read_tables(spark, data_dir, "ratings", "titles"))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from reeltally.functions.dates import day_of
 from reeltally.operators.joins import splittable
+from reeltally.operators.skew import apply_per_key, hot_keys
 from reeltally.operators.summary import movie_decades, summed
 from reeltally.operators.votes import PAIR, current_votes, valid_votes
 
@@ -12,8 +13,13 @@ from reeltally.operators.votes import PAIR, current_votes, valid_votes
 def user_profiles(ratings: DataFrame, titles: DataFrame) -> DataFrame:
     """Each rater's volume, mean rating, active period, longest streak and favorite decade."""
     votes = valid_votes(ratings)
+    with_decades = votes.join(movie_decades(titles), "movie_id", "left")
+    return apply_per_key(with_decades, "user_id", _profiles, hot_keys(votes, "user_id"))
+
+
+def _profiles(votes: DataFrame) -> DataFrame:
     return (
-        _tastes(votes, titles)
+        _tastes(votes)
         .join(_active_periods(votes), "user_id")
         .select(
             "user_id",
@@ -29,12 +35,11 @@ def user_profiles(ratings: DataFrame, titles: DataFrame) -> DataFrame:
     )
 
 
-def _tastes(votes: DataFrame, titles: DataFrame) -> DataFrame:
+def _tastes(votes: DataFrame) -> DataFrame:
     preference = F.when(F.col("decade").isNotNull(), F.struct(-F.col("votes"), "decade"))
     return (
-        votes.groupBy(*PAIR)
+        votes.groupBy(*PAIR, "decade")
         .agg(F.count("*").alias("votes"), F.sum("rating").alias("stars"))
-        .join(movie_decades(titles), "movie_id", "left")
         .groupBy("user_id", "decade")
         .agg(F.count("*").alias("movies"), *summed(["votes", "stars"]))
         .groupBy("user_id")

@@ -6,14 +6,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reeltally.operators.skew import most_frequent
 from reeltally.operators.votes import valid_votes
 
 PERCENTILES = (1, 10, 25, 50, 75, 90, 99)
 
 # A percentile's position is off by at most one in this many values.
 _ACCURACY = 10_000
-# With this many counters per possible heavy movie, counts are off by about a tenth of the share.
-_COUNTERS_PER_MOVIE = 10
 
 
 def vote_quantiles(ratings: DataFrame, percentiles: Sequence[int] = PERCENTILES) -> DataFrame:
@@ -40,10 +39,7 @@ def heavy_movies(ratings: DataFrame, share: float = 0.002) -> DataFrame:
 
     One pass with a frequent-items sketch per shard, whose size doesn't depend on the data.
     """
-    most = math.ceil(2 / share)
-    leaders = F.call_function(
-        "approx_top_k", F.col("movie_id"), F.lit(most), F.lit(most * _COUNTERS_PER_MOVIE)
-    )
+    leaders = most_frequent("movie_id", math.ceil(2 / share))
     # Midway between the two bounds, so that the sketch's error can cross neither.
     cut = 0.75 * share * F.col("shard_rows")
     return (

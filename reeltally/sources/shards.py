@@ -18,7 +18,7 @@ from reeltally import schemas
 from reeltally.functions.dates import from_micros
 from reeltally.functions.numbers import quotient
 from reeltally.operators.joins import union_all
-from reeltally.storage.files import Files
+from reeltally.storage.files import Files, literal
 from reeltally.storage.parquet import read_parquet
 
 SHARD_PATTERN = "ratings_*.parquet"
@@ -57,6 +57,12 @@ def read_shards(spark: SparkSession, paths: Iterable[str]) -> DataFrame:
     return union_all(_scan(spark, date, alike) for date, alike in kinds.items())
 
 
+def read_catalog(spark: SparkSession, paths: Iterable[str]) -> DataFrame:
+    """Catalog data sets as one table. Whatever types their loader inferred are cast to ours."""
+    columns = [F.col(field.name).cast(field.dataType) for field in schemas.TITLES]
+    return union_all(spark.read.parquet(literal(path)).select(*columns) for path in paths)
+
+
 def read_mixed_shards(spark: SparkSession, folder: str, pattern: str = SHARD_PATTERN) -> DataFrame:
     """A folder's old and new shards as one ratings table, with `shard` from each one's name."""
     shards = [

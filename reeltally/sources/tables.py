@@ -6,7 +6,7 @@ from fnmatch import fnmatchcase
 from pyspark.sql import DataFrame, SparkSession
 
 from reeltally import schemas
-from reeltally.sources.shards import read_shards
+from reeltally.sources.shards import read_catalog, read_shards
 from reeltally.storage.files import Files, join
 from reeltally.storage.parquet import read_parquet
 
@@ -62,4 +62,4 @@ class Sources:
         """The catalog."""
         if "titles" not in self.locations:
             raise LookupError(f"no titles among the sources {sorted(self.locations)}")
-        return read_parquet(self.spark, schemas.TITLES, self.locations["titles"])
+        return read_catalog(self.spark, [self.locations["titles"]])

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reeltally.functions.numbers import or_zero, quotient
-from reeltally.operators.kernels import ARROW_SETTINGS, number_and_carry
+from reeltally.kernels import ARROW_SETTINGS
+from reeltally.kernels.lines import number_and_carry
 from reeltally.session import session_settings
 from reeltally.storage.files import Files, literal
 from reeltally.storage.scratch import materialize_lookup

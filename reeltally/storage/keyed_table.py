@@ -1,4 +1,4 @@
-"""Atomic upserts and deletes on plain Parquet."""
+"""Atomic upserts and deletes on plain Parquet, for clusters without a table format."""
 
 from collections.abc import Sequence
 
@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from reeltally.operators.joins import join_null_safe, splittable
+from reeltally.operators.joins import MAX_HASHED_KEYS, join_null_safe, splittable
 from reeltally.operators.ranking import first_per_group
+from reeltally.session import shuffle_partitions
+from reeltally.storage.buckets import read_buckets, write_buckets
 from reeltally.storage.commits import CommitLog
 from reeltally.storage.files import Files
 from reeltally.storage.parquet import read_parquet, write_parquet
@@ -23,28 +25,41 @@ _REWRITE_SHARE = 0.25
 class KeyedTable:
     """A table whose updates write only the changed keys, for one writer at a time.
 
-    Every update adds a layer of Parquet files, and a key's rows are those of the newest layer
-    that has the key. A layer shows only when complete, so a stopped update leaves the earlier
+    The table is a base with layers of changes on top, and a key's rows are those of the newest
+    layer that has the key. A layer shows only when complete, so a stopped update leaves the earlier
     table readable. A deleted key stays as a hidden row, which is how `merge` can tell that a late
     change is out of date. A table without keys only grows.
 
+    The base of a `bucketed` table is never shuffled by a read or a merge; the changes go to it.
+    That suits large tables whose keys are never null and have few rows each. In other tables null
+    is a key like any other, and a key may have any number of rows.
+
     An update can carry a `label`, stored atomically with it, by which a job can tell after a
     restart whether a delivery or batch is in the table already.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType | str, keys: Sequence[str] = ()
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | str,
+        keys: Sequence[str] = (),
+        bucketed: bool = False,
     ):
         self.spark = spark
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.keys = list(keys)
+        self.bucketed = bucketed
+        self._layer_schema = StructType(list(self.schema)).add(DELETED, "boolean")
         self._log = CommitLog(spark, path)
         self._own_layers: set[int] = set()
 
     def exists(self) -> bool:
+        """Whether any update has completed."""
         return bool(self._log.numbers())
 
     def last_label(self) -> str | None:
+        """The label of the newest update."""
         return self._log.last_note().get("label")
 
     def has_label(self, label: str) -> bool:
@@ -57,12 +72,11 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The table's rows."""
-        return self._resolve(self._layers()).where(~F.col(DELETED)).drop(DELETED)
+        return self._resolve(self._layers()).where(~F.col(DELETED)).select(*self.schema.names)
 
     def lookup(self, wanted: DataFrame) -> DataFrame:
-        """The stored rows of the keys in `wanted`, including those flagged `deleted`."""
-        stored = self._resolve(self._layers())
-        return join_null_safe(stored, wanted.select(*self.keys), self.keys, "left_semi")
+        """The rows of the keys in the stored table `wanted`, including those flagged `deleted`."""
+        return self._resolve(self._layers(), wanted.select(*self.keys))
 
     def replace(self, rows: DataFrame, label: str | None = None) -> None:
         """Make `rows` the whole table."""
@@ -75,20 +89,24 @@ class KeyedTable:
             self._fold()
 
     def accumulate(self, increments: DataFrame, label: str | None = None) -> None:
-        """Add `increments` to the stored rows; every column that is not a key is a total."""
-        increments = materialize(self._conformed(increments), "increments")
-        totals = [F.sum(name).alias(name) for name in self.schema.names if name not in self.keys]
-        both = self.lookup(increments).unionByName(increments)
-        self.upsert(both.groupBy(*self.keys).agg(*totals), label)
+        """Add one row of `increments` per key to the table; every other column is a total."""
+        if self.exists():
+            increments = materialize(self._conformed(increments), "increments")
+            sums = [F.sum(name).alias(name) for name in self.schema.names if name not in self.keys]
+            both = self.lookup(increments).unionByName(increments)
+            increments = both.groupBy(*self.keys).agg(*sums)
+        self.upsert(increments, label)
 
     def newer(self, changes: DataFrame, version: Sequence[str]) -> DataFrame:
         """Each key's change with the highest `version`, if that is above the stored one's."""
-        newest_first = [F.desc(name) for name in version]
-        latest = materialize(first_per_group(changes, self.keys, newest_first), "changes")
+        latest = first_per_group(changes, self.keys, [F.desc(name) for name in version])
+        if not self.exists():
+            return latest
+        latest = materialize(latest, "changes")
         versions = self.lookup(latest).select(*self.keys, *version).distinct()
         stored = versions.select(*self.keys, F.struct(*version).alias("_stored"))
         return (
-            join_null_safe(latest, stored, self.keys, "left")
+            self._join(latest, stored, "left")
             .where(F.col("_stored").isNull() | (F.struct(*version) > F.col("_stored")))
             .drop("_stored")
         )
@@ -105,30 +123,53 @@ class KeyedTable:
         columns = [F.col(field.name).cast(field.dataType) for field in self.schema]
         return rows.select(*columns, deleted.alias(DELETED))
 
+    def _join(self, left: DataFrame, right: DataFrame, how: str) -> DataFrame:
+        # Spark cannot use buckets for a null-safe join.
+        if self.bucketed:
+            return left.join(right, self.keys, how)
+        return join_null_safe(left, right, self.keys, how)
+
     def _commit(
         self, rows: DataFrame, beneath: list[int], label: str | None, replaced: bool = False
     ) -> None:
-        number = self._log.next_number()
-        write_parquet(self._conformed(rows), self._log.folder(number))
-        self._log.seal(number, layers=[*beneath, number], label=label, replaced=replaced)
+        number, buckets = self._log.next_number(), 0
+        if self.bucketed and not beneath:
+            buckets = shuffle_partitions(self.spark)
+            write_buckets(self._conformed(rows), self._log.folder(number), self.keys, buckets)
+        else:
+            write_parquet(self._conformed(rows), self._log.folder(number))
+        layers = [*beneath, number]
+        self._log.seal(number, layers=layers, label=label, replaced=replaced, buckets=buckets)
         self._own_layers.add(number)
 
-    def _resolve(self, layers: list[int]) -> DataFrame:
-        schema = StructType(list(self.schema)).add(DELETED, "boolean").add("commit", "long")
+    def _resolve(self, layers: list[int], wanted: DataFrame | None = None) -> DataFrame:
+        """The standing rows of some layers, for all keys or only the `wanted` ones."""
+        buckets = self._log.note(layers[0])["buckets"] if layers else 0
+        if buckets:
+            folder = self._log.folder(layers[0])
+            base = read_buckets(self.spark, self._layer_schema, folder, self.keys, buckets)
+        else:
+            base = self._scan(layers[:1]).drop("commit")
+        if wanted is not None:
+            base = self._join(base, _hashed_if_small(wanted, buckets), "left_semi")
+        if len(layers) < 2:
+            return base
+
+        changes = self._scan(layers[1:])
+        if self.keys:
+            changed = _hashed_if_small(changes.select(*self.keys), buckets)
+            base = self._join(base, changed, "left_anti")
+        if wanted is not None:
+            changes = self._join(changes, wanted, "left_semi")
+        if self.keys and len(layers) > 2:
+            newest = splittable(changes.groupBy(*self.keys).agg(F.max("commit").alias("_newest")))
+            changes = self._join(changes, newest, "inner").where("commit = _newest")
+        return base.unionByName(changes.select(*base.columns))
+
+    def _scan(self, layers: list[int]) -> DataFrame:
+        schema = StructType(list(self._layer_schema)).add("commit", "long")
         folders = map(self._log.folder, layers)
-        rows = read_parquet(self.spark, schema, *folders, base_path=self._log.root)
-        if self.keys and len(layers) > 1:
-            changed = (
-                rows.where(F.col("commit") > layers[0])
-                .groupBy(*self.keys)
-                .agg(F.max("commit").alias("_newest"))
-            )
-            rows = (
-                join_null_safe(rows, splittable(changed), self.keys, "left")
-                .where(F.col("commit") == F.coalesce("_newest", "commit"))
-                .drop("_newest")
-            )
-        return rows.drop("commit")
+        return read_parquet(self.spark, schema, *folders, base_path=self._log.root)
 
     def _fold(self) -> None:
         """Merge layers so that reads stay cheap.
@@ -143,3 +184,9 @@ class KeyedTable:
         base_size, *change_sizes = (files.size(self._log.folder(number)) for number in layers)
         kept = 1 if sum(change_sizes) < _REWRITE_SHARE * base_size else 0
         self._commit(self._resolve(layers[kept:]), layers[:kept], self.last_label())
+
+
+def _hashed_if_small(keys: DataFrame, buckets: int) -> DataFrame:
+    """Mark stored keys for a hash join with a bucketed base, if each bucket's share fits."""
+    fits = buckets and keys.count() <= buckets * MAX_HASHED_KEYS
+    return keys.hint("shuffle_hash") if fits else keys

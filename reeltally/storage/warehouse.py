@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from reeltally.functions.quoting import identifiers, string_literal
 from reeltally.session import session_settings
 from reeltally.storage.files import Files, join, literal
 from reeltally.storage.parquet import write_parquet
@@ -31,7 +32,7 @@ class Warehouse:
 
     def sql_name(self, name: str) -> str:
         """The name by which SQL knows a table."""
-        return f"{_identifier(self.database)}.{_identifier(name)}"
+        return identifiers(self.database, name, separator=".")
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Create or replace a table and return its stored rows."""
@@ -57,33 +58,30 @@ class Warehouse:
     ) -> DataFrame:
         """Create or replace an external table over Parquet files, without copying them."""
         spark, files, table = self.spark, Files(self.spark), self.sql_name(name)
-        partitions = ", ".join(map(_identifier, partition_by))
+        partitions = identifiers(*partition_by)
         spark.sql(
-            f"CREATE DATABASE IF NOT EXISTS {_identifier(self.database)} "
-            f"LOCATION {_text(self.root)}"
+            f"CREATE DATABASE IF NOT EXISTS {identifiers(self.database)} "
+            f"LOCATION {string_literal(self.root)}"
         )
         self._unregister(table)
         spark.sql(
             f"CREATE TABLE {table} ({schema.toNullable().toDDL()}) USING parquet "
             + (f"PARTITIONED BY ({partitions}) " if partitions else "")
-            + f"LOCATION {_text(files.qualified(location))}"
+            + f"LOCATION {string_literal(files.qualified(location))}"
         )
         if partitions:
             with session_settings(spark, {"spark.sql.hive.gatherFastStats": "false"}):
                 spark.catalog.recoverPartitions(table)
         return spark.table(table).select(*schema.names)
 
+    def measured(self, name: str) -> DataFrame:
+        """Record a table's size and return its rows. Spark takes a partitioned one to be huge."""
+        self.spark.sql(f"ANALYZE TABLE {self.sql_name(name)} COMPUTE STATISTICS NOSCAN")
+        return self.spark.table(self.sql_name(name))
+
     def _unregister(self, table: str) -> None:
         if not self.spark.catalog.tableExists(table):
             return
         if self.spark.catalog.getTable(table).tableType != "EXTERNAL":
             raise FileExistsError(f"{table} is not an external table; dropping it would lose data")
         self.spark.sql(f"DROP TABLE {table}")
-
-
-def _identifier(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"
-
-
-def _text(value: str) -> str:
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"

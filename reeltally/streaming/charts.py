@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from reeltally import schemas
 from reeltally.functions.dates import day_of
-from reeltally.operators.events import vote_events
+from reeltally.operators.events import GRACE, is_late, vote_events
 from reeltally.operators.ranking import first_per_group, top_per_group
 from reeltally.storage.keyed_table import DELETED, KeyedTable
 from reeltally.storage.scratch import materialize
@@ -28,11 +28,11 @@ class DailyVotes(StreamJob):
 
     SCHEMA = "rating_day date, movie_id bigint, votes bigint, mean_rating double"
 
-    def __init__(self, spark: SparkSession, out_dir: str, grace: timedelta = timedelta(hours=24)):
+    def __init__(self, spark: SparkSession, out_dir: str, grace: timedelta = GRACE):
         super().__init__(spark, out_dir)
         self.grace = grace
         self.daily = KeyedTable(
-            spark, self._path("daily_votes"), self.SCHEMA, ["rating_day", "movie_id"]
+            spark, self._path("daily_votes"), self.SCHEMA, ["movie_id", "rating_day"], bucketed=True
         )
         self.late = KeyedTable(spark, self._path("late_votes"), schemas.RATING_FEED)
 
@@ -40,13 +40,12 @@ class DailyVotes(StreamJob):
         return self.daily.read()
 
     def _writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        is_late = F.col("received_at") > F.col("rating_date") + self.grace
         daily = (
-            vote_events(stream.where(~is_late))
+            vote_events(stream.where(~is_late(self.grace)))
             .groupBy(day_of().alias("rating_day"), "movie_id")
             .agg(*_votes_and_mean())
         )
-        late = vote_events(stream.where(is_late))
+        late = vote_events(stream.where(is_late(self.grace)))
         return {
             "daily_votes": self._into(self.daily, daily, self.daily.upsert),
             "late_votes": self._into(self.late, late, self.late.upsert),

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from reeltally.ingest.delivery import TITLE_FILES
 from reeltally.ingest.resumable import FILES_PER_STEP, ResumableIngest
 from reeltally.sources.text import file_name_in
 from reeltally.storage.files import literal
@@ -18,10 +19,12 @@ class FileIngest(StreamJob):
     lines are read by the batch reader, which splits large files and knows the order of the splits.
     """
 
-    def __init__(self, spark: SparkSession, out_dir: str, raw_dir: str):
+    def __init__(
+        self, spark: SparkSession, out_dir: str, raw_dir: str, title_files: str = TITLE_FILES
+    ):
         super().__init__(spark, out_dir)
         self.raw_dir = raw_dir
-        self.ingest = ResumableIngest(spark, self._path("ratings"))
+        self.ingest = ResumableIngest(spark, self._path("ratings"), title_files)
 
     def arrivals(self, files_per_batch: int = FILES_PER_STEP) -> DataFrame:
         """The stream to run this job on: the `file_name` of everything that lands."""

@@ -30,7 +30,9 @@ class RatingSessions(StreamJob):
         super().__init__(spark, out_dir)
         self.gap = gap
         self.votes = KeyedTable(spark, self._path("session_votes"), schemas.SHARD)
-        self.sessions = KeyedTable(spark, self._path("sessions"), self.SCHEMA, self.KEY)
+        self.sessions = KeyedTable(
+            spark, self._path("sessions"), self.SCHEMA, self.KEY, bucketed=True
+        )
 
     def result(self) -> DataFrame:
         return self.sessions.read()

@@ -2,7 +2,8 @@ import os
 
 import pytest
 
-from reeltally.session import build_session
+from reeltally.kernels import arrays, overlaps
+from reeltally.session import build_session, session_settings
 from tests import awkward
 from tests.support import write_files, write_tables
 
@@ -18,6 +19,7 @@ def spark(tmp_path_factory):
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/Los_Angeles",
             "spark.ui.showConsoleProgress": "false",
+            "spark.python.sql.dataFrameDebugging.enabled": "false",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         },
@@ -59,3 +61,12 @@ def empty_dir(tmp_path_factory):
 def data_dir(request):
     """Each kind of data folder in turn."""
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def tiny_batches(spark, monkeypatch):
+    """Make the routines inside tasks work in many small steps, as they do on large data."""
+    monkeypatch.setattr(arrays, "ROWS_PER_SLAB", 20)
+    monkeypatch.setattr(overlaps, "STEP_SIZE", 50)
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        yield

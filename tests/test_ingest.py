@@ -113,7 +113,7 @@ def test_files_written_in_pieces_read_back_in_order(spark, tmp_path):
 def test_lines_are_numbered_without_a_shuffle_on_a_cluster_that_changes_size(spark, raw_dir):
     with (
         session_settings(spark, {"spark.sql.files.openCostInBytes": "0"}),
-        numbered_lines(spark, delivery.rating_files(spark, raw_dir)) as lines,
+        numbered_lines(spark, delivery.find_files(spark, raw_dir).ratings) as lines,
         session_settings(spark, {"spark.sql.leafNodeDefaultParallelism": "37"}),
     ):
         assert_same_rows(lines.select("file_name", "line_no", "line_text").collect(), LINES)

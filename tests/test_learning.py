@@ -2,7 +2,7 @@
 
 from collections import Counter, defaultdict
 from datetime import datetime, timedelta
-from functools import cache
+from functools import cache, partial
 from itertools import islice
 from statistics import fmean
 
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from reeltally import schemas
 from reeltally.learning import embeddings, forecasts, queries, tuning
-from reeltally.learning.tastes import TasteModel
+from reeltally.learning.tastes import Settings, TasteModel
 from reeltally.operators.plain_sql import CURRENT_VOTES, VALID_VOTES
 from reeltally.sources.tables import read_table
 from reeltally.storage.warehouse import Warehouse
@@ -63,6 +63,30 @@ def test_predictions_beat_movie_means(spark, data_dir, tmp_path):
         assert _rms(row.prediction - row.rating for row in found) <= 0.92 * baseline
 
 
+def _ridge_fits(votes, known, mean, penalties):
+    """One vector per first id of `votes`, given the `known` vectors of the second ids."""
+    fits = {}
+    for own, group in pd.DataFrame(votes).groupby(0):
+        inputs = np.array([known[other] for other in group[1]])
+        targets = group[2].to_numpy() - mean - inputs[:, 0]
+        inputs[:, 0] = 1
+        fits[own] = np.linalg.solve(inputs.T @ inputs + np.diag(penalties), inputs.T @ targets)
+    return fits
+
+
+@pytest.mark.usefixtures("tiny_batches")
+def test_a_sweep_is_two_exact_ridge_regressions(spark, awkward_dir):
+    training, _ = _split(awkward_dir)
+    votes = spark.createDataFrame(training, "user_id long, movie_id long, rating long")
+    settings = Settings(rank=2)
+    start, swept = (TasteModel.fit(votes, {"small": settings}, sweeps) for sweeps in (0, 1))
+    fit = partial(_ridge_fits, mean=start.mean, penalties=settings.penalties())
+    users = fit(training, dict(start.movies.collect()))
+    movies = fit([(movie, user, rating) for user, movie, rating in training], users)
+    for found, expected in ((swept.movies, movies), (swept.users, fit(training, movies))):
+        assert dict(found.collect()) == {key: pytest.approx(v) for key, v in expected.items()}
+
+
 def test_held_out_ratings_do_not_reach_the_model(spark, tmp_path):
     def predictions(last_rating):
         ratings = [

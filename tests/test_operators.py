@@ -1,16 +1,16 @@
 """The general operators against brute force, with sizes that force their skew handling."""
 
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 from datetime import datetime, timedelta
 from fractions import Fraction
-from itertools import combinations
+from itertools import combinations, groupby
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from reeltally.operators import edit_distance
+from reeltally.operators import edit_distance, skew
 from reeltally.operators.components import connected_components
 from reeltally.operators.overlap import overlaps
 from reeltally.operators.ranking import rank_all
@@ -38,10 +38,11 @@ def skewed_sets():
 
 
 @pytest.mark.parametrize(
-    ("min_shared", "min_share", "products_per_tile"),
+    ("min_shared", "min_share", "products_per_block"),
     [(1, 0, 10**6), (3, 0, 200), (6, 0, 100), (3, Fraction(2, 5), 100), (500, 0, 100)],
 )
-def test_overlaps_are_exact(spark, skewed_sets, min_shared, min_share, products_per_tile):
+@pytest.mark.usefixtures("tiny_batches")
+def test_overlaps_are_exact(spark, skewed_sets, min_shared, min_share, products_per_block):
     expected = []
     for a, b in combinations(sorted(skewed_sets), 2):
         one, other = skewed_sets[a], skewed_sets[b]
@@ -51,7 +52,7 @@ def test_overlaps_are_exact(spark, skewed_sets, min_shared, min_share, products_
             expected.append((a, b, len(one), len(other), *map(sum, zip(*terms))))
     entries = [(item, *entry) for item, values in skewed_sets.items() for entry in values.items()]
     rows = materialize(spark.createDataFrame(entries, "i long, m long, v long"), "sets")
-    found = overlaps(rows, "i", "m", min_shared, Fraction(min_share), "v", products_per_tile)
+    found = overlaps(rows, "i", "m", min_shared, Fraction(min_share), "v", products_per_block)
     assert_same_rows(found.collect(), expected)
 
 
@@ -123,11 +124,12 @@ def test_rank_all_numbers_across_ranges(spark):
 
 
 @pytest.mark.parametrize("max_broadcast_movies", [0, 1000], ids=["partitioned", "broadcast"])
-def test_vote_matrix_sums_whole_hot_keys(spark, max_broadcast_movies):
+def test_vote_matrix_sums_whole_hot_keys(spark, monkeypatch, max_broadcast_movies):
+    monkeypatch.setattr(skew, "MIN_HOT_ROWS", 10)
     pairs = {(7, user) for user in range(300)} | {(movie, 2**40) for movie in range(300)}
     pairs |= {(n % 50, n % 37) for n in range(300)}
     votes = spark.createDataFrame(sorted(pairs), "movie_id long, user_id long")
-    with VoteMatrix(votes, max_broadcast_movies, min_hot_rows=10) as matrix:
+    with VoteMatrix(votes, max_broadcast_movies) as matrix:
         for spread, key, other in (
             (matrix.per_user, "movie_id", "user_id"),
             (matrix.per_movie, "user_id", "movie_id"),
@@ -135,6 +137,13 @@ def test_vote_matrix_sums_whole_hot_keys(spark, max_broadcast_movies):
             values = votes.select(key, F.col(key).alias("value")).distinct()
             assert rows_of(spread(values, F.sum("value"))) == rows_of(votes.groupBy(other).sum(key))
 
+        in_runs = matrix.user_by_user(votes.select("movie_id").distinct())
+        placed = in_runs.select(F.spark_partition_id(), "user_id", "movie_id").collect()
+    runs = [run for run, _ in groupby(placed, key=lambda row: row[:2])]
+    assert sorted((movie, user) for _, user, movie in placed) == sorted(pairs)
+    assert len(runs) == len(set(runs))
+    assert {user for user, n in Counter(user for _, user in runs).items() if n > 1} == {2**40}
+
 
 def test_sessions_break_only_after_more_than_the_gap(spark):
     start = datetime(1969, 12, 31, 22, 50)

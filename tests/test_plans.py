@@ -7,6 +7,7 @@ import pytest
 from reeltally.cli import main, named_queries
 from reeltally.plans import build, end_to_end, plain_sql, publish
 from reeltally.sources.tables import Sources, read_table
+from reeltally.storage.lock import RunInProgressError, exclusive_run
 from reeltally.storage.warehouse import Warehouse
 from tests import awkward
 from tests.support import (
@@ -41,14 +42,14 @@ def test_a_published_summary_is_never_overwritten(spark, awkward_dir, small_dir,
         ratings.where(condition).write.parquet(f"{shards}/{name}.parquet")
     read_table(spark, awkward_dir, "titles").write.parquet(f"{shards}/all_titles.parquet")
 
-    summary = publish.publish_summary(str(shards), Warehouse(spark, str(out)))
+    summary = publish.publish_summary(publish.ShardFolder(str(shards)), Warehouse(spark, str(out)))
     assert_matches_sql(summary, plain_sql.BUILD_TITLE_SUMMARY, awkward_dir)
     assert spark.sql(f"SELECT * FROM {publish.RATINGS_VIEW}").count() == ratings.count()
     assert [path.name for path in out.iterdir()] == [publish.PUBLISHED_SUMMARY]
 
     published = data_files(out)
     with pytest.raises(FileExistsError):
-        main(["publish", "--data", small_dir, "--out", str(out)])
+        main(["publish", "--shards", small_dir, "--out", str(out)])
     assert data_files(out) == published
 
 
@@ -86,6 +87,42 @@ def test_a_failed_stage_stops_the_later_ones(spark, raw_dir, tmp_path):
     assert (tmp_path / "ratings_by_day").exists() and not (tmp_path / build.TITLE_SUMMARY).exists()
 
 
+def test_a_warehouse_has_one_dashboard_run_at_a_time(spark, raw_dir, tmp_path):
+    with exclusive_run(spark, str(tmp_path)), pytest.raises(RunInProgressError):
+        end_to_end.refresh_dashboard(raw_dir, Warehouse(spark, str(tmp_path)))
+    assert not data_files(tmp_path)
+
+
+def test_flattened_files_load_as_the_same_ratings(spark, tmp_path):
+    lines = ["1:", "7,3,2024-02-29", "8,5,", "2:", "7,1,1999-12-31\r"]
+    raw = write_files(tmp_path / "raw", [("subtitles.txt", *line) for line in enumerate(lines)])
+    warehouse = Warehouse(spark, str(tmp_path / "out"))
+    for command in ("ingest", "flatten"):
+        main([command, "--raw", raw, "--title-files", "*.csv", "--out", warehouse.root])
+    main(["load-csv", "--csv", warehouse.path("flat_csv/outcome=loaded"), "--out", warehouse.root])
+    direct, by_way_of_csv = (
+        rows_of(spark.table(warehouse.sql_name(name))) for name in ("typed_ratings", "flat_ratings")
+    )
+    assert len(direct) == 3 and by_way_of_csv == direct
+
+
+def test_a_statement_of_ones_own_becomes_a_table(spark, awkward_dir, tmp_path):
+    statement, out = tmp_path / "summary.sql", str(tmp_path / "out")
+    statement.write_text(publish.SUMMARY_STATEMENT)
+    main(["sql", str(statement), "--shards", awkward_dir, "--table", "mine", "--out", out])
+    stored = Warehouse(spark, out).read("mine")
+    assert_matches_sql(stored, plain_sql.BUILD_TITLE_SUMMARY, awkward_dir)
+
+
+@pytest.mark.usefixtures("spark")
+def test_a_required_check_stops_the_run(tmp_path):
+    data = write_tables(tmp_path / "data", ratings=[(1, 1, 9, None, 1)], titles=[(1, 1999.0, "A")])
+    check = ["check", "--data", data, "--out", str(tmp_path / "out"), "--require", "movie_unlisted"]
+    main(check)
+    with pytest.raises(SystemExit, match="did not pass: date_null, rating_range$"):
+        main([*check, "rating_range", "date_null"])
+
+
 def test_upkeep_commands_continue_from_a_first_load(spark, tmp_path, capsys):
     day, later = datetime(2024, 1, 1), datetime(2024, 1, 1, 9)
     first = write_tables(tmp_path / "first", ratings=[(1, 1, 2, day, 1)], titles=[(1, 1999.0, "A")])

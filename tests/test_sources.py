@@ -58,3 +58,10 @@ def test_sources_combine_all_shards_and_keep_repeats(spark, tmp_path):
     assert sources.ratings().count() == 6
     with pytest.raises(LookupError, match="no titles"):
         sources.titles()
+
+
+def test_a_catalog_of_inferred_types_is_cast(spark, tmp_path):
+    columns = {"title": [1917], "movie_id": pa.array([4], pa.int32()), "year_of_release": [2019]}
+    pq.write_table(pa.table(columns), tmp_path / "titles.parquet")
+    titles = Sources.in_folder(spark, str(tmp_path)).titles()
+    assert_same_rows(titles.collect(), [(4, 2019.0, "1917")])
