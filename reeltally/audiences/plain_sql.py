@@ -27,7 +27,8 @@ linked AS (
 reached AS (
     SELECT movie_id, other FROM linked
     UNION
-    SELECT reached.movie_id, linked.other FROM reached JOIN linked ON reached.other = linked.movie_id)
+    SELECT reached.movie_id, linked.other
+    FROM reached JOIN linked ON reached.other = linked.movie_id)
 SELECT movie_id, min(other) AS family_id, count(*) AS family_size,
        (SELECT count(*) FROM linked WHERE linked.movie_id = reached.movie_id) AS links
 FROM reached GROUP BY movie_id"""
@@ -78,7 +79,8 @@ neighbors AS (
     SELECT first, second, twos.fans / sqrt(a.fans * b.fans) AS similarity
     FROM twos JOIN ones a ON a.movie_id = first JOIN ones b ON b.movie_id = second
     WHERE twos.fans >= 3
-    QUALIFY row_number() OVER (PARTITION BY first ORDER BY round(similarity, 9) DESC, second) <= 10),
+    QUALIFY row_number() OVER (
+        PARTITION BY first ORDER BY round(similarity, 9) DESC, second) <= 10),
 scored AS (
     SELECT user_id, second AS movie_id, sum(similarity) AS score, count(*) AS supporters
     FROM liked JOIN neighbors ON liked.movie_id = first GROUP BY user_id, second)

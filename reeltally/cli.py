@@ -151,9 +151,8 @@ def _feed(warehouse: Warehouse, options: Options) -> DataFrame:
 
 def _append(warehouse: Warehouse, options: Options) -> DataFrame:
     """Append feed events to the day-partitioned rating history."""
-    history = layout.rating_history(warehouse)
-    layout.append_feed(history, _feed(warehouse, options))
-    return layout.day_growth(history)
+    layout.append_feed(layout.rating_history(warehouse), _feed(warehouse, options))
+    return layout.day_growth(layout.register_history(warehouse))
 
 
 def _compact(warehouse: Warehouse, _options: Options) -> DataFrame:

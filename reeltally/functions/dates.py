@@ -1,6 +1,6 @@
 """Years, days and clock arithmetic. Timestamps have no zone, and no expression gives them one."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -45,9 +45,8 @@ def moment(value: datetime) -> Column:
 
 
 def to_micros(column: str) -> Column:
-    """Microseconds on the wall clock since 1970. `timestamp_diff` would apply the session's zone."""
-    seconds = (F.col(column) - moment(_EPOCH)).cast("decimal(18,6)")
-    return (seconds * 1_000_000).cast("bigint")
+    """Wall-clock microseconds since 1970. `timestamp_diff` would apply the session's zone."""
+    return F.call_function("div", F.col(column) - moment(_EPOCH), F.lit(timedelta(microseconds=1)))
 
 
 def from_micros(micros: Column) -> Column:

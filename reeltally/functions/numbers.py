@@ -5,8 +5,9 @@ from fractions import Fraction
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+RANKING_DECIMALS = 9
+
 _LIMB = 1_000_000_000
-_RANKING_DECIMALS = 9
 
 
 def quotient(dividend: Column | str, divisor: int) -> Column:
@@ -34,6 +35,11 @@ def or_zero(value: Column | str) -> Column:
     return F.coalesce(value, F.lit(0))
 
 
+def clamp(value: Column, low: Column, high: Column) -> Column:
+    """`value`, or the nearer bound if it lies outside them."""
+    return F.least(F.greatest(value, low), high)
+
+
 def rounded_mean(total: str, count: str) -> Column:
     """`total / count` rounded half away from zero to two decimals; null if `count` is 0.
 
@@ -51,11 +57,16 @@ def ranking_value(column: str) -> Column:
 
     `round` would do the same by way of a decimal string, at many times the cost.
     """
-    shifted = F.col(column) * 10.0**_RANKING_DECIMALS + 0.5
+    shifted = F.col(column) * 10.0**RANKING_DECIMALS + 0.5
     nearest = F.rint(shifted)
     return nearest - (nearest > shifted).cast("int")
 
 
+def as_ranked(column: str) -> Column:
+    """A score without the digits that `ranking_value` ignores, so it never rises down a list."""
+    return ranking_value(column) / 10.0**RANKING_DECIMALS
+
+
 def noise(*seeds: Column) -> Column:
     """A repeatable pseudo-random number from -1 to 1. A retried task draws the same values."""
     return F.xxhash64(*seeds) / float(2**63)

@@ -10,11 +10,14 @@ from reeltally import schemas
 from reeltally.ingest.outcomes import LOADED, REJECTED, outcome_folder, write_outcomes
 from reeltally.ingest.sections import load_rating_files
 from reeltally.ingest.titles import read_titles
+from reeltally.sources.tables import declare_sources
 from reeltally.sources.text import list_files
 from reeltally.storage.day_table import DAY, DayTable
 from reeltally.storage.warehouse import Warehouse
 
 RATINGS_BY_DAY = "ratings_by_day"
+RATINGS_PER_FILE = "ratings_per_file"
+TITLES_PER_FILE = "titles_per_file"
 
 # Catalog files match this pattern, whatever their case. All other files hold ratings.
 TITLE_FILES = "*titles*"
@@ -48,17 +51,20 @@ def ingest_delivery(raw_dir: str, warehouse: Warehouse, title_files: str = TITLE
 
     Besides the tables of `load_titles` and `load_ratings`, this builds `ratings_by_day`, which is
     partitioned by day and clustered by movie. Text goes straight to Parquet, with no CSV between.
+    Afterwards the warehouse is a data folder with the tables `ratings` and `titles`.
     """
     titles = load_titles(raw_dir, warehouse, title_files)
     by_day = DayTable(warehouse.spark, warehouse.path(RATINGS_BY_DAY), schemas.LOADED_RATINGS)
     by_day.replace(load_ratings(raw_dir, warehouse, title_files))
     warehouse.register(RATINGS_BY_DAY, by_day.path, by_day.schema, [DAY])
+    titles_folder = outcome_folder(TITLES_PER_FILE, LOADED)
+    declare_sources(warehouse.spark, warehouse.root, ratings=RATINGS_BY_DAY, titles=titles_folder)
     return Delivery(by_day.read().drop(DAY), titles)
 
 
 def load_ratings(raw_dir: str, warehouse: Warehouse, title_files: str = TITLE_FILES) -> DataFrame:
     """Load the rating files into `typed_ratings`, and their bad lines into `rejected_ratings`."""
-    spark, path = warehouse.spark, warehouse.path("ratings_per_file")
+    spark, path = warehouse.spark, warehouse.path(RATINGS_PER_FILE)
     load_rating_files(spark, find_files(spark, raw_dir, title_files).ratings, path)
     _register(warehouse, "rejected_ratings", path, REJECTED, schemas.REJECTED_RATING_LINES)
     return _register(warehouse, "typed_ratings", path, LOADED, schemas.LOADED_RATINGS)
@@ -66,7 +72,7 @@ def load_ratings(raw_dir: str, warehouse: Warehouse, title_files: str = TITLE_FI
 
 def load_titles(raw_dir: str, warehouse: Warehouse, title_files: str = TITLE_FILES) -> DataFrame:
     """Load the catalog files into `typed_titles`, and their bad lines into `rejected_titles`."""
-    spark, path = warehouse.spark, warehouse.path("titles_per_file")
+    spark, path = warehouse.spark, warehouse.path(TITLES_PER_FILE)
     parsed = read_titles(spark, find_files(spark, raw_dir, title_files).titles)
     write_outcomes(parsed, path, schemas.LOADED_TITLES, schemas.REJECTED_TITLE_LINES)
     _register(warehouse, "rejected_titles", path, REJECTED, schemas.REJECTED_TITLE_LINES)

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reeltally.functions.numbers import clamp
 from reeltally.operators.vote_matrix import VoteMatrix
 from reeltally.operators.votes import stored_stars
 from reeltally.storage.scratch import iterate
@@ -45,7 +46,9 @@ def trust_weighted_scores(ratings: DataFrame, sweeps: int = 5) -> DataFrame:
     """
     distance = F.col("rating") - F.col("trusted_rating")
     weight = (1 / (1 + F.avg(distance * distance))).alias("weight")
-    score = (F.sum(F.col("weight") * F.col("rating")) / F.sum("weight")).alias("trusted_rating")
+    weighted_mean = F.sum(F.col("weight") * F.col("rating")) / F.sum("weight")
+    # Float error must not lift a movie with only five-star votes above five.
+    score = clamp(weighted_mean, F.min("rating"), F.max("rating")).alias("trusted_rating")
     with VoteMatrix(stored_stars(ratings)) as matrix:
 
         def sweep(movies: DataFrame) -> DataFrame:

@@ -31,8 +31,8 @@ def segment_users(ratings: DataFrame, segments: int = 6, min_votes: int = 10) ->
     if users.isEmpty():
         return users.withColumn("segment", F.lit(0))
     points = users.withColumn("features", array_to_vector(F.array(*SHARES)))
-    model = KMeans(k=segments, seed=_SEED, maxIter=40, tol=1e-3, predictionCol="segment").fit(points)
-    return model.transform(points).drop("features")
+    k_means = KMeans(k=segments, seed=_SEED, maxIter=40, tol=1e-3, predictionCol="segment")
+    return k_means.fit(points).transform(points).drop("features")
 
 
 def describe_segments(segmented: DataFrame) -> DataFrame:

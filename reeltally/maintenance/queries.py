@@ -18,8 +18,9 @@ def optimize_ratings_layout(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Lay the ratings out by day and movie, and describe every stored day."""
-    history = layout.optimize_layout(table_path(data_dir, "ratings"), Warehouse(spark, out_dir))
-    return layout.day_contents(history)
+    warehouse = Warehouse(spark, out_dir)
+    layout.optimize_layout(table_path(spark, data_dir, "ratings"), warehouse)
+    return layout.day_contents(layout.register_history(warehouse))
 
 
 def ratings_in_date_range(
@@ -30,7 +31,8 @@ def ratings_in_date_range(
     end: datetime = datetime(2024, 3, 15),
 ) -> DataFrame:
     """Lay the ratings out by day, then fetch a span of time from the days that it covers."""
-    history = layout.optimize_layout(table_path(data_dir, "ratings"), Warehouse(spark, out_dir))
+    warehouse = Warehouse(spark, out_dir)
+    history = layout.optimize_layout(table_path(spark, data_dir, "ratings"), warehouse)
     return history.read_between(start, end).drop("event_id")
 
 
@@ -38,9 +40,10 @@ def append_feed_partitions(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Lay the ratings out by day, add the feed's ratings to their days, and show the growth."""
-    history = layout.optimize_layout(table_path(data_dir, "ratings"), Warehouse(spark, out_dir))
+    warehouse = Warehouse(spark, out_dir)
+    history = layout.optimize_layout(table_path(spark, data_dir, "ratings"), warehouse)
     layout.append_feed(history, read_table(spark, data_dir, "rating_feed"))
-    return layout.day_growth(history)
+    return layout.day_growth(layout.register_history(warehouse))
 
 
 def current_ratings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -29,7 +29,8 @@ def _lowest_neighbors(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hand every node's greater neighbors over to its lowest neighbor."""
     lowest = _lowest_neighbors(edges).withColumnRenamed("high", "low")
-    return edges.join(lowest, "low", "left").select(F.coalesce("lowest", "low").alias("low"), "high")
+    new_low = F.coalesce("lowest", "low").alias("low")
+    return edges.join(lowest, "low", "left").select(new_low, "high")
 
 
 def _small_star(edges: DataFrame) -> DataFrame:

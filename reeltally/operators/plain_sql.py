@@ -7,9 +7,10 @@ KNOWN_YEAR = "TRY_CAST(trunc(year_of_release) AS INTEGER)"
 
 DECADE = "CAST(trunc(year_of_release / 10) * 10 AS INTEGER)"
 
+# Hundredths go through text, since dividing a large double by 100 would round a second time.
 AVG_RATING = """
 CAST(sign(sum(rating)) * ((200 * abs(sum(rating)) + count(rating))
-     // (2 * nullif(count(rating), 0))) AS DOUBLE) / 100"""
+     // (2 * nullif(count(rating), 0))) || 'e-2' AS DOUBLE)"""
 
 SUMMARY_COLUMNS = f"""
 title, year_of_release, {DECADE} AS decade, {AVG_RATING} AS avg_rating,

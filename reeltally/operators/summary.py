@@ -63,7 +63,8 @@ def credit_titles(
     Identical catalog rows collapse into a factor on the additive `measures`, so neither a hot
     movie nor a much-repeated catalog row makes the join large.
     """
-    listings = dated_titles(titles).groupBy("movie_id", *TITLE_KEY).agg(F.count("*").alias("copies"))
+    copies = F.count("*").alias("copies")
+    listings = dated_titles(titles).groupBy("movie_id", *TITLE_KEY).agg(copies)
     return (
         per_movie.join(listings, "movie_id")
         .withColumns({name: F.col(name) * F.col("copies") for name in measures})

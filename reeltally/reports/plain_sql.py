@@ -93,7 +93,8 @@ months AS (
     SELECT CAST(unnest(generate_series(min(rating_month), max(rating_month), INTERVAL 1 MONTH))
                 AS DATE) AS rating_month
     FROM valid),
-with_cohort AS (SELECT *, min(rating_month) OVER (PARTITION BY user_id) AS cohort_month FROM valid)"""
+with_cohort AS (
+    SELECT *, min(rating_month) OVER (PARTITION BY user_id) AS cohort_month FROM valid)"""
 
 MONTHLY_RATING_ACTIVITY = f"""
 WITH {_MONTHS}

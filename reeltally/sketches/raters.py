@@ -80,6 +80,7 @@ def audience_overlap(ratings: DataFrame, titles: DataFrame) -> DataFrame:
     return (
         grid.join(audiences.toDF("decade_a", "sketch_a"), "decade_a")
         .join(audiences.toDF("decade_b", "sketch_b"), "decade_b")
-        .select("decade_a", "decade_b", either.alias("either_raters"), shared.alias("shared_raters"))
-        .withColumn("shared_raters", F.least("shared_raters", "either_raters"))
+        .withColumn("either_raters", either)
+        .withColumn("shared_raters", F.least(shared, "either_raters"))
+        .select("decade_a", "decade_b", "either_raters", "shared_raters")
     )

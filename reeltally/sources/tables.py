@@ -1,7 +1,13 @@
-"""The stored input tables, by name."""
+"""The stored input tables, by name.
 
+A data folder keeps each table as `NAME.parquet`, unless its `sources.json` maps the name to
+another location, which may be relative to the folder.
+"""
+
+import json
 from collections.abc import Mapping
 from fnmatch import fnmatchcase
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,16 +17,23 @@ from reeltally.storage.files import Files, join
 from reeltally.storage.parquet import read_parquet
 
 _SUFFIX = ".parquet"
+_DECLARATIONS = "sources.json"
+
 
+def declare_sources(spark: SparkSession, data_dir: str, **locations: str) -> None:
+    """Record where some tables of a data folder are, keeping what it says about the others."""
+    declared = json.dumps(_declarations(spark, data_dir) | locations, indent=2)
+    Files(spark).write_text(join(data_dir, _DECLARATIONS), declared, overwrite=True)
 
-def table_path(data_dir: str, name: str) -> str:
+
+def table_path(spark: SparkSession, data_dir: str, name: str) -> str:
     """Where a data folder keeps the table `name`."""
-    return join(data_dir, name + _SUFFIX)
+    return _located(data_dir, _declarations(spark, data_dir).get(name, name + _SUFFIX))
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one of the tables in `schemas.TABLES` from a data folder."""
-    return read_parquet(spark, schemas.TABLES[name], table_path(data_dir, name))
+    return read_parquet(spark, schemas.TABLES[name], table_path(spark, data_dir, name))
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -43,9 +56,11 @@ class Sources:
 
     @classmethod
     def in_folder(cls, spark: SparkSession, data_dir: str) -> "Sources":
-        """Every `NAME.parquet` in a folder as the source `NAME`."""
+        """All tables of a data folder."""
         entries = Files(spark).matching(data_dir, "*" + _SUFFIX)
-        return cls(spark, {entry.name.removesuffix(_SUFFIX): entry.path for entry in entries})
+        found = {entry.name.removesuffix(_SUFFIX): entry.path for entry in entries}
+        declared = _declarations(spark, data_dir).items()
+        return cls(spark, found | {name: _located(data_dir, place) for name, place in declared})
 
     def ratings(self) -> DataFrame:
         """All rating shards as one table, repeats kept."""
@@ -63,3 +78,13 @@ class Sources:
         if "titles" not in self.locations:
             raise LookupError(f"no titles among the sources {sorted(self.locations)}")
         return read_catalog(self.spark, [self.locations["titles"]])
+
+
+def _declarations(spark: SparkSession, data_dir: str) -> dict[str, str]:
+    files, path = Files(spark), join(data_dir, _DECLARATIONS)
+    return json.loads(files.read_text(path)) if files.exists(path) else {}
+
+
+def _located(data_dir: str, location: str) -> str:
+    is_absolute = location.startswith("/") or urlparse(location).scheme
+    return location if is_absolute else join(data_dir, location)

@@ -11,7 +11,7 @@ from reeltally.storage.files import Files, join
 from reeltally.storage.parquet import store
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
-MAX_BROADCAST_BYTES = 32 * 2**20
+MAX_BROADCAST_BYTES = 64 * 2**20
 
 _scope: ContextVar[list[str]] = ContextVar("scratch_scope")
 

@@ -22,10 +22,13 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# A file that is moved in keeps its old time stamp and must be read all the same.
+ANY_FILE_AGE = {"maxFileAge": "36500d"}
+
 
 def read_feed(spark: SparkSession, feed_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """The rating events in the Parquet files that land in a folder, as a stream."""
-    reader = spark.readStream.schema(schemas.RATING_FEED)
+    reader = spark.readStream.schema(schemas.RATING_FEED).options(**ANY_FILE_AGE)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(literal(feed_dir))

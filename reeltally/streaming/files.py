@@ -7,7 +7,7 @@ from reeltally.ingest.delivery import TITLE_FILES
 from reeltally.ingest.resumable import FILES_PER_STEP, ResumableIngest
 from reeltally.sources.text import file_name_in
 from reeltally.storage.files import literal
-from reeltally.streaming.base import StreamJob
+from reeltally.streaming.base import ANY_FILE_AGE, StreamJob
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
@@ -31,9 +31,7 @@ class FileIngest(StreamJob):
         return (
             self.spark.readStream.format("binaryFile")
             .schema(_FILE_SCHEMA)
-            .options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch)
-            # A file that is moved in keeps its old time stamp and must be loaded all the same.
-            .option("maxFileAge", "36500d")
+            .options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch, **ANY_FILE_AGE)
             .load(literal(self.raw_dir))
             .select(file_name_in(self.spark, self.raw_dir).alias("file_name"))
         )

@@ -45,8 +45,10 @@ class RatingSessions(StreamJob):
         if self.votes.last_label() != label:
             self.votes.upsert(new_votes, label)
         earliest = new_votes.groupBy("user_id").agg(F.min("rating_date").alias("since"))
+        first_in_reach = new_votes.select(F.min("rating_date") - self.gap).scalar()
         reopened = (
             self.sessions.read()
+            .where(F.col("session_end") >= first_in_reach)
             .join(earliest, "user_id")
             .where(F.col("session_end") + self.gap >= F.col("since"))
             .select(*self.KEY)

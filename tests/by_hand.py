@@ -8,7 +8,7 @@ _FLAT_LINE = re.compile(rf"{_INTEGER},{_INTEGER},{_INTEGER},([0-9]{{4}}-[0-9]{{2
 
 
 def flattened(lines):
-    """(file, line number, flat line) for each non-header line; the last is None without a header."""
+    """(file, line number, flat line) per non-header line; the last is None without a header."""
     trimmed = sorted((name, number, text.strip(" \t\r")) for name, number, text in lines)
     headers = [row for row in trimmed if row[2][-1:] == ":"]
     for name, number, text in sorted(set(trimmed) - set(headers)):
@@ -20,9 +20,10 @@ def typed(flat_line):
     """The movie, user, rating and date of a flat line, or None if it is bad."""
     match = _FLAT_LINE.fullmatch(flat_line or "")
     try:
-        return match and (*map(int, match.groups()[:3]), match[4] and datetime.fromisoformat(match[4]))
+        day = match and match[4] and datetime.fromisoformat(match[4])
     except ValueError:
         return None
+    return match and (*map(int, match.groups()[:3]), day)
 
 
 def good_ratings(lines):

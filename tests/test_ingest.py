@@ -144,7 +144,8 @@ def test_one_bad_line_refuses_its_whole_file(spark, tmp_path):
     loaded = flat.load_strictly(write_files(tmp_path / "v2", TABLES["flat_lines"]), warehouse)
     lines = [(name, line) for name, _, line in TABLES["flat_lines"] if line]
     assert_same_rows(
-        loaded.collect(), [(name, *by_hand.typed(line)) for name, line in lines if "bad" not in name]
+        loaded.collect(),
+        [(name, *by_hand.typed(line)) for name, line in lines if "bad" not in name],
     )
     assert_same_rows(
         warehouse.read(flat.REFUSED_FILES).collect(),

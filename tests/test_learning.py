@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from reeltally import schemas
 from reeltally.learning import embeddings, forecasts, queries, tuning
+from reeltally.learning.recommender import Recommender
 from reeltally.learning.tastes import Settings, TasteModel
 from reeltally.operators.plain_sql import CURRENT_VOTES, VALID_VOTES
 from reeltally.sources.tables import read_table
@@ -124,6 +125,19 @@ def test_recommendations_are_full_unseen_and_beat_popularity(spark, data_dir):
         assert hits >= 1.1 * popular_hits
 
 
+def test_scores_that_tie_but_for_noise_do_not_rise_down_a_list(spark):
+    recommender = Recommender(
+        spark.createDataFrame(
+            [(1, 2, 0.5), (1, 3, 0.5 + 1e-12)], "movie_id long, neighbor_id long, similarity double"
+        ),
+        spark.createDataFrame([(1, 1), (4, 2), (3, 3), (2, 4)], "movie_id long, place long"),
+    )
+    votes = spark.createDataFrame([(1, 9, 5, datetime(2024, 1, 1))], schemas.SHARD)
+    rows = sorted(recommender.recommend(votes, votes).collect())
+    assert [row.movie_id for row in rows] == [2, 3, 4]
+    assert rows[0].score == rows[1].score > rows[2].score
+
+
 def _assert_leading_directions(found, votes):
     matrix = pd.DataFrame(votes).pivot(index=0, columns=1, values=2)
     assert {row.movie_id: row.votes for row in found} == matrix.count().to_dict()
@@ -132,7 +146,8 @@ def _assert_leading_directions(found, votes):
     exact = np.sqrt(np.linalg.eigvalsh(centered.T @ centered)[::-1][:8].clip(0))
     rank = int(np.sum(exact > 1e-5))
     assert np.allclose(directions.T @ directions, np.diag(np.arange(8) < rank), atol=1e-3)
-    assert np.allclose(np.linalg.norm(centered @ directions, axis=0)[:rank], exact[:rank], rtol=0.05)
+    lengths = np.linalg.norm(centered @ directions, axis=0)
+    assert np.allclose(lengths[:rank], exact[:rank], rtol=0.05)
 
 
 def test_embeddings_are_the_leading_singular_vectors(spark, data_dir):
@@ -156,7 +171,8 @@ def test_segments_are_tight_and_stored(spark, data_dir, tmp_path):
     shares = ", ".join(f"avg(CAST(rating = {n} AS INT)) AS share_{n}" for n in range(1, 6))
     assert_matches_sql(
         segmented.drop("segment"),
-        f"WITH {CURRENT_VOTES} SELECT user_id, {shares} FROM latest GROUP BY 1 HAVING count(*) >= 10",
+        f"""WITH {CURRENT_VOTES}
+            SELECT user_id, {shares} FROM latest GROUP BY 1 HAVING count(*) >= 10""",
         data_dir,
     )
     users = segmented.drop("user_id").toPandas().set_index("segment")

@@ -108,7 +108,8 @@ def test_running_values_do_not_depend_on_chunks(spark):
         F.when(F.col("id") % 47 == 30, F.col("id")).alias("value"),
     )
     has_value = F.col("value").isNotNull()
-    found = with_running(rows, ["key"], ["chunk"], ["id"], {"last": F.col("value")}, {"n": has_value})
+    previous, counts = {"last": F.col("value")}, {"n": has_value}
+    found = with_running(rows, ["key"], ["chunk"], ["id"], previous, counts)
     whole = Window.partitionBy("key").orderBy("id")
     earlier = whole.rowsBetween(Window.unboundedPreceding, -1)
     expected = rows.select("*", F.last("value", True).over(earlier), F.count("value").over(whole))
@@ -147,7 +148,8 @@ def test_vote_matrix_sums_whole_hot_keys(spark, monkeypatch, max_broadcast_movie
 
 def test_sessions_break_only_after_more_than_the_gap(spark):
     start = datetime(1969, 12, 31, 22, 50)
-    offsets = [timedelta(minutes=m) for m in (0, 0, 30, 60)] + [timedelta(minutes=90, microseconds=1)]
+    offsets = [timedelta(minutes=m) for m in (0, 0, 30, 60)]
+    offsets.append(timedelta(minutes=90, microseconds=1))
     votes = spark.createDataFrame(
         [(movie % 2, 1, 4, start + offset) for movie, offset in enumerate(offsets)],
         "movie_id long, user_id long, rating long, rating_date timestamp_ntz",

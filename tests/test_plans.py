@@ -32,7 +32,8 @@ def test_tables_can_be_built_one_at_a_time_and_again(spark, awkward_dir, small_d
     summary = build.build(Sources(spark, {}), warehouse, only=build.TITLE_SUMMARY)
     assert_matches_sql(summary, plain_sql.BUILD_TITLE_SUMMARY, awkward_dir)
     main(["build", "--data", small_dir, *out])
-    assert_matches_sql(warehouse.read(build.TITLE_SUMMARY), plain_sql.BUILD_TITLE_SUMMARY, small_dir)
+    summary = warehouse.read(build.TITLE_SUMMARY)
+    assert_matches_sql(summary, plain_sql.BUILD_TITLE_SUMMARY, small_dir)
 
 
 def test_a_published_summary_is_never_overwritten(spark, awkward_dir, small_dir, tmp_path):
@@ -63,7 +64,8 @@ def test_raw_files_reach_the_dashboard(spark, tmp_path):
     ratings += ["3:", *[f"1,{awkward.HUGE_RATING},"] * 20, "4:", *["1,-1,"] * 7, "1,-2,"]
     titles = [b"1,1999,Tie, Am\xe9lie", b"2,-15,Old", b"3,2000,Huge", b"4,2010,Negative"]
     warehouse = Warehouse(spark, str(tmp_path / "out"))
-    main(["dashboard", "--raw", _delivery(tmp_path / "raw", ratings, titles), "--out", warehouse.root])
+    raw = _delivery(tmp_path / "raw", ratings, titles)
+    main(["dashboard", "--raw", raw, "--out", warehouse.root])
     assert_same_rows(
         warehouse.read(build.TITLE_SUMMARY).collect(),
         [
@@ -81,6 +83,16 @@ def test_raw_files_reach_the_dashboard(spark, tmp_path):
     assert most_voted == ["Tie, Amélie", "Huge", "Negative", "Old"]
 
 
+def test_an_ingested_delivery_serves_as_a_data_folder(spark, raw_dir, tmp_path):
+    in_one_run = end_to_end.refresh_dashboard(raw_dir, Warehouse(spark))
+    warehouse, out = Warehouse(spark, str(tmp_path)), ["--out", str(tmp_path)]
+    main(["ingest", "--raw", raw_dir, *out])
+    main(["build", "--data", str(tmp_path), *out])
+    main(["query", "title_summary", "--data", str(tmp_path), *out])
+    for table in (build.TITLE_SUMMARY, "result_title_summary"):
+        assert rows_of(warehouse.read(table)) == rows_of(in_one_run) != []
+
+
 def test_a_failed_stage_stops_the_later_ones(spark, raw_dir, tmp_path):
     with stopping(end_to_end, "store_enriched"), pytest.raises(Stopped):
         end_to_end.refresh_dashboard(raw_dir, Warehouse(spark, str(tmp_path)))

@@ -101,7 +101,8 @@ def test_vote_quantiles(spark, data_dir):
     assert len(found) == (21 if by_user else 0)
     for metric, pct, population, estimate in found:
         values = exact[metric]
-        first, last = bisect_left(values, estimate - 1e-9) + 1, bisect_right(values, estimate + 1e-9)
+        first = bisect_left(values, estimate - 1e-9) + 1
+        last = bisect_right(values, estimate + 1e-9)
         slack = population / 1000 + 1
         assert population == len(values) and first <= last
         assert first - slack <= population * pct / 100 <= last + slack

@@ -7,11 +7,15 @@ import pyarrow.parquet as pq
 import pytest
 
 from reeltally.sources.shards import ShardError, read_mixed_shards
-from reeltally.sources.tables import Sources
-from tests.support import assert_same_rows
+from reeltally.sources.tables import Sources, declare_sources, read_table
+from tests.support import assert_same_rows, write_tables
 
 # A time that the tests' zone skips, one before 1970, and none.
-MOMENTS = [datetime(2024, 3, 10, 2, 30, 0, 123456), datetime(1969, 12, 31, 23, 59, 59, 999999), None]
+MOMENTS = [
+    datetime(2024, 3, 10, 2, 30, 0, 123456),
+    datetime(1969, 12, 31, 23, 59, 59, 999999),
+    None,
+]
 
 
 def _shard(unit="us", date_column="rating_date"):
@@ -65,3 +69,13 @@ def test_a_catalog_of_inferred_types_is_cast(spark, tmp_path):
     pq.write_table(pa.table(columns), tmp_path / "titles.parquet")
     titles = Sources.in_folder(spark, str(tmp_path)).titles()
     assert_same_rows(titles.collect(), [(4, 2019.0, "1917")])
+
+
+def test_declared_sources_take_precedence_and_add_up(spark, tmp_path):
+    data = write_tables(tmp_path / "data", titles=[(1, 1999.0, "Here")])
+    elsewhere = write_tables(tmp_path / "elsewhere", titles=[(1, 1999.0, "There")])
+    pq.write_table(_shard(), tmp_path / "data" / "legacy")
+    declare_sources(spark, data, titles=f"{elsewhere}/titles.parquet")
+    declare_sources(spark, data, ratings_1="legacy")
+    assert read_table(spark, data, "titles").first().title == "There"
+    assert Sources.in_folder(spark, data).ratings().count() == 3

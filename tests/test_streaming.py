@@ -2,6 +2,7 @@
 
 import os
 import random
+import shutil
 from collections import defaultdict
 from datetime import datetime, timedelta
 from statistics import fmean
@@ -23,7 +24,7 @@ from reeltally.streaming.revisions import CurrentRatings, MovieScores
 from reeltally.streaming.sessions import RatingSessions
 from reeltally.streaming.titles import EnrichedRatings, TitleSummary
 from tests import awkward, by_hand
-from tests.support import assert_same_rows, rows_of, stopping, write_files
+from tests.support import assert_same_rows, data_files, rows_of, stopping, write_files
 
 TABLES = awkward.tables()
 EVENTS = sorted(Row(*schemas.RATING_FEED.names)(*row) for row in set(TABLES["rating_feed"]))
@@ -141,6 +142,17 @@ def test_sessions(spark, tmp_path):
     assert_same_rows(_replay(spark, tmp_path, RatingSessions).result().collect(), expected)
 
 
+def test_a_feed_file_with_an_old_time_stamp_is_read(spark, tmp_path):
+    feed, job = tmp_path / "feed", CurrentRatings(spark, str(tmp_path / "out"))
+    _land(spark, EVENTS[:400], feed)
+    job.run(read_feed(spark, str(feed)))
+    _land(spark, EVENTS[400:], tmp_path / "archive")
+    for path in data_files(tmp_path / "archive"):
+        os.utime(shutil.copy(path, feed), (10**9, 10**9))
+    job.run(read_feed(spark, str(feed)))
+    assert job.result().count() == sum(event.rating is not None for event in _winners())
+
+
 def test_each_landed_file_is_loaded_once(spark, tmp_path):
     lines, landing = TABLES["rating_lines"], tmp_path / "landing"
     names = sorted({name for name, _, _ in lines})
