@@ -6,13 +6,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reeltally.operators.skew import most_frequent
 from reeltally.operators.votes import valid_votes
+from reeltally.sketches.merging import partial_sketches
 
 PERCENTILES = (1, 10, 25, 50, 75, 90, 99)
 
 # A percentile's position is off by at most one in this many values.
 _ACCURACY = 10_000
+# With this many counters per possible heavy movie, counts are off by about a tenth of the share.
+_COUNTERS_PER_MOVIE = 10
 
 
 def vote_quantiles(ratings: DataFrame, percentiles: Sequence[int] = PERCENTILES) -> DataFrame:
@@ -39,13 +41,18 @@ def heavy_movies(ratings: DataFrame, share: float = 0.002) -> DataFrame:
 
     One pass with a frequent-items sketch per shard, whose size doesn't depend on the data.
     """
-    leaders = most_frequent("movie_id", math.ceil(2 / share))
+    most = math.ceil(2 / share)
+    counters = F.lit(most * _COUNTERS_PER_MOVIE)
+    sketch = F.call_function("approx_top_k_accumulate", F.col("movie_id"), counters)
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), counters)
+    leaders = F.call_function("approx_top_k_estimate", merged, F.lit(most))
     # Midway between the two bounds, so that the sketch's error can cross neither.
     cut = 0.75 * share * F.col("shard_rows")
+    movies = ratings.where(F.col("movie_id").isNotNull()).select("shard", "movie_id")
     return (
-        ratings.where(F.col("movie_id").isNotNull())
+        partial_sketches(movies, "shard", sketch.alias("sketch"), F.count("*").alias("rows"))
         .groupBy("shard")
-        .agg(leaders.alias("leaders"), F.count("*").alias("shard_rows"))
+        .agg(leaders.alias("leaders"), F.sum("rows").alias("shard_rows"))
         .select("shard", F.inline("leaders").alias("movie_id", "estimated_rows"), "shard_rows")
         .where(F.col("estimated_rows") >= cut)
     )

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from reeltally.functions.dates import day_of
 from reeltally.operators.summary import TITLE_KEY, credit_titles, movie_decades
+from reeltally.sketches.merging import partial_sketches
 from reeltally.storage.scratch import materialize
 
 # Sketches of 2**14 slots have a standard error of 0.8%, and are all but exact for small sets.
@@ -35,10 +36,12 @@ def title_reach(ratings: DataFrame, titles: DataFrame) -> DataFrame:
 
 def daily_sketches(ratings: DataFrame) -> DataFrame:
     """A HyperLogLog `sketch` of each day's raters, of about 16 KB at most."""
+    visits = ratings.select("user_id", day_of().alias("rating_day")).dropna()
+    sketch = F.hll_sketch_agg("user_id", SKETCH_BITS).alias("sketch")
     return (
-        ratings.where(F.col("user_id").isNotNull() & F.col("rating_date").isNotNull())
-        .groupBy(day_of().alias("rating_day"))
-        .agg(F.hll_sketch_agg("user_id", SKETCH_BITS).alias("sketch"))
+        partial_sketches(visits, "rating_day", sketch)
+        .groupBy("rating_day")
+        .agg(F.hll_union_agg("sketch").alias("sketch"))
     )
 
 
@@ -64,11 +67,12 @@ def audience_overlap(ratings: DataFrame, titles: DataFrame) -> DataFrame:
 
     The result is a table of decade against decade, so only one sketch per decade is paired up.
     """
+    visits = ratings.where(F.col("user_id").isNotNull()).join(movie_decades(titles), "movie_id")
+    sketch = F.theta_sketch_agg("user_id", SKETCH_BITS).alias("sketch")
     audiences = materialize(
-        ratings.where(F.col("user_id").isNotNull())
-        .join(movie_decades(titles), "movie_id")
+        partial_sketches(visits.select("user_id", "decade"), "decade", sketch)
         .groupBy("decade")
-        .agg(F.theta_sketch_agg("user_id", SKETCH_BITS).alias("sketch")),
+        .agg(F.theta_union_agg("sketch", SKETCH_BITS).alias("sketch")),
         "decade-audiences",
     )
     later = Window.orderBy(F.desc("decade")).rowsBetween(Window.unboundedPreceding, -1)

@@ -26,9 +26,16 @@ def typed(flat_line):
     return match and (*map(int, match.groups()[:3]), day)
 
 
+def _judged(lines):
+    """A header's own commas must not make up for fields that a line lacks."""
+    three_fields = {(name, number) for name, number, text in lines if text.count(",") == 2}
+    for name, number, line in flattened(lines):
+        yield name, number, typed(line) if (name, number) in three_fields else None
+
+
 def good_ratings(lines):
-    return [(name, *typed(line)) for name, _, line in flattened(lines) if typed(line)]
+    return [(name, *values) for name, _, values in _judged(lines) if values]
 
 
 def bad_positions(lines):
-    return [(name, number) for name, number, line in flattened(lines) if not typed(line)]
+    return [(name, number) for name, number, values in _judged(lines) if not values]

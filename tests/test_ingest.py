@@ -2,6 +2,7 @@
 
 import gzip
 import os
+import random
 import time
 from datetime import datetime
 from itertools import groupby
@@ -63,6 +64,19 @@ def test_delivery_loads_the_same_however_files_are_split(spark, raw_dir, tmp_pat
     assert not list(tmp_path.rglob("part-*.csv"))
 
 
+def test_randomly_damaged_lines_are_judged_as_by_hand(spark, tmp_path):
+    # Made-up lines, deliberately corrupted for the test by up to two random edits.
+    chance, lines = random.Random(4), []
+    for number in range(1, 3001):
+        text = list(chance.choice(["12:", "-3,5,2024-02-29", "9" * 18 + ",1,1900-02-28", "7,4,"]))
+        for _ in range(chance.randint(0, 2)):
+            at = chance.randrange(len(text) + 1)
+            text[at : at + chance.randint(0, 1)] = chance.choice(["", *"0139-+,:. \t\r\x0b\xa0T"])
+        lines.append((f"ratings_{number // 1000}.txt", number, "".join(text)))
+    loaded = delivery.load_ratings(write_files(tmp_path, lines), Warehouse(spark))
+    assert_same_rows(loaded.collect(), by_hand.good_ratings(lines))
+
+
 def test_a_new_delivery_replaces_the_earlier_one(spark, raw_dir, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path / "out"))
     delivery.ingest_delivery(raw_dir, warehouse)

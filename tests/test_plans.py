@@ -36,6 +36,17 @@ def test_tables_can_be_built_one_at_a_time_and_again(spark, awkward_dir, small_d
     assert_matches_sql(summary, plain_sql.BUILD_TITLE_SUMMARY, small_dir)
 
 
+def test_a_failed_rebuild_keeps_the_earlier_summary(spark, awkward_dir, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path))
+    build.build(Sources.in_folder(spark, awkward_dir), warehouse)
+    # Deliberately corrupted for the test: the scan fails when it reaches this file.
+    (tmp_path / build.ENRICHED_RATINGS / "part-99999.parquet").write_bytes(b"not parquet at all")
+    with pytest.raises(Exception, match="part-99999"):
+        build.store_summary(warehouse)
+    kept = warehouse.read(build.TITLE_SUMMARY)
+    assert_matches_sql(kept, plain_sql.BUILD_TITLE_SUMMARY, awkward_dir)
+
+
 def test_a_published_summary_is_never_overwritten(spark, awkward_dir, small_dir, tmp_path):
     shards, out = tmp_path / "shards", tmp_path / "out"
     ratings = read_table(spark, awkward_dir, "ratings")

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reeltally.operators.plain_sql import JOINED_RATINGS, MOVIE_DECADES, VALID_VOTES
-from reeltally.sketches import queries, raters
+from reeltally.sketches import distributions, queries, raters
 from tests.support import run_sql
 
 
@@ -122,3 +122,10 @@ def test_heavy_movies(spark, data_dir):
         else:
             assert rows <= 0.002 * shard_rows
     assert not found
+
+
+def test_heavy_movies_among_more_movies_than_a_sketch_holds(spark):
+    movie = "CASE WHEN id % 10000 < 21 THEN -1 WHEN id % 10000 < 30 THEN -2 ELSE id END AS movie_id"
+    ratings = spark.range(0, 1_000_000, 1, 12).selectExpr("1 AS shard", movie)
+    (row,) = distributions.heavy_movies(ratings).collect()
+    assert row == (1, -1, pytest.approx(2100, abs=1000), 1_000_000)
