@@ -7,6 +7,8 @@ from reeltally.operators.plain_sql import (
     JOINED_RATINGS,
     KNOWN_YEAR,
     REVISIONS,
+    SUMMARY_COLUMNS,
+    VALID_VOTES,
 )
 
 SHARD_ROW_COUNTS = """
@@ -105,6 +107,26 @@ SELECT year_of_release, title_a, title_b,
            AS INTEGER) AS edits
 FROM pairs WHERE edits <= 2 AND 10 * edits <= greatest(len(chars_a), len(chars_b))"""
 
+UNIFIED_TITLE_SUMMARY = f"""
+WITH RECURSIVE {JOINED_RATINGS},
+links AS (
+    SELECT year_of_release, unnest([title_a, title_b]) AS title, unnest([title_b, title_a]) AS other
+    FROM ({NEAR_DUPLICATE_TITLES})
+    WHERE regexp_extract_all(title_a, '[0-9]') = regexp_extract_all(title_b, '[0-9]')),
+reached AS (
+    SELECT * FROM links
+    UNION
+    SELECT r.year_of_release, r.title, l.other
+    FROM reached r JOIN links l ON (r.year_of_release, r.other) = (l.year_of_release, l.title)),
+voted AS (SELECT year_of_release, title AS other, count(rating) AS votes FROM joined GROUP BY ALL),
+renamed AS (
+    SELECT * FROM reached JOIN voted USING (year_of_release, other)
+    QUALIFY row_number() OVER (PARTITION BY year_of_release, title ORDER BY votes DESC, other) = 1)
+SELECT {SUMMARY_COLUMNS}
+FROM (SELECT coalesce(other, title) AS title, year_of_release, rating
+      FROM joined LEFT JOIN renamed USING (year_of_release, title))
+GROUP BY title, year_of_release"""
+
 FEED_HEALTH = f"""
 WITH events AS (
     SELECT *, count(*) OVER (PARTITION BY event_id) AS copies,
@@ -130,3 +152,18 @@ moves AS (
 SELECT old_rating, new_rating, count(*) AS pairs,
        count(*) / sum(count(*)) OVER (PARTITION BY old_rating) AS share
 FROM moves GROUP BY old_rating, new_rating"""
+
+RATING_DRIFT = f"""
+WITH {VALID_VOTES},
+sides AS (
+    SELECT side, movie_id, count(*) AS votes, avg(rating) AS mean, var_samp(rating) / votes AS error
+    FROM (SELECT 'history' AS side, movie_id, rating FROM valid
+          UNION ALL
+          SELECT DISTINCT ON (event_id) 'feed', movie_id, rating FROM rating_feed
+          WHERE {IS_ATTRIBUTED} AND rating BETWEEN 1 AND 5)
+    GROUP BY side, movie_id HAVING votes >= 25)
+SELECT movie_id, h.votes AS history_votes, h.mean AS history_mean, f.votes AS feed_votes,
+       f.mean AS feed_mean,
+       (f.mean - h.mean) / nullif(sqrt(f.error + h.error), 0) AS standard_errors,
+       abs(f.mean - h.mean) > 3 * sqrt(f.error + h.error) AS drifted
+FROM sides h JOIN sides f USING (movie_id) WHERE h.side = 'history' AND f.side = 'feed'"""

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reeltally.quality import catalog, feed, ratings
+from reeltally.quality import catalog, feed, ratings, spellings
 from reeltally.sources.tables import read_table, read_tables
 
 
@@ -41,6 +41,11 @@ def near_duplicate_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog.near_duplicate_titles(read_table(spark, data_dir, "titles"))
 
 
+def unified_title_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The title summary with the votes of misspelled and respaced titles put back together."""
+    return spellings.unified_summary(*read_tables(spark, data_dir, "ratings", "titles"))
+
+
 def feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Day by day, how much of the feed came twice, late or unusable."""
     return feed.feed_health(read_table(spark, data_dir, "rating_feed"))
@@ -49,3 +54,8 @@ def feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
 def rating_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """A preview of a feed merge: how many ratings go from each number of stars to each other."""
     return feed.rating_transitions(*read_tables(spark, data_dir, "ratings", "rating_feed"))
+
+
+def rating_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each movie's new votes differ from its earlier ones by more than chance."""
+    return feed.rating_drift(*read_tables(spark, data_dir, "ratings", "rating_feed"))

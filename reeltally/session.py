@@ -3,17 +3,13 @@
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
-# Results never depend on these; they are tuning, and the cluster's own values take precedence.
-DEFAULT_SETTINGS = {
-    "spark.ui.enabled": "false",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
+# Results never depend on any of these. Jobs of many stages and batches generate the same code over
+# and over, and the two codegen settings have it compiled only once.
+STARTUP_SETTINGS = {"spark.ui.enabled": "false", "spark.sql.codegen.cache.maxEntries": "1000"}
+SQL_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Jobs of many stages and batches generate the same code over and over; compile it only once.
-    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.sql.codegen.useIdInClassName": "false",
 }
 
@@ -21,11 +17,17 @@ DEFAULT_SETTINGS = {
 def build_session(
     app_name: str = "reeltally", settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start or reuse a session. Master and resources come from `settings` or `spark-submit`."""
-    conf = SparkConf().setAppName(app_name).setAll(list((settings or {}).items()))
-    for key, value in DEFAULT_SETTINGS.items():
-        conf.setIfMissing(key, value)
-    return SparkSession.builder.config(conf=conf).getOrCreate()
+    """Start or reuse a session. Master and resources come from `settings` or `spark-submit`.
+
+    `SQL_DEFAULTS` apply only where neither of those has a value.
+    """
+    builder = SparkSession.builder.appName(app_name)
+    spark = builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
+    configured = spark.conf.getAll
+    for key, value in SQL_DEFAULTS.items():
+        if key not in configured:
+            spark.conf.set(key, value)
+    return spark
 
 
 @contextmanager

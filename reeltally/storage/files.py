@@ -122,6 +122,7 @@ class Files:
         """Remove something that the caller itself created earlier in this run."""
         system, location = self._locate(path)
         system.delete(location, True)
+        system.cancelDeleteOnExit(location)
 
     def make_transient(self, parent: str, label: str) -> str:
         """Create a uniquely named folder that is removed when the application ends."""

@@ -1,5 +1,6 @@
 """Parquet reads and writes as every job does them."""
 
+import secrets
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,6 +34,9 @@ def write_parquet(
 ) -> None:
     """Write Parquet. An overwrite replaces all partitions, whatever the session's default."""
     writer = rows.write.mode(mode).option("partitionOverwriteMode", "static")
+    if mode == "append":
+        # Under the same attempt number, the task output of a killed append would be committed too.
+        writer = writer.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
     writer.partitionBy(*partition_by).parquet(path)
 
 

@@ -10,7 +10,7 @@ from reeltally.functions.quoting import identifiers, string_literal
 from reeltally.session import session_settings
 from reeltally.storage.files import Files, join, literal
 from reeltally.storage.parquet import write_parquet
-from reeltally.storage.scratch import scratch_folder
+from reeltally.storage.scratch import materialize, scratch_folder
 
 
 class Warehouse:
@@ -40,11 +40,14 @@ class Warehouse:
         return self.register(name, self.path(name), rows.schema)
 
     def create(self, name: str, rows: DataFrame) -> DataFrame:
-        """Create a table and return its stored rows. If it exists, fail and leave it as it is."""
+        """Create a table and return its stored rows. If it exists, fail and leave it as it is.
+
+        The rows are worked out first, so that a failure leaves no folder to block the next try.
+        """
         catalog = self.spark.catalog
         if Files(self.spark).exists(self.path(name)) or catalog.tableExists(self.sql_name(name)):
             raise FileExistsError(f"table {name} exists already in {self.root}")
-        write_parquet(rows, self.path(name), mode="errorifexists")
+        write_parquet(materialize(rows, "new-table"), self.path(name), mode="errorifexists")
         return self.register(name, self.path(name), rows.schema)
 
     def read(self, name: str) -> DataFrame:
