@@ -1,13 +1,12 @@
 """Joins and unions that several jobs need in the same shape."""
 
-import math
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reeltally.session import shuffle_partitions
+from reeltally.session import partitions_for
 
 # A task's hash table of this many keys takes some 50 MB.
 MAX_HASHED_KEYS = 500_000
@@ -32,10 +31,10 @@ def hashed(stored: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     The keys are counted and cut into as many partitions as it takes for each to fit in memory.
     """
-    needed = math.ceil(stored.count() / MAX_HASHED_KEYS)
-    partitions = max(needed, shuffle_partitions(stored.sparkSession))
-    if needed <= 1:
+    size = stored.count()
+    if size <= MAX_HASHED_KEYS:
         return F.broadcast(stored.select(*keys))
+    partitions = partitions_for(stored.sparkSession, size, MAX_HASHED_KEYS)
     return stored.select(*keys).repartition(partitions, *keys).hint("shuffle_hash")
 
 

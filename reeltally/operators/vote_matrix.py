@@ -5,12 +5,14 @@ from contextlib import ExitStack
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reeltally.functions.numbers import or_zero
 from reeltally.kernels import ARROW_SETTINGS
 from reeltally.operators.skew import hot_keys
-from reeltally.session import session_settings, shuffle_partitions
+from reeltally.session import partitions_for, session_settings
 
 # Per-movie values hold a few dozen numbers at most, so this many of them take some 200 MB.
 MAX_BROADCAST_MOVIES = 1_000_000
+VOTES_PER_PARTITION = 10_000_000
 
 # Every sweep generates the same code. Under one class name the JVM has to compile it only once.
 _SWEEP_SETTINGS = {"spark.sql.codegen.useIdInClassName": "false", **ARROW_SETTINGS}
@@ -27,9 +29,13 @@ class VoteMatrix:
 
     def __init__(self, votes: DataFrame, max_broadcast_movies: int = MAX_BROADCAST_MOVIES):
         self.votes = votes
-        movies = votes.select("movie_id").distinct().count()
-        self._by_user = _Layout(votes, "user_id")
-        self._by_movie = _Layout(votes, "movie_id") if movies > max_broadcast_movies else None
+        per_movie = votes.groupBy("movie_id").count()
+        movies, rows = per_movie.select(F.count("*"), or_zero(F.sum("count"))).first()
+        partitions = partitions_for(votes.sparkSession, rows, VOTES_PER_PARTITION)
+        self._by_user = _Layout(votes, "user_id", partitions)
+        self._by_movie = None
+        if movies > max_broadcast_movies:
+            self._by_movie = _Layout(votes, "movie_id", partitions)
         self._cleanup = ExitStack()
 
     def __enter__(self) -> "VoteMatrix":
@@ -65,9 +71,9 @@ class VoteMatrix:
 class _Layout:
     """Votes cached in sorted partitions of `key`, with any hot key salted into pieces."""
 
-    def __init__(self, votes: DataFrame, key: str):
-        self._keys, self._pieces = [key], None
-        if hot := hot_keys(votes, key):
+    def __init__(self, votes: DataFrame, key: str, partitions: int):
+        self._keys, self._pieces, self._partitions = [key], None, partitions
+        if hot := hot_keys(votes, key, partitions):
             by_key = F.map_from_arrays(F.lit(list(hot)), F.lit(list(hot.values())))
             self._keys = [key, "_salt"]
             self._pieces = F.when(F.col(key).isin(list(hot)), by_key[F.col(key)]).otherwise(1)
@@ -78,8 +84,7 @@ class _Layout:
     def arrange(self, votes: DataFrame) -> DataFrame:
         if self._pieces is not None:
             votes = votes.withColumn("_salt", F.pmod(F.hash("movie_id", "user_id"), self._pieces))
-        partitions = shuffle_partitions(votes.sparkSession)
-        return votes.repartition(partitions, *self._keys).sortWithinPartitions(*self._keys)
+        return votes.repartition(self._partitions, *self._keys).sortWithinPartitions(*self._keys)
 
     def join(self, values: DataFrame) -> DataFrame:
         if self._pieces is not None:

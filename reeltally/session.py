@@ -1,5 +1,6 @@
 """Spark session set-up."""
 
+import math
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -50,3 +51,9 @@ def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that the session gives a shuffle, before any are coalesced."""
     initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def partitions_for(spark: SparkSession, work: float, most_per_partition: int) -> int:
+    """Enough partitions for a measured amount of work, in whole waves of the cluster's cores."""
+    wave = min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
+    return wave * max(1, math.ceil(work / most_per_partition / wave))

@@ -91,7 +91,7 @@ def test_work_per_key_does_not_gather_a_hot_key(spark, skewed):
 
 @pytest.mark.parametrize(
     ("max_keys", "expected"),
-    [(90_000, "BroadcastHashJoin"), (4_500, r"(?s)ShuffledHashJoin.*, 20\), REPARTITION")],
+    [(90_000, "BroadcastHashJoin"), (4_500, r"(?s)ShuffledHashJoin.*, 24\), REPARTITION")],
 )
 def test_hash_tables_are_sized_by_a_count(spark, skewed, monkeypatch, max_keys, expected):
     monkeypatch.setattr(joins, "MAX_HASHED_KEYS", max_keys)
