@@ -90,10 +90,17 @@ SELECT user_id,
        movie_id, score, supporters
 FROM scored ANTI JOIN ratings USING (user_id, movie_id) QUALIFY place <= 5"""
 
+# The most-rated movie would pair up nearly all users, so it is counted apart from the join.
 LOOKALIKE_ACCOUNTS = f"""
 WITH {RATED_PAIRS},
-active AS (SELECT *, count(*) OVER (PARTITION BY user_id) AS size FROM rated QUALIFY size >= 10)
-SELECT a.user_id AS user_a, b.user_id AS user_b, count(*) AS shared_movies,
-       a.size + b.size - count(*) AS either_movies, shared_movies / either_movies AS similarity
+hit AS (SELECT movie_id FROM rated GROUP BY movie_id ORDER BY count(*) DESC, movie_id LIMIT 1),
+sizes AS (
+    SELECT user_id, count(*) AS size, count(*) FILTER (movie_id IN (FROM hit)) AS hits
+    FROM rated GROUP BY user_id HAVING size >= 10),
+active AS (SELECT * FROM rated JOIN sizes USING (user_id) ANTI JOIN hit USING (movie_id))
+SELECT a.user_id AS user_a, b.user_id AS user_b, count(*) + a.hits * b.hits AS shared_movies,
+       a.size + b.size - shared_movies AS either_movies, shared_movies / either_movies AS similarity
 FROM active a JOIN active b ON a.movie_id = b.movie_id AND a.user_id < b.user_id
-GROUP BY a.user_id, b.user_id, a.size, b.size HAVING 10 * shared_movies >= 7 * either_movies"""
+WHERE 10 * least(a.size, b.size) >= 7 * greatest(a.size, b.size)
+GROUP BY a.user_id, b.user_id, a.size, b.size, a.hits, b.hits
+HAVING 10 * shared_movies >= 7 * either_movies"""
