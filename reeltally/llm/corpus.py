@@ -20,7 +20,8 @@ from reeltally.sources.tables import table_path
 from reeltally.storage.files import Files, literal
 from reeltally.storage.scratch import materialize_lookup
 
-WORD = r"[^\x20\x09-\x0D]+"
+WHITE_SPACE = r"\x20\x09-\x0D"
+WORD = f"[^{WHITE_SPACE}]+"
 MAX_LOOKUP_BYTES = 8 * 2**20
 MIN_BYTES_PER_CORE = 4 * 2**20
 
@@ -39,7 +40,7 @@ def trusted_ids(labels: DataFrame) -> DataFrame:
 
 def documents(docs: DataFrame, *columns: str) -> DataFrame:
     """One row per `doc_id` with a non-null `text` and the further `columns`."""
-    unique = one_per_id(docs.select("doc_id", "text", *columns))
+    unique = one_per_id(docs.select(F.col("doc_id").cast("long"), "text", *columns))
     return _spread(unique.withColumn("text", F.coalesce("text", F.lit(""))))
 
 

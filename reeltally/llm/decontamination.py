@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reeltally.llm.corpus import documents, lower_ascii, rewrite, without, words
-from reeltally.llm.spans import gaps, merge_spans
+from reeltally.llm.spans import cut_words, merge_spans
 from reeltally.operators.joins import union_all
 from reeltally.storage.scratch import materialize
 
@@ -50,19 +50,8 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, width: int = 10) ->
 
 def cut_contaminated(docs: DataFrame, benchmark: DataFrame, width: int = 10) -> DataFrame:
     """All documents, with each hit word and the separators that follow it cut out."""
-
-    def remainder(pieces: Column) -> Column:
-        kept = gaps(F.col("spans"), F.size(pieces))
-        runs = F.transform(kept, lambda gap: F.slice(pieces, gap["start"] + 1, gap["length"]))
-        return F.array_join(F.flatten(runs), "")
-
-    def cut(text: Column) -> Column:
-        lead = F.regexp_extract(text, f"^[{SEPARATORS}]*", 0)
-        # As the one element of an array, the text is split once instead of once per gap.
-        pieces = F.array(words(text, f"{WORD}[{SEPARATORS}]*"))
-        return F.concat(lead, F.transform(pieces, remainder)[0])
-
-    return rewrite(docs, merge_spans(_hits(docs, benchmark, width)), cut)
+    spans = merge_spans(_hits(docs, benchmark, width))
+    return rewrite(docs, spans, lambda text: cut_words(text, F.col("spans"), SEPARATORS))
 
 
 def _hits(docs: DataFrame, benchmark: DataFrame, width: int) -> DataFrame:

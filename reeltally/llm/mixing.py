@@ -15,12 +15,29 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reeltally.llm.corpus import WORD, documents, lookup
+from reeltally.llm.corpus import WORD, documents, lookup, one_per_id
 from reeltally.operators.joins import join_null_safe
 from reeltally.operators.ranking import rank_all
 from reeltally.storage.scratch import materialize
 
 
+def mix_documents(
+    docs: DataFrame,
+    weights: DataFrame | None = None,
+    budget: int | None = None,
+    max_epochs: int = 3,
+    seed: int = 0,
+) -> DataFrame:
+    """The documents once per use in the mix, with the `epoch` and `offset` of `fair_queue`.
+
+    These two replace columns of the same names. Without `weights`, `repeating_weights` apply.
+    """
+    sizes = document_sizes(docs)
+    weights = repeating_weights(sizes) if weights is None else weights
+    uses = fair_queue(sizes, source_targets(sizes, weights, budget, max_epochs), max_epochs, seed)
+    return one_per_id(docs).drop("epoch", "offset").join(lookup(uses.drop("size"), "mix"), "doc_id")
+
+
 def document_sizes(docs: DataFrame) -> DataFrame:
     """A stored table of each `doc_id` with its `source` and its `size` in words."""
     size = F.regexp_count("text", F.lit(WORD)).cast("long").alias("size")

@@ -6,8 +6,13 @@ from pyspark.sql import functions as F
 from reeltally.llm import mixing
 from reeltally.llm.corpus import read_corpus_table, trusted_ids
 from reeltally.llm.decontamination import contamination
+from reeltally.llm.jaccard_join import duplicate_classes
+from reeltally.llm.kneser_ney import classify_quality
+from reeltally.llm.language_id import LanguageProfiles
+from reeltally.llm.masked_lm import MaskedModel
 from reeltally.llm.quality_rules import judge_quality
 from reeltally.llm.secret_scan import BASE_RULES, RULES, find_secrets
+from reeltally.llm.suffix_dedup import repeat_report
 from reeltally.llm.url_filter import judge_urls, rule_table
 from reeltally.operators.joins import join_null_safe
 
@@ -21,6 +26,18 @@ URL_RULES = (
 )
 
 
+def jaccard_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of near copies, at a similarity of 0.85 of 4-word shingles."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return duplicate_classes(docs, width=4, threshold=0.85)
+
+
+def perplexity_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's perplexity under a model of the trusted text, and whether it is kept."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return classify_quality(docs, trusted_ids(read_corpus_table(spark, data_dir, "labels")))
+
+
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's secrets as `kind:start:end`, with counts and a digest of the base kinds."""
     docs = read_corpus_table(spark, data_dir, "documents")
@@ -61,12 +78,23 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select(*[name for name in judged.columns if name != "log_ratio"], "log_ratio")
 
 
+def pseudo_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well each document's words are predicted from both sides, by a model of the corpus."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return MaskedModel.fit(docs).score(docs)
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page is allowed or blocked, by a rule or by trees trained on the ruled pages."""
     pages = read_corpus_table(spark, data_dir, "pages")
     return judge_urls(pages, rule_table(spark, URL_RULES)).drop("url")
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's share in passages of 50 words or more that repeat, and its text without."""
+    return repeat_report(read_corpus_table(spark, data_dir, "documents"))
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document come from the benchmark, and from which items."""
     docs = read_corpus_table(spark, data_dir, "documents")
@@ -78,3 +106,11 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"),
     )
+
+
+def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language, by profiles learned from four fifths of the documents."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    predictions = LanguageProfiles.fit(docs.where(~held_out)).predict(docs)
+    return predictions.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")

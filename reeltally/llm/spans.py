@@ -4,16 +4,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def merge_spans(spans: DataFrame) -> DataFrame:
-    """Each `doc_id` with its `spans` in order, those that overlap or touch joined into one."""
-    in_order = Window.partitionBy("doc_id").orderBy("start", "end")
+def merge_spans(spans: DataFrame, *keys: str) -> DataFrame:
+    """Per `doc_id` and `keys` the `spans` in order, those that overlap or touch joined into one."""
+    in_order = Window.partitionBy("doc_id", *keys).orderBy("start", "end")
     reach = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        spans.select("doc_id", "start", "end", (F.col("start") > reach).alias("is_apart"))
+        spans.select("doc_id", *keys, "start", "end", (F.col("start") > reach).alias("is_apart"))
         .withColumn("run", F.count_if("is_apart").over(in_order))
-        .groupBy("doc_id", "run")
+        .groupBy("doc_id", *keys, "run")
         .agg(F.struct(F.min("start").alias("start"), F.max("end").alias("end")).alias("span"))
-        .groupBy("doc_id")
+        .groupBy("doc_id", *keys)
         .agg(F.sort_array(F.collect_list("span")).alias("spans"))
     )
 
@@ -25,3 +25,17 @@ def gaps(spans: Column, length: Column) -> Column:
         F.concat(spans["start"], F.array(length)),
         lambda start, end: F.struct(start.alias("start"), (end - start).alias("length")),
     )
+
+
+def cut_words(text: Column, spans: Column, separators: str) -> Column:
+    """`text` without the words in merged `spans`, each with the `separators` that follow it."""
+
+    def remainder(pieces: Column) -> Column:
+        kept = gaps(spans, F.size(pieces))
+        runs = F.transform(kept, lambda gap: F.slice(pieces, gap["start"] + 1, gap["length"]))
+        return F.array_join(F.flatten(runs), "")
+
+    lead = F.regexp_extract(text, f"^[{separators}]*", 0)
+    pieces = F.regexp_extract_all(text, F.lit(f"[^{separators}]+[{separators}]*"), 0)
+    # As the one element of an array, the text is split once instead of once per gap.
+    return F.concat(lead, F.transform(F.array(pieces), remainder)[0])
