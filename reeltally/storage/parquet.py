@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from reeltally.functions.quoting import identifiers
 from reeltally.session import session_settings
 from reeltally.storage.files import literal
 
@@ -26,7 +27,7 @@ def read_parquet(
     if base_path:
         reader = reader.option("basePath", base_path)
     with session_settings(spark, listing_settings(spark)):
-        return reader.parquet(*map(literal, paths)).select(*schema.names)
+        return reader.parquet(*map(literal, paths)).select(*map(identifiers, schema.names))
 
 
 def write_parquet(
