@@ -83,8 +83,9 @@ def fair_queue(
 ) -> DataFrame:
     """The mix: a row per use of a document, with `size`, `epoch` from 1 and word `offset` from 0.
 
-    It ends before the first document that would pass the sum of the `targets`. Ties in finish time
-    go to the lower id, so the same `seed` always gives the same mix.
+    A queue closes where it is nearest to its target, so that one huge document's unused share does
+    not inflate the other sources. The mix ends before the first document that would pass the sum of
+    the `targets`. Ties in finish time go to the lower id, so a `seed` always gives the same mix.
     """
     budget = round(targets.agg(F.sum("target")).first()[0] or 0)
     queued = (
@@ -94,8 +95,10 @@ def fair_queue(
         .withColumn("epoch", F.explode(F.sequence(F.lit(1), F.lit(max_epochs))))
         .withColumn("lot", F.xxhash64("doc_id", "epoch", F.lit(seed)))
     )
-    timed = _with_words_sent(queued, ["source"], ["epoch", "lot", "doc_id"]).select(
-        "doc_id", "size", "epoch", (F.col("sent") / F.col("target")).alias("finish")
+    timed = (
+        _with_words_sent(queued, ["source"], ["epoch", "lot", "doc_id"])
+        .where(F.col("sent") - F.col("size") / 2 <= F.col("target"))
+        .select("doc_id", "size", "epoch", (F.col("sent") / F.col("target")).alias("finish"))
     )
     return (
         _with_words_sent(timed, [], ["finish", "doc_id", "epoch"])
