@@ -19,6 +19,8 @@ from reeltally.storage.scratch import materialize
 HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 # A suffix's share of blocked URLs starts from this many URLs at the overall share.
 PRIOR_URLS = 10
+# An example sees the statistics of the other folds only, or a rare suffix would leak its label.
+FOLDS = 5
 
 
 def rule_table(spark: SparkSession, rules: Iterable[tuple[str, str, str]]) -> DataFrame:
@@ -70,11 +72,10 @@ class UrlModel:
         """
         examples = labelled.select("url", F.col("blocked").cast("double").alias("label"))
         examples = examples.dropna().distinct().orderBy(F.xxhash64("url"), "url", "label")
-        examples = materialize(_with_parts(examples.limit(max_examples)), "url-examples")
+        examples = examples.limit(max_examples).withColumn("fold", F.pmod(F.hash("url"), FOLDS))
+        examples = materialize(_with_parts(examples), "url-examples")
         share = examples.agg(F.avg("label")).first()[0] or 0.0
-        risk = (F.sum("label") + PRIOR_URLS * share) / (F.count("*") + PRIOR_URLS)
-        suffixes = examples.select("label", F.posexplode(F.array(*_suffixes())))
-        suffixes = lookup(suffixes.groupBy("pos", "col").agg(risk.alias("risk")), "url-suffixes")
+        suffixes = lookup(_suffix_risks(examples, share), "url-suffixes")
         if share in (0, 1):
             return cls(None, suffixes, share)
         booster = GBTClassifier(maxIter=trees, maxDepth=depth, stepSize=0.3, seed=0)
@@ -86,6 +87,7 @@ class UrlModel:
         if self.trees is None:
             return urls.withColumn("block_probability", F.lit(self.blocked_share))
         packed = _with_parts(urls.select("url", F.struct("*").alias("row")))
+        packed = packed.withColumn("fold", F.lit(FOLDS))
         scored = self.trees.transform(_with_features(packed, self.suffixes, self.blocked_share))
         row = F.col("row").withField("block_probability", vector_to_array(F.col("probability"))[1])
         return scored.select(row.alias("row")).select("row.*")
@@ -140,11 +142,23 @@ def _suffixes() -> list[Column]:
     return [F.substring_index("host", ".", -1), F.substring_index("host", ".", -2), extension]
 
 
+def _suffix_risks(examples: DataFrame, blocked_share: float) -> DataFrame:
+    """Each suffix's share of blocked examples outside a `fold`. No example is in the last fold."""
+    risk = (F.sum("label") + PRIOR_URLS * blocked_share) / (F.count("*") + PRIOR_URLS)
+    other_folds = F.array_remove(F.lit(list(range(FOLDS + 1))), F.col("fold"))
+    return (
+        examples.select("label", "fold", F.posexplode(F.array(*_suffixes())).alias("kind", "suffix"))
+        .withColumn("fold", F.explode(other_folds))
+        .groupBy("kind", "suffix", "fold")
+        .agg(risk.alias("risk"))
+    )
+
+
 def _with_features(urls: DataFrame, suffixes: DataFrame, blocked_share: float) -> DataFrame:
     features = list(lexical_features().values())
-    for number, suffix in enumerate(_suffixes()):
-        key, risk = f"suffix_{number}", f"risk_{number}"
-        known = suffixes.where(F.col("pos") == number).select("col", "risk").toDF(key, risk)
-        urls = urls.withColumn(key, suffix).join(known, key, "left")
-        features.append(F.coalesce(risk, F.lit(blocked_share)))
+    for kind, suffix in enumerate(_suffixes()):
+        risks = suffixes.where(F.col("kind") == kind)
+        risks = risks.select("suffix", "fold", F.col("risk").alias(f"risk_{kind}"))
+        urls = urls.withColumn("suffix", suffix).join(risks, ["suffix", "fold"], "left")
+        features.append(F.coalesce(f"risk_{kind}", F.lit(blocked_share)))
     return urls.withColumn("features", array_to_vector(F.array(*features)))
