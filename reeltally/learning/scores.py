@@ -6,11 +6,12 @@ from pyspark.sql import functions as F
 from reeltally.functions.numbers import clamp
 from reeltally.operators.vote_matrix import VoteMatrix
 from reeltally.operators.votes import stored_stars
-from reeltally.storage.scratch import iterate
+from reeltally.storage.scratch import iterate, materialize
 
 
-def _plain_scores() -> list[Column]:
-    return [F.count("*").alias("votes"), F.avg("rating").alias("mean_rating")]
+def _plain_scores(matrix: VoteMatrix) -> DataFrame:
+    scores = [F.count("*").alias("votes"), F.avg("rating").alias("mean_rating")]
+    return materialize(matrix.votes.groupBy("movie_id").agg(*scores), "plain-scores")
 
 
 def bias_adjusted_scores(
@@ -22,7 +23,9 @@ def bias_adjusted_scores(
     the movies' offsets; the damping pulls those that rest on few votes toward zero.
     """
     with VoteMatrix(stored_stars(ratings)) as matrix:
-        mean = F.lit(matrix.votes.select(F.avg("rating")).first()[0]).cast("double")
+        plain, votes = _plain_scores(matrix), F.col("votes")
+        (mean,) = plain.select(F.sum(votes * F.col("mean_rating")) / F.sum(votes)).first()
+        mean = F.lit(mean).cast("double")
 
         def offset(other_offset: Column, damping: int) -> Column:
             residual = F.col("rating") - mean - other_offset
@@ -30,13 +33,12 @@ def bias_adjusted_scores(
 
         def sweep(movies: DataFrame) -> DataFrame:
             users = matrix.per_user(movies, offset(F.col("offset"), user_damping))
-            return matrix.per_movie(users, *_plain_scores(), offset(F.col("offset"), movie_damping))
+            return matrix.per_movie(users, offset(F.col("offset"), movie_damping))
 
-        first = matrix.votes.groupBy("movie_id").agg(
-            *_plain_scores(), offset(F.lit(0), movie_damping)
-        )
-        movies = iterate(sweep, first, sweeps - 1)
-    return movies.withColumn("adjusted_rating", mean + F.col("offset")).drop("offset")
+        first = votes * (F.col("mean_rating") - mean) / (votes + movie_damping)
+        offsets = iterate(sweep, plain.select("movie_id", first.alias("offset")), sweeps - 1)
+    adjusted = offsets.select("movie_id", (mean + F.col("offset")).alias("adjusted_rating"))
+    return plain.join(adjusted, "movie_id")
 
 
 def trust_weighted_scores(ratings: DataFrame, sweeps: int = 5) -> DataFrame:
@@ -52,9 +54,8 @@ def trust_weighted_scores(ratings: DataFrame, sweeps: int = 5) -> DataFrame:
     with VoteMatrix(stored_stars(ratings)) as matrix:
 
         def sweep(movies: DataFrame) -> DataFrame:
-            return matrix.per_movie(matrix.per_user(movies, weight), *_plain_scores(), score)
+            return matrix.per_movie(matrix.per_user(movies, weight), score)
 
-        first = matrix.votes.groupBy("movie_id").agg(
-            *_plain_scores(), F.avg("rating").alias("trusted_rating")
-        )
-        return iterate(sweep, first, sweeps - 1)
+        plain = _plain_scores(matrix)
+        first = plain.select("movie_id", F.col("mean_rating").alias("trusted_rating"))
+        return plain.join(iterate(sweep, first, sweeps - 1), "movie_id")

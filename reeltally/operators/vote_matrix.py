@@ -33,6 +33,7 @@ class VoteMatrix:
         movies, rows = per_movie.select(F.count("*"), or_zero(F.sum("count"))).first()
         partitions = partitions_for(votes.sparkSession, rows, VOTES_PER_PARTITION)
         self._by_user = _Layout(votes, "user_id", partitions)
+        self.hot_users = list(self._by_user.hot)
         self._by_movie = None
         if movies > max_broadcast_movies:
             self._by_movie = _Layout(votes, "movie_id", partitions)
@@ -73,7 +74,8 @@ class _Layout:
 
     def __init__(self, votes: DataFrame, key: str, partitions: int):
         self._keys, self._pieces, self._partitions = [key], None, partitions
-        if hot := hot_keys(votes, key, partitions):
+        self.hot = hot = hot_keys(votes, key, partitions)
+        if hot:
             by_key = F.map_from_arrays(F.lit(list(hot)), F.lit(list(hot.values())))
             self._keys = [key, "_salt"]
             self._pieces = F.when(F.col(key).isin(list(hot)), by_key[F.col(key)]).otherwise(1)

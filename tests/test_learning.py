@@ -12,11 +12,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from reeltally import schemas
-from reeltally.learning import embeddings, forecasts, queries, tuning
+from reeltally.learning import embeddings, forecasts, queries, tastes, tuning
 from reeltally.learning.recommender import Recommender
 from reeltally.learning.tastes import Settings, TasteModel
+from reeltally.operators import skew
 from reeltally.operators.plain_sql import CURRENT_VOTES, VALID_VOTES
+from reeltally.operators.vote_matrix import VoteMatrix
+from reeltally.session import session_settings
 from reeltally.sources.tables import read_table
+from reeltally.storage.scratch import materialize
 from reeltally.storage.warehouse import Warehouse
 from tests.support import assert_matches_sql, assert_same_rows, run_sql, write_tables
 
@@ -88,6 +92,27 @@ def test_a_sweep_is_two_exact_ridge_regressions(spark, awkward_dir):
         assert dict(found.collect()) == {key: pytest.approx(v) for key, v in expected.items()}
 
 
+def test_splitting_a_hot_user_does_not_change_the_model(spark, monkeypatch):
+    votes = spark.range(3000).selectExpr(
+        "if(id < 1000, 0, id div 20) AS user_id",
+        "id * 7 % 1000 AS movie_id",
+        "1L + pmod(hash(id), 5) AS rating",
+    )
+    votes = materialize(votes, "votes")
+
+    def predictions(hot_rows, partitions, max_broadcast):
+        monkeypatch.setattr(skew, "MIN_HOT_ROWS", hot_rows)
+        matrix = partial(VoteMatrix, max_broadcast_movies=max_broadcast)
+        monkeypatch.setattr(tastes, "VoteMatrix", matrix)
+        with session_settings(spark, {"spark.sql.shuffle.partitions": str(partitions)}):
+            found = TasteModel.fit(votes, sweeps=2).predict(votes)
+            return [row.prediction for row in sorted(found.collect())]
+
+    whole = pytest.approx(predictions(10**6, 1, 10**6), abs=1e-9)
+    assert predictions(100, 4, 10**6) == whole
+    assert predictions(100, 4, 0) == whole
+
+
 def test_held_out_ratings_do_not_reach_the_model(spark, tmp_path):
     def predictions(last_rating):
         ratings = [
@@ -147,7 +172,7 @@ def _assert_leading_directions(found, votes):
     rank = int(np.sum(exact > 1e-5))
     assert np.allclose(directions.T @ directions, np.diag(np.arange(8) < rank), atol=1e-3)
     lengths = np.linalg.norm(centered @ directions, axis=0)
-    assert np.allclose(lengths[:rank], exact[:rank], rtol=0.05)
+    assert np.allclose(lengths[:rank], exact[:rank], rtol=0.01)
 
 
 def test_embeddings_are_the_leading_singular_vectors(spark, data_dir):
@@ -166,6 +191,28 @@ def test_embeddings_of_a_matrix_of_low_rank(spark, stars):
     _assert_leading_directions(found.collect(), votes)
 
 
+def _as_ratings(spark, votes):
+    rows = [(movie, user, rating, datetime(2024, 1, 1), 1) for user, movie, rating in votes]
+    return spark.createDataFrame(rows, schemas.RATINGS)
+
+
+def test_embeddings_find_a_leader_that_barely_stands_out(spark):
+    votes = [(user, max(user - 1, 0) // 4, 5) for user in range(4 * 3001 + 1)]
+    found = embeddings.movie_embeddings(_as_ratings(spark, votes)).collect()
+    squares = sum(4 * row.votes * np.square(row.factors) for row in found)
+    assert np.allclose(squares, [20] + [16] * 7, rtol=1e-3)
+
+
+def test_embeddings_of_pure_noise_converge_or_raise(spark):
+    chance = np.random.default_rng(1)
+    cells = chance.choice(1500 * 400, 20_000, replace=False).tolist()
+    votes = [(*divmod(cell, 400), int(chance.integers(1, 6))) for cell in cells]
+    with pytest.raises(embeddings.NotConverged):
+        embeddings.movie_embeddings(_as_ratings(spark, votes), max_sweeps=2)
+    found = embeddings.movie_embeddings(_as_ratings(spark, votes))
+    _assert_leading_directions(found.collect(), votes)
+
+
 def test_segments_are_tight_and_stored(spark, data_dir, tmp_path):
     segmented = queries.user_segments(spark, data_dir, str(tmp_path))
     shares = ", ".join(f"avg(CAST(rating = {n} AS INT)) AS share_{n}" for n in range(1, 6))
