@@ -10,7 +10,9 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from reeltally.operators import edit_distance, skew
+from reeltally import schemas
+from reeltally.audiences.accounts import lookalike_accounts, signatures
+from reeltally.operators import edit_distance, overlap, skew
 from reeltally.operators.components import connected_components
 from reeltally.operators.overlap import overlaps
 from reeltally.operators.ranking import rank_all
@@ -56,6 +58,46 @@ def test_overlaps_are_exact(spark, skewed_sets, min_shared, min_share, products_
     assert_same_rows(found.collect(), expected)
 
 
+def test_no_task_holds_the_whole_list_of_one_of_many_hot_members(spark, monkeypatch):
+    rows = materialize(spark.range(30 * 300).selectExpr("id % 300 AS i", "id div 300 AS m"), "sets")
+    longest, multiply = [], overlap._multiply
+
+    def measuring(pieces, *rest):
+        for share in ("piece", "stripe"):
+            held = pieces.groupBy("member", share).agg(F.count_distinct("item").alias("items"))
+            longest.append(held.agg(F.max("items")).first()[0])
+        return multiply(pieces, *rest)
+
+    monkeypatch.setattr(overlap, "_multiply", measuring)
+    found = overlaps(rows, "i", "m", 3, products_per_block=20_000)
+    assert rows_of(found.groupBy("shared").count()) == [(30, 300 * 299 // 2)]
+    assert max(longest) < 150
+
+
+def test_lookalikes_of_any_size_are_all_found(spark):
+    chance, sets = random.Random(6), []
+    for size in (10, 11, 12, 16, 22, 23, 45, 47, 200):
+        movies = chance.sample(range(400), size * 2)
+        for shift in range(12):
+            start = chance.randint(0, size // 4) * (shift > 1)
+            sets.append(set(movies[start : start + size + shift // 2 * size // 12]))
+    expected = [
+        (a, b, len(one & other), len(one | other), len(one & other) / len(one | other))
+        for (a, one), (b, other) in combinations(enumerate(sets), 2)
+        if 10 * len(one & other) >= 7 * len(one | other)
+    ]
+    rows = [(movie, user, 3, None) for user, movies in enumerate(sets) for movie in movies]
+    assert_same_rows(lookalike_accounts(spark.createDataFrame(rows, schemas.SHARD)).collect(), expected)
+
+
+def test_strangers_on_a_small_catalog_rarely_share_a_signature(spark):
+    rated = spark.range(4000 * 20).selectExpr("id div 20 AS user_id", "pmod(xxhash64(id), 500) movie_id")
+    rated = materialize(rated.distinct(), "rated")
+    sizes = rated.groupBy("user_id").agg(F.count("*").alias("movies"))
+    crowds = signatures(rated, sizes, Fraction(7, 10), 3).groupBy("signature").count()
+    assert crowds.selectExpr("sum(count * (count - 1) / 2)").first()[0] < 0.002 * 4000**2 / 2
+
+
 def test_components_follow_long_chains_and_large_stars(spark):
     chance = random.Random(3)
     nodes = chance.sample(range(-500, 500), 400)
