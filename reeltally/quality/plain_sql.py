@@ -10,6 +10,7 @@ from reeltally.operators.plain_sql import (
     SUMMARY_COLUMNS,
     VALID_VOTES,
 )
+from reeltally.quality.spellings import PART_MARK, TOKEN
 
 SHARD_ROW_COUNTS = """
 SELECT shard, count(*) AS row_count, count(rating) AS rated_rows,
@@ -107,12 +108,17 @@ SELECT year_of_release, title_a, title_b,
            AS INTEGER) AS edits
 FROM pairs WHERE edits <= 2 AND 10 * edits <= greatest(len(chars_a), len(chars_b))"""
 
+_MARKS = """
+list_filter(regexp_extract_all(lower({title}), $${token}$$),
+            lambda word: regexp_full_match(word, $${mark}$$))"""
+_MARKS_A, _MARKS_B = (_MARKS.format(title=f"title_{s}", token=TOKEN, mark=PART_MARK) for s in "ab")
+
 UNIFIED_TITLE_SUMMARY = f"""
 WITH RECURSIVE {JOINED_RATINGS},
 links AS (
     SELECT year_of_release, unnest([title_a, title_b]) AS title, unnest([title_b, title_a]) AS other
     FROM ({NEAR_DUPLICATE_TITLES})
-    WHERE regexp_extract_all(title_a, '[0-9]') = regexp_extract_all(title_b, '[0-9]')),
+    WHERE {_MARKS_A} = {_MARKS_B}),
 reached AS (
     SELECT * FROM links
     UNION

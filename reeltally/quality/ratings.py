@@ -16,7 +16,7 @@ def _rows_where(condition: Column) -> Column:
 
 
 def shard_row_counts(ratings: DataFrame) -> DataFrame:
-    """Row counts, movies and date ranges per shard, and in total under a null shard."""
+    """Row counts, movies and date ranges per numbered shard, and in total under a null one."""
     per_movie = ratings.groupBy("shard", "movie_id").agg(
         F.count("*").alias("rows"),
         F.count("rating").alias("rated"),
@@ -32,7 +32,7 @@ def shard_row_counts(ratings: DataFrame) -> DataFrame:
         F.min(day_of("earliest")).alias("first_day"),
         F.max(day_of("latest")).alias("last_day"),
     ]
-    per_shard = per_movie.groupBy("shard").agg(*measures)
+    per_shard = per_movie.where(F.col("shard").isNotNull()).groupBy("shard").agg(*measures)
     return per_shard.unionByName(per_movie.agg(*measures), allowMissingColumns=True)
 
 
