@@ -35,6 +35,11 @@ def or_zero(value: Column | str) -> Column:
     return F.coalesce(value, F.lit(0))
 
 
+def bigint_sum(column: str) -> Column:
+    """Aggregate: the sum as a bigint; 0 if there is no value, null only if the total overflows."""
+    return or_zero(exact_sum(column)).try_cast("bigint")
+
+
 def clamp(value: Column, low: Column, high: Column) -> Column:
     """`value`, or the nearer bound if it lies outside them."""
     return F.least(F.greatest(value, low), high)

@@ -10,9 +10,11 @@ from reeltally import schemas
 from reeltally.ingest.outcomes import LOADED, REJECTED, outcome_folder, write_outcomes
 from reeltally.ingest.sections import load_rating_files
 from reeltally.ingest.titles import read_titles
+from reeltally.retries import retry_once
 from reeltally.sources.tables import declare_sources
 from reeltally.sources.text import list_files
 from reeltally.storage.day_table import DAY, DayTable
+from reeltally.storage.versions import replacing
 from reeltally.storage.warehouse import Warehouse
 
 RATINGS_BY_DAY = "ratings_by_day"
@@ -23,6 +25,14 @@ TITLES_PER_FILE = "titles_per_file"
 TITLE_FILES = "*titles*"
 
 
+class IncompleteDelivery(FileNotFoundError):
+    """A delivery lacks some files, whose names or name patterns are `missing`."""
+
+    def __init__(self, raw_dir: str, missing: list[str]):
+        super().__init__(f"the delivery in {raw_dir} lacks {', '.join(missing)}")
+        self.missing = missing
+
+
 class Delivery(NamedTuple):
     """The stored content of a loaded delivery."""
 
@@ -37,11 +47,16 @@ class DeliveryFiles(NamedTuple):
     titles: dict[str, str]
 
 
+def is_catalog(name: str, title_files: str = TITLE_FILES) -> bool:
+    """Whether a file of this name holds titles rather than ratings."""
+    return fnmatchcase(name.lower(), title_files.lower())
+
+
 def find_files(spark: SparkSession, raw_dir: str, title_files: str = TITLE_FILES) -> DeliveryFiles:
     """Tell a folder's files apart by name. With an empty pattern, all of them hold ratings."""
     found = DeliveryFiles({}, {})
     for name, path in list_files(spark, raw_dir).items():
-        kind = found.titles if fnmatchcase(name.lower(), title_files.lower()) else found.ratings
+        kind = found.titles if is_catalog(name, title_files) else found.ratings
         kind[name] = path
     return found
 
@@ -52,10 +67,18 @@ def ingest_delivery(raw_dir: str, warehouse: Warehouse, title_files: str = TITLE
     Besides the tables of `load_titles` and `load_ratings`, this builds `ratings_by_day`, which is
     partitioned by day and clustered by movie. Text goes straight to Parquet, with no CSV between.
     Afterwards the warehouse is a data folder with the tables `ratings` and `titles`.
+
+    A delivery without a catalog file would empty the dashboard, so it raises `IncompleteDelivery`
+    before anything is replaced. Each of the three steps is retried once, and leaves its earlier
+    table if it fails.
     """
-    titles = load_titles(raw_dir, warehouse, title_files)
+    inputs = (raw_dir, warehouse, title_files)
+    if not find_files(warehouse.spark, raw_dir, title_files).titles:
+        raise IncompleteDelivery(raw_dir, [title_files])
+    titles = retry_once("loading the catalog", lambda: load_titles(*inputs))
+    ratings = retry_once("loading the ratings", lambda: load_ratings(*inputs))
     by_day = DayTable(warehouse.spark, warehouse.path(RATINGS_BY_DAY), schemas.LOADED_RATINGS)
-    by_day.replace(load_ratings(raw_dir, warehouse, title_files))
+    retry_once("laying the ratings out by day", lambda: by_day.replace(ratings))
     warehouse.register(RATINGS_BY_DAY, by_day.path, by_day.schema, [DAY])
     titles_folder = outcome_folder(TITLES_PER_FILE, LOADED)
     declare_sources(warehouse.spark, warehouse.root, ratings=RATINGS_BY_DAY, titles=titles_folder)
@@ -65,7 +88,8 @@ def ingest_delivery(raw_dir: str, warehouse: Warehouse, title_files: str = TITLE
 def load_ratings(raw_dir: str, warehouse: Warehouse, title_files: str = TITLE_FILES) -> DataFrame:
     """Load the rating files into `typed_ratings`, and their bad lines into `rejected_ratings`."""
     spark, path = warehouse.spark, warehouse.path(RATINGS_PER_FILE)
-    load_rating_files(spark, find_files(spark, raw_dir, title_files).ratings, path)
+    with replacing(spark, path) as draft:
+        load_rating_files(spark, find_files(spark, raw_dir, title_files).ratings, draft)
     _register(warehouse, "rejected_ratings", path, REJECTED, schemas.REJECTED_RATING_LINES)
     return _register(warehouse, "typed_ratings", path, LOADED, schemas.LOADED_RATINGS)
 
@@ -74,7 +98,8 @@ def load_titles(raw_dir: str, warehouse: Warehouse, title_files: str = TITLE_FIL
     """Load the catalog files into `typed_titles`, and their bad lines into `rejected_titles`."""
     spark, path = warehouse.spark, warehouse.path(TITLES_PER_FILE)
     parsed = read_titles(spark, find_files(spark, raw_dir, title_files).titles)
-    write_outcomes(parsed, path, schemas.LOADED_TITLES, schemas.REJECTED_TITLE_LINES)
+    with replacing(spark, path) as draft:
+        write_outcomes(parsed, draft, schemas.LOADED_TITLES, schemas.REJECTED_TITLE_LINES)
     _register(warehouse, "rejected_titles", path, REJECTED, schemas.REJECTED_TITLE_LINES)
     _register(warehouse, "typed_titles", path, LOADED, schemas.LOADED_TITLES)
     return warehouse.measured("typed_titles").drop("file_name")

@@ -10,6 +10,7 @@ from reeltally.ingest.outcomes import LOADED, make_outcome_folders, outcome_fold
 from reeltally.sources.text import list_files, numbered_lines, read_lines, write_pieces
 from reeltally.storage.parquet import write_runs
 from reeltally.storage.scratch import materialize
+from reeltally.storage.versions import replacing
 from reeltally.storage.warehouse import Warehouse
 
 FLAT_CSV = "flat_csv"
@@ -26,12 +27,12 @@ def flatten_sections(raw_dir: str, warehouse: Warehouse, title_files: str = TITL
     spark, path, text = warehouse.spark, warehouse.path(FLAT_CSV), F.col("line_text")
     csv_line = F.concat("section", F.lit(","), unpadded(text))
     files = find_files(spark, raw_dir, title_files).ratings
-    with numbered_lines(spark, files, section_key(text)) as lines:
+    with replacing(spark, path) as draft, numbered_lines(spark, files, section_key(text)) as lines:
         body = lines.where(section_key(text).isNull()).withColumns(
             {"outcome": outcome_of(F.isnotnull("section")), "line_text": F.coalesce(csv_line, text)}
         )
-        write_pieces(body, path, ["outcome", "file_name"])
-    make_outcome_folders(spark, path)
+        write_pieces(body, draft, ["outcome", "file_name"])
+        make_outcome_folders(spark, draft)
     return outcome_folder(path, LOADED)
 
 
@@ -67,5 +68,6 @@ def load_strictly(csv_dir: str, warehouse: Warehouse) -> DataFrame:
         .toDF(*schemas.LOADED_RATINGS.names)
     )
     path = warehouse.path(FLAT_RATINGS)
-    write_runs(accepted, path, ["file_name"])
+    with replacing(spark, path) as draft:
+        write_runs(accepted, draft, ["file_name"])
     return warehouse.register(FLAT_RATINGS, path, schemas.LOADED_RATINGS, ["file_name"])

@@ -28,7 +28,7 @@ def make_outcome_folders(spark: SparkSession, path: str) -> None:
 
 
 def write_outcomes(parsed: DataFrame, path: str, loaded: StructType, rejected: StructType) -> None:
-    """Replace `path` with the `loaded` columns of good lines and the `rejected` ones of the rest.
+    """Fill `path` with the `loaded` columns of good lines and the `rejected` ones of the rest.
 
     A line is good if its `reason` is null.
     """

@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from reeltally import schemas
 from reeltally.functions.dates import day_of
-from reeltally.functions.numbers import or_zero
+from reeltally.functions.numbers import bigint_sum, or_zero
 from reeltally.ingest.delivery import TITLE_FILES, find_files
 from reeltally.ingest.outcomes import LOADED, REJECTED, outcome_folder
 from reeltally.ingest.sections import load_rating_files
@@ -54,7 +54,12 @@ class ResumableIngest:
         return {name: path for name, path in files.items() if name not in finished}
 
     def load(self, files: Mapping[str, str]) -> None:
-        """Load files as one step, retrying once, and record them as finished."""
+        """Load files as one step, retrying once, and record them as finished.
+
+        Repeating the last step, as a restarted stream does, changes nothing.
+        """
+        if set(self._log.last_note().get("files", [])) == set(files):
+            return
         step = self._log.next_number()
         folder = self._log.folder(step)
         retry_once(f"load step {step}", lambda: load_rating_files(self.spark, files, folder))
@@ -78,7 +83,7 @@ class ResumableIngest:
             .agg(
                 F.count("*").alias("loaded_rows"),
                 F.count_distinct("movie_id").alias("movies"),
-                F.try_sum("rating").alias("rating_sum"),
+                bigint_sum("rating").alias("rating_sum"),
                 F.min(day_of()).alias("first_day"),
                 F.max(day_of()).alias("last_day"),
             )

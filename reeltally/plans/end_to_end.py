@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from reeltally.ingest.delivery import TITLE_FILES, ingest_delivery
 from reeltally.plans.build import store_enriched, store_summary
 from reeltally.reports.dashboard import most_voted, top_rated
+from reeltally.retries import retry_once
 from reeltally.storage.lock import exclusive_run
 from reeltally.storage.warehouse import Warehouse
 
@@ -21,16 +22,17 @@ def refresh_dashboard(
 ) -> DataFrame:
     """Ingest, enrich, summarize and store both top lists; return the stored summary.
 
-    Each stage reads what the one before it stored. A failed stage ends the run with its error,
-    and the tables of later stages keep their earlier content. A warehouse has one run at a time.
+    Each stage reads what the one before it stored. A stage that fails twice ends the run with its
+    error, and its table and those of later stages keep their earlier content. A warehouse has one
+    run at a time.
     """
     with exclusive_run(warehouse.spark, warehouse.root):
         _log.info("loading %s into %s", raw_dir, warehouse.root)
         delivery = ingest_delivery(raw_dir, warehouse, title_files)
         _log.info("joining ratings and titles")
-        store_enriched(delivery.ratings, delivery.titles, warehouse)
+        retry_once("the join", lambda: store_enriched(*delivery, warehouse))
         _log.info("building the summary and the top lists")
-        summary = store_summary(warehouse)
-        warehouse.replace(TOP_RATED, top_rated(summary))
-        warehouse.replace(MOST_VOTED, most_voted(summary))
+        summary = retry_once("the summary", lambda: store_summary(warehouse))
+        retry_once(TOP_RATED, lambda: warehouse.replace(TOP_RATED, top_rated(summary)))
+        retry_once(MOST_VOTED, lambda: warehouse.replace(MOST_VOTED, most_voted(summary)))
     return summary

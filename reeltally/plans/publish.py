@@ -5,6 +5,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from reeltally.operators.summary import summarize
+from reeltally.retries import retry_once
 from reeltally.sources.shards import find_matching, read_catalog, read_shards
 from reeltally.storage.warehouse import Warehouse
 
@@ -40,12 +41,17 @@ class ShardFolder(NamedTuple):
     titles_pattern: str = TITLES_PATTERN
 
 
+def expose(ratings: DataFrame, titles: DataFrame) -> None:
+    """Make the inputs available to SQL as the views `rating_shards` and `title_catalog`."""
+    ratings.createOrReplaceTempView(RATINGS_VIEW)
+    titles.createOrReplaceTempView(TITLES_VIEW)
+
+
 def expose_shards(spark: SparkSession, folder: ShardFolder) -> None:
-    """Make a folder's inputs available to SQL as the views `rating_shards` and `title_catalog`."""
+    """`expose` the shards and the catalog of a folder."""
     ratings = read_shards(spark, find_matching(spark, folder.path, folder.ratings_pattern))
     titles = read_catalog(spark, find_matching(spark, folder.path, folder.titles_pattern))
-    ratings.createOrReplaceTempView(RATINGS_VIEW)
-    titles.createOrReplaceTempView(TITLES_VIEW)
+    expose(ratings, titles)
 
 
 def run_statement(spark: SparkSession, folder: ShardFolder, statement: str) -> DataFrame:
@@ -59,9 +65,10 @@ def publish_summary(
 ) -> DataFrame:
     """Summarize the shards of a folder into a new table, without storing joined rows.
 
-    A published table is never overwritten: if it exists, `FileExistsError` is raised. The views of
-    `expose_shards` stay available afterwards.
+    A published table is never overwritten: if it exists, `FileExistsError` is raised. Any other
+    failure is retried once. The views of `expose_shards` stay available afterwards.
     """
     spark = warehouse.spark
     expose_shards(spark, folder)
-    return warehouse.create(table, summarize(spark.table(RATINGS_VIEW), spark.table(TITLES_VIEW)))
+    summary = summarize(spark.table(RATINGS_VIEW), spark.table(TITLES_VIEW))
+    return retry_once(table, lambda: warehouse.create(table, summary))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reeltally.operators.summary import dated_titles
 from reeltally.plans.build import ENRICHED_RATINGS, build
-from reeltally.plans.publish import SUMMARY_STATEMENT, ShardFolder, run_statement
+from reeltally.plans.publish import SUMMARY_STATEMENT, expose
 from reeltally.sources.tables import Sources
 from reeltally.storage.warehouse import Warehouse
 
@@ -30,4 +30,6 @@ def titles_known_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def title_summary_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard's summary from one Spark SQL statement over views of the shards."""
-    return run_statement(spark, ShardFolder(data_dir), SUMMARY_STATEMENT)
+    sources = Sources.in_folder(spark, data_dir)
+    expose(sources.ratings(), sources.titles())
+    return spark.sql(SUMMARY_STATEMENT)

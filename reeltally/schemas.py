@@ -32,12 +32,16 @@ RATING_FEED = _schema(event_id=T.LongType(), **_RATING, received_at=T.TimestampN
 TITLE_CHANGES = _schema(
     change_id=T.LongType(), **_TITLE, removed=T.BooleanType(), changed_at=T.TimestampNTZType()
 )
+ERASURE_REQUESTS = _schema(user_id=T.LongType(), requested_at=T.TimestampNTZType())
+FEED_REDELIVERIES = _schema(event_id=T.LongType(), delivered_at=T.TimestampNTZType())
 
 TABLES = {
     "ratings": RATINGS,
     "titles": TITLES,
     "rating_feed": RATING_FEED,
     "title_changes": TITLE_CHANGES,
+    "erasure_requests": ERASURE_REQUESTS,
+    "feed_redeliveries": FEED_REDELIVERIES,
     "rating_lines": TEXT_LINES,
     "flat_lines": TEXT_LINES,
     "title_lines": BYTE_LINES,

@@ -1,27 +1,34 @@
 """Parquet shards of ratings, including those that a pandas loader left behind.
 
 Such older shards count nanoseconds, and may call their time `date`. Columns are matched by name,
-and each shard's footer is checked before anything is read, since Spark would quietly fill a
+and the footer of every file is checked before anything is read, since Spark would quietly fill a
 missing column with nulls.
 """
 
+import json
 import re
 from collections import defaultdict
 from collections.abc import Iterable, Sequence
+from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reeltally import schemas
 from reeltally.functions.dates import from_micros
 from reeltally.functions.numbers import quotient
+from reeltally.kernels.files import footer_types
 from reeltally.operators.joins import union_all
+from reeltally.session import session_settings
+from reeltally.sources.text import file_name_in
 from reeltally.storage.files import Files, literal
-from reeltally.storage.parquet import read_parquet
+from reeltally.storage.parquet import listing_settings, read_parquet
 
 SHARD_PATTERN = "ratings_*.parquet"
+# Up to this many footers are read on the spot, which is quicker than starting tasks for them.
+FEW_FILES = 32
 
 # Parquet's names for the types that a shard may use.
 _BIGINT = ("INT64", "INTEGER(64,true)")
@@ -30,6 +37,7 @@ _TIMESTAMP = (_NANOSECONDS, "TIMESTAMP(MICROS,false)", "TIMESTAMP(MILLIS,false)"
 
 _ID_COLUMNS = ["movie_id", "user_id", "rating"]
 _LEGACY_DATE_COLUMN = "date"
+_NUMBER = r"((?:(?<=_)-)?[0-9]+)(\.parquet)?$"
 
 
 class ShardError(ValueError):
@@ -49,12 +57,22 @@ def find_matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return paths
 
 
-def read_shards(spark: SparkSession, paths: Iterable[str]) -> DataFrame:
-    """Shards as one table, repeats kept. All shards of the same kind share one scan."""
-    files, kinds = Files(spark), defaultdict(list)
-    for path in paths:
-        kinds[_check(files, path)].append(path)
-    return union_all(_scan(spark, date, alike) for date, alike in kinds.items())
+def read_shards(spark: SparkSession, paths: Iterable[str], shard: Column | None = None) -> DataFrame:
+    """Shards as one table, repeats kept. All shards of the same layout share one scan.
+
+    `shard` may work out a column of that name from a file's `_metadata`.
+    """
+    layouts, alike = {}, defaultdict(list)
+    for path, types in _types_by_shard(spark, list(paths)):
+        layout = _check(path, types)
+        if layouts.setdefault(path, layout) != layout:
+            raise ShardError(f"shard {path} mixes files that hold time in different ways")
+    for path, layout in layouts.items():
+        alike[layout].append(path)
+    if not alike:
+        return read_parquet(spark, schemas.SHARD if shard is None else schemas.RATINGS)
+    extra = [] if shard is None else [shard.alias("shard")]
+    return union_all(_scan(spark, layout, shards, extra) for layout, shards in alike.items())
 
 
 def read_catalog(spark: SparkSession, paths: Iterable[str]) -> DataFrame:
@@ -65,39 +83,51 @@ def read_catalog(spark: SparkSession, paths: Iterable[str]) -> DataFrame:
 
 def read_mixed_shards(spark: SparkSession, folder: str, pattern: str = SHARD_PATTERN) -> DataFrame:
     """A folder's old and new shards as one ratings table, with `shard` from each one's name."""
-    shards = [
-        read_shards(spark, [path]).withColumn("shard", F.lit(_number(name)))
-        for name, path, _ in Files(spark).matching(folder, pattern)
-    ]
-    return union_all(shards) if shards else read_parquet(spark, schemas.RATINGS)
-
-
-def _number(name: str) -> int:
-    number = re.search(r"((?:(?<=_)-)?[0-9]+)(\.parquet)?$", name)
-    if not number:
-        raise ShardError(f"shard {name} has no number in its name")
-    return int(number[1])
-
-
-def _check(files: Files, path: str) -> _DateColumn:
-    """Raise `ShardError` unless a shard has the ratings' columns, and tell how it holds time."""
-    types = files.parquet_types(path)
+    entries = Files(spark).matching(folder, pattern)
+    for entry in entries:
+        if not re.search(_NUMBER, entry.name):
+            raise ShardError(f"shard {entry.name} has no number in its name")
+    number = F.regexp_extract(file_name_in(spark, folder), _NUMBER, 1).cast("int")
+    return read_shards(spark, [entry.path for entry in entries], number)
+
+
+def _types_by_shard(spark: SparkSession, paths: list[str]) -> list[tuple[str, dict[str, str]]]:
+    """Each shard with the column types of each of its files, or each different set of them."""
+    files = Files(spark)
+    shards = list(map(files.qualified, paths))
+    if (few := files.few_leaves(shards, FEW_FILES)) is not None:
+        return [(shard, files.parquet_types(path)) for shard, path in few]
+    listing = _load(spark.read.format("binaryFile"), spark, shards).select("path")
+    footers = listing.mapInArrow(partial(footer_types, shards={*shards}), "shard string, types string")
+    # One row per shard, unless its files differ.
+    return [(shard, json.loads(types)) for shard, types in sorted(footers.distinct().collect())]
+
+
+def _check(shard: str, types: dict[str, str]) -> _DateColumn:
+    """Raise `ShardError` unless a file has the ratings' columns, and tell how it holds time."""
     is_renamed = "rating_date" not in types and _LEGACY_DATE_COLUMN in types
     date_column = _LEGACY_DATE_COLUMN if is_renamed else "rating_date"
     for column, allowed in {**dict.fromkeys(_ID_COLUMNS, _BIGINT), date_column: _TIMESTAMP}.items():
         if column not in types:
-            raise ShardError(f"shard {path} lacks the column {column}")
+            raise ShardError(f"shard {shard} lacks the column {column}")
         if types[column] not in allowed:
-            raise ShardError(f"shard {path} holds {column} as {types[column]}")
+            raise ShardError(f"shard {shard} holds {column} as {types[column]}")
     return _DateColumn(date_column, types[date_column] == _NANOSECONDS)
 
 
-def _scan(spark: SparkSession, date: _DateColumn, paths: Sequence[str]) -> DataFrame:
+def _scan(
+    spark: SparkSession, date: _DateColumn, paths: Sequence[str], extra: Sequence[Column]
+) -> DataFrame:
     stored_type, rating_date = "timestamp_ntz", F.col(date.name)
     if date.in_nanoseconds:
         # Spark has no nanosecond type, but it can read such a column as its plain count.
         whole_micros = rating_date - F.pmod(rating_date, F.lit(1000))
         stored_type, rating_date = "long", from_micros(quotient(whole_micros, 1000))
     schema = StructType([schemas.SHARD[name] for name in _ID_COLUMNS]).add(date.name, stored_type)
-    rows = read_parquet(spark, schema, *paths)
-    return rows.select(*_ID_COLUMNS, rating_date.alias("rating_date"))
+    rows = _load(spark.read.format("parquet").schema(schema), spark, paths)
+    return rows.select(*_ID_COLUMNS, rating_date.alias("rating_date"), *extra)
+
+
+def _load(reader: DataFrameReader, spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    with session_settings(spark, listing_settings(spark)):
+        return reader.load(list(map(literal, paths)), recursiveFileLookup=True)

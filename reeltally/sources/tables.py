@@ -15,6 +15,7 @@ from reeltally import schemas
 from reeltally.sources.shards import read_catalog, read_shards
 from reeltally.storage.files import Files, join
 from reeltally.storage.parquet import read_parquet
+from reeltally.storage.versions import current_version
 
 _SUFFIX = ".parquet"
 _DECLARATIONS = "sources.json"
@@ -28,7 +29,8 @@ def declare_sources(spark: SparkSession, data_dir: str, **locations: str) -> Non
 
 def table_path(spark: SparkSession, data_dir: str, name: str) -> str:
     """Where a data folder keeps the table `name`."""
-    return _located(data_dir, _declarations(spark, data_dir).get(name, name + _SUFFIX))
+    location = _declarations(spark, data_dir).get(name, name + _SUFFIX)
+    return current_version(spark, _located(data_dir, location))
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -2,7 +2,8 @@
 
 A file is either a plain file or, if it was written in parallel, a folder whose parts follow one
 another in name order. Large files are split over many tasks, except compressed ones such as gzip,
-which Spark cannot split.
+which Spark cannot split. Names that start with `_` or `.` count like any other, apart from the usual
+marker files such as `_SUCCESS`.
 """
 
 from collections.abc import Iterator, Mapping, Sequence
@@ -15,14 +16,18 @@ from pyspark.sql.types import StructType
 
 from reeltally.functions.numbers import or_zero, quotient
 from reeltally.kernels import ARROW_SETTINGS
+from reeltally.kernels.files import read_splits, to_uri
 from reeltally.kernels.lines import number_and_carry
+from reeltally.operators.joins import union_all
 from reeltally.session import session_settings
-from reeltally.storage.files import Files, literal
+from reeltally.storage.files import Files, is_hidden, literal
 from reeltally.storage.scratch import materialize_lookup
 
 LINES_PER_PIECE = 2_000_000
+HIDDEN_SPLIT_BYTES = 64 * 2**20
 
 _NAME_PREFIX = "file_name="
+_COMPRESSED = (".gz", ".bz2", ".zst", ".lz4")
 _SPLIT_LINES = "file_name string, part string, offset bigint, position bigint, line_text string"
 _SPLIT_COUNT_SETTING = "spark.sql.files.minPartitionNum"
 
@@ -32,23 +37,26 @@ def list_files(spark: SparkSession, folder: str) -> dict[str, str]:
     files = Files(spark)
     if not files.exists(folder):
         raise FileNotFoundError(f"no such folder: {folder}")
-    paths = {}
-    for name, path, _ in files.children(folder):
-        paths[unquote(name[len(_NAME_PREFIX) :]) if name.startswith(_NAME_PREFIX) else name] = path
-    return dict(sorted(paths.items()))
+    entries = files.children(folder, with_hidden=True)
+    return dict(sorted((listed_name(entry.name), entry.path) for entry in entries))
 
 
-def file_name_in(spark: SparkSession, folder: str, part: str = "_metadata.file_path") -> Column:
-    """The name under which `list_files` lists the file of `folder` that the path `part` is in."""
+def listed_name(entry: str) -> str:
+    """The name of the file that a folder's entry holds."""
+    return unquote(entry[len(_NAME_PREFIX) :]) if entry.startswith(_NAME_PREFIX) else entry
 
-    def decoded(text: Column) -> Column:
-        escaped = F.replace(text, F.lit("+"), F.lit("%2B"))
-        return F.when(text.contains("%"), F.url_decode(escaped)).otherwise(text)
 
+def entry_in(spark: SparkSession, folder: str, part: str = "_metadata.file_path") -> Column:
+    """The name of the entry of `folder` that the path `part` is in."""
     root = Files(spark).qualified(folder).rstrip("/")
-    entry = F.substring_index(F.substring_index(part, "/", root.count("/") + 2), "/", -1)
-    parallel_name = decoded(decoded(F.substr(entry, F.lit(len(_NAME_PREFIX) + 1))))
-    return F.when(entry.startswith(_NAME_PREFIX), parallel_name).otherwise(decoded(entry))
+    return _decoded(F.substring_index(F.substring_index(part, "/", root.count("/") + 2), "/", -1))
+
+
+def file_name_in(spark: SparkSession, folder: str, part: str = "_metadata.file_path") -> Column:
+    """The name under which `list_files` lists the file of `folder` that the path `part` is in."""
+    entry = entry_in(spark, folder, part)
+    parallel_name = _decoded(F.substr(entry, F.lit(len(_NAME_PREFIX) + 1)))
+    return F.when(entry.startswith(_NAME_PREFIX), parallel_name).otherwise(entry)
 
 
 def read_lines(spark: SparkSession, files: Mapping[str, str], encoding: str = "UTF-8") -> DataFrame:
@@ -58,17 +66,15 @@ def read_lines(spark: SparkSession, files: Mapping[str, str], encoding: str = "U
     """
     if not files:
         return spark.createDataFrame([], _SPLIT_LINES).limit(0)
+    hidden = [path for path in files.values() if is_hidden(path.rpartition("/")[2])]
+    hidden = list(filter(Files(spark).is_file, hidden))
+    visible = [path for path in files.values() if path not in hidden]
+    scans = [scan(spark, paths) for scan, paths in ((_scan, visible), (_scan_hidden, hidden)) if paths]
     text = F.col("value")
     if encoding != "UTF-8":
         text = F.decode(text.cast("binary"), encoding)
-    paths = [literal(path) for path in files.values()]
-    return spark.read.text(paths, lineSep="\n", recursiveFileLookup=True).select(
-        file_name_in(spark, _folder_of(files)).alias("file_name"),
-        F.col("_metadata.file_path").alias("part"),
-        F.col("_metadata.file_block_start").alias("offset"),
-        F.monotonically_increasing_id().alias("position"),
-        text.alias("line_text"),
-    )
+    name = file_name_in(spark, _folder_of(files), "part").alias("file_name")
+    return union_all(scans).select(name, "part", "offset", "position", text.alias("line_text"))
 
 
 @contextmanager
@@ -127,6 +133,34 @@ def write_lines(lines: DataFrame, folder: str, lines_per_piece: int = LINES_PER_
     write_pieces(pieces.repartition("file_name", "piece"), folder)
 
 
+def _decoded(text: Column) -> Column:
+    escaped = F.replace(text, F.lit("+"), F.lit("%2B"))
+    return F.when(text.contains("%"), F.url_decode(escaped)).otherwise(text)
+
+
+def _scan(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    return spark.read.text(list(map(literal, paths)), lineSep="\n", recursiveFileLookup=True).select(
+        F.col("_metadata.file_path").alias("part"),
+        F.col("_metadata.file_block_start").alias("offset"),
+        F.monotonically_increasing_id().alias("position"),
+        "value",
+    )
+
+
+def _scan_hidden(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """`_scan` for the files that Spark's own reader would pass over without a word."""
+    files, splits = Files(spark), []
+    for path in paths:
+        length = 2**62 if path.endswith(_COMPRESSED) else HIDDEN_SPLIT_BYTES
+        splits += [(to_uri(path), offset, length) for offset in range(0, files.size(path), length)]
+    columns = "part string, offset long, length long"
+    return (
+        spark.createDataFrame(splits, columns)
+        .mapInArrow(read_splits, f"{columns}, position long, value binary")
+        .select("part", "offset", "position", F.col("value").cast("string"))
+    )
+
+
 def _folder_of(files: Mapping[str, str]) -> str:
     return next(iter(files.values()), "").rpartition("/")[0] + "/"
 

@@ -14,9 +14,13 @@ from pyspark.sql.types import StructType
 from reeltally.functions.quoting import identifiers, string_literal
 
 
-def write_buckets(rows: DataFrame, uri: str, keys: Sequence[str], buckets: int) -> None:
+def write_buckets(
+    rows: DataFrame, uri: str, keys: Sequence[str], buckets: int, sort_by: str | None = None
+) -> None:
     """Replace the folder `uri` with one file per bucket."""
     writer = rows.repartition(buckets, *keys).write.bucketBy(buckets, list(keys))
+    if sort_by:
+        writer = writer.sortBy(sort_by)
     with _passing_table(rows.sparkSession) as table:
         writer.saveAsTable(table, format="parquet", mode="overwrite", path=uri)
 

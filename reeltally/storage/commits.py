@@ -1,5 +1,6 @@
 """Output that counts only once it is complete."""
 
+import hashlib
 import json
 
 from pyspark.sql import SparkSession
@@ -18,13 +19,17 @@ class CommitLog:
     def __init__(self, spark: SparkSession, root: str):
         self._files = Files(spark)
         self.root = self._files.qualified(root)
-        self._last = len(self._files.children(join(self.root, "_commits")))
+        self._last = 0
         self._notes: dict[int, dict] = {}
 
     def numbers(self) -> range:
-        """The numbers of the sealed folders."""
-        while self._files.exists(self.note_path(self._last + 1)):
-            self._last += 1
+        """The numbers of the sealed folders, found by doubling and halving rather than a listing."""
+        stride = 1
+        while stride:
+            if self._files.exists(self.note_path(self._last + stride)):
+                self._last, stride = self._last + stride, stride * 2
+            else:
+                stride //= 2
         return range(1, self._last + 1)
 
     def next_number(self) -> int:
@@ -46,5 +51,17 @@ class CommitLog:
         numbers = self.numbers()
         return self.note(numbers[-1]) if numbers else {}
 
+    def labelled(self, label: str) -> int:
+        """The number of the newest folder that was sealed with this `label`, or 0."""
+        index = self._index_path(label)
+        claims = (int(entry.name) for entry in reversed(self._files.children(index)))
+        sealed = self.numbers()
+        return next((n for n in claims if n in sealed and self.note(n)["label"] == label), 0)
+
     def seal(self, number: int, **note) -> None:
+        if note.get("label"):
+            self._files.make_folder(join(self._index_path(note["label"]), f"{number:010}"))
         self._files.publish_text(self.note_path(number), json.dumps(note))
+
+    def _index_path(self, label: str) -> str:
+        return join(self.root, "_labels", hashlib.sha256(label.encode()).hexdigest())

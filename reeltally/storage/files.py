@@ -8,6 +8,13 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
+# What writers and file browsers leave beside data: job markers, work folders and checksums.
+_MARKER = re.compile(
+    r"_SUCCESS|_temporary|_spark_metadata|_(started|committed)_[0-9]+|\.spark-staging-.*"
+    r"|\..*\.crc|\.DS_Store|.*\._COPYING_"
+)
+
+
 class Entry(NamedTuple):
     """A file or folder; `modified` is in seconds since 1970."""
 
@@ -26,6 +33,11 @@ def literal(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
+def is_hidden(name: str) -> bool:
+    """Whether Spark's readers pass over a file or folder of this name."""
+    return name.startswith(".") or name.startswith("_") and "=" not in name
+
+
 class Files:
     """Listings and tiny marker files. Table data never passes through this class."""
 
@@ -47,15 +59,36 @@ class Files:
         system, location = self._locate(path)
         return system.makeQualified(location).toString()
 
-    def children(self, folder: str) -> list[Entry]:
-        """The visible entries of a folder in name order; none if the folder doesn't exist."""
+    def children(self, folder: str, with_hidden: bool = False) -> list[Entry]:
+        """A folder's entries in name order, markers aside; none if the folder doesn't exist."""
         system, location = self._locate(folder)
-        return _visible(system.listStatus(location)) if system.exists(location) else []
+        return _entries(system.listStatus(location), with_hidden) if system.exists(location) else []
+
+    def few_leaves(self, roots: list[str], limit: int) -> list[tuple[str, str]] | None:
+        """Each root with each visible file in or below it; None if that is over `limit` entries."""
+        pending, leaves = [(root, root) for root in roots], []
+        for root, path in pending:
+            if len(pending) > limit:
+                return None
+            system, location = self._locate(path)
+            if not system.exists(location):
+                raise FileNotFoundError(path)
+            if self.is_file(path):
+                leaves.append((root, path))
+            elif len(statuses := system.listStatus(location)) > limit:
+                return None
+            else:
+                pending += [(root, entry.path) for entry in _entries(statuses)]
+        return leaves
+
+    def is_file(self, path: str) -> bool:
+        system, location = self._locate(path)
+        return system.getFileStatus(location).isFile()
 
     def matching(self, folder: str, pattern: str) -> list[Entry]:
         """The visible entries of a folder that match a name pattern, in name order."""
         system, location = self._locate(join(literal(str(folder)), pattern))
-        return _visible(system.globStatus(location) or [])
+        return _entries(system.globStatus(location) or [])
 
     def size(self, path: str) -> int:
         """The bytes in a file, or in all files below a folder."""
@@ -63,12 +96,8 @@ class Files:
         return system.getContentSummary(location).getLength()
 
     def parquet_types(self, path: str) -> dict[str, str]:
-        """Column types from the footer of a Parquet file, or of a data set's first file."""
-        system, location = self._locate(path)
-        if system.getFileStatus(location).isDirectory():
-            parts = self.children(path)
-            return self.parquet_types(parts[0].path) if parts else {}
-        footer = self._parquet_reader.readFooter(self._configuration, location)
+        """Column types from the footer of a Parquet file."""
+        footer = self._parquet_reader.readFooter(self._configuration, self._hadoop_path(path))
         return {
             field.getName(): str(
                 field.getLogicalTypeAnnotation()
@@ -133,11 +162,11 @@ class Files:
         return folder
 
 
-def _visible(statuses) -> list[Entry]:
+def _entries(statuses, with_hidden: bool = False) -> list[Entry]:
     entries = []
     for status in statuses:
         path = status.getPath().toString()
         name = path.rpartition("/")[2]
-        if not name.startswith(("_", ".")):
+        if not _MARKER.fullmatch(name) and (with_hidden or not is_hidden(name)):
             entries.append(Entry(name, path, status.getModificationTime() / 1000))
     return sorted(entries)

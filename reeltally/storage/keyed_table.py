@@ -1,8 +1,9 @@
 """Atomic upserts and deletes on plain Parquet, for clusters without a table format."""
 
 from collections.abc import Sequence
+from itertools import takewhile
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -12,12 +13,15 @@ from reeltally.session import shuffle_partitions
 from reeltally.storage.buckets import read_buckets, write_buckets
 from reeltally.storage.commits import CommitLog
 from reeltally.storage.files import Files
-from reeltally.storage.parquet import read_parquet, write_parquet
+from reeltally.storage.parquet import MAX_PUSHED_IDS, is_one_of, read_parquet, write_parquet
 from reeltally.storage.scratch import materialize
 
 DELETED = "deleted"
 
-_MAX_LAYERS = 16
+# This many layers of one generation are merged into one of the next.
+_LAYERS_PER_MERGE = 16
+# In a table that only grows, a layer of this size is never written again.
+_FULL_LAYER_BYTES = 32 * 2**20
 # The base is rewritten only once the changes on top of it have reached this share of its size.
 _REWRITE_SHARE = 0.25
 
@@ -32,7 +36,8 @@ class KeyedTable:
 
     The base of a `bucketed` table is never shuffled by a read or a merge; the changes go to it.
     That suits large tables whose keys are never null and have few rows each. In other tables null
-    is a key like any other, and a key may have any number of rows.
+    is a key like any other, and a key may have any number of rows. Files that are `sorted_by` an id
+    let `rows_of` skip most of their pages.
 
     An update can carry a `label`, stored atomically with it, by which a job can tell after a
     restart whether a delivery or batch is in the table already.
@@ -45,11 +50,13 @@ class KeyedTable:
         schema: StructType | str,
         keys: Sequence[str] = (),
         bucketed: bool = False,
+        sorted_by: str | None = None,
     ):
         self.spark = spark
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.keys = list(keys)
         self.bucketed = bucketed
+        self.sorted_by = sorted_by
         self._layer_schema = StructType(list(self.schema)).add(DELETED, "boolean")
         self._log = CommitLog(spark, path)
         self._own_layers: set[int] = set()
@@ -64,11 +71,7 @@ class KeyedTable:
 
     def has_label(self, label: str) -> bool:
         """Whether an update with this label was made since the table was last replaced."""
-        for number in reversed(self._log.numbers()):
-            note = self._log.note(number)
-            if note["label"] == label or note["replaced"]:
-                return note["label"] == label
-        return False
+        return self._log.labelled(label) >= self._log.last_note().get("since", 1)
 
     def read(self) -> DataFrame:
         """The table's rows."""
@@ -78,6 +81,14 @@ class KeyedTable:
         """The rows of the keys in the stored table `wanted`, including those flagged `deleted`."""
         return self._resolve(self._layers(), wanted.select(*self.keys))
 
+    def rows_of(self, wanted: DataFrame) -> DataFrame:
+        """Like `lookup`, for a stored table of distinct values of the `sorted_by` column."""
+        rows = self._resolve(self._layers())
+        ids = [value for (value,) in wanted.select(self.sorted_by).take(MAX_PUSHED_IDS + 1)]
+        if len(ids) <= MAX_PUSHED_IDS:
+            return rows.where(is_one_of(self.sorted_by, ids))
+        return rows.join(wanted, self.sorted_by, "left_semi").select(*rows.columns)
+
     def replace(self, rows: DataFrame, label: str | None = None) -> None:
         """Make `rows` the whole table."""
         self._commit(rows, [], label, replaced=True)
@@ -85,17 +96,19 @@ class KeyedTable:
     def upsert(self, changes: DataFrame, label: str | None = None) -> None:
         """Replace the rows of each key in `changes`; a true `deleted` column deletes the key."""
         self._commit(changes, self._layers(), label)
-        if len(self._layers()) > _MAX_LAYERS:
-            self._fold()
+        while due := self._due_for_merge():
+            self._fold(due)
 
-    def accumulate(self, increments: DataFrame, label: str | None = None) -> None:
-        """Add one row of `increments` per key to the table; every other column is a total."""
+    def accumulate(
+        self, increments: DataFrame, label: str | None = None, is_void: Column | None = None
+    ) -> None:
+        """Add one row of `increments` per key to its totals, and delete it if it then `is_void`."""
         if self.exists():
             increments = materialize(self._conformed(increments), "increments")
             sums = [F.sum(name).alias(name) for name in self.schema.names if name not in self.keys]
             both = self.lookup(increments).unionByName(increments)
             increments = both.groupBy(*self.keys).agg(*sums)
-        self.upsert(increments, label)
+        self.upsert(increments if is_void is None else increments.withColumn(DELETED, is_void), label)
 
     def newer(self, changes: DataFrame, version: Sequence[str]) -> DataFrame:
         """Each key's change with the highest `version`, if that is above the stored one's."""
@@ -130,16 +143,30 @@ class KeyedTable:
         return join_null_safe(left, right, self.keys, how)
 
     def _commit(
-        self, rows: DataFrame, beneath: list[int], label: str | None, replaced: bool = False
+        self,
+        rows: DataFrame,
+        beneath: list[int],
+        label: str | None,
+        replaced: bool = False,
+        generation: int = 0,
     ) -> None:
-        number, buckets = self._log.next_number(), 0
+        number, buckets, rows = self._log.next_number(), 0, self._conformed(rows)
+        folder = self._log.folder(number)
         if self.bucketed and not beneath:
             buckets = shuffle_partitions(self.spark)
-            write_buckets(self._conformed(rows), self._log.folder(number), self.keys, buckets)
+            write_buckets(rows, folder, self.keys, buckets, self.sorted_by)
         else:
-            write_parquet(self._conformed(rows), self._log.folder(number))
-        layers = [*beneath, number]
-        self._log.seal(number, layers=layers, label=label, replaced=replaced, buckets=buckets)
+            rows = rows.hint("rebalance", *filter(None, [self.sorted_by])) if generation else rows
+            write_parquet(rows.sortWithinPartitions(self.sorted_by) if self.sorted_by else rows, folder)
+        self._log.seal(
+            number,
+            layers=[*beneath, number],
+            label=label,
+            since=number if replaced else self._log.last_note().get("since", 1),
+            buckets=buckets,
+            generation=generation,
+            bytes=Files(self.spark).size(folder),
+        )
         self._own_layers.add(number)
 
     def _resolve(self, layers: list[int], wanted: DataFrame | None = None) -> DataFrame:
@@ -171,19 +198,36 @@ class KeyedTable:
         folders = map(self._log.folder, layers)
         return read_parquet(self.spark, schema, *folders, base_path=self._log.root)
 
-    def _fold(self) -> None:
-        """Merge layers so that reads stay cheap.
+    def _due_for_merge(self) -> list[int]:
+        """The newest layers if they are a full set of one generation, with the base if it is due."""
+        layers, note = self._layers(), self._log.note
+
+        def is_peer(number: int) -> bool:
+            is_open = self.keys or note(number)["bytes"] < _FULL_LAYER_BYTES
+            return is_open and note(number)["generation"] == note(layers[-1])["generation"]
+
+        peers = list(takewhile(is_peer, reversed(layers[1:])))
+        if len(peers) < _LAYERS_PER_MERGE:
+            return []
+        if self.keys:
+            base_size, *change_sizes = (note(number)["bytes"] for number in layers)
+            if sum(change_sizes) >= _REWRITE_SHARE * base_size:
+                return layers
+        return peers[::-1]
+
+    def _fold(self, merged: list[int]) -> None:
+        """Merge the newest layers so that reads stay cheap. A row takes part once per generation.
 
         The merged layers stay until the next fold, for readers that are still on them. Layers
         written by earlier runs are never removed.
         """
-        files, layers = Files(self.spark), self._layers()
+        layers = self._layers()
         for number in self._own_layers.difference(layers):
-            files.remove_own(self._log.folder(number))
+            Files(self.spark).remove_own(self._log.folder(number))
         self._own_layers.intersection_update(layers)
-        base_size, *change_sizes = (files.size(self._log.folder(number)) for number in layers)
-        kept = 1 if sum(change_sizes) < _REWRITE_SHARE * base_size else 0
-        self._commit(self._resolve(layers[kept:]), layers[:kept], self.last_label())
+        generation = self._log.last_note()["generation"] + 1
+        beneath = layers[: -len(merged)]
+        self._commit(self._resolve(merged), beneath, self.last_label(), generation=generation)
 
 
 def _hashed_if_small(keys: DataFrame, buckets: int) -> DataFrame:

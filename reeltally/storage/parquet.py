@@ -3,13 +3,22 @@
 import secrets
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reeltally.functions.quoting import identifiers
 from reeltally.session import session_settings
 from reeltally.storage.files import literal
 
+MAX_PUSHED_IDS = 2000
+
+
+def is_one_of(column: str, ids: Sequence[int]) -> Column:
+    """A filter for up to `MAX_PUSHED_IDS` ids, by which a scan skips pages of sorted files."""
+    listed = ", ".join(f"{value:d}L" for value in ids)
+    return F.expr(f"{identifiers(column)} IN ({listed})") if ids else F.lit(False)
+
 
 def listing_settings(spark: SparkSession) -> dict[str, str]:
     """List many folders with one task per core; Spark's default is one task per folder."""

@@ -10,7 +10,8 @@ from reeltally.functions.quoting import identifiers, string_literal
 from reeltally.session import session_settings
 from reeltally.storage.files import Files, join, literal
 from reeltally.storage.parquet import write_parquet
-from reeltally.storage.scratch import materialize, scratch_folder
+from reeltally.storage.scratch import scratch_folder
+from reeltally.storage.versions import current_version, replacing
 
 
 class Warehouse:
@@ -34,27 +35,27 @@ class Warehouse:
         """The name by which SQL knows a table."""
         return identifiers(self.database, name, separator=".")
 
-    def replace(self, name: str, rows: DataFrame) -> DataFrame:
-        """Create or replace a table and return its stored rows."""
-        write_parquet(rows, self.path(name))
-        return self.register(name, self.path(name), rows.schema)
+    def has(self, name: str) -> bool:
+        """Whether a table has been stored."""
+        return Files(self.spark).exists(current_version(self.spark, self.path(name)))
 
-    def create(self, name: str, rows: DataFrame) -> DataFrame:
-        """Create a table and return its stored rows. If it exists, fail and leave it as it is.
+    def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+        """Create or replace a table and return its stored rows. A failure changes nothing."""
+        with replacing(self.spark, self.path(name)) as draft:
+            write_parquet(rows, draft, partition_by)
+        return self.register(name, self.path(name), rows.schema, partition_by)
 
-        The rows are worked out first, so that a failure leaves no folder to block the next try.
-        """
-        catalog = self.spark.catalog
-        if Files(self.spark).exists(self.path(name)) or catalog.tableExists(self.sql_name(name)):
+    def create(self, name: str, rows: DataFrame) -> DataFrame:
+        """Create a table and return its stored rows. If it exists, fail and leave it as it is."""
+        if self.has(name) or self.spark.catalog.tableExists(self.sql_name(name)):
             raise FileExistsError(f"table {name} exists already in {self.root}")
-        write_parquet(materialize(rows, "new-table"), self.path(name), mode="errorifexists")
-        return self.register(name, self.path(name), rows.schema)
+        return self.replace(name, rows)
 
     def read(self, name: str) -> DataFrame:
         """Read a table that this or an earlier application stored."""
-        if not Files(self.spark).exists(self.path(name)):
+        if not self.has(name):
             raise FileNotFoundError(f"table {name} has not been built in {self.root}")
-        return self.spark.read.parquet(literal(self.path(name)))
+        return self.spark.read.parquet(literal(current_version(self.spark, self.path(name))))
 
     def register(
         self, name: str, location: str, schema: StructType, partition_by: Sequence[str] = ()

@@ -79,6 +79,8 @@ def tables() -> dict[str, list[tuple]]:
         "rating_lines": _rating_lines(chance),
         "title_lines": _title_lines(),
         "flat_lines": _flat_lines(),
+        "erasure_requests": [(user, MOMENTS[0]) for user in (5, 5, None, 999, LARGEST_ID, 203)],
+        "feed_redeliveries": [(10**10 + n * 9, datetime(2025, n % 2 + 1, 1)) for n in range(120)],
     }
 
 

@@ -15,6 +15,7 @@ from reeltally.ingest import delivery, flat, plain_sql, queries, resumable, sect
 from reeltally.ingest.outcomes import REJECTED
 from reeltally.ingest.resumable import ResumableIngest
 from reeltally.session import session_settings
+from reeltally.sources import text
 from reeltally.sources.text import list_files, numbered_lines, write_lines
 from reeltally.storage.commits import CommitLog
 from reeltally.storage.lock import RunInProgressError, exclusive_run
@@ -68,11 +69,11 @@ def test_randomly_damaged_lines_are_judged_as_by_hand(spark, tmp_path):
     # Made-up lines, deliberately corrupted for the test by up to two random edits.
     chance, lines = random.Random(4), []
     for number in range(1, 3001):
-        text = list(chance.choice(["12:", "-3,5,2024-02-29", "9" * 18 + ",1,1900-02-28", "7,4,"]))
+        line = list(chance.choice(["12:", "-3,5,2024-02-29", "9" * 18 + ",1,1900-02-28", "7,4,"]))
         for _ in range(chance.randint(0, 2)):
-            at = chance.randrange(len(text) + 1)
-            text[at : at + chance.randint(0, 1)] = chance.choice(["", *"0139-+,:. \t\r\x0b\xa0T"])
-        lines.append((f"ratings_{number // 1000}.txt", number, "".join(text)))
+            at = chance.randrange(len(line) + 1)
+            line[at : at + chance.randint(0, 1)] = chance.choice(["", *"0139-+,:. \t\r\x0b\xa0T"])
+        lines.append((f"ratings_{number // 1000}.txt", number, "".join(line)))
     loaded = delivery.load_ratings(write_files(tmp_path, lines), Warehouse(spark))
     assert_same_rows(loaded.collect(), by_hand.good_ratings(lines))
 
@@ -82,12 +83,51 @@ def test_a_new_delivery_replaces_the_earlier_one(spark, raw_dir, tmp_path):
     delivery.ingest_delivery(raw_dir, warehouse)
     (tmp_path / "raw").mkdir()
     (tmp_path / "raw" / "part_1.txt.gz").write_bytes(gzip.compress(b"8:\n9,4,2020-05-06"))
+    (tmp_path / "raw" / "titles.csv").touch()
     with session_settings(spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
         loaded = delivery.ingest_delivery(str(tmp_path / "raw"), warehouse)
     assert rows_of(loaded.ratings) == [("part_1.txt.gz", 8, 9, 4, datetime(2020, 5, 6))]
     assert loaded.titles.isEmpty() and spark.table(warehouse.sql_name("rejected_ratings")).isEmpty()
 
 
+def test_a_delivery_without_a_catalog_changes_nothing(spark, raw_dir, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path / "out"))
+    delivery.ingest_delivery(raw_dir, warehouse)
+    stored = data_files(tmp_path / "out")
+    lines = [("ratings.txt", 1, "1:"), ("catalog.csv", 1, "1,1999,A")]
+    with pytest.raises(delivery.IncompleteDelivery, match=r"lacks \*titles\*"):
+        delivery.ingest_delivery(write_files(tmp_path / "raw", lines), warehouse)
+    assert data_files(tmp_path / "out") == stored
+
+
+def test_a_failed_load_keeps_the_earlier_ratings(spark, raw_dir, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path / "out"))
+    delivery.load_ratings(raw_dir, warehouse)
+    # Deliberately corrupted for the test: this is no gzip file.
+    with pytest.raises(Exception, match="ratings.gz"):
+        delivery.load_ratings(write_files(tmp_path / "raw", [("ratings.gz", 1, "1:")]), warehouse)
+    assert spark.table(warehouse.sql_name("typed_ratings")).count() == len(GOOD)
+
+
+@pytest.mark.parametrize("split_bytes", [text.HIDDEN_SPLIT_BYTES, 61])
+def test_files_with_hidden_names_load_and_markers_do_not(spark, tmp_path, monkeypatch, split_bytes):
+    monkeypatch.setattr(text, "HIDDEN_SPLIT_BYTES", split_bytes)
+    lines = [(start + name, *rest) for start in ("_", ".", "") for name, *rest in LINES]
+    markers = [(name, *line) for name in ("_SUCCESS", ".DS_Store") for line in enumerate(["1:", "1,1,"])]
+    raw = write_files(tmp_path, lines + markers)
+    (tmp_path / "_late.gz").write_bytes(gzip.compress(b"8:\n9,4,"))
+    loaded = delivery.load_ratings(raw, Warehouse(spark))
+    assert_same_rows(loaded.collect(), [*by_hand.good_ratings(lines), ("_late.gz", 8, 9, 4, None)])
+
+
+def test_a_sum_that_overflows_only_on_the_way_is_exact(spark, tmp_path):
+    ratings = [awkward.HUGE_RATING] * 10 + [-awkward.HUGE_RATING] * 10 + [5]
+    lines = [("a", n, line) for n, line in enumerate(["1:", *(f"1,{one}," for one in ratings)])]
+    ingest = ResumableIngest(spark, str(tmp_path / "out"))
+    ingest.run(write_files(tmp_path / "raw", lines))
+    assert ingest.report().first().rating_sum == 5
+
+
 def test_titles_keep_accents_commas_and_missing_years(spark, raw_dir):
     warehouse = Warehouse(spark)
     assert_same_rows(
@@ -165,7 +205,7 @@ def test_one_bad_line_refuses_its_whole_file(spark, tmp_path):
         warehouse.read(flat.REFUSED_FILES).collect(),
         [(name, line, 1) for name, line in lines if not by_hand.typed(line)],
     )
-    assert not list((tmp_path / "out").rglob("*flat_bad*"))
+    assert not list((tmp_path / "out" / flat.FLAT_RATINGS).rglob("*flat_bad*"))
 
 
 def _assert_complete(ingest):

@@ -6,9 +6,10 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from reeltally.sources import shards
 from reeltally.sources.shards import ShardError, read_mixed_shards
 from reeltally.sources.tables import Sources, declare_sources, read_table
-from tests.support import assert_same_rows, write_tables
+from tests.support import assert_same_rows, final_plan, write_tables
 
 # A time that the tests' zone skips, one before 1970, and none.
 MOMENTS = [
@@ -23,6 +24,12 @@ def _shard(unit="us", date_column="rating_date"):
     return pa.table({**ids, date_column: pa.array(MOMENTS, pa.timestamp(unit))})
 
 
+@pytest.fixture(params=[shards.FEW_FILES, 0], ids=["on-the-spot", "in-tasks"])
+def any_footer_reader(request, monkeypatch):
+    monkeypatch.setattr(shards, "FEW_FILES", request.param)
+
+
+@pytest.mark.usefixtures("any_footer_reader")
 def test_old_and_new_shards_read_as_one_table(spark, tmp_path):
     pq.write_table(_shard("ns"), tmp_path / "ratings_1.parquet")
     pq.write_table(_shard().select([3, 2, 1, 0]), tmp_path / "ratings_2.parquet")
@@ -38,15 +45,27 @@ def test_old_and_new_shards_read_as_one_table(spark, tmp_path):
         (_shard().drop_columns("user_id"), "lacks the column user_id"),
         (_shard().set_column(2, "rating", [[1.5, 2.0, 3.0]]), "holds rating as DOUBLE"),
         (_shard().set_column(3, "rating_date", [[1, 2, 3]]), "holds rating_date as INT64"),
+        (_shard("ns"), "mixes files"),
     ],
 )
-def test_a_shard_that_does_not_fit_is_named(spark, tmp_path, shard, complaint):
+@pytest.mark.usefixtures("any_footer_reader")
+def test_a_shard_with_any_file_that_does_not_fit_is_named(spark, tmp_path, shard, complaint):
     pq.write_table(_shard(), tmp_path / "ratings_1.parquet")
-    pq.write_table(shard, tmp_path / "ratings_2.parquet")
+    (tmp_path / "ratings_2.parquet").mkdir()
+    for number, part in enumerate([_shard(), shard]):
+        pq.write_table(part, tmp_path / "ratings_2.parquet" / f"part {number}%.parquet")
     with pytest.raises(ShardError, match=f"ratings_2.parquet {complaint}"):
         read_mixed_shards(spark, str(tmp_path))
 
 
+def test_many_shards_take_one_scan_per_layout(spark, tmp_path):
+    for number in range(200):
+        pq.write_table(_shard("ns" if number % 2 else "us"), tmp_path / f"ratings_{number}.parquet")
+    combined = read_mixed_shards(spark, str(tmp_path))
+    assert final_plan(combined).count("FileScan") == 2
+    assert sorted(row.shard for row in combined.collect()) == sorted([*range(200)] * 3)
+
+
 def test_sources_keep_the_dates_of_old_shards(spark, tmp_path):
     pq.write_table(_shard("ns", "date"), tmp_path / "old.parquet")
     pq.write_table(_shard(), tmp_path / "new.parquet")
