@@ -14,7 +14,7 @@ from reeltally.operators.plain_sql import (
 OPTIMIZE_RATINGS_LAYOUT = """
 SELECT CAST(rating_date AS DATE) AS rating_day, count(*) AS row_count,
        count(DISTINCT movie_id) AS movies, min(movie_id) AS min_movie_id,
-       max(movie_id) AS max_movie_id, CAST(coalesce(sum(rating), 0) AS BIGINT) AS rating_sum
+       max(movie_id) AS max_movie_id, TRY_CAST(coalesce(sum(rating), 0) AS BIGINT) AS rating_sum
 FROM ratings GROUP BY rating_day"""
 
 RATINGS_IN_DATE_RANGE = """
@@ -25,13 +25,29 @@ APPEND_FEED_PARTITIONS = f"""
 WITH {RATED_EVENTS}
 SELECT CAST(rating_date AS DATE) AS rating_day, count(*) FILTER (NOT added) AS rows_before,
        count(*) FILTER (added) AS rows_added, count(*) AS rows_after,
-       CAST(coalesce(sum(rating), 0) AS BIGINT) AS rating_sum
+       TRY_CAST(coalesce(sum(rating), 0) AS BIGINT) AS rating_sum
 FROM (SELECT rating, rating_date, false AS added FROM ratings
       UNION ALL SELECT rating, rating_date, true FROM rated_events)
 GROUP BY rating_day"""
 
 CURRENT_RATINGS = f"WITH {CURRENT_VOTES} SELECT * FROM latest"
 
+ERASE_USERS = f"""
+WITH {CURRENT_VOTES},
+stored AS (
+    SELECT *, coalesce(user_id IN (SELECT user_id FROM erasure_requests), false) AS erased
+    FROM (SELECT user_id, rating, rating_date, false AS is_current FROM ratings
+          UNION ALL SELECT user_id, rating, rating_date, true FROM latest))
+SELECT CAST(rating_date AS DATE) AS rating_day,
+       count(*) FILTER (NOT is_current AND erased) AS rows_erased,
+       count(*) FILTER (NOT is_current AND NOT erased) AS rows_kept,
+       count(DISTINCT user_id) FILTER (NOT erased) AS users_kept,
+       TRY_CAST(coalesce(sum(rating) FILTER (NOT is_current AND NOT erased), 0) AS BIGINT)
+           AS rating_sum,
+       count(*) FILTER (is_current AND erased) AS current_erased,
+       count(*) FILTER (is_current AND NOT erased) AS current_kept, bool_or(erased) AS rewritten
+FROM stored GROUP BY rating_day"""
+
 MERGE_RATING_FEED = f"""
 WITH {VALID_VOTES}, {REVISIONS}
 SELECT * FROM (
@@ -53,6 +69,11 @@ merged AS (
 
 MERGE_TITLE_CHANGES = f"WITH {_MERGED_TITLES} SELECT * FROM merged"
 
+PROPAGATE_TITLE_CHANGES = f"""
+WITH {_MERGED_TITLES}
+SELECT movie_id, user_id, rating, rating_date, {KNOWN_YEAR} AS year_of_release, title
+FROM ratings JOIN merged USING (movie_id) WHERE {KNOWN_YEAR} IS NOT NULL"""
+
 _CATALOG_STATES = f"""
 states AS (
     SELECT movie_id, changed_at, NOT removed AS listed,

@@ -7,10 +7,11 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reeltally.maintenance import catalog, layout, ratings, summaries
+from reeltally.maintenance import catalog, erasure, layout, ratings, summaries
+from reeltally.maintenance.propagation import EditableDashboard
 from reeltally.operators.summary import present, summarize, title_totals
-from reeltally.operators.votes import current_votes
 from reeltally.sources.tables import read_table, read_tables, table_path
+from reeltally.storage.day_table import DAY
 from reeltally.storage.warehouse import Warehouse
 
 
@@ -48,8 +49,18 @@ def append_feed_partitions(
 
 def current_ratings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the one rating that stands for each user and movie."""
-    votes = current_votes(read_table(spark, data_dir, "ratings"))
-    return Warehouse(spark, out_dir).replace("current_ratings", votes)
+    warehouse = Warehouse(spark, out_dir)
+    table = ratings.store_current(read_table(spark, data_dir, "ratings"), warehouse)
+    warehouse.register(ratings.CURRENT_RATINGS, table.path, table.schema, [DAY])
+    return table.read().drop(DAY)
+
+
+def erase_users(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store the ratings by day and the current ratings, then erase the users who asked for it."""
+    warehouse = Warehouse(spark, out_dir)
+    layout.optimize_layout(table_path(spark, data_dir, "ratings"), warehouse)
+    ratings.store_current(read_table(spark, data_dir, "ratings"), warehouse)
+    return erasure.erase_users(warehouse, read_table(spark, data_dir, "erasure_requests"))
 
 
 def merge_rating_feed(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -70,6 +81,17 @@ def merge_title_changes(
     return table.read().drop("changed_at")
 
 
+def propagate_title_changes(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Store the enriched ratings and their summary, then carry the catalog's edits into both."""
+    history, titles, changes = read_tables(spark, data_dir, "ratings", "titles", "title_changes")
+    dashboard = EditableDashboard(Warehouse(spark, out_dir))
+    dashboard.build(history, titles)
+    dashboard.apply(changes, history)
+    return dashboard.combined()
+
+
 def title_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store all versions of the catalog's entries with their periods of validity."""
     versions = catalog.title_history(*read_tables(spark, data_dir, "titles", "title_changes"))

@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from reeltally.audiences.queries import similar_movies
 from reeltally.ingest.delivery import ingest_delivery
 from reeltally.maintenance import plain_sql, ratings
 from reeltally.operators import joins, skew
@@ -73,6 +74,23 @@ def test_only_the_changes_of_a_bucketed_table_are_shuffled(
     assert all(listed.isTemporary for listed in spark.catalog.listTables())
 
 
+def test_pairs_are_cut_to_top_lists_before_they_are_shuffled(spark, small_dir):
+    above_blocks = final_plan(similar_movies(spark, small_dir)).split("FlatMapGroupsInArrow")[0]
+    assert "Join" not in above_blocks
+    assert re.search(r"(?s)Exchange((?!Exchange).)*WindowGroupLimit[^\n]*Partial((?!Exchange).)*$", above_blocks)
+
+
+@pytest.mark.parametrize("max_ids", [2, 1])
+def test_a_few_users_are_pushed_into_the_scan(spark, awkward_dir, tmp_path, monkeypatch, max_ids):
+    monkeypatch.setattr(keyed_table, "MAX_PUSHED_IDS", max_ids)
+    table = ratings.rating_table(spark, str(tmp_path), sorted_by="user_id")
+    ratings.load_ratings(table, *read_tables(spark, awkward_dir, "ratings"))
+    found = table.rows_of(spark.range(2, 4).toDF("user_id"))
+    with session_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        assert ("PushedFilters: [In(user_id" in final_plan(found)) == (max_ids == 2)
+    assert rows_of(found.drop("deleted")) == rows_of(table.read().where("user_id IN (2, 3)"))
+
+
 def test_only_oversized_keys_are_hot(skewed):
     assert skew.hot_keys(skewed, "key") == {7: 6}
     assert skew.hot_keys(skewed, "id") == skew.hot_keys(skewed.limit(0), "key") == {}
