@@ -25,6 +25,13 @@ STATE_SETTINGS = {
 # A file that is moved in keeps its old time stamp and must be read all the same.
 ANY_FILE_AGE = {"maxFileAge": "36500d"}
 
+_BATCH_LABEL = "batch-"
+
+
+def batch_number(label: str | None) -> int:
+    """The number of the batch with this label; -1 if there is none yet."""
+    return int(label.removeprefix(_BATCH_LABEL)) if label else -1
+
 
 def read_feed(spark: SparkSession, feed_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """The rating events in the Parquet files that land in a folder, as a stream."""
@@ -86,11 +93,11 @@ class StreamJob(ABC):
         """
 
         def on_batch(batch: DataFrame, batch_id: int) -> None:
-            label = f"batch-{batch_id}"
+            label = f"{_BATCH_LABEL}{batch_id}"
             with scratch_scope(self.spark):
                 path = join(scratch_folder(self.spark, "batch"), "rows")
                 write_parquet(batch, path)
-                if table.last_label() != label:
+                if not table.has_label(label):
                     apply(read_parquet(self.spark, batch.schema, path), label)
 
         return stream.writeStream.outputMode("update").foreachBatch(on_batch)

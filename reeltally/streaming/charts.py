@@ -2,55 +2,89 @@
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
 from reeltally import schemas
 from reeltally.functions.dates import day_of
 from reeltally.operators.events import GRACE, is_late, vote_events
 from reeltally.operators.ranking import first_per_group, top_per_group
 from reeltally.storage.keyed_table import DELETED, KeyedTable
+from reeltally.storage.lock import exclusive_run
 from reeltally.storage.scratch import materialize
-from reeltally.streaming.base import StreamJob
-
-
-def _votes_and_mean() -> list[Column]:
-    return [F.count("*").alias("votes"), F.avg("rating").alias("mean_rating")]
+from reeltally.streaming.base import StreamJob, batch_number
 
 
 class DailyVotes(StreamJob):
     """Votes and mean rating per movie and day, with late votes set aside for a backfill.
 
     Lateness is read off each event's own two times rather than a watermark, so it doesn't depend
-    on how events fall into batches.
+    on how events fall into batches. The daily table keeps a day's backfilled votes in a row of their
+    own, which the stream's updates therefore never overwrite.
     """
 
-    SCHEMA = "rating_day date, movie_id bigint, votes bigint, mean_rating double"
+    SCHEMA = "rating_day date, movie_id bigint, is_late boolean, votes bigint, stars bigint"
+    KEY = ["movie_id", "rating_day", "is_late"]
+    LATE_SCHEMA = StructType(list(schemas.RATING_FEED)).add("batch", "long")
 
     def __init__(self, spark: SparkSession, out_dir: str, grace: timedelta = GRACE):
         super().__init__(spark, out_dir)
         self.grace = grace
-        self.daily = KeyedTable(
-            spark, self._path("daily_votes"), self.SCHEMA, ["movie_id", "rating_day"], bucketed=True
-        )
-        self.late = KeyedTable(spark, self._path("late_votes"), schemas.RATING_FEED)
+        self.daily = KeyedTable(spark, self._path("daily_votes"), self.SCHEMA, self.KEY, True)
+        self.late = KeyedTable(spark, self._path("late_votes"), self.LATE_SCHEMA)
 
     def result(self) -> DataFrame:
-        return self.daily.read()
+        """The votes that came on time."""
+        mean = (F.col("stars") / F.col("votes")).alias("mean_rating")
+        return self.daily.read().where("NOT is_late").select("rating_day", "movie_id", "votes", mean)
+
+    def with_backfills(self) -> DataFrame:
+        """All votes of the daily table, and how many of them were `late_votes`."""
+        days = self.daily.read().groupBy("rating_day", "movie_id")
+        return days.agg(
+            F.sum("votes").alias("votes"),
+            F.sum(F.col("votes") * F.col("is_late").cast("int")).alias("late_votes"),
+            (F.sum("stars") / F.sum("votes")).alias("mean_rating"),
+        )
+
+    def run(self, stream: DataFrame, every: str | None = None) -> None:
+        with exclusive_run(self.spark, self.out_dir):
+            super().run(stream, every)
+
+    def backfill(self) -> None:
+        """Add the votes set aside since the last backfill to the daily table, between two runs.
+
+        The update is labelled with the last batch that it covers, so it can be repeated at will.
+        """
+        with exclusive_run(self.spark, self.out_dir):
+            newest = done = batch_number(self.late.last_label())
+            while done >= 0 and not self.daily.has_label(f"backfill-{done}"):
+                done -= 1
+            if done < newest:
+                votes = self.late.read().where(F.col("batch") > done)
+                self.daily.accumulate(self._per_day(votes, late=True), f"backfill-{newest}")
 
     def _writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        daily = (
-            vote_events(stream.where(~is_late(self.grace)))
-            .groupBy(day_of().alias("rating_day"), "movie_id")
-            .agg(*_votes_and_mean())
-        )
+        daily = self._per_day(vote_events(stream.where(~is_late(self.grace))), late=False)
         late = vote_events(stream.where(is_late(self.grace)))
         return {
             "daily_votes": self._into(self.daily, daily, self.daily.upsert),
-            "late_votes": self._into(self.late, late, self.late.upsert),
+            "late_votes": self._into(self.late, late, self._set_aside),
         }
 
+    def _set_aside(self, votes: DataFrame, label: str) -> None:
+        self.late.upsert(votes.withColumn("batch", F.lit(batch_number(label))), label)
+
+    @staticmethod
+    def _per_day(votes: DataFrame, late: bool) -> DataFrame:
+        return (
+            votes.groupBy(day_of().alias("rating_day"), "movie_id")
+            .agg(F.count("*").alias("votes"), F.sum("rating").alias("stars"))
+            .withColumn("is_late", F.lit(late))
+        )
+
 
 class TrendingMovies(StreamJob):
     """The most-voted movies of every span of `days` calendar days."""
@@ -70,7 +104,7 @@ class TrendingMovies(StreamJob):
         counts = (
             vote_events(stream)
             .groupBy(F.window("rating_date", f"{self.days} days", "1 day"), "movie_id")
-            .agg(*_votes_and_mean())
+            .agg(F.count("*").alias("votes"), F.avg("rating").alias("mean_rating"))
             .withColumn("window_start", day_of("window.start"))
             .drop("window")
         )

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from reeltally.ingest.delivery import TITLE_FILES
+from reeltally.ingest.delivery import TITLE_FILES, is_catalog
 from reeltally.ingest.resumable import FILES_PER_STEP, ResumableIngest
-from reeltally.sources.text import file_name_in
-from reeltally.storage.files import literal
+from reeltally.sources.text import entry_in, listed_name
+from reeltally.storage.files import join, literal
 from reeltally.streaming.base import ANY_FILE_AGE, StreamJob
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
@@ -27,13 +27,14 @@ class FileIngest(StreamJob):
         self.ingest = ResumableIngest(spark, self._path("ratings"), title_files)
 
     def arrivals(self, files_per_batch: int = FILES_PER_STEP) -> DataFrame:
-        """The stream to run this job on: the `file_name` of everything that lands."""
+        """The stream to run this job on: each `entry` that lands, once however many its parts."""
         return (
             self.spark.readStream.format("binaryFile")
             .schema(_FILE_SCHEMA)
             .options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch, **ANY_FILE_AGE)
             .load(literal(self.raw_dir))
-            .select(file_name_in(self.spark, self.raw_dir).alias("file_name"))
+            .select(entry_in(self.spark, self.raw_dir).alias("entry"))
+            .distinct()
         )
 
     def result(self) -> DataFrame:
@@ -44,7 +45,7 @@ class FileIngest(StreamJob):
 
     def _load(self, batch: DataFrame, _batch_id: int) -> None:
         # At most `files_per_batch` rows.
-        arrived = {name for (name,) in batch.collect()}
-        unfinished = self.ingest.unfinished(self.raw_dir)
-        if files := {name: path for name, path in unfinished.items() if name in arrived}:
-            self.ingest.load(files)
+        arrived = {listed_name(entry): join(self.raw_dir, entry) for (entry,) in batch.collect()}
+        names = [name for name in sorted(arrived) if not is_catalog(name, self.ingest.title_files)]
+        if names:
+            self.ingest.load({name: arrived[name] for name in names})

@@ -2,14 +2,16 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from reeltally import schemas
+from reeltally.functions.dates import moment
 from reeltally.operators.events import vote_events
 from reeltally.operators.sessions import SESSION_GAP, sessionize
 from reeltally.storage.keyed_table import DELETED, KeyedTable
+from reeltally.storage.parquet import MAX_PUSHED_IDS, is_one_of
 from reeltally.storage.scratch import materialize
 from reeltally.streaming.base import StreamJob
 
@@ -29,9 +31,11 @@ class RatingSessions(StreamJob):
     def __init__(self, spark: SparkSession, out_dir: str, gap: timedelta = SESSION_GAP):
         super().__init__(spark, out_dir)
         self.gap = gap
-        self.votes = KeyedTable(spark, self._path("session_votes"), schemas.SHARD)
+        self.votes = KeyedTable(
+            spark, self._path("session_votes"), schemas.SHARD, sorted_by="user_id"
+        )
         self.sessions = KeyedTable(
-            spark, self._path("sessions"), self.SCHEMA, self.KEY, bucketed=True
+            spark, self._path("sessions"), self.SCHEMA, self.KEY, bucketed=True, sorted_by="user_id"
         )
 
     def result(self) -> DataFrame:
@@ -45,10 +49,10 @@ class RatingSessions(StreamJob):
         if self.votes.last_label() != label:
             self.votes.upsert(new_votes, label)
         earliest = new_votes.groupBy("user_id").agg(F.min("rating_date").alias("since"))
-        first_in_reach = new_votes.select(F.min("rating_date") - self.gap).scalar()
+        in_reach = _scan_filter(earliest.withColumn("since", F.col("since") - self.gap), "session_end")
         reopened = (
             self.sessions.read()
-            .where(F.col("session_end") >= first_in_reach)
+            .where(in_reach)
             .join(earliest, "user_id")
             .where(F.col("session_end") + self.gap >= F.col("since"))
             .select(*self.KEY)
@@ -60,9 +64,20 @@ class RatingSessions(StreamJob):
             .agg(F.min("since").alias("since")),
             "horizons",
         )
-        when = F.col("rating_date")
-        # The first bound reaches the scan, which then skips the files of older votes.
-        recent = self.votes.read().where(when >= horizons.select(F.min("since")).scalar())
-        in_reach = recent.join(horizons, "user_id").where(when >= F.col("since"))
-        rebuilt = sessionize(in_reach, self.gap).join(reopened, self.KEY, "full")
+        votes = self.votes.read().where(_scan_filter(horizons, "rating_date"))
+        votes = votes.join(horizons, "user_id").where(F.col("rating_date") >= F.col("since"))
+        rebuilt = sessionize(votes, self.gap).join(reopened, self.KEY, "full")
         self.sessions.upsert(rebuilt.withColumn(DELETED, F.isnull("votes")), label)
+
+
+def _scan_filter(horizons: DataFrame, time: str) -> Column:
+    """A filter that a scan can skip by, true at least from each user's `since` on.
+
+    The users who reach furthest back are fetched by id, so that a few late votes don't make the
+    scan go back in time for everyone.
+    """
+    furthest = horizons.orderBy("since").take(MAX_PUSHED_IDS + 1)
+    by_id = is_one_of("user_id", [row.user_id for row in furthest[:MAX_PUSHED_IDS]])
+    if len(furthest) <= MAX_PUSHED_IDS:
+        return by_id
+    return by_id | (F.col(time) >= moment(furthest[-1].since))

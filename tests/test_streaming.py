@@ -16,6 +16,7 @@ from reeltally.cli import main
 from reeltally.operators.summary import enrich, summarize
 from reeltally.sources.tables import read_table
 from reeltally.storage.commits import CommitLog
+from reeltally.streaming import sessions
 from reeltally.streaming.base import read_feed
 from reeltally.streaming.charts import DailyVotes, TrendingMovies
 from reeltally.streaming.files import FileIngest
@@ -24,7 +25,7 @@ from reeltally.streaming.revisions import CurrentRatings, MovieScores
 from reeltally.streaming.sessions import RatingSessions
 from reeltally.streaming.titles import EnrichedRatings, TitleSummary
 from tests import awkward, by_hand
-from tests.support import assert_same_rows, data_files, rows_of, stopping, write_files
+from tests.support import Stopped, assert_same_rows, data_files, rows_of, stopping, write_files
 
 TABLES = awkward.tables()
 EVENTS = sorted(Row(*schemas.RATING_FEED.names)(*row) for row in set(TABLES["rating_feed"]))
@@ -91,7 +92,29 @@ def test_daily_votes_set_late_ones_aside(spark, tmp_path):
     days = _grouped(((v.rating_date.date(), v.movie_id), v.rating) for v in VOTES if v not in late)
     expected = [(*key, len(stars), fmean(stars)) for key, stars in days.items()]
     assert_same_rows(job.result().collect(), expected)
-    assert_same_rows(job.late.read().collect(), late)
+    assert_same_rows(job.late.read().drop("batch").collect(), late)
+
+
+def test_backfills_count_each_late_vote_once(spark, tmp_path):
+    job = DailyVotes(spark, str(tmp_path / "stream-daily-votes"))
+    job.backfill()
+    for wave, after_running in ((EVENTS[:500], False), (EVENTS[400:], True)):
+        _land(spark, wave, tmp_path / "feed")
+        job.run(read_feed(spark, str(tmp_path / "feed")))
+        with stopping(CommitLog, "seal", after_running=after_running), pytest.raises(Stopped):
+            job.backfill()
+        main(["backfill", "--out", str(tmp_path)])
+    days = _grouped(((vote.rating_date.date(), vote.movie_id), vote) for vote in VOTES)
+    expected = [
+        (
+            *key,
+            len(votes),
+            sum(vote.received_at - vote.rating_date > timedelta(hours=24) for vote in votes),
+            fmean(vote.rating for vote in votes),
+        )
+        for key, votes in days.items()
+    ]
+    assert_same_rows(job.with_backfills().collect(), expected)
 
 
 def test_trending_movies(spark, tmp_path):
@@ -120,7 +143,8 @@ def test_movie_scores(spark, tmp_path):
     assert_same_rows(_replay(spark, tmp_path, MovieScores).result().collect(), expected)
 
 
-def test_sessions(spark, tmp_path):
+def test_sessions(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sessions, "MAX_PUSHED_IDS", 5)
     sittings = []
     for vote in sorted(VOTES, key=lambda v: (v.user_id, v.rating_date)):
         last = sittings[-1][-1] if sittings else None
