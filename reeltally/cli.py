@@ -12,9 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from reeltally import schemas
 from reeltally.ingest import delivery, flat
 from reeltally.ingest.resumable import FILES_PER_STEP, ResumableIngest
-from reeltally.maintenance import catalog, layout, ratings, summaries
+from reeltally.maintenance import catalog, erasure, layout, ratings, summaries
+from reeltally.maintenance.propagation import EditableDashboard
 from reeltally.operators.summary import present
-from reeltally.plans import build, end_to_end, publish
+from reeltally.plans import build, end_to_end, publish, rebuild
+from reeltally.plans.admission import Admissions
 from reeltally.quality.ratings import source_checks
 from reeltally.session import build_session
 from reeltally.sources.shards import SHARD_PATTERN, read_mixed_shards
@@ -50,6 +52,7 @@ INPUTS = {
     "data": "folder of Parquet tables",
     "feed": "Parquet file or folder of rating events",
     "changes": "Parquet file or folder of catalog edits",
+    "requests": "Parquet file or folder of erasure requests",
 }
 NAME_PATTERNS = {
     "raw": {"--title-files": delivery.TITLE_FILES},
@@ -145,6 +148,47 @@ def _dashboard(warehouse: Warehouse, options: Options) -> DataFrame:
     return end_to_end.refresh_dashboard(options.raw, warehouse, options.title_files)
 
 
+def _admit(warehouse: Warehouse, options: Options) -> DataFrame:
+    """Add a delivery to the admitted tables, if all its announced files are there."""
+    admissions = Admissions(warehouse)
+    if options.data and not admissions.ratings.exists():
+        sources = Sources.in_folder(warehouse.spark, options.data)
+        admissions.load(sources.ratings(), sources.titles())
+    admissions.admit(options.raw, options.announced, options.title_files, options.name)
+    return admissions.summary()
+
+
+def _rebuild(warehouse: Warehouse, options: Options) -> DataFrame:
+    """Rebuild the daily, combined and summary tables, retrying each stage once."""
+    sources = Sources.in_folder(warehouse.spark, options.data)
+    stages = rebuild.rebuild(sources.ratings(), sources.titles(), warehouse, options.start_at)
+    for stage in stages:
+        if stage.status == "failed":
+            raise SystemExit(f"the rebuild stopped; go on with --start-at {stage.table_name}")
+    return warehouse.spark.createDataFrame(stages, rebuild.REPORT_SCHEMA)
+
+
+def _erase(warehouse: Warehouse, options: Options) -> DataFrame:
+    """Erase users from the stored rating history and current ratings."""
+    requests = read_parquet(warehouse.spark, schemas.ERASURE_REQUESTS, options.requests)
+    return erasure.erase_users(warehouse, requests)
+
+
+def _propagate(warehouse: Warehouse, options: Options) -> DataFrame:
+    """Carry catalog edits into the stored combined table and its summary."""
+    spark, dashboard = warehouse.spark, EditableDashboard(warehouse)
+    changes = read_parquet(spark, schemas.TITLE_CHANGES, options.changes)
+    dashboard.apply(changes, Sources.in_folder(spark, options.data).ratings())
+    return dashboard.summary()
+
+
+def _backfill(warehouse: Warehouse, _options: Options) -> DataFrame:
+    """Fold the late votes that the stream `daily-votes` set aside into its table."""
+    job = DailyVotes(warehouse.spark, warehouse.path("stream-daily-votes"))
+    job.backfill()
+    return job.with_backfills()
+
+
 def _feed(warehouse: Warehouse, options: Options) -> DataFrame:
     return read_parquet(warehouse.spark, schemas.RATING_FEED, options.feed)
 
@@ -258,11 +302,19 @@ def _parser() -> argparse.ArgumentParser:
     job.add_argument("file", type=Path, help="local file that holds the query")
     job.add_argument("--table", required=True)
     command("dashboard", _dashboard, "raw")
+    job = command("admit", _admit, "raw")
+    job.add_argument("--announced", nargs="+", required=True, metavar="FILE")
+    job.add_argument("--name", help="the delivery's name (default: its files' names and sizes)")
+    job.add_argument("--data", help="folder of the loaded tables that a first delivery is added to")
+    job = command("rebuild", _rebuild, "data")
+    job.add_argument("--start-at", choices=rebuild.STAGE_TABLES, default="daily")
 
     command("append", _append, "feed")
     command("compact", _compact)
     command("merge-feed", _merge_feed, "feed")
     command("merge-titles", _merge_titles, "changes")
+    command("propagate", _propagate, "changes", "data")
+    command("erase", _erase, "requests")
     job = command("refresh", _refresh, "feed", "data")
     job.add_argument("--name", required=True, help="the delivery's name; each counts only once")
 
@@ -273,6 +325,7 @@ def _parser() -> argparse.ArgumentParser:
     job.add_argument("--data", help=INPUTS["data"])
     job.add_argument("--every", help=every)
     job.add_argument("--files-per-batch", type=int)
+    command("backfill", _backfill)
 
     job = command("query", _query, "data")
     job.add_argument("name", choices=named_queries(), metavar="NAME", help="one of those below")

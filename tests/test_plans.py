@@ -5,8 +5,13 @@ from datetime import datetime
 import pytest
 
 from reeltally.cli import main, named_queries
-from reeltally.plans import build, end_to_end, plain_sql, publish
-from reeltally.sources.tables import Sources, read_table
+from reeltally.ingest.delivery import IncompleteDelivery
+from reeltally.plans import build, end_to_end, plain_sql, publish, rebuild
+from reeltally.plans.admission import Admissions
+from reeltally.sources.tables import Sources, read_table, read_tables
+from reeltally.storage import warehouse as warehouse_module
+from reeltally.storage.commits import CommitLog
+from reeltally.storage.day_table import DayTable
 from reeltally.storage.lock import RunInProgressError, exclusive_run
 from reeltally.storage.warehouse import Warehouse
 from tests import awkward
@@ -57,7 +62,7 @@ def test_a_published_summary_is_never_overwritten(spark, awkward_dir, small_dir,
     summary = publish.publish_summary(publish.ShardFolder(str(shards)), Warehouse(spark, str(out)))
     assert_matches_sql(summary, plain_sql.BUILD_TITLE_SUMMARY, awkward_dir)
     assert spark.sql(f"SELECT * FROM {publish.RATINGS_VIEW}").count() == ratings.count()
-    assert [path.name for path in out.iterdir()] == [publish.PUBLISHED_SUMMARY]
+    assert {path.parent.name for path in data_files(out)} == {publish.PUBLISHED_SUMMARY}
 
     published = data_files(out)
     with pytest.raises(FileExistsError):
@@ -99,15 +104,19 @@ def test_an_ingested_delivery_serves_as_a_data_folder(spark, raw_dir, tmp_path):
     warehouse, out = Warehouse(spark, str(tmp_path)), ["--out", str(tmp_path)]
     main(["ingest", "--raw", raw_dir, *out])
     main(["build", "--data", str(tmp_path), *out])
-    main(["query", "title_summary", "--data", str(tmp_path), *out])
-    for table in (build.TITLE_SUMMARY, "result_title_summary"):
+    for query in ("title_summary", "title_summary_sql", "shard_row_counts"):
+        main(["query", query, "--data", str(tmp_path), *out])
+    for table in (build.TITLE_SUMMARY, "result_title_summary", "result_title_summary_sql"):
         assert rows_of(warehouse.read(table)) == rows_of(in_one_run) != []
+    assert warehouse.read("result_shard_row_counts").count() == 1
 
 
-def test_a_failed_stage_stops_the_later_ones(spark, raw_dir, tmp_path):
-    with stopping(end_to_end, "store_enriched"), pytest.raises(Stopped):
+def test_a_stage_is_retried_once_and_then_stops_the_later_ones(spark, raw_dir, tmp_path):
+    with stopping(end_to_end, "store_enriched", calls=(1, 2)), pytest.raises(Stopped):
         end_to_end.refresh_dashboard(raw_dir, Warehouse(spark, str(tmp_path)))
     assert (tmp_path / "ratings_by_day").exists() and not (tmp_path / build.TITLE_SUMMARY).exists()
+    with stopping(Warehouse, "replace", calls=(1, 3, 5, 7)), stopping(DayTable, "replace"):
+        assert not end_to_end.refresh_dashboard(raw_dir, Warehouse(spark, str(tmp_path))).isEmpty()
 
 
 def test_a_warehouse_has_one_dashboard_run_at_a_time(spark, raw_dir, tmp_path):
@@ -119,6 +128,7 @@ def test_a_warehouse_has_one_dashboard_run_at_a_time(spark, raw_dir, tmp_path):
 def test_flattened_files_load_as_the_same_ratings(spark, tmp_path):
     lines = ["1:", "7,3,2024-02-29", "8,5,", "2:", "7,1,1999-12-31\r"]
     raw = write_files(tmp_path / "raw", [("subtitles.txt", *line) for line in enumerate(lines)])
+    (tmp_path / "raw" / "catalog.csv").touch()
     warehouse = Warehouse(spark, str(tmp_path / "out"))
     for command in ("ingest", "flatten"):
         main([command, "--raw", raw, "--title-files", "*.csv", "--out", warehouse.root])
@@ -170,5 +180,47 @@ def test_upkeep_commands_continue_from_a_first_load(spark, tmp_path, capsys):
     assert "|A|1999|1990|3.5|2|" in shown("refresh", *feed, *data, "--name", "monday")
 
 
+def test_a_delivery_is_admitted_whole_and_once_across_stops(spark, tmp_path):
+    ratings = [(1, 1, 2, None, 1), (2, 1, 5, None, 1)]
+    data = write_tables(tmp_path / "data", ratings=ratings, titles=[(1, 1999.0, "Old")])
+    files = {"_late.txt": ["1:", "7,3,", "broken"], ".titles.csv": ["2,2001,New", "no id"]}
+    lines = [(name, *line) for name in files for line in enumerate(files[name])]
+    raw = write_files(tmp_path / "raw", [*lines, ("stray.txt", 0, "1:"), ("stray.txt", 1, "1,1,")])
+    admissions = Admissions(Warehouse(spark, str(tmp_path / "out")))
+    admissions.load(*read_tables(spark, data, "ratings", "titles"))
+
+    stored = data_files(tmp_path / "out")
+    with pytest.raises(IncompleteDelivery, match="lacks B.txt, a.txt$"):
+        admissions.admit(raw, [*files, "a.txt", "B.txt"])
+    assert data_files(tmp_path / "out") == stored
+    for call in (2, 5):
+        with stopping(CommitLog, "seal", calls=(call,)), pytest.raises(Stopped):
+            admissions.admit(raw, list(files))
+    main(["admit", "--raw", raw, "--announced", *files, "--out", admissions.warehouse.root])
+    assert not admissions.admit(raw, list(files))
+    assert admissions.holdings() == (3, 2, 2, 3)
+    assert rows_of(admissions.summary()) == [("New", 2001, 2000, 5, 1), ("Old", 1999, 1990, 2.5, 2)]
+    assert rows_of(admissions.rejected_ratings.read()) == [("_late.txt", 3, "field_count", "broken")]
+    assert rows_of(admissions.rejected_titles.read()) == [(".titles.csv", "field_count", "no id")]
+
+
+def test_a_rebuild_retries_keeps_failed_tables_and_can_go_on(spark, tmp_path):
+    votes, titles = [(1, 1, 2, datetime(2024, 1, 1), 1), (1, 2, None, None, 1)], [(1, 1999.0, "A")]
+    first, second = (write_tables(tmp_path / str(n), ratings=votes * n, titles=titles) for n in (1, 3))
+    warehouse = Warehouse(spark, str(tmp_path / "out"))
+
+    def run(data, **options):
+        stages = rebuild.rebuild(*read_tables(spark, data, "ratings", "titles"), warehouse, **options)
+        return [stage[1:] for stage in stages]
+
+    main(["rebuild", "--data", first, "--out", warehouse.root])
+    with stopping(warehouse_module, "write_parquet", calls=(1, 3, 4), after_running=True):
+        assert run(second) == [("replaced", 2, 6, 3), ("failed", 2, 2, 1), ("skipped", 0, 1, 1)]
+    finished = [("skipped", 0, 6, 3), ("replaced", 1, 6, 3), ("replaced", 1, 1, 3)]
+    assert run(first, start_at="combined") == finished
+    with exclusive_run(spark, warehouse.root), pytest.raises(RunInProgressError):
+        run(first)
+
+
 def test_every_query_explains_itself():
     assert all(query.__doc__ for query in named_queries().values())
