@@ -11,7 +11,9 @@ WITHDRAWN, NO_EVENT = 0, -1
 _CHANGE = pd.Index(["movie_id", "new", "former"])
 
 
-def revise(pair: tuple, events: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+def revise(
+    pair: tuple, events: Iterator[pd.DataFrame], state: GroupState
+) -> Iterator[pd.DataFrame]:
     """If an event beats the pair's winner, yield the movie with its new and its former stars.
 
     The events' last three columns are their time, id and stars, and so is the state.

@@ -39,8 +39,8 @@ class Holdings(NamedTuple):
 class Admissions:
     """The `ratings` and `titles` of all deliveries so far, their bad lines, and their summary.
 
-    A delivery may bring titles for earlier ratings, so the summary is rebuilt each time. It is built
-    from stored totals per movie, without reading earlier ratings again.
+    A delivery may bring titles for earlier ratings, so the summary is rebuilt each time, from
+    stored totals per movie and without reading earlier ratings again.
     """
 
     def __init__(self, warehouse: Warehouse):
@@ -112,8 +112,10 @@ class Admissions:
         spark = self.warehouse.spark
         ratings, titles = (join(scratch_folder(spark, "delivery"), "lines") for _ in range(2))
         catalog = {file: path for file, path in files.items() if is_catalog(file, title_files)}
-        load_rating_files(spark, {f: path for f, path in files.items() if f not in catalog}, ratings)
-        write_outcomes(read_titles(spark, catalog), titles, schemas.TITLES, self.rejected_titles.schema)
+        others = {file: path for file, path in files.items() if file not in catalog}
+        load_rating_files(spark, others, ratings)
+        entries = read_titles(spark, catalog)
+        write_outcomes(entries, titles, schemas.LOADED_TITLES, schemas.REJECTED_TITLE_LINES)
         folders = {
             self.ratings: outcome_folder(ratings, LOADED),
             self.titles: outcome_folder(titles, LOADED),
@@ -124,7 +126,8 @@ class Admissions:
 
     def _store_summary(self) -> None:
         credited = credit_titles(self._movie_totals.read(), self.titles.read())
-        self.warehouse.replace(ADMITTED_SUMMARY, present(credited.groupBy(*TITLE_KEY).agg(*summed())))
+        summary = present(credited.groupBy(*TITLE_KEY).agg(*summed()))
+        self.warehouse.replace(ADMITTED_SUMMARY, summary)
 
 
 def _per_movie(ratings: DataFrame) -> DataFrame:

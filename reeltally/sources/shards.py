@@ -57,7 +57,9 @@ def find_matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return paths
 
 
-def read_shards(spark: SparkSession, paths: Iterable[str], shard: Column | None = None) -> DataFrame:
+def read_shards(
+    spark: SparkSession, paths: Iterable[str], shard: Column | None = None
+) -> DataFrame:
     """Shards as one table, repeats kept. All shards of the same layout share one scan.
 
     `shard` may work out a column of that name from a file's `_metadata`.
@@ -98,7 +100,8 @@ def _types_by_shard(spark: SparkSession, paths: list[str]) -> list[tuple[str, di
     if (few := files.few_leaves(shards, FEW_FILES)) is not None:
         return [(shard, files.parquet_types(path)) for shard, path in few]
     listing = _load(spark.read.format("binaryFile"), spark, shards).select("path")
-    footers = listing.mapInArrow(partial(footer_types, shards={*shards}), "shard string, types string")
+    read_footers = partial(footer_types, shards=set(shards))
+    footers = listing.mapInArrow(read_footers, "shard string, types string")
     # One row per shard, unless its files differ.
     return [(shard, json.loads(types)) for shard, types in sorted(footers.distinct().collect())]
 

@@ -2,8 +2,8 @@
 
 A file is either a plain file or, if it was written in parallel, a folder whose parts follow one
 another in name order. Large files are split over many tasks, except compressed ones such as gzip,
-which Spark cannot split. Names that start with `_` or `.` count like any other, apart from the usual
-marker files such as `_SUCCESS`.
+which Spark cannot split. Names that start with `_` or `.` count like any other, apart from the
+usual marker files such as `_SUCCESS`.
 """
 
 from collections.abc import Iterator, Mapping, Sequence
@@ -69,7 +69,8 @@ def read_lines(spark: SparkSession, files: Mapping[str, str], encoding: str = "U
     hidden = [path for path in files.values() if is_hidden(path.rpartition("/")[2])]
     hidden = list(filter(Files(spark).is_file, hidden))
     visible = [path for path in files.values() if path not in hidden]
-    scans = [scan(spark, paths) for scan, paths in ((_scan, visible), (_scan_hidden, hidden)) if paths]
+    scans = [_scan(spark, visible)] if visible else []
+    scans += [_scan_hidden(spark, hidden)] if hidden else []
     text = F.col("value")
     if encoding != "UTF-8":
         text = F.decode(text.cast("binary"), encoding)
@@ -139,7 +140,8 @@ def _decoded(text: Column) -> Column:
 
 
 def _scan(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    return spark.read.text(list(map(literal, paths)), lineSep="\n", recursiveFileLookup=True).select(
+    lines = spark.read.text(list(map(literal, paths)), lineSep="\n", recursiveFileLookup=True)
+    return lines.select(
         F.col("_metadata.file_path").alias("part"),
         F.col("_metadata.file_block_start").alias("offset"),
         F.monotonically_increasing_id().alias("position"),

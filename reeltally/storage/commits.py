@@ -23,7 +23,7 @@ class CommitLog:
         self._notes: dict[int, dict] = {}
 
     def numbers(self) -> range:
-        """The numbers of the sealed folders, found by doubling and halving rather than a listing."""
+        """The numbers of the sealed folders, found by doubling and halving without a listing."""
         stride = 1
         while stride:
             if self._files.exists(self.note_path(self._last + stride)):

@@ -3,9 +3,10 @@
 import re
 import uuid
 from typing import NamedTuple
+from urllib.parse import unquote
 
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 # What writers and file browsers leave beside data: job markers, work folders and checksums.
@@ -95,6 +96,11 @@ class Files:
         system, location = self._locate(path)
         return system.getContentSummary(location).getLength()
 
+    def input_size(self, rows: DataFrame, max_files: int) -> int | None:
+        """The bytes in the files that `rows` reads; None if they are more than `max_files`."""
+        uris = rows._jdf.inputFiles()
+        return sum(self.size(unquote(uri)) for uri in uris) if len(uris) <= max_files else None
+
     def parquet_types(self, path: str) -> dict[str, str]:
         """Column types from the footer of a Parquet file."""
         footer = self._parquet_reader.readFooter(self._configuration, self._hadoop_path(path))

@@ -108,7 +108,9 @@ class KeyedTable:
             sums = [F.sum(name).alias(name) for name in self.schema.names if name not in self.keys]
             both = self.lookup(increments).unionByName(increments)
             increments = both.groupBy(*self.keys).agg(*sums)
-        self.upsert(increments if is_void is None else increments.withColumn(DELETED, is_void), label)
+        if is_void is not None:
+            increments = increments.withColumn(DELETED, is_void)
+        self.upsert(increments, label)
 
     def newer(self, changes: DataFrame, version: Sequence[str]) -> DataFrame:
         """Each key's change with the highest `version`, if that is above the stored one's."""
@@ -156,8 +158,9 @@ class KeyedTable:
             buckets = shuffle_partitions(self.spark)
             write_buckets(rows, folder, self.keys, buckets, self.sorted_by)
         else:
-            rows = rows.hint("rebalance", *filter(None, [self.sorted_by])) if generation else rows
-            write_parquet(rows.sortWithinPartitions(self.sorted_by) if self.sorted_by else rows, folder)
+            order = [self.sorted_by] if self.sorted_by else []
+            rows = rows.hint("rebalance", *order) if generation else rows
+            write_parquet(rows.sortWithinPartitions(order) if order else rows, folder)
         self._log.seal(
             number,
             layers=[*beneath, number],
@@ -199,7 +202,7 @@ class KeyedTable:
         return read_parquet(self.spark, schema, *folders, base_path=self._log.root)
 
     def _due_for_merge(self) -> list[int]:
-        """The newest layers if they are a full set of one generation, with the base if it is due."""
+        """The newest layers if they are a full set of one generation, with the base if due."""
         layers, note = self._layers(), self._log.note
 
         def is_peer(number: int) -> bool:

@@ -78,6 +78,11 @@ class Warehouse:
                 spark.catalog.recoverPartitions(table)
         return spark.table(table).select(*schema.names)
 
+    def refresh(self, name: str) -> None:
+        """Have SQL forget the file listing of a table that was changed in place."""
+        if self.spark.catalog.tableExists(self.sql_name(name)):
+            self.spark.catalog.refreshTable(self.sql_name(name))
+
     def measured(self, name: str) -> DataFrame:
         """Record a table's size and return its rows. Spark takes a partitioned one to be huge."""
         self.spark.sql(f"ANALYZE TABLE {self.sql_name(name)} COMPUTE STATISTICS NOSCAN")

@@ -21,8 +21,8 @@ class DailyVotes(StreamJob):
     """Votes and mean rating per movie and day, with late votes set aside for a backfill.
 
     Lateness is read off each event's own two times rather than a watermark, so it doesn't depend
-    on how events fall into batches. The daily table keeps a day's backfilled votes in a row of their
-    own, which the stream's updates therefore never overwrite.
+    on how events fall into batches. The daily table keeps a day's backfilled votes in a row of
+    their own, which the stream's updates therefore never overwrite.
     """
 
     SCHEMA = "rating_day date, movie_id bigint, is_late boolean, votes bigint, stars bigint"
@@ -38,7 +38,8 @@ class DailyVotes(StreamJob):
     def result(self) -> DataFrame:
         """The votes that came on time."""
         mean = (F.col("stars") / F.col("votes")).alias("mean_rating")
-        return self.daily.read().where("NOT is_late").select("rating_day", "movie_id", "votes", mean)
+        on_time = self.daily.read().where(~F.col("is_late"))
+        return on_time.select("rating_day", "movie_id", "votes", mean)
 
     def with_backfills(self) -> DataFrame:
         """All votes of the daily table, and how many of them were `late_votes`."""

@@ -49,10 +49,10 @@ class RatingSessions(StreamJob):
         if self.votes.last_label() != label:
             self.votes.upsert(new_votes, label)
         earliest = new_votes.groupBy("user_id").agg(F.min("rating_date").alias("since"))
-        in_reach = _scan_filter(earliest.withColumn("since", F.col("since") - self.gap), "session_end")
+        reach = earliest.withColumn("since", F.col("since") - self.gap)
         reopened = (
             self.sessions.read()
-            .where(in_reach)
+            .where(_scan_filter(reach, "session_end"))
             .join(earliest, "user_id")
             .where(F.col("session_end") + self.gap >= F.col("since"))
             .select(*self.KEY)

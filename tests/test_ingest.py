@@ -113,7 +113,8 @@ def test_a_failed_load_keeps_the_earlier_ratings(spark, raw_dir, tmp_path):
 def test_files_with_hidden_names_load_and_markers_do_not(spark, tmp_path, monkeypatch, split_bytes):
     monkeypatch.setattr(text, "HIDDEN_SPLIT_BYTES", split_bytes)
     lines = [(start + name, *rest) for start in ("_", ".", "") for name, *rest in LINES]
-    markers = [(name, *line) for name in ("_SUCCESS", ".DS_Store") for line in enumerate(["1:", "1,1,"])]
+    vote = [(1, "1:"), (2, "1,1,")]
+    markers = [(name, *line) for name in ("_SUCCESS", ".DS_Store") for line in vote]
     raw = write_files(tmp_path, lines + markers)
     (tmp_path / "_late.gz").write_bytes(gzip.compress(b"8:\n9,4,"))
     loaded = delivery.load_ratings(raw, Warehouse(spark))

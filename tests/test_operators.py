@@ -87,11 +87,12 @@ def test_lookalikes_of_any_size_are_all_found(spark):
         if 10 * len(one & other) >= 7 * len(one | other)
     ]
     rows = [(movie, user, 3, None) for user, movies in enumerate(sets) for movie in movies]
-    assert_same_rows(lookalike_accounts(spark.createDataFrame(rows, schemas.SHARD)).collect(), expected)
+    found = lookalike_accounts(spark.createDataFrame(rows, schemas.SHARD))
+    assert_same_rows(found.collect(), expected)
 
 
 def test_strangers_on_a_small_catalog_rarely_share_a_signature(spark):
-    rated = spark.range(4000 * 20).selectExpr("id div 20 AS user_id", "pmod(xxhash64(id), 500) movie_id")
+    rated = spark.range(80_000).selectExpr("id div 20 user_id", "pmod(xxhash64(id), 500) movie_id")
     rated = materialize(rated.distinct(), "rated")
     sizes = rated.groupBy("user_id").agg(F.count("*").alias("movies"))
     crowds = signatures(rated, sizes, Fraction(7, 10), 3).groupBy("signature").count()

@@ -200,17 +200,20 @@ def test_a_delivery_is_admitted_whole_and_once_across_stops(spark, tmp_path):
     assert not admissions.admit(raw, list(files))
     assert admissions.holdings() == (3, 2, 2, 3)
     assert rows_of(admissions.summary()) == [("New", 2001, 2000, 5, 1), ("Old", 1999, 1990, 2.5, 2)]
-    assert rows_of(admissions.rejected_ratings.read()) == [("_late.txt", 3, "field_count", "broken")]
+    (bad_line,) = rows_of(admissions.rejected_ratings.read())
+    assert bad_line == ("_late.txt", 3, "field_count", "broken")
     assert rows_of(admissions.rejected_titles.read()) == [(".titles.csv", "field_count", "no id")]
 
 
 def test_a_rebuild_retries_keeps_failed_tables_and_can_go_on(spark, tmp_path):
     votes, titles = [(1, 1, 2, datetime(2024, 1, 1), 1), (1, 2, None, None, 1)], [(1, 1999.0, "A")]
-    first, second = (write_tables(tmp_path / str(n), ratings=votes * n, titles=titles) for n in (1, 3))
+    first = write_tables(tmp_path / "first", ratings=votes, titles=titles)
+    second = write_tables(tmp_path / "second", ratings=votes * 3, titles=titles)
     warehouse = Warehouse(spark, str(tmp_path / "out"))
 
     def run(data, **options):
-        stages = rebuild.rebuild(*read_tables(spark, data, "ratings", "titles"), warehouse, **options)
+        inputs = read_tables(spark, data, "ratings", "titles")
+        stages = rebuild.rebuild(*inputs, warehouse, **options)
         return [stage[1:] for stage in stages]
 
     main(["rebuild", "--data", first, "--out", warehouse.root])

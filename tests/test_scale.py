@@ -77,7 +77,7 @@ def test_only_the_changes_of_a_bucketed_table_are_shuffled(
 def test_pairs_are_cut_to_top_lists_before_they_are_shuffled(spark, small_dir):
     above_blocks = final_plan(similar_movies(spark, small_dir)).split("FlatMapGroupsInArrow")[0]
     assert "Join" not in above_blocks
-    assert re.search(r"(?s)Exchange((?!Exchange).)*WindowGroupLimit[^\n]*Partial((?!Exchange).)*$", above_blocks)
+    assert re.search("WindowGroupLimit.*Partial", above_blocks.split("Exchange")[-1])
 
 
 @pytest.mark.parametrize("max_ids", [2, 1])

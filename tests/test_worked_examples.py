@@ -200,7 +200,8 @@ def test_reports_over_time(check):
 
 def test_a_burst_needs_ten_votes_and_ten_times_the_daily_mean(check):
     ratings = [vote(movie, 1, 5, 28) for movie in (1, 2, 3)] * 10 + [vote(4, 1, 5)] * 9
-    ratings += [vote(movie, 1, 1, day) for movie in (1, 2) for day in range(-1, 28)] + [vote(2, 1, 1)]
+    ratings += [vote(movie, 1, 1, day) for movie in (1, 2) for day in range(-1, 28)]
+    ratings += [vote(2, 1, 1)]
     day = date(2024, 1, 29)
     bursts = [(1, day, 10, 28, 5.0, 1.0), (3, day, 10, 0, 5.0, None)]
     check(reports.rating_bursts, bursts, ratings=ratings)
@@ -236,7 +237,8 @@ def test_similar_movies_need_ten_raters_and_a_positive_covariance(check):
 def test_families_and_recommendations_follow_shared_audiences(check):
     ratings = likes(1, range(15)) + likes(2, range(3)) + likes(3, range(12, 16)) + likes(4, [0, 1])
     ratings += [vote(5, user, None) for user in range(7, 15)]
-    check(audiences.movie_families, [(1, 1, 4, 2), (2, 1, 4, 1), (3, 1, 4, 1), (5, 1, 4, 2)], ratings=ratings)
+    family = [(1, 1, 4, 2), (2, 1, 4, 1), (3, 1, 4, 1), (5, 1, 4, 2)]
+    check(audiences.movie_families, family, ratings=ratings)
 
     ratings = likes(1, range(4)) + likes(2, [0, 1, 2, 4, 5]) + [vote(1, 5, 1)]
     suggested = [(3, 1, 2, 3 / sqrt(20), 1), (4, 1, 1, 3 / sqrt(20), 1)]
@@ -244,8 +246,10 @@ def test_families_and_recommendations_follow_shared_audiences(check):
 
 
 def test_rules_need_25_fans_and_half_of_the_leading_ones(check):
-    ratings = likes(1, range(25)) + likes(2, range(50)) + likes(3, range(-26, 25)) + likes(4, range(24))
-    rules = [(1, None, 2, 1.0, 50), (1, None, 3, 1.0, 51), (2, None, 1, 0.5, 25), (2, None, 3, 0.5, 51)]
+    fans = {1: range(25), 2: range(50), 3: range(-26, 25), 4: range(24)}
+    ratings = [row for movie, users in fans.items() for row in likes(movie, users)]
+    rules = [(1, None, 2, 1.0, 50), (1, None, 3, 1.0, 51)]
+    rules += [(2, None, 1, 0.5, 25), (2, None, 3, 0.5, 51)]
     rules += [(1, 2, 3, 1.0, 51), (1, 3, 2, 1.0, 50), (2, 3, 1, 1.0, 25)]
     expected = [(*movies, 25, share, share * 76 / fans) for *movies, share, fans in rules]
     check(audiences.also_liked_rules, expected, ratings=ratings)
@@ -272,7 +276,8 @@ def test_iterated_scores_follow_their_recurrences(check):
             user = (distance - movie) / 11
         return 4 + movie
 
-    check(learning.bias_adjusted_scores, [(1, 2, 5.0, adjusted(2, 1)), (2, 1, 2.0, adjusted(1, -2))])
+    scores = [(1, 2, 5.0, adjusted(2, 1)), (2, 1, 2.0, adjusted(1, -2))]
+    check(learning.bias_adjusted_scores, scores)
 
     score = 4.0
     for _ in range(4):
