@@ -11,7 +11,6 @@ Every operator reads its input through `documents`, and so follows the same rule
 
 from collections.abc import Callable
 from string import ascii_lowercase, ascii_uppercase
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -97,9 +96,6 @@ def lower_ascii(text: Column | str) -> Column:
 
 def _spread(rows: DataFrame) -> DataFrame:
     """Deal a few small files over all cores; their scan alone would keep most of them idle."""
-    spark = rows.sparkSession
-    cores, paths = spark.sparkContext.defaultParallelism, rows.inputFiles()
-    if not 0 < len(paths) < cores:
-        return rows
-    size = sum(map(Files(spark).size, map(unquote, paths)))
-    return rows.repartition(cores, "doc_id") if size < cores * MIN_BYTES_PER_CORE else rows
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    size = Files(rows.sparkSession).input_size(rows, max_files=cores - 1)
+    return rows.repartition(cores, "doc_id") if size and size < cores * MIN_BYTES_PER_CORE else rows

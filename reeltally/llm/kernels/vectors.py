@@ -24,4 +24,5 @@ def add_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk, values in zip(batch["chunk"].to_pylist(), to_matrix(batch["values"], CHUNK)):
             totals[chunk] = totals.get(chunk, 0) + values
     if totals:
-        yield pa.record_batch({"chunk": list(totals), "values": to_lists(np.stack([*totals.values()]))})
+        sums = to_lists(np.stack(list(totals.values())))
+        yield pa.record_batch({"chunk": list(totals), "values": sums})

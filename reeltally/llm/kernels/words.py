@@ -96,7 +96,8 @@ def sums(values: np.ndarray, counts: np.ndarray) -> np.ndarray:
 
 def to_ragged(values: np.ndarray, counts: np.ndarray) -> pa.Array:
     """Consecutive pieces of `values` as Arrow lists."""
-    return pa.ListArray.from_arrays(np.append(offsets(counts), len(values)).astype(np.int32), values)
+    borders = np.append(offsets(counts), len(values)).astype(np.int32)
+    return pa.ListArray.from_arrays(borders, values)
 
 
 def _hash_bytes(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:

@@ -23,6 +23,7 @@ from reeltally.llm.vocabulary import most_frequent, word_counts
 from reeltally.storage.scratch import materialize
 
 WORD_CLASSES = 64
+SCORE_SCHEMA = "doc_id long, n_words long, log_likelihood double"
 
 
 @dataclass(frozen=True)
@@ -82,7 +83,7 @@ class MaskedModel:
         score = partial(
             network.score, layout=self.layout, flat=self.weights, rare_words=self.rare_words
         )
-        scores = documents(docs).mapInArrow(score, "doc_id long, n_words long, log_likelihood double")
+        scores = documents(docs).mapInArrow(score, SCORE_SCHEMA)
         mean = F.try_divide("log_likelihood", "n_words")
         return scores.withColumn("pseudo_perplexity", F.exp(-mean))
 

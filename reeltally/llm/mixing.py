@@ -120,7 +120,8 @@ def _with_words_sent(rows: DataFrame, keys: list[str], order: list[str]) -> Data
         .agg(F.sum("size").alias("words"))
         .select(*piece, (up_to_range - F.col("words")).alias("before"))
     )
-    summed = ranged.withColumn("own", F.sum("size").over(Window.partitionBy(*piece).orderBy(*order)))
+    in_range = Window.partitionBy(*piece).orderBy(*order)
+    summed = ranged.withColumn("own", F.sum("size").over(in_range))
     return join_null_safe(summed, lookup(starts, "range-starts"), piece, "inner").select(
         *rows.columns, (F.col("before") + F.col("own")).alias("sent")
     )

@@ -54,15 +54,19 @@ FORMAT_RULES = (
 RULES = BASE_RULES + FORMAT_RULES
 
 
-def find_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
+def find_secrets(
+    docs: DataFrame, rules: Sequence[Rule] = RULES, index: DataFrame | None = None
+) -> DataFrame:
     """One row per secret: `doc_id`, `kind`, and `start` and exclusive `end` in code points.
 
-    Matches of one kind are leftmost and don't overlap. Those of different kinds may.
+    Matches of one kind are leftmost and don't overlap. Those of different kinds may. Without a
+    stored `index` of the documents, one is built for the rules' own trigrams.
     """
     docs = documents(docs)
     queries = {rule.kind: trigram_query(rule.pattern) for rule in rules}
     indexed = {kind: query for kind, query in queries.items() if query != ANY_TEXT}
-    index = build_index(docs, set().union(*(query.trigrams() for query in indexed.values())))
+    if index is None:
+        index = build_index(docs, set().union(*(query.trigrams() for query in indexed.values())))
     candidates = lookup(search(index, indexed), "candidates")
 
     verified = [_matches(rule, rule.kind in indexed) for rule in rules]

@@ -36,17 +36,21 @@ def trigram_query(pattern: str) -> Query:
     return _required(regex_syntax.parse(pattern))
 
 
-def build_index(docs: DataFrame, trigrams: Collection[str]) -> DataFrame:
-    """The postings of `trigrams`: per `trigram` and `block`, the `bits` of the documents with it."""
-    wanted = F.lit(sorted(trigrams)).cast("array<string>")
-    bit = F.expr(f"shiftleft(1L, int(doc_id & {2**BLOCK_BITS - 1}))")
-    return (
-        docs.select("doc_id", F.lower("text").alias("text"))
-        .select("*", F.explode(wanted).alias("trigram"))
-        .where(F.contains("text", "trigram"))
-        .groupBy("trigram", F.shiftright("doc_id", BLOCK_BITS).alias("block"))
-        .agg(F.bit_or(bit).alias("bits"))
-    )
+def build_index(docs: DataFrame, trigrams: Collection[str] | None = None) -> DataFrame:
+    """Per `trigram` and `block`, the `bits` of the documents that have it.
+
+    An index of all trigrams can be stored and serves any later rule. One of only some `trigrams`,
+    those that a scan will ask for, is far cheaper.
+    """
+    lowered = docs.select(F.col("doc_id").cast("long"), F.lower("text").alias("text"))
+    if trigrams is None:
+        found = F.array_distinct(F.regexp_extract_all("text", F.lit(r"(?=(\p{ASCII}{3}))"), 1))
+        postings = lowered.withColumn("trigram", F.explode(found))
+    else:
+        wanted = F.explode(F.lit(sorted(trigrams)).cast("array<string>"))
+        postings = lowered.withColumn("trigram", wanted).where(F.contains("text", "trigram"))
+    bits = F.expr(f"bit_or(shiftleft(1L, int(doc_id & {2**BLOCK_BITS - 1})))").alias("bits")
+    return postings.groupBy("trigram", F.shiftright("doc_id", BLOCK_BITS).alias("block")).agg(bits)
 
 
 def search(index: DataFrame, queries: Mapping[str, Query]) -> DataFrame:

@@ -147,7 +147,7 @@ def _suffix_risks(examples: DataFrame, blocked_share: float) -> DataFrame:
     risk = (F.sum("label") + PRIOR_URLS * blocked_share) / (F.count("*") + PRIOR_URLS)
     other_folds = F.array_remove(F.lit(list(range(FOLDS + 1))), F.col("fold"))
     return (
-        examples.select("label", "fold", F.posexplode(F.array(*_suffixes())).alias("kind", "suffix"))
+        examples.select("*", F.posexplode(F.array(*_suffixes())).alias("kind", "suffix"))
         .withColumn("fold", F.explode(other_folds))
         .groupBy("kind", "suffix", "fold")
         .agg(risk.alias("risk"))

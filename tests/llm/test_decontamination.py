@@ -54,7 +54,7 @@ def test_hits_equal_brute_force_with_one_broadcast_or_several(
 def test_spans_or_whole_documents_are_removed(spark, tmp_path):
     rows = numbered(['"Keep: What is, TWO? this. what is two', "what is three", None])
     folder = made_up.write_corpus(tmp_path, documents=rows, benchmark=[(1, "What is two?")])
-    docs, benchmark = (read_corpus_table(spark, folder, name) for name in ("documents", "benchmark"))
+    docs, benchmark = (read_corpus_table(spark, folder, one) for one in ("documents", "benchmark"))
     cut = decontamination.cut_contaminated(docs, benchmark)
     dropped = decontamination.drop_contaminated(docs, benchmark)
     assert cut.dtypes == dropped.dtypes == docs.dtypes

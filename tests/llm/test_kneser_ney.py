@@ -43,7 +43,8 @@ class ModelByHand:
 def test_perplexities_equal_the_textbook_model(docs_of, small_slabs, monkeypatch, order):
     monkeypatch.setattr(kneser_ney, "TEXT_BYTES_PER_TASK", 20_000)
     training = [text(seed, 150) for seed in range(100)]
-    rows = numbered([*training[:5], *(text(-n, 7 * n).title() for n in range(20))]) + odd_documents()
+    unseen = [text(-n, 7 * n).title() for n in range(20)]
+    rows = numbered(training[:5] + unseen) + odd_documents()
     model = ModelByHand(training, order)
     context = grams_of(training[0], order)[5][:-1]
     outcomes = [*model.counts[1], ("unseen",)]
@@ -51,7 +52,7 @@ def test_perplexities_equal_the_textbook_model(docs_of, small_slabs, monkeypatch
 
     fitted = kneser_ney.KneserNey.fit(docs_of(numbered(training)), order)
     found = by_id(fitted.perplexities(docs_of(rows)))
-    expected = {key: grams for key, one in texts_of(rows).items() if (grams := grams_of(one, order))}
+    expected = {key: grams_of(one, order) for key, one in texts_of(rows).items() if split(one)}
     assert found.keys() == expected.keys()
     for key, grams in expected.items():
         mean = sum(math.log(model.probability(gram)) for gram in grams) / len(grams)

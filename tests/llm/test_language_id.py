@@ -50,7 +50,8 @@ def test_held_out_texts_are_identified_without_their_labels(spark, tmp_path):
     folder = made_up.write_corpus(tmp_path, documents=rows + odd_documents())
     found = by_id(queries.predicted_languages(spark, folder))
     assert found.keys() == texts_of(rows + odd_documents()).keys()
-    assert all(row.held_out == is_held_out(key) and 0 <= row.score <= 1 for key, row in found.items())
+    for key, row in found.items():
+        assert row.held_out == is_held_out(key) and 0 <= row.score <= 1
     right = [found[key].lang_pred == lang for key, lang in truth.items() if is_held_out(key)]
     assert sum(right) >= 0.99 * len(right)
     unknown = {key: row[2:] for key, row in found.items() if row.lang_pred not in SYLLABLES}

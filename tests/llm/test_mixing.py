@@ -35,7 +35,8 @@ def uneven_rows() -> list[tuple]:
 def test_sources_reach_their_targets_and_reruns_agree(spark, tmp_path):
     rows = uneven_rows() + odd_documents()
     folder = made_up.write_corpus(tmp_path, documents=rows)
-    found, sizes, taken, largest = by_id(queries.source_mix(spark, folder)), Counter(), Counter(), {}
+    found = by_id(queries.source_mix(spark, folder))
+    sizes, taken, largest = Counter(), Counter(), {}
     for key, (_, text, _, source) in standing(rows).items():
         sizes[source] += (size := len(split(text or "")))
         taken[source] += found[key].taken

@@ -1,14 +1,16 @@
 import re
 
+import duckdb
 import pytest
 
 import corpus_pipeline
-from reeltally.llm import queries
+from reeltally.llm import plain_sql, queries
+from reeltally.llm.__main__ import main
 from reeltally.llm.corpus import read_corpus_table
 from reeltally.storage.scratch import materialize
 from tests.llm import made_up
 from tests.llm.made_up import by_id, odd_documents, text
-from tests.support import final_plan
+from tests.support import assert_same_rows, final_plan
 
 NATIVE = [queries.secret_spans, queries.quality_verdicts, queries.benchmark_contamination]
 OTHERS = [
@@ -68,4 +70,17 @@ def test_empty_tables_give_empty_results(spark, tmp_path, query):
 
 @pytest.mark.parametrize("query", NATIVE)
 def test_scans_and_rules_stay_in_the_jvm(spark, small_dir, query):
-    assert not re.search("Python|Pandas|Arrow|Cartesian|NestedLoop", final_plan(query(spark, small_dir)))
+    plan = final_plan(query(spark, small_dir))
+    assert not re.search("Python|Pandas|Arrow|Cartesian|NestedLoop", plan)
+
+
+@pytest.mark.parametrize("name", ["jaccard_components", "benchmark_contamination"])
+def test_a_query_run_from_the_command_line_matches_its_statement(spark, medium_dir, tmp_path, name):
+    main([name, "--data", medium_dir, "--out", str(tmp_path / name)])
+    found = spark.read.parquet(str(tmp_path / name))
+    with duckdb.connect() as database:
+        for table in ("documents", "benchmark"):
+            database.execute(f"CREATE VIEW {table} AS FROM '{medium_dir}/{table}.parquet'")
+        expected = database.sql(getattr(plain_sql, name.upper()))
+        assert found.columns == list(expected.columns)
+        assert_same_rows(found.collect(), expected.fetchall())

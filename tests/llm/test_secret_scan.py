@@ -16,11 +16,15 @@ from tests.llm import made_up
 from tests.llm.made_up import by_id, numbered, odd_documents, texts_of
 
 ASSIGN = r"""(?ia)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([\w+/.=-]+)"""
-BY_HAND = [("assign", ASSIGN, 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "[0-9a-f]+", 0, 24)]
+BY_HAND = [
+    ("assign", ASSIGN, 2, 6),
+    ("access", "AKIA[A-Z0-9]+", 0, 20),
+    ("hex", "[0-9a-f]+", 0, 24),
+]
 PIECES = [
     *("password", "PassWd", "secret", "token", "api_key", "APIKEY", "toKen", "paſſword", "İ"),
-    *(":", "=", " = ", "'", '":"', " ", "\n", "😀", "é", "abcde", "abcdef", "AKIA", "AKIA" + "Q" * 15),
-    *("X7" * 8, "0f" * 6, "a" * 23, "ghp_" + "x" * 36, "ftp://user:pass@host"),
+    *(":", "=", " = ", "'", '":"', " ", "\n", "😀", "é", "abcde", "abcdef", "AKIA"),
+    *("AKIA" + "Q" * 15, "X7" * 8, "0f" * 6, "a" * 23, "ghp_" + "x" * 36, "ftp://user:pass@host"),
 ]
 
 
@@ -58,9 +62,10 @@ def test_spans_equal_a_plain_scan(spark, tmp_path):
         assert found[key] == (key, *counts, sha256(",".join(base).encode()).hexdigest(), every)
 
 
-def test_the_index_selects_exactly_the_texts_that_satisfy_a_query(docs_of):
+@pytest.mark.parametrize("is_complete", [False, True])
+def test_the_index_selects_exactly_the_texts_that_satisfy_a_query(docs_of, is_complete):
     rows, asked = jumbled_rows(), {rule.kind: trigram_query(rule.pattern) for rule in RULES[:2]}
-    trigrams = asked["assign"].trigrams() | asked["access"].trigrams()
+    trigrams = None if is_complete else asked["assign"].trigrams() | asked["access"].trigrams()
     found = search(build_index(documents(docs_of(rows)), trigrams), asked).collect()
     assert {(key, kind) for key, kinds in found for kind in kinds} == {
         (key, kind)

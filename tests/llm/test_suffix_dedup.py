@@ -42,7 +42,8 @@ def test_the_report_equals_brute_force(spark, tmp_path):
     for key, row in found.items():
         assert (row.n_repeated_words, row.n_removed_words) == (len(repeated[key]), len(later[key]))
         assert [n for span in row.removed_spans for n in range(*span)] == sorted(later[key])
-        assert split(row.text) == [w for n, w in enumerate(split(texts[key])) if n not in later[key]]
+        remaining = [word for n, word in enumerate(split(texts[key])) if n not in later[key]]
+        assert split(row.text) == remaining
         assert later[key] or row.text == texts[key]
 
 

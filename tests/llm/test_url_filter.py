@@ -49,7 +49,8 @@ def test_trees_tell_held_out_spam_from_articles(spark):
     rng, rows = random.Random(7), []
     for number in range(1200):
         name, topic = made_up.prose(number, 2)
-        article = f"https://{name}.{rng.choice(['test', 'example'])}/{topic}/{rng.randrange(99)}.html"
+        ending = rng.choice(["test", "example"])
+        article = f"https://{name}.{ending}/{topic}/{rng.randrange(99)}.html"
         spam = rng.choice(
             [
                 f"http://{name}-{topic}-deals.test/{topic}",
