@@ -6,6 +6,8 @@ columns that they were given. Odd rows are treated as `reeltally.llm.corpus` des
 without words leave in the first stage.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,10 @@ from reeltally.llm.jaccard_join import duplicate_classes
 from reeltally.llm.kneser_ney import classify_quality
 from reeltally.llm.mixing import mix_documents
 from reeltally.llm.secret_scan import redact_secrets
-from reeltally.storage.scratch import materialize
+from reeltally.session import build_session
+from reeltally.storage.files import join
+from reeltally.storage.parquet import store
+from reeltally.storage.scratch import scratch_folder, scratch_scope
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -41,7 +46,7 @@ def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Return a row per use of a document in the mix; sorting by `offset` gives the training order."""
+    """Return a row per use of a document in the mix; `offset` gives the training order."""
     return mix_documents(docs)
 
 
@@ -55,8 +60,26 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to `documents`, storing each one's output as Parquet in the shared folder."""
+    """Apply all stages to `documents`.
+
+    Each stage's output is stored as Parquet in the shared folder, and its working tables are freed.
+    """
     docs = read_corpus_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        output = join(scratch_folder(spark, name), "documents")
+        with scratch_scope(spark):
+            docs = store(stage(spark, docs, sf_dir), output)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline on the data folder that the command line names."""
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("--data", required=True, help="folder of Parquet tables")
+    parser.add_argument("--out", required=True, help="new folder for the mix")
+    options = parser.parse_args()
+    run(build_session("corpus-pipeline"), options.data).write.parquet(options.out)
+
+
+if __name__ == "__main__":
+    main()
