@@ -34,24 +34,38 @@ BUCKETS_PER_PARTITION = 4
 # A shingle in this many sets of one slab is counted beforehand and then spread over all buckets.
 MIN_HOT_SETS = 4
 MAX_HOT_SHINGLES = 50_000
+# The rivals that a posting meets in the first pass, and the factor from one pass to the next.
+FIRST_RIVALS = 16
+RIVAL_GROWTH = 16
+
+_POSTING = ["shingle", "group", "size", "rest"]
 
 
 def duplicate_classes(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
     """Per document its `n_shingles` and its `component_id`, the lowest id that links reach.
 
     Two documents link if their Jaccard similarity is at least `threshold`. A large class of near
-    copies is not paired off: its members are first tried against a few central ones, and the join
-    then skips the pairs that are already connected.
+    copies is not paired off, since pairs that are already connected are skipped: sets are first
+    tried against a few central ones, and a crowded shingle is joined in passes of growing reach,
+    the last of which covers every pair that is still open.
     """
     ratio = _ratio(threshold)
     members, sets = _shingle_sets(docs, width, ratio)
     postings = _group_postings(sets, ratio)
-    first = materialize(_verified(_star_pairs(sets, postings), sets, ratio), "first-links")
-    cells = materialize(_with_component(sets.select("doc_id", "group"), "doc_id", first), "cells")
-    further = _verified(_candidate_pairs(cells, postings, ratio), sets, ratio)
-    links = first.union(materialize(further, "further-links"))
-    return _with_component(members, "representative", links).select(
-        "doc_id", F.col("size").alias("n_shingles"), F.col("component").alias("component_id")
+    stars = _verified(_star_pairs(sets, postings), sets, ratio)
+    cells, reach = _merged(_single_cells(sets), stars.select("one", "other")), FIRST_RIVALS
+    while not (contested := _contested(cells, postings)).isEmpty():
+        links = _verified(_candidate_pairs(cells, contested, ratio, reach), sets, ratio)
+        cells = _merged(cells, links.select("component", "other_component"))
+        unfinished = contested.where(F.col("rivals") > reach)
+        if unfinished.isEmpty():
+            break
+        postings, reach = unfinished.select(*_POSTING).distinct(), reach * RIVAL_GROWTH
+    components = cells.select(F.col("doc_id").alias("representative"), "component")
+    return members.join(components, "representative", "left").select(
+        "doc_id",
+        F.col("size").alias("n_shingles"),
+        F.coalesce("component", "representative").alias("component_id"),
     )
 
 
@@ -64,9 +78,10 @@ def similar_pairs(
     """
     ratio = _ratio(threshold)
     members, sets = _shingle_sets(docs, width, ratio)
-    cells = sets.select("doc_id", "group", F.col("doc_id").alias("component"))
-    pairs = _candidate_pairs(cells, _group_postings(sets, ratio), ratio)
-    return _verified(pairs, sets, ratio), members.select("doc_id", "representative")
+    cells = _single_cells(sets)
+    pairs = _candidate_pairs(cells, _contested(cells, _group_postings(sets, ratio)), ratio)
+    links = _verified(pairs, sets, ratio).select(*_in_order("one", "other"), "similarity")
+    return links, members.select("doc_id", "representative")
 
 
 def _ratio(threshold: float) -> Fraction:
@@ -179,25 +194,49 @@ def _star_pairs(sets: DataFrame, postings: DataFrame) -> DataFrame:
     return to_centers.union(to_leaders).toDF("one", "other").where("one != other").distinct()
 
 
-def _candidate_pairs(cells: DataFrame, postings: DataFrame, ratio: Fraction) -> DataFrame:
-    """All pairs of sets in different components of `cells` whose groups pass the filters.
+def _single_cells(sets: DataFrame) -> DataFrame:
+    return sets.select("doc_id", "group", F.col("doc_id").alias("component"))
+
+
+def _merged(cells: DataFrame, links: DataFrame) -> DataFrame:
+    """`cells`, each set's `group` and `component`, after some pairs of components are united."""
+    edges = materialize(links.select(*_in_order(*links.columns)).distinct(), "links")
+    if edges.isEmpty():
+        return cells
+    united = cells.join(connected_components(edges).toDF("component", "united"), "component", "left")
+    component = F.coalesce("united", "component").alias("component")
+    return lookup(united.select("doc_id", "group", component), "cells")
+
+
+def _contested(cells: DataFrame, postings: DataFrame) -> DataFrame:
+    """The postings, by `component`, of the shingles that several components have in a prefix.
 
-    The largest component of a shingle is never joined with itself: its postings meet only those of
-    the other components.
+    `is_main` marks a shingle's largest component, and `rivals` counts the postings of the others.
     """
-    postings = postings.join(cells.select("group", "component").distinct(), "group")
-    postings = postings.select("shingle", "group", "component", "size", "rest")
-    main = (
+    postings = postings.select(*_POSTING).join(cells.select("group", "component").distinct(), "group")
+    largest = F.max(F.struct("count", "component"))["component"]
+    shared = (
         postings.groupBy("shingle", "component")
         .count()
         .groupBy("shingle")
-        .agg(F.max(F.struct("count", "component"))["component"].alias("main"), F.count("*"))
-        .where(F.col("count(1)") > 1)
+        .agg(largest.alias("main"), (F.sum("count") - F.max("count")).alias("rivals"))
+        .where(F.col("rivals") > 0)
     )
-    is_main = (F.col("component") == F.col("main")).alias("is_main")
-    contested = postings.join(splittable(main), "shingle").select(*postings.columns, is_main)
-    contested = materialize(contested, "contested")
+    contested = postings.join(splittable(shared), "shingle")
+    return materialize(contested.withColumn("is_main", F.expr("component = main")), "contested")
 
+
+def _candidate_pairs(
+    cells: DataFrame, contested: DataFrame, ratio: Fraction, reach: int | None = None
+) -> DataFrame:
+    """The pairs of sets in different components whose groups pass the filters.
+
+    A shingle's main component is never joined with itself. One with more rivals than `reach` is
+    dealt into random lots, and only the pairs within a lot are returned.
+    """
+    lots = F.ceil(F.col("rivals") / reach) if reach else F.lit(1)
+    lot = F.pmod(F.xxhash64("shingle", "group", "component", lots), lots)
+    contested = contested.withColumn("lot", lot)
     # Linked sets overlap in this share of the sum of their sizes.
     overlap = ratio / (1 + ratio)
     smaller = contested.where(_reaches(F.col("rest"), 2 * F.col("size"), overlap)).alias("a")
@@ -205,7 +244,7 @@ def _candidate_pairs(cells: DataFrame, postings: DataFrame, ratio: Fraction) ->
     larger = contested.withColumn("is_main", F.explode(meets)).alias("b")
     a_size, b_size = F.col("a.size"), F.col("b.size")
     group_pairs = (
-        smaller.join(larger, ["shingle", "is_main"])
+        smaller.join(larger, ["shingle", "lot", "is_main"])
         .where(F.col("a.component") != F.col("b.component"))
         .where(F.struct("a.size", "a.component") < F.struct("b.size", "b.component"))
         .where(_reaches(a_size, b_size, ratio))
@@ -219,7 +258,7 @@ def _candidate_pairs(cells: DataFrame, postings: DataFrame, ratio: Fraction) ->
     return (
         group_pairs.join(cells, ["group", "component"])
         .join(partners, ["other_group", "other_component"])
-        .select(F.col("doc_id").alias("one"), "other")
+        .select(F.col("doc_id").alias("one"), "other", "component", "other_component")
     )
 
 
@@ -233,15 +272,9 @@ def _verified(pairs: DataFrame, sets: DataFrame, ratio: Fraction) -> DataFrame:
         pairs.join(side("other"), "other")
         .join(side("one"), "one")
         .where(_reaches(common, F.col("one_size") + F.col("other_size"), ratio / (1 + ratio)))
-        .select(
-            F.least("one", "other").alias("low"),
-            F.greatest("one", "other").alias("high"),
-            (common / union).alias("similarity"),
-        )
+        .select(*pairs.columns, (common / union).alias("similarity"))
     )
 
 
-def _with_component(rows: DataFrame, node: str, links: DataFrame) -> DataFrame:
-    components = connected_components(links.select("low", "high").distinct())
-    joined = rows.join(components.withColumnRenamed("node", node), node, "left")
-    return joined.withColumn("component", F.coalesce("component", node))
+def _in_order(one: str, other: str) -> list[Column]:
+    return [F.least(one, other).alias("low"), F.greatest(one, other).alias("high")]

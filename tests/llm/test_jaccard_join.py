@@ -45,7 +45,7 @@ def edited(words: list[str], rng: random.Random, edits: int) -> str:
 
 
 def tangled_corpus() -> list[tuple]:
-    """Families on both sides of the thresholds, a chain, boilerplate, and exact borderline cases."""
+    """Families on both sides of the thresholds, a chain, boilerplate, and borderline cases."""
     rng, texts = random.Random(1), []
     for family in range(14):
         base = prose(family, rng.choice([12, 40, 90, 200]))
@@ -103,6 +103,17 @@ def test_a_large_class_of_near_copies_is_not_paired_off(docs_of, monkeypatch):
     assert sum(verified) < 10 * 600
 
 
+def test_a_crowd_right_at_the_threshold_is_exact_over_several_passes(docs_of, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "FIRST_RIVALS", 1)
+    rng, base = random.Random(3), prose("crowd", 150)
+    rows = numbered(edited(base, rng, rng.choice([2, 2, 3])) for _ in range(150))
+    sets = {key: shingles_of(text, 4) for key, text in texts_of(rows).items()}
+    expected = components_by_hand(sets, links_by_hand(sets, Fraction(85, 100)))
+    assert 10 < len(set(expected.values())) < 140
+    classes = jaccard_join.duplicate_classes(docs_of(rows), width=4, threshold=0.85)
+    assert dict(classes.drop("n_shingles").collect()) == expected
+
+
 def test_a_threshold_outside_its_range_is_refused(docs_of):
     with pytest.raises(ValueError, match="threshold"):
         jaccard_join.duplicate_classes(docs_of([]), threshold=0)
