@@ -98,4 +98,6 @@ def _spread(rows: DataFrame) -> DataFrame:
     """Deal a few small files over all cores; their scan alone would keep most of them idle."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
     size = Files(rows.sparkSession).input_size(rows, max_files=cores - 1)
-    return rows.repartition(cores, "doc_id") if size and size < cores * MIN_BYTES_PER_CORE else rows
+    if not size or size >= cores * MIN_BYTES_PER_CORE:
+        return rows
+    return rows.repartition(cores, "doc_id").sortWithinPartitions("doc_id")

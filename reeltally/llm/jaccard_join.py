@@ -19,6 +19,7 @@ import math
 from fractions import Fraction
 from functools import partial
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -33,12 +34,13 @@ SHINGLES_PER_BUCKET = 500_000
 BUCKETS_PER_PARTITION = 4
 # A shingle in this many sets of one slab is counted beforehand and then spread over all buckets.
 MIN_HOT_SETS = 4
-MAX_HOT_SHINGLES = 50_000
+MAX_HOT_SHINGLES = 1_000_000
 # The rivals that a posting meets in the first pass, and the factor from one pass to the next.
 FIRST_RIVALS = 16
 RIVAL_GROWTH = 16
 
 _POSTING = ["shingle", "group", "size", "rest"]
+_OCCURRENCE_SCHEMA = "doc_id long, sets long, shingle long"
 
 
 def duplicate_classes(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
@@ -141,15 +143,16 @@ def _members(docs: DataFrame, width: int, slices: int) -> DataFrame:
     return materialize(members, "members")
 
 
-def _hot_shingles(docs: DataFrame, width: int) -> dict[int, int]:
+def _hot_shingles(docs: DataFrame, width: int) -> pd.Series:
     """The commonest shingles with a lower bound of their counts. Only speed depends on these."""
     frequent = partial(shingles.locally_frequent, width=width, min_sets=MIN_HOT_SETS)
     totals = docs.mapInArrow(frequent, "shingle long, sets long").groupBy("shingle").sum("sets")
-    return dict(totals.orderBy(F.desc("sum(sets)"), "shingle").take(MAX_HOT_SHINGLES))
+    top = totals.orderBy(F.desc("sum(sets)"), "shingle").limit(MAX_HOT_SHINGLES).toArrow()
+    return pd.Series(top["sum(sets)"].to_numpy(), top["shingle"].to_numpy())
 
 
 def _shared_shingles(
-    docs: DataFrame, sizes: DataFrame, width: int, slices: int, hot: dict[int, int]
+    docs: DataFrame, sizes: DataFrame, width: int, slices: int, hot: pd.Series
 ) -> DataFrame:
     """A row per `doc_id` and `shingle` that others have too, with the number of `sets` in all."""
     total = sizes.groupBy().sum().first()[0] or 0
@@ -159,9 +162,7 @@ def _shared_shingles(
     return (
         docs.mapInArrow(deal, "bucket long, shingles array<long>, owners array<long>")
         .groupBy("bucket")
-        .applyInArrow(
-            lambda rows: shingles.shared_in_bucket(rows, hot), "doc_id long, sets long, shingle long"
-        )
+        .applyInArrow(lambda rows: shingles.shared_in_bucket(rows, hot), _OCCURRENCE_SCHEMA)
     )
 
 
@@ -203,7 +204,8 @@ def _merged(cells: DataFrame, links: DataFrame) -> DataFrame:
     edges = materialize(links.select(*_in_order(*links.columns)).distinct(), "links")
     if edges.isEmpty():
         return cells
-    united = cells.join(connected_components(edges).toDF("component", "united"), "component", "left")
+    lowest = connected_components(edges).toDF("component", "united")
+    united = cells.join(lowest, "component", "left")
     component = F.coalesce("united", "component").alias("component")
     return lookup(united.select("doc_id", "group", component), "cells")
 
@@ -213,7 +215,8 @@ def _contested(cells: DataFrame, postings: DataFrame) -> DataFrame:
 
     `is_main` marks a shingle's largest component, and `rivals` counts the postings of the others.
     """
-    postings = postings.select(*_POSTING).join(cells.select("group", "component").distinct(), "group")
+    components = cells.select("group", "component").distinct()
+    postings = postings.select(*_POSTING).join(components, "group")
     largest = F.max(F.struct("count", "component"))["component"]
     shared = (
         postings.groupBy("shingle", "component")

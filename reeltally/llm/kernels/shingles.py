@@ -66,13 +66,14 @@ def locally_frequent(batches: Batches, width: int, min_sets: int) -> Batches:
         yield pa.record_batch({"shingle": shingles[often].view(np.int64), "sets": sets[often]})
 
 
-def deal_shingles(batches: Batches, width: int, slices: int, buckets: int, hot: dict) -> Batches:
+def deal_shingles(
+    batches: Batches, width: int, slices: int, buckets: int, hot: pd.Series
+) -> Batches:
     """Per slab and bucket, one row of shingles and their owners. `hot` ones go to any bucket."""
-    hot_shingles = pd.Index(list(hot), dtype=np.int64)
     for slab in text_slabs(batches, size=2):
         shingles, sizes = shingle_sets(slab["text"], width, slices)
         owners = np.repeat(slab["doc_id"].to_numpy(), sizes)
-        is_hot = hot_shingles.get_indexer(shingles.view(np.int64)) >= 0
+        is_hot = hot.index.get_indexer(shingles.view(np.int64)) >= 0
         keys = shingles.copy()
         keys[is_hot] = mix(owners[is_hot].view(np.uint64))
         bucket = (keys % np.uint64(buckets)).astype(np.min_scalar_type(buckets))
@@ -88,13 +89,13 @@ def deal_shingles(batches: Batches, width: int, slices: int, buckets: int, hot:
         )
 
 
-def shared_in_bucket(rows: pa.Table, hot: dict) -> pa.Table:
+def shared_in_bucket(rows: pa.Table, hot: pd.Series) -> pa.Table:
     """The occurrences of those shingles of a bucket that several sets have, with their number."""
     shingles = pc.list_flatten(rows["shingles"]).to_numpy()
     codes, distinct = pd.factorize(shingles)
     sets = np.bincount(codes)
-    place = pd.Index(list(hot), dtype=np.int64).get_indexer(distinct)
-    sets[place >= 0] = np.fromiter(hot.values(), np.int64)[place[place >= 0]]
+    place = hot.index.get_indexer(distinct)
+    sets[place >= 0] = hot.to_numpy()[place[place >= 0]]
     shared = np.flatnonzero(sets[codes] > 1)
     owners = pc.list_flatten(rows["owners"]).to_numpy()
     return pa.table(
