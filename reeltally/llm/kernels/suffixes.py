@@ -17,6 +17,7 @@ from reeltally.kernels.arrays import offsets, ranges, run_starts, slabs
 from reeltally.llm.kernels.words import Words, gram_hashes, mix, split_words, text_slabs
 
 Batches = Iterator[pa.RecordBatch]
+ABSENT, UNIQUE, FIRST, LATER = range(4)
 
 
 class Shape(NamedTuple):
@@ -42,6 +43,15 @@ class Anchors(NamedTuple):
     far: np.ndarray
 
 
+class _Sides(NamedTuple):
+    """The words on both sides of some seeds, each side with its number of words."""
+
+    after: np.ndarray
+    ahead: np.ndarray
+    before: np.ndarray
+    behind: np.ndarray
+
+
 def find_anchors(words: Words, shape: Shape) -> Anchors:
     """The anchors of all windows of some texts."""
     seeds = gram_hashes(words.hashes, shape.seed_length)
@@ -62,30 +72,32 @@ def find_anchors(words: Words, shape: Shape) -> Anchors:
 
 
 def list_seeds(batches: Batches, shape: Shape) -> Batches:
-    """The `seed` hash and `position` of every anchor."""
+    """The `seed` hash of every anchor, and its `number` within its text."""
     for slab in text_slabs(batches):
         anchors = find_anchors(split_words(slab["text"], lower=False), shape)
+        per_text = np.bincount(anchors.text)
         yield pa.record_batch(
             {
                 "seed": anchors.seed,
                 "doc_id": slab["doc_id"].to_numpy()[anchors.text],
-                "position": anchors.position.astype(np.int32),
+                "number": ranges(np.zeros_like(per_text), per_text).astype(np.int32),
             }
         )
 
 
 def list_suffixes(batches: Batches, shape: Shape) -> Batches:
-    """The anchors at each text's `positions`, with the words `after` and `before` their seeds.
+    """The `wanted` anchors of each text, with the words `after` and `before` their seeds.
 
     Words are 4-byte hashes, in the order of their distance from the seed.
     """
-    for doc_ids, words, anchors in _chosen_anchors(batches, shape):
-        short = words.hashes.astype(np.uint32)
-        ahead = shape.slack - anchors.near
+    for slab in text_slabs(batches):
+        words = split_words(slab["text"], lower=False)
+        anchors = _chosen(find_anchors(words, shape), slab["wanted"])
+        short, ahead = words.hashes.astype(np.uint32), shape.slack - anchors.near
         yield pa.record_batch(
             {
                 "seed": anchors.seed,
-                "doc_id": doc_ids,
+                "doc_id": slab["doc_id"].to_numpy()[anchors.text],
                 "position": anchors.position.astype(np.int32),
                 "after": _to_bytes(short[ranges(anchors.place + shape.seed_length, ahead)], ahead),
                 "before": _to_bytes(short[-ranges(1 - anchors.place, anchors.far)], anchors.far),
@@ -93,71 +105,91 @@ def list_suffixes(batches: Batches, shape: Shape) -> Batches:
         )
 
 
-def list_windows(batches: Batches, shape: Shape) -> Batches:
-    """The hash and `start` of every window of the anchors at each text's `positions`."""
-    for doc_ids, words, anchors in _chosen_anchors(batches, shape):
-        served = anchors.far - anchors.near + 1
-        hashes = gram_hashes(words.hashes, shape.length).view(np.int64)
-        yield pa.record_batch(
-            {
-                "window": hashes[ranges(anchors.place - anchors.far, served)],
-                "doc_id": np.repeat(doc_ids, served),
-                "start": ranges(anchors.position - anchors.far, served).astype(np.int32),
-            }
-        )
+def match_neighbors(batches: Batches, shape: Shape) -> Batches:
+    """From suffixes sorted by `bucket` and `after`, the spans that recur within their bucket.
 
+    A bucket that is only a piece of its `seed` also reports, as a `window` hash, the first copy of
+    each of its windows, which may have a match in another piece.
+    """
+    for slab in slabs(batches, "bucket"):
+        column = {name: slab[name].to_numpy() for name in ("bucket", "seed", "doc_id", "position")}
+        after, before = (_to_matrix(slab[side], shape.slack) for side in ("after", "before"))
+        sides = _Sides(*after, *before)
+        states = _window_states(column, sides, shape.slack)
+
+        firsts = run_starts(states.ravel())
+        lengths, kinds = np.diff(firsts, append=states.size), states.ravel()[firsts]
+        found = kinds >= FIRST
+        row, left = np.divmod(firsts[found], states.shape[1])
+        yield _spans(column, row, left, lengths[found], kinds[found] == LATER, None, shape)
+
+        pieces = np.flatnonzero(column["bucket"] != column["seed"])
+        row, left = np.nonzero(np.isin(states[pieces], [UNIQUE, FIRST]))
+        lefts, rights = (_prefix_hashes(side[pieces]) for side in (sides.before, sides.after))
+        seeds = column["seed"][pieces[row]].view(np.uint64)
+        windows = mix(mix(seeds + lefts[row, left]) + rights[row, shape.slack - left])
+        yield _spans(column, pieces[row], left, 1, np.zeros(len(row), bool), windows, shape)
 
-def match_neighbors(batches: Batches, shape: Shape) -> Batches:
-    """From suffixes sorted by `seed` and `after`, the spans that occur elsewhere too.
+
+def _window_states(column: dict[str, np.ndarray], sides: _Sides, slack: int) -> np.ndarray:
+    """The state of the window at each suffix and left extension; a last column stays `ABSENT`.
 
     Neighbors are compared once. Suffixes that agree in some words to the right then form a run, and
     those of a run that also agree in the rest of a window to the left have that window in common.
     """
-    for slab in slabs(batches, "seed"):
-        seeds, doc_ids, positions = (slab[n].to_numpy() for n in ("seed", "doc_id", "position"))
-        after, ahead = _to_matrix(slab["after"], shape.slack)
-        before, behind = _to_matrix(slab["before"], shape.slack)
-        common = np.logical_and.accumulate(after[1:] == after[:-1], axis=1).sum(axis=1)
-        common = np.minimum(common, np.minimum(ahead[1:], ahead[:-1]))
-        common = np.append(-1, np.where(seeds[1:] == seeds[:-1], common, -1))
-        earliest_first = np.lexsort((positions, doc_ids))
-
-        # Per suffix and left extension: 0 for a unique window, 1 for a first, 2 for a later copy.
-        state = np.zeros((len(seeds), shape.slack + 2), dtype=np.int8)
-        left_words = np.zeros(len(seeds), dtype=np.uint64)
-        for left in range(shape.slack + 1):
-            right = shape.slack - left
-            if left:
-                left_words = mix(left_words + before[:, left - 1] + np.uint64(1))
-            run = np.cumsum(common < right).view(np.uint64)
-            rows = earliest_first[((ahead >= right) & (behind >= left))[earliest_first]]
-            window, _ = pd.factorize(left_words[rows] + run[rows])
-            is_later = window <= np.maximum.accumulate(np.append(-1, window))[:-1]
-            state[rows, left] = (np.bincount(window)[window] > 1) + is_later.astype(np.int8)
-
-        firsts = run_starts(state.ravel())
-        lengths, kinds = np.diff(firsts, append=state.size), state.ravel()[firsts]
-        row, left = np.divmod(firsts[kinds > 0], state.shape[1])
-        last_start = positions[row] - left
-        yield pa.record_batch(
-            {
-                "doc_id": doc_ids[row],
-                "start": (last_start - lengths[kinds > 0] + 1).astype(np.int32),
-                "end": (last_start + shape.length).astype(np.int32),
-                "is_later": kinds[kinds > 0] == 2,
-            }
-        )
-
-
-def _chosen_anchors(batches: Batches, shape: Shape) -> Iterator[tuple[np.ndarray, Words, Anchors]]:
-    for slab in text_slabs(batches):
-        words = split_words(slab["text"], lower=False)
-        anchors, positions = find_anchors(words, shape), slab["positions"]
-        text_starts = np.repeat(offsets(words.counts), pc.list_value_length(positions).to_numpy())
-        wanted = np.zeros(len(words.hashes), dtype=bool)
-        wanted[text_starts + pc.list_flatten(positions).to_numpy()] = True
-        anchors = Anchors(*(field[wanted[anchors.place]] for field in anchors))
-        yield slab["doc_id"].to_numpy()[anchors.text], words, anchors
+    buckets, (after, ahead, before, behind) = column["bucket"], sides
+    common = np.logical_and.accumulate(after[1:] == after[:-1], axis=1).sum(axis=1)
+    common = np.minimum(common, np.minimum(ahead[1:], ahead[:-1]))
+    common = np.append(-1, np.where(buckets[1:] == buckets[:-1], common, -1))
+    earliest_first = np.lexsort((column["position"], column["doc_id"]))
+
+    states = np.full((len(buckets), slack + 2), ABSENT, dtype=np.int8)
+    for left, left_words in enumerate(_prefix_hashes(before).T):
+        run = np.cumsum(common < slack - left).view(np.uint64)
+        rows = earliest_first[((ahead >= slack - left) & (behind >= left))[earliest_first]]
+        window, _ = pd.factorize(left_words[rows] + run[rows])
+        is_later = window <= np.maximum.accumulate(np.append(-1, window))[:-1]
+        is_repeated = np.bincount(window)[window] > 1
+        states[rows, left] = np.select([is_later, is_repeated], [LATER, FIRST], UNIQUE)
+    return states
+
+
+def _spans(
+    column: dict[str, np.ndarray],
+    row: np.ndarray,
+    left: np.ndarray,
+    windows: np.ndarray | int,
+    is_later: np.ndarray,
+    hashes: np.ndarray | None,
+    shape: Shape,
+) -> pa.RecordBatch:
+    last_start = column["position"][row] - left
+    return pa.record_batch(
+        {
+            "doc_id": column["doc_id"][row],
+            "start": (last_start - windows + 1).astype(np.int32),
+            "end": (last_start + shape.length).astype(np.int32),
+            "is_later": is_later,
+            "window": pa.nulls(len(row), pa.int64()) if hashes is None else hashes.view(np.int64),
+        }
+    )
+
+
+def _prefix_hashes(words: np.ndarray) -> np.ndarray:
+    """Per row, a hash of its first 0, 1, 2, ... words."""
+    hashes = np.zeros((words.shape[1] + 1, len(words)), dtype=np.uint64)
+    for count, word in enumerate(words.T):
+        hashes[count + 1] = mix(hashes[count] + word + np.uint64(1))
+    return hashes.T
+
+
+def _chosen(anchors: Anchors, wanted: pa.Array) -> Anchors:
+    """The anchors whose numbers are set in their text's bitmap of 64 `bits` per `block`."""
+    block, bits = (field.to_numpy() for field in pc.list_flatten(wanted).flatten())
+    text = np.repeat(np.arange(len(wanted)), pc.list_value_length(wanted).to_numpy())
+    entry, bit = np.nonzero(np.unpackbits(bits.view(np.uint8), bitorder="little").reshape(-1, 64))
+    picked = (np.searchsorted(anchors.text, text) + 64 * block)[entry] + bit
+    return Anchors(*(field[picked] for field in anchors))
 
 
 def _to_bytes(values: np.ndarray, counts: np.ndarray) -> pa.Array:

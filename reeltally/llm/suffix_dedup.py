@@ -10,8 +10,8 @@ choose the same positions, no repeat of `min_words` or more is missed.
 3. Neighbors in that order are compared, and their matches are extended right and left. A longer
    passage is matched piece by piece at each of its minimisers, and the pieces are merged.
 
-A seed too frequent for one bucket is extended before the shuffle instead of after it: its windows
-are counted by their own hashes, which Spark adds up ahead of the shuffle.
+A frequent seed is salted into as many buckets as the root of its count. A bucket settles all but
+its first copy of each passage, and only those first copies are then compared across buckets.
 
 Words are split at ASCII white space and compared, with their case, by hashes. Repeats within a
 document count too. Odd documents are treated as in `corpus`.
@@ -19,18 +19,17 @@ document count too. Odd documents are treated as in `corpus`.
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reeltally.llm.corpus import WHITE_SPACE, documents, lookup, rewrite
 from reeltally.llm.kernels import suffixes
 from reeltally.llm.spans import cut_words, merge_spans
-from reeltally.operators.joins import splittable
 from reeltally.storage.scratch import materialize
 
 MAX_BUCKET_SUFFIXES = 1000
 SEED_SHARE = 0.6
-SPAN_SCHEMA = "doc_id long, start int, end int, is_later boolean"
+SPAN_SCHEMA = "doc_id long, start int, end int, is_later boolean, window long"
 
 
 def repeated_spans(docs: DataFrame, min_words: int = 50) -> DataFrame:
@@ -41,23 +40,33 @@ def repeated_spans(docs: DataFrame, min_words: int = 50) -> DataFrame:
     """
     docs, shape = documents(docs), suffixes.Shape(min_words, max(1, round(SEED_SHARE * min_words)))
     list_seeds = partial(suffixes.list_seeds, shape=shape)
-    seeds = materialize(docs.mapInArrow(list_seeds, "seed long, doc_id long, position int"), "seeds")
-    repeated = seeds.groupBy("seed").count().where(F.col("count") > 1)
-    repeated = repeated.select("seed", (F.col("count") > MAX_BUCKET_SUFFIXES).alias("is_hot"))
-    wanted = seeds.join(splittable(repeated), "seed").groupBy("doc_id", "is_hot")
-    wanted = lookup(wanted.agg(F.collect_list("position").alias("positions")), "anchors")
-
-    in_buckets = (
-        docs.join(wanted.where(~F.col("is_hot")), "doc_id")
+    seeds = materialize(docs.mapInArrow(list_seeds, "seed long, doc_id long, number int"), "seeds")
+    repeated = materialize(seeds.groupBy("seed").count().where(F.col("count") > 1), "repeated")
+    hot = lookup(repeated.where(F.col("count") > MAX_BUCKET_SUFFIXES), "hot-seeds")
+
+    salt = F.pmod(F.xxhash64("doc_id", "position"), F.ceil(F.sqrt("count")))
+    matches = materialize(
+        docs.join(_wanted_anchors(seeds.join(repeated, "seed", "left_semi")), "doc_id")
         .mapInArrow(
             partial(suffixes.list_suffixes, shape=shape),
             "seed long, doc_id long, position int, after binary, before binary",
         )
-        .repartition("seed")
-        .sortWithinPartitions("seed", "after")
-        .mapInArrow(partial(suffixes.match_neighbors, shape=shape), SPAN_SCHEMA)
+        .join(hot, "seed", "left")
+        .withColumn("bucket", F.nvl2("count", F.xxhash64("seed", salt), "seed"))
+        .drop("count")
+        .repartition("bucket")
+        .sortWithinPartitions("bucket", "after")
+        .mapInArrow(partial(suffixes.match_neighbors, shape=shape), SPAN_SCHEMA),
+        "matches",
+    )
+    copies = Window.partitionBy("window")
+    across_buckets = (
+        matches.where(F.isnotnull("window"))
+        .withColumn("is_later", F.row_number().over(copies.orderBy("doc_id", "start")) > 1)
+        .withColumn("copies", F.count("*").over(copies))
+        .where(F.col("copies") > 1)
     )
-    return in_buckets.union(_hot_spans(docs.join(wanted.where("is_hot"), "doc_id"), shape))
+    return matches.where(F.isnull("window")).union(across_buckets.drop("copies")).drop("window")
 
 
 def deduplicate(docs: DataFrame, min_words: int = 50) -> DataFrame:
@@ -91,19 +100,12 @@ def repeat_report(docs: DataFrame, min_words: int = 50) -> DataFrame:
     )
 
 
-def _hot_spans(anchored: DataFrame, shape: suffixes.Shape) -> DataFrame:
-    windows = anchored.mapInArrow(
-        partial(suffixes.list_windows, shape=shape), "window long, doc_id long, start int"
-    )
-    windows = materialize(windows, "hot-windows")
-    place = F.col("doc_id").cast("decimal(19,0)") * 2**31 + F.col("start")
-    firsts = windows.groupBy("window").agg(F.min(place).alias("first"), F.count("*").alias("copies"))
-    return windows.join(splittable(firsts.where(F.col("copies") > 1)), "window").select(
-        "doc_id",
-        "start",
-        (F.col("start") + shape.length).alias("end"),
-        (place > F.col("first")).alias("is_later"),
-    )
+def _wanted_anchors(anchors: DataFrame) -> DataFrame:
+    """Each document's anchor numbers as a bitmap, which is far smaller than its text."""
+    blocks = anchors.groupBy("doc_id", F.shiftright("number", 6).alias("block"))
+    blocks = blocks.agg(F.expr("bit_or(shiftleft(1L, number % 64))").alias("bits"))
+    wanted = blocks.groupBy("doc_id").agg(F.collect_list(F.struct("block", "bits")).alias("wanted"))
+    return lookup(wanted, "wanted-anchors")
 
 
 def _words_in(spans: Column) -> Column:
