@@ -1,4 +1,5 @@
 import os
+import sys
 
 import pytest
 
@@ -7,6 +8,14 @@ from reeltally.session import build_session, session_settings
 from tests import awkward
 from tests.support import write_files, write_tables
 
+# The tests are thousands of tiny jobs and files. These settings spare them the optimizing compiler,
+# checksum files, and the slow start of the `chmod` that Hadoop runs for each local file.
+QUICK_JVM = {
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m "
+    "-XX:+UseParallelGC" + " -Djdk.lang.Process.launchMechanism=VFORK" * (sys.platform == "linux"),
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -23,6 +32,7 @@ def spark(tmp_path_factory):
             "spark.python.sql.dataFrameDebugging.enabled": "false",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
+            **QUICK_JVM,
         },
     )
     session.sparkContext.setLogLevel("ERROR")
