@@ -6,23 +6,27 @@ frequency class and then the word within it (Goodman, "Classes for Fast Maximum
 """
 
 from collections.abc import Iterator
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 
-from reeltally.kernels.arrays import ranges
+from reeltally.kernels.arrays import offsets, ranges
 from reeltally.llm.kernels.words import mix, padded, runs, split_words, text_slabs
 
 TRAINING_BATCH = 2048
-SCORING_BATCH = 32768
+SCORING_BATCH = 8192
 # Weights are averaged as integers in this unit, so that the order of addition never matters.
 WEIGHT_UNIT = 2**16
 
+# Within this bound, sums of exponentials fit a 32-bit float.
+_MAX_LOGIT = 70
+
 
 class Layout(NamedTuple):
-    """What is fixed about a network. Id 0 stands for all rare words, and the last id for padding."""
+    """What is fixed about a network. Id 0 stands for all rare words, and the last for padding."""
 
     vocabulary: np.ndarray
     class_borders: np.ndarray
@@ -68,47 +72,65 @@ def log_probabilities(
     targets: np.ndarray,
     gradient: np.ndarray | None = None,
 ) -> np.ndarray:
-    """Each target's log-probability given its context. Their sum's slope is added to `gradient`."""
+    """Each target's log-probability in its context. Their sum's slope fills a zero `gradient`."""
     weights = layout.views(flat)
-    slopes = None if gradient is None else layout.views(gradient)
     sizes = np.diff(layout.class_borders)
     classes = np.repeat(np.arange(len(sizes), dtype=np.int16), sizes)[targets]
     order = np.argsort(classes, kind="stable")
     contexts, targets, classes = contexts[order], targets[order], classes[order]
 
     inputs = weights["embeddings"].take(contexts.ravel(), axis=0).reshape(len(targets), -1)
-    hidden = np.ones((layout.hidden_size + 1, len(targets)), np.float32)
-    np.tanh(weights["hidden"][:, :-1] @ inputs.T + weights["hidden"][:, -1:], out=hidden[:-1])
-    hidden_slope = np.zeros_like(hidden) if slopes else None
-
-    def softmax(name: str, rows: slice, examples: slice, right: np.ndarray) -> np.ndarray:
-        logits = weights[name][rows] @ hidden[:, examples]
-        logits -= logits.max(axis=0)
-        picked = (right, np.arange(len(right)))
-        chosen = logits[picked]
-        totals = np.exp(logits, out=logits).sum(axis=0)
-        if slopes:
-            errors = logits / -totals
-            errors[picked] += 1
-            slopes[name][rows] += errors @ hidden[:, examples].T
-            hidden_slope[:, examples] += weights[name][rows].T @ errors
-        return chosen - np.log(totals)
-
-    scores = softmax("classes", slice(None), slice(None), classes)
-    for first, last in runs(classes):
-        low, high = layout.class_borders[classes[first] : classes[first] + 2]
-        own = slice(first, last)
-        scores[own] += softmax("words", slice(low, high), own, targets[own] - low)
-
-    if slopes:
-        before_tanh = hidden_slope[:-1] * (1 - hidden[:-1] ** 2)
-        slopes["hidden"] += np.column_stack([before_tanh @ inputs, before_tanh.sum(axis=1)])
+    hidden = np.ones((len(targets), layout.hidden_size + 1), np.float32)
+    hidden[:, :-1] = np.tanh(inputs @ weights["hidden"][:, :-1].T + weights["hidden"][:, -1])
+
+    rows = [slice(*borders) for borders in pairwise(layout.class_borders.tolist())]
+    members = [(slice(first, last), rows[classes[first]]) for first, last in runs(classes)]
+    places = targets - layout.class_borders[classes]
+    levels = {
+        "classes": _Softmax(hidden, weights["classes"], [(slice(None), slice(None))], classes),
+        "words": _Softmax(hidden, weights["words"], members, places),
+    }
+    if gradient is not None:
+        slopes = layout.views(gradient)
+        hidden_slope = sum(level.backward(slopes[name]) for name, level in levels.items())
+        before_tanh = (hidden_slope * (1 - hidden * hidden))[:, :-1]
+        slopes["hidden"][:] = np.column_stack([before_tanh.T @ inputs, before_tanh.sum(axis=0)])
         cells = contexts.reshape(-1, 1) * layout.embedding_size + np.arange(layout.embedding_size)
-        input_slope = before_tanh.T @ weights["hidden"][:, :-1]
+        input_slope = before_tanh @ weights["hidden"][:, :-1]
         np.add.at(slopes["embeddings"].ravel(), cells.ravel(), input_slope.ravel())
-    unsorted = np.empty_like(scores)
-    unsorted[order] = scores
-    return unsorted
+    scores = np.empty(len(targets), np.float32)
+    scores[order] = sum(level.scores for level in levels.values())
+    return scores
+
+
+class _Softmax:
+    """A softmax for each block of examples over its rows of `weights`, all in one array."""
+
+    def __init__(self, hidden: np.ndarray, weights: np.ndarray, blocks: list, right: np.ndarray):
+        self.hidden, self.weights, self.blocks = hidden, weights, blocks
+        heights = np.array([len(hidden[own]) for own, _ in blocks])
+        widths = np.array([len(weights[rows]) for _, rows in blocks])
+        self.odds = np.empty(heights @ widths, np.float32)
+        pieces = np.split(self.odds, np.cumsum(heights * widths))
+        self.matrices = [piece.reshape(-1, width) for piece, width in zip(pieces, widths)]
+        for (own, rows), logits in zip(blocks, self.matrices):
+            np.dot(hidden[own], weights[rows].T, out=logits)
+        np.clip(self.odds, -_MAX_LOGIT, _MAX_LOGIT, out=self.odds)
+        starts = offsets(np.repeat(widths, heights))
+        self.picked = starts + right
+        chosen = self.odds[self.picked]
+        self.totals = np.add.reduceat(np.exp(self.odds, out=self.odds), starts)
+        self.scores = chosen - np.log(self.totals)
+
+    def backward(self, slopes: np.ndarray) -> np.ndarray:
+        """Fill in the `slopes` of the weights, and return those of the hidden values."""
+        self.odds[self.picked] -= self.totals
+        scale = -1 / self.totals[:, None]
+        scaled, hidden_slope = self.hidden * scale, np.empty_like(self.hidden)
+        for (own, rows), errors in zip(self.blocks, self.matrices):
+            np.dot(errors.T, scaled[own], out=slopes[rows])
+            np.dot(errors, self.weights[rows], out=hidden_slope[own])
+        return hidden_slope * scale
 
 
 def train(
@@ -124,7 +146,7 @@ def train(
     Returns the change of the weights times the number of examples, followed by that number.
     """
     index, flat, examples = pd.Index(layout.vocabulary), start.copy(), 0
-    squares = np.ones_like(flat)
+    squares, gradient, spare = np.ones_like(flat), np.empty_like(flat), np.empty_like(flat)
     for slab in text_slabs(batches):
         ids, positions, counts = _encode(slab["text"], index, layout.radius)
         text_seeds = mix(mix(slab["doc_id"].to_numpy().view(np.uint64)) + np.uint64(seed))
@@ -133,11 +155,11 @@ def train(
         masked = positions[masked[np.argsort(lots[masked])]]
         examples += len(masked)
         for contexts, targets in _examples(ids, masked, layout.radius, TRAINING_BATCH):
-            gradient = np.zeros_like(flat)
+            gradient.fill(0)
             log_probabilities(layout, flat, contexts, targets, gradient)
-            squares += gradient * gradient
-            gradient /= np.sqrt(squares)
-            flat += rate * gradient
+            squares += np.square(gradient, out=spare)
+            gradient /= np.sqrt(squares, out=spare)
+            flat += np.multiply(gradient, rate, out=spare)
     if not examples:
         return None
     return np.append(np.rint((flat - start) * WEIGHT_UNIT).astype(np.int64), 1) * examples
@@ -151,7 +173,7 @@ def score(
     for slab in text_slabs(batches):
         ids, positions, counts = _encode(slab["text"], index, layout.radius)
         pieces = _examples(ids, positions, layout.radius, SCORING_BATCH)
-        scores = np.concatenate([[], *(log_probabilities(layout, flat, *piece) for piece in pieces)])
+        scores = np.concatenate([[], *(log_probabilities(layout, flat, *one) for one in pieces)])
         scores -= np.log(max(rare_words, 1)) * (ids[positions] == 0)
         totals = np.bincount(np.repeat(np.arange(len(counts)), counts), scores, len(counts))
         yield pa.record_batch(
