@@ -13,6 +13,8 @@ Batches = Iterator[pa.RecordBatch]
 UNKNOWN, START, FIRST_WORD = 0, 1, 2
 # Log-probabilities are added as integers in this unit, so that their order never matters.
 NAT = 2**24
+# A bigram's bit in the model's filter is (first id * PAIR_FACTOR + second id) % FILTER_BITS.
+PAIR_FACTOR, FILTER_BITS = 10_368_889, 16_777_213
 
 
 def grams_of(texts: pa.Array, vocabulary: pd.Index, order: int) -> tuple[np.ndarray, np.ndarray]:
@@ -32,19 +34,31 @@ def list_grams(batches: Batches, vocabulary: np.ndarray, names: list[str]) -> Ba
         yield pa.record_batch(list(grams_of(slab["text"], index, len(names))[0]), names=names)
 
 
-def deal_grams(batches: Batches, vocabulary: np.ndarray, order: int, shards: int) -> Batches:
+def deal_grams(
+    batches: Batches,
+    vocabulary: np.ndarray,
+    unigrams: np.ndarray,
+    bigram_filter: np.ndarray,
+    order: int,
+    shards: int,
+) -> Batches:
     """Per slab and shard, a compressed block of the n-grams whose counts lie in that shard.
 
     That is the shard of the last word but one. After an unknown word no count applies, so those
-    n-grams, which are many, may go anywhere.
+    n-grams, which are many, may go anywhere. Words that the filter proves irrelevant are blanked:
+    those before an unseen bigram, and a last one after it, whose unigram factor is `settled` here.
     """
     index, codec = pd.Index(vocabulary), pa.Codec("zstd", 1)
+    may_occur, log_unigrams = np.unpackbits(bigram_filter).view(bool), _in_units(unigrams)
     for slab in text_slabs(batches, size=2):
         grams, counts = grams_of(slab["text"], index, order)
         owners = np.repeat(np.arange(len(counts), dtype=np.int32), counts)
-        is_known = grams[-2] != UNKNOWN
-        grams[:-2] *= is_known
-        shard = (np.where(is_known, grams[-2], owners) % shards).astype(np.min_scalar_type(shards))
+        is_seen = may_occur[(grams[:-1] * np.int64(PAIR_FACTOR) + grams[1:]) % FILTER_BITS]
+        grams[:-2] *= is_seen[:-1] | (grams[1:-1] == START)
+        settled = log_unigrams[grams[-1]] * ~is_seen[-1]
+        grams[-1] = np.where(is_seen[-1], grams[-1], START)
+        shard = np.where(grams[-2] != UNKNOWN, grams[-2], owners) % shards
+        shard = shard.astype(np.min_scalar_type(shards))
         by_shard = np.argsort(shard, kind="stable")
         for first, last in runs(shard[by_shard]):
             picked = by_shard[first:last]
@@ -57,6 +71,7 @@ def deal_grams(batches: Batches, vocabulary: np.ndarray, order: int, shards: int
                     "shard": [int(shard[picked[0]])],
                     "doc_ids": [slab["doc_id"].to_numpy()[owners[picked[firsts]]]],
                     "counts": [np.diff(firsts, append=len(picked)).astype(np.int32)],
+                    "settled": [np.add.reduceat(settled[picked], firsts)],
                     "planes": [packed],
                 }
             )
@@ -69,16 +84,18 @@ def score_shard(
     order, codec = max(discounts), pa.Codec("zstd")
     levels = [_Level(counts, length, order, discounts[length]) for length in range(2, order + 1)]
     scored = {name: [np.zeros(0, np.int64)] for name in ("doc_id", "words", "log_probability")}
-    for doc_ids, sizes, planes in zip(blocks["doc_ids"], blocks["counts"], blocks["planes"]):
+    columns = blocks.select(["doc_ids", "counts", "settled", "planes"]).columns
+    for doc_ids, sizes, settled, planes in zip(*columns):
         sizes = sizes.values.to_numpy().astype(np.int64)
         raw = [np.frombuffer(codec.decompress(p, sizes.sum()), np.uint8) for p in planes.as_py()]
         grams = np.stack(raw, axis=1).view(np.int32).T
-        probability = unigrams[grams[-1]]
+        probability = np.where(grams[-1] == START, 1.0, unigrams[grams[-1]])
         for level in levels:
             level.interpolate(grams, probability)
         scored["doc_id"].append(doc_ids.values.to_numpy())
         scored["words"].append(sizes)
-        scored["log_probability"].append(sums(np.rint(np.log(probability) * NAT).astype(int), sizes))
+        looked_up = sums(_in_units(probability), sizes)
+        scored["log_probability"].append(looked_up + settled.values.to_numpy())
     return pa.table({name: np.concatenate(parts) for name, parts in scored.items()})
 
 
@@ -103,6 +120,10 @@ class _Level:
         probability[known] = share + self.backoffs[context[known]] * probability[known]
 
 
+def _in_units(probabilities: np.ndarray) -> np.ndarray:
+    return np.rint(np.log(probabilities) * NAT).astype(np.int64)
+
+
 def _keys(grams: np.ndarray) -> np.ndarray:
     keys = grams[0].astype(np.uint64)
     for ids in grams[1:]:
