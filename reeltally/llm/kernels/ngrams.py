@@ -13,6 +13,7 @@ Batches = Iterator[pa.RecordBatch]
 UNKNOWN, START, FIRST_WORD = 0, 1, 2
 # Log-probabilities are added as integers in this unit, so that their order never matters.
 NAT = 2**24
+SCORE_COLUMNS = ["doc_id", "words", "known_grams", "log_probability"]
 # A bigram's bit in the model's filter is (first id * PAIR_FACTOR + second id) % FILTER_BITS.
 PAIR_FACTOR, FILTER_BITS = 10_368_889, 16_777_213
 
@@ -83,7 +84,7 @@ def score_shard(
     """Join blocks of n-grams with their shard's counts, and add up log-probabilities per text."""
     order, codec = max(discounts), pa.Codec("zstd")
     levels = [_Level(counts, length, order, discounts[length]) for length in range(2, order + 1)]
-    scored = {name: [np.zeros(0, np.int64)] for name in ("doc_id", "words", "log_probability")}
+    scored = {name: [np.zeros(0, np.int64)] for name in SCORE_COLUMNS}
     columns = blocks.select(["doc_ids", "counts", "settled", "planes"]).columns
     for doc_ids, sizes, settled, planes in zip(*columns):
         sizes = sizes.values.to_numpy().astype(np.int64)
@@ -91,9 +92,10 @@ def score_shard(
         grams = np.stack(raw, axis=1).view(np.int32).T
         probability = np.where(grams[-1] == START, 1.0, unigrams[grams[-1]])
         for level in levels:
-            level.interpolate(grams, probability)
+            is_known = level.interpolate(grams, probability)
         scored["doc_id"].append(doc_ids.values.to_numpy())
         scored["words"].append(sizes)
+        scored["known_grams"].append(sums(is_known, sizes))
         looked_up = sums(_in_units(probability), sizes)
         scored["log_probability"].append(looked_up + settled.values.to_numpy())
     return pa.table({name: np.concatenate(parts) for name, parts in scored.items()})
@@ -113,11 +115,13 @@ class _Level:
         self.backoffs = np.bincount(context, discount) / totals
         self.shares = np.append((seen - discount) / totals[context], 0.0)
 
-    def interpolate(self, grams: np.ndarray, probability: np.ndarray) -> None:
+    def interpolate(self, grams: np.ndarray, probability: np.ndarray) -> np.ndarray:
+        """Raise each `probability` from the order below to this one; tell which n-grams occur."""
         context = self.contexts.get_indexer(_keys(grams[-self.length : -1]))
         known = np.flatnonzero(context >= 0)
         share = self.shares[self.grams.get_indexer(_keys(grams[-self.length :, known]))]
         probability[known] = share + self.backoffs[context[known]] * probability[known]
+        return np.bincount(known[share > 0], minlength=len(probability))
 
 
 def _in_units(probabilities: np.ndarray) -> np.ndarray:

@@ -56,7 +56,8 @@ def test_perplexities_equal_the_textbook_model(docs_of, small_slabs, monkeypatch
     assert found.keys() == expected.keys()
     for key, grams in expected.items():
         mean = sum(math.log(model.probability(gram)) for gram in grams) / len(grams)
-        assert found[key][1:] == (len(grams), pytest.approx(math.exp(-mean), rel=1e-6))
+        known = sum(gram in model.counts[order] for gram in grams) / len(grams)
+        assert found[key][1:] == (len(grams), pytest.approx(math.exp(-mean), rel=1e-6), known)
 
 
 def test_junk_goes_and_clean_text_stays_in_every_language(spark, tmp_path):
@@ -77,6 +78,15 @@ def test_junk_goes_and_clean_text_stays_in_every_language(spark, tmp_path):
     assert {found[key][1:] for key in (9000, 9001, 9002)} == {(0, None, None, False)}
 
 
+def test_a_flood_of_copies_does_not_set_the_limit(docs_of):
+    # The junk is made up for the test.
+    junk = text("junk", 150).replace(" ", "## ")
+    flood = [f"{text(0, 150)} {n}" for n in range(900)] + [junk] * 300
+    docs = docs_of(numbered([text(seed, 150) for seed in range(200)] + flood))
+    found = by_id(kneser_ney.classify_quality(docs, docs.where("doc_id < 100")))
+    assert [found[key].kept for key in range(1400)] == [True] * 1100 + [False] * 300
+
+
 def test_without_trusted_text_all_documents_with_words_stay(docs_of):
     docs = docs_of(numbered([text(1, 80), "!!! ###", ""]))
     found = by_id(kneser_ney.classify_quality(docs, docs.limit(0)))
