@@ -2,12 +2,14 @@
 
 Unigrams and bigrams are hashed into buckets, and one multinomial over the buckets is estimated
 from all trusted documents and one from the whole corpus; see Xie et al., "Data Selection for
-Language Models via Importance Resampling" (2023). The corpus is scanned twice, and only bucket
-counts are shuffled. Odd documents are treated as in `corpus`.
+Language Models via Importance Resampling" (2023). The corpus is scanned twice, and no text is
+shuffled. Odd documents are treated as in `corpus`.
 """
 
 import json
 import math
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -38,21 +40,16 @@ def judge_quality(
     docs = documents(docs)
     weights = _bucket_weights(docs, trusted, buckets)
     table = F.from_json(F.lit(json.dumps(weights)), "array<double>")
-
-    def weight_at(_token: Column, position: Column) -> Column:
-        unigram, bigram = _buckets_at(position, buckets)
-        return table[unigram] + table[bigram]
-
-    total = F.aggregate(F.transform("tokens", weight_at), F.lit(0.0), lambda a, b: a + b)
+    measured = with_text_measures(docs)
+    weight = F.when(F.isnotnull("token"), sum(table[bucket] for bucket in _buckets(buckets)) / 2)
     n_words = F.col("n_words")
     failed = (n_words < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * n_words)
     return (
-        with_text_measures(docs)
-        .withColumn("tokens", words("text", TOKEN))
+        _token_rows(measured)
+        .groupBy(*measured.drop("text").columns)
+        .agg(F.zeroifnull(F.avg(weight)).alias("log_ratio"))
         .withColumn("base_failed", failed)
-        .withColumn("log_ratio", total / F.greatest(2 * F.size("tokens"), F.lit(1)))
         .withColumn("kept", ~F.col("base_failed") & (F.col("log_ratio") >= min_log_ratio))
-        .drop("text", "tokens")
     )
 
 
@@ -81,18 +78,15 @@ def with_text_measures(docs: DataFrame) -> DataFrame:
 
 
 def _repeated_starts(windows: Column) -> Column:
-    """The starts of those sorted windows that equal a neighbor."""
-
-    def same(one: Column, other: Column) -> Column:
-        equal = one["w0"].eqNullSafe(other["w0"])
-        for i in range(1, REPEAT_WIDTH):
-            equal = one[f"w{i}"].eqNullSafe(other[f"w{i}"]) & equal
-        return equal
+    """The starts of those sorted windows that equal a neighbor, in order and perhaps twice."""
 
-    def has_twin(window: Column, place: Column) -> Column:
-        return same(window, F.get(windows, place - 1)) | same(window, F.get(windows, place + 1))
+    def place_if_repeat(window: Column, place: Column) -> Column:
+        equal = [window[f"w{i}"] == F.get(windows, place - 1)[f"w{i}"] for i in range(REPEAT_WIDTH)]
+        return F.when(reduce(and_, reversed(equal)), place)
 
-    return F.sort_array(F.filter(windows, has_twin)["start"])
+    repeats = F.array_compact(F.transform(windows, place_if_repeat))
+    twins = F.transform(repeats, lambda n: F.array(windows[n - 1]["start"], windows[n]["start"]))
+    return F.sort_array(F.flatten(twins))
 
 
 def _covered_words(starts: Column) -> Column:
@@ -106,23 +100,27 @@ def _covered_words(starts: Column) -> Column:
     return F.aggregate(starts, state(F.lit(0), F.lit(-REPEAT_WIDTH)), add)["covered"]
 
 
-def _buckets_at(position: Column, buckets: int) -> list[Column]:
-    """The buckets of the unigram and the bigram at a position; the last bigram ends the text."""
-    token = F.get("tokens", position)
-    following = F.coalesce(F.get("tokens", position + 1), F.lit(""))
-    return [F.pmod(F.hash(*gram), F.lit(buckets)) for gram in ([token], [token, following])]
+def _token_rows(docs: DataFrame) -> DataFrame:
+    """A row per `token`, or one with a null for a text without any."""
+    tokenized = docs.withColumn("tokens", words("text", TOKEN)).drop("text")
+    return tokenized.select("*", F.posexplode_outer("tokens").alias("position", "token"))
+
+
+def _buckets(buckets: int) -> list[Column]:
+    """The buckets of a token's unigram and bigram; the last bigram ends the text."""
+    following = F.get("tokens", F.col("position") + 1)
+    grams = (["token"], ["token", F.coalesce(following, F.lit(""))])
+    return [F.pmod(F.hash(*gram), F.lit(buckets)) for gram in grams]
 
 
 def _bucket_weights(docs: DataFrame, trusted: DataFrame, buckets: int) -> list[float]:
     """Each bucket's log ratio. The trusted side is smoothed toward the corpus."""
     marks = lookup(trusted.select("doc_id", F.lit(True).alias("trusted")).distinct(), "trusted")
     counts = (
-        docs.join(marks, "doc_id", "left")
-        .select("trusted", words("text", TOKEN).alias("tokens"))
-        .select("*", F.posexplode_outer("tokens").alias("position", "token"))
-        .where(F.col("position").isNotNull())
-        .select("trusted", F.explode(F.array(*_buckets_at(F.col("position"), buckets))))
-        .groupBy("col")
+        _token_rows(docs.join(marks, "doc_id", "left"))
+        .where(F.isnotnull("token"))
+        .select("trusted", F.explode(F.array(*_buckets(buckets))).alias("bucket"))
+        .groupBy("bucket")
         .agg(F.count("*").alias("raw"), F.count("trusted").alias("target"))
         .collect()
     )
