@@ -18,13 +18,21 @@ SCORE_COLUMNS = ["doc_id", "words", "known_grams", "log_probability"]
 PAIR_FACTOR, FILTER_BITS = 10_368_889, 16_777_213
 
 
-def grams_of(texts: pa.Array, vocabulary: pd.Index, order: int) -> tuple[np.ndarray, np.ndarray]:
-    """A column per word that holds the `order` ids up to it, and the number of words per text."""
+def grams_of(
+    texts: pa.Array, vocabulary: pd.Index, order: int, max_run: int | None = None
+) -> tuple[np.ndarray, np.ndarray]:
+    """A column per word that holds the `order` ids up to it, and the number of words per text.
+
+    A word is unknown where it follows `max_run` copies of itself.
+    """
     words = split_words(texts)
     places = vocabulary.get_indexer(words.hashes.view(np.int64))
     ids = np.where(places < 0, UNKNOWN, places + FIRST_WORD).astype(np.int32)
     spread, starts = padded(ids, words.counts, order - 1, START)
     positions = ranges(starts, words.counts)
+    if max_run:
+        before = (spread.take(positions - back, mode="clip") for back in range(1, max_run + 1))
+        spread[positions[np.logical_and.reduce([ids == other for other in before])]] = UNKNOWN
     return np.stack([spread[positions - back] for back in reversed(range(order))]), words.counts
 
 
@@ -42,6 +50,7 @@ def deal_grams(
     bigram_filter: np.ndarray,
     order: int,
     shards: int,
+    max_run: int | None,
 ) -> Batches:
     """Per slab and shard, a compressed block of the n-grams whose counts lie in that shard.
 
@@ -52,7 +61,7 @@ def deal_grams(
     index, codec = pd.Index(vocabulary), pa.Codec("zstd", 1)
     may_occur, log_unigrams = np.unpackbits(bigram_filter).view(bool), _in_units(unigrams)
     for slab in text_slabs(batches, size=2):
-        grams, counts = grams_of(slab["text"], index, order)
+        grams, counts = grams_of(slab["text"], index, order, max_run)
         owners = np.repeat(np.arange(len(counts), dtype=np.int32), counts)
         is_seen = may_occur[(grams[:-1] * np.int64(PAIR_FACTOR) + grams[1:]) % FILTER_BITS]
         grams[:-2] *= is_seen[:-1] | (grams[1:-1] == START)

@@ -78,6 +78,17 @@ def test_junk_goes_and_clean_text_stays_in_every_language(spark, tmp_path):
     assert {found[key][1:] for key in (9000, 9001, 9002)} == {(0, None, None, False)}
 
 
+def test_a_stuttering_text_scores_as_if_its_repeats_were_unknown(docs_of):
+    # Deliberately corrupted for the test.
+    words = list(dict.fromkeys(made_up.prose("stutter", 30)))
+    stutter = " ".join(" ".join([word] * 12) for word in words)
+    unknown = " ".join(" ".join([word] * 2 + ["unseen"] * 10) for word in words)
+    docs = docs_of(numbered([text(seed, 150) for seed in range(200)] + [stutter, unknown]))
+    found = by_id(kneser_ney.classify_quality(docs, docs.where("doc_id < 100")))
+    assert found[200].perplexity == pytest.approx(found[201].perplexity)
+    assert [found[key].kept for key in range(202)] == [True] * 200 + [False] * 2
+
+
 def test_a_flood_of_copies_does_not_set_the_limit(docs_of):
     # The junk is made up for the test.
     junk = text("junk", 150).replace(" ", "## ")
