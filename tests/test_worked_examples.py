@@ -285,3 +285,14 @@ def test_iterated_scores_follow_their_recurrences(check):
         score = (10 * fan + 2 * critic) / (2 * fan + critic)
     ratings = likes(1, [1, 2]) + [vote(1, 3, 2)]
     check(learning.trust_weighted_scores, [(1, 3, 4.0, score)], ratings=ratings)
+
+
+def test_a_remake_follows_the_latest_earlier_release_that_has_votes(check):
+    releases = [(year, "Harbor") for year in (1950.0, 1970.0, 1990.0, 1990.0, 2010.0)]
+    others = [(1960.0, None), (1980.0, None), (2000.0, "harbor"), (nan, "Harbor")]
+    check(
+        reports.remake_comparison,
+        [("Harbor", 1990, 2.5, 2, 1950, 5.0, 1), ("Harbor", 2010, 1.0, 1, 1990, 2.5, 2)],
+        titles=[(movie, *title) for movie, title in enumerate(releases + others)],
+        ratings=[vote(movie, 1, stars) for movie, stars in enumerate([5, None, 2, 3, 1, *[4] * 4])],
+    )
