@@ -17,7 +17,8 @@ from reeltally.kernels.arrays import offsets, ranges
 from reeltally.llm.kernels.words import mix, padded, runs, split_words, text_slabs
 
 TRAINING_BATCH = 2048
-SCORING_BATCH = 8192
+# Few enough for all values of a batch to stay in the processor's cache.
+SCORING_BATCH = 1000
 # Weights are averaged as integers in this unit, so that the order of addition never matters.
 WEIGHT_UNIT = 2**16
 
@@ -44,6 +45,11 @@ class Layout(NamedTuple):
             "words": (ids, self.hidden_size + 1),
         }
 
+    def classes_of(self, ids: np.ndarray) -> np.ndarray:
+        """The frequency class of each id."""
+        sizes = np.diff(self.class_borders)
+        return np.repeat(np.arange(len(sizes), dtype=np.int16), sizes).take(ids)
+
     def views(self, flat: np.ndarray) -> dict[str, np.ndarray]:
         """The matrices within one flat vector."""
         shapes = self.shapes()
@@ -74,14 +80,12 @@ def log_probabilities(
 ) -> np.ndarray:
     """Each target's log-probability in its context. Their sum's slope fills a zero `gradient`."""
     weights = layout.views(flat)
-    sizes = np.diff(layout.class_borders)
-    classes = np.repeat(np.arange(len(sizes), dtype=np.int16), sizes)[targets]
+    classes = layout.classes_of(targets)
     order = np.argsort(classes, kind="stable")
     contexts, targets, classes = contexts[order], targets[order], classes[order]
 
-    inputs = weights["embeddings"].take(contexts.ravel(), axis=0).reshape(len(targets), -1)
-    hidden = np.ones((len(targets), layout.hidden_size + 1), np.float32)
-    hidden[:, :-1] = np.tanh(inputs @ weights["hidden"][:, :-1].T + weights["hidden"][:, -1])
+    inputs, columns = _hidden_layer(weights, contexts)
+    hidden = columns.T.copy()
 
     rows = [slice(*borders) for borders in pairwise(layout.class_borders.tolist())]
     members = [(slice(first, last), rows[classes[first]]) for first, last in runs(classes)]
@@ -111,8 +115,8 @@ class _Softmax:
         heights = np.array([len(hidden[own]) for own, _ in blocks])
         widths = np.array([len(weights[rows]) for _, rows in blocks])
         self.odds = np.empty(heights @ widths, np.float32)
-        pieces = np.split(self.odds, np.cumsum(heights * widths))
-        self.matrices = [piece.reshape(-1, width) for piece, width in zip(pieces, widths)]
+        pieces = zip(pairwise([0, *np.cumsum(heights * widths).tolist()]), widths.tolist())
+        self.matrices = [self.odds[low:high].reshape(-1, width) for (low, high), width in pieces]
         for (own, rows), logits in zip(blocks, self.matrices):
             np.dot(hidden[own], weights[rows].T, out=logits)
         np.clip(self.odds, -_MAX_LOGIT, _MAX_LOGIT, out=self.odds)
@@ -172,8 +176,7 @@ def score(
     index = pd.Index(layout.vocabulary)
     for slab in text_slabs(batches):
         ids, positions, counts = _encode(slab["text"], index, layout.radius)
-        pieces = _examples(ids, positions, layout.radius, SCORING_BATCH)
-        scores = np.concatenate([[], *(log_probabilities(layout, flat, *one) for one in pieces)])
+        scores = _score_by_class(layout, flat, ids, positions)
         scores -= np.log(max(rare_words, 1)) * (ids[positions] == 0)
         totals = np.bincount(np.repeat(np.arange(len(counts)), counts), scores, len(counts))
         yield pa.record_batch(
@@ -181,6 +184,40 @@ def score(
         )
 
 
+def _score_by_class(
+    layout: Layout, flat: np.ndarray, ids: np.ndarray, positions: np.ndarray
+) -> np.ndarray:
+    """`log_probabilities` for many words. Those of one class share a product for both levels."""
+    weights, classes = layout.views(flat), layout.classes_of(ids[positions])
+    order, scores = np.argsort(classes, kind="stable"), np.empty(len(positions))
+    n_classes = len(weights["classes"])
+    for first, last in runs(classes[order]):
+        members, own, parts = order[first:last], classes[order[first]], []
+        low, high = layout.class_borders[own : own + 2]
+        outputs = np.concatenate([weights["classes"], weights["words"][low:high]])
+        may_overflow = np.abs(outputs).sum(axis=1).max() > _MAX_LOGIT
+        for contexts, targets in _examples(ids, positions[members], layout.radius, SCORING_BATCH):
+            logits = outputs @ _hidden_layer(weights, contexts)[1]
+            if may_overflow:
+                np.clip(logits, -_MAX_LOGIT, _MAX_LOGIT, out=logits)
+            chosen = logits[own] + logits[targets + (n_classes - low), np.arange(len(targets))]
+            odds = np.exp(logits, out=logits)
+            parts.append(chosen - np.log(odds[:n_classes].sum(0)) - np.log(odds[n_classes:].sum(0)))
+        scores[members] = np.concatenate(parts)
+    return scores
+
+
+def _hidden_layer(weights: dict[str, np.ndarray], contexts: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Per context a row of inputs, and a column of hidden values that ends in a 1."""
+    inputs = weights["embeddings"].take(contexts.ravel(), axis=0).reshape(len(contexts), -1)
+    hidden = np.empty((len(weights["hidden"]) + 1, len(contexts)), np.float32)
+    values = np.matmul(weights["hidden"][:, :-1], inputs.T, out=hidden[:-1])
+    values += weights["hidden"][:, -1:]
+    np.tanh(values, out=values)
+    hidden[-1] = 1
+    return inputs, hidden
+
+
 def _encode(texts: pa.Array, vocabulary: pd.Index, radius: int) -> tuple[np.ndarray, ...]:
     words = split_words(texts)
     ids = vocabulary.get_indexer(words.hashes.view(np.int64)).astype(np.int32) + 1
@@ -192,4 +229,4 @@ def _examples(ids: np.ndarray, positions: np.ndarray, radius: int, size: int) ->
     around = np.delete(np.arange(-radius, radius + 1), radius)
     if len(positions):
         for piece in np.array_split(positions, -(-len(positions) // size)):
-            yield ids[piece[:, None] + around], ids[piece]
+            yield ids.take(around[:, None] + piece).T, ids.take(piece)

@@ -51,6 +51,21 @@ def test_the_network_is_normalised_and_its_gradient_is_right():
     assert gradient == pytest.approx(slopes, abs=1e-3)
 
 
+@pytest.mark.parametrize("spread", [0.3, 60])
+def test_scoring_by_class_equals_the_training_pass(monkeypatch, spread):
+    monkeypatch.setattr(network, "SCORING_BATCH", 7)
+    rng, names = np.random.default_rng(1), ["rare", *"abcdef"]
+    vocabulary = split_words(pa.array(names[1:])).hashes.view(np.int64)
+    layout = network.Layout(vocabulary, np.array([0, 1, 3, 7]), 1, 3, 4)
+    flat = network.initial_weights(layout, np.ones(7), 0)
+    flat += rng.normal(0, spread, len(flat)).astype(np.float32)
+    ids = np.array([7, *rng.integers(0, 7, 100), 7])
+    batch = pa.record_batch({"doc_id": [1], "text": [" ".join(names[n] for n in ids[1:-1])]})
+    (scored,) = network.score(iter([batch]), layout, flat, rare_words=1)
+    expected = network.log_probabilities(layout, flat, np.c_[ids[:-2], ids[2:]], ids[1:-1])
+    assert scored["log_likelihood"].to_pylist() == [pytest.approx(expected.sum(), rel=1e-4)]
+
+
 def test_held_out_text_scores_far_better_than_its_shuffled_words(docs_of, small_slabs):
     training = docs_of(numbered(" ".join(chained(seed)) for seed in range(1200)))
     model = MaskedModel.fit(training, vocabulary_size=37)
