@@ -10,11 +10,13 @@ Every operator reads its input through `documents`, and so follows the same rule
 """
 
 from collections.abc import Callable
+from functools import wraps
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reeltally.session import session_settings
 from reeltally.sources.tables import table_path
 from reeltally.storage.files import Files, literal
 from reeltally.storage.scratch import materialize_lookup
@@ -23,6 +25,7 @@ WHITE_SPACE = r"\x20\x09-\x0D"
 WORD = f"[^{WHITE_SPACE}]+"
 MAX_LOOKUP_BYTES = 8 * 2**20
 MIN_BYTES_PER_CORE = 4 * 2**20
+MAX_BATCH_BYTES = 8 * 2**20
 
 _DECIDING_COLUMNS = ("text", "url", "lang", "source")
 
@@ -84,6 +87,18 @@ def rewrite(docs: DataFrame, edits: DataFrame, edit: Callable[[Column], Column])
     return joined.select(row.alias("row")).select("row.*")
 
 
+def in_small_batches(job: Callable) -> Callable:
+    """Bound the text that Python workers get at once in the passes that `job(docs, ...)` stores."""
+
+    @wraps(job)
+    def bounded(docs: DataFrame, *arguments, **options):
+        settings = {"spark.sql.execution.arrow.maxBytesPerBatch": str(MAX_BATCH_BYTES)}
+        with session_settings(docs.sparkSession, settings):
+            return job(docs, *arguments, **options)
+
+    return bounded
+
+
 def words(text: Column | str, pattern: str = WORD) -> Column:
     """All matches of `pattern` in a text."""
     return F.regexp_extract_all(text, F.lit(pattern), 0)

@@ -23,7 +23,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reeltally.llm.corpus import documents, lookup
+from reeltally.llm.corpus import documents, in_small_batches, lookup
 from reeltally.llm.kernels import shingles
 from reeltally.operators.components import connected_components
 from reeltally.operators.joins import splittable
@@ -96,6 +96,7 @@ def _reaches(part: Column, whole: Column, ratio: Fraction) -> Column:
     return part.cast("long") * ratio.denominator >= whole * ratio.numerator
 
 
+@in_small_batches
 def _shingle_sets(docs: DataFrame, width: int, ratio: Fraction) -> tuple[DataFrame, DataFrame]:
     """All documents with their `representative`, and those representatives that may have a link.
 
