@@ -150,7 +150,8 @@ def train(
     Returns the change of the weights times the number of examples, followed by that number.
     """
     index, flat, examples = pd.Index(layout.vocabulary), start.copy(), 0
-    squares, gradient, spare = np.ones_like(flat), np.empty_like(flat), np.empty_like(flat)
+    # Not `ones_like`: an unpickled array's copy of its type keeps `add.at` off its fast path.
+    squares, gradient, spare = np.ones((3, len(flat)), np.float32)
     for slab in text_slabs(batches):
         ids, positions, counts = _encode(slab["text"], index, layout.radius)
         text_seeds = mix(mix(slab["doc_id"].to_numpy().view(np.uint64)) + np.uint64(seed))
