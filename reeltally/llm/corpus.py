@@ -16,8 +16,9 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reeltally.session import session_settings
+from reeltally.session import session_settings, shuffle_partitions
 from reeltally.sources.tables import table_path
+from reeltally.storage.buckets import read_buckets, write_buckets
 from reeltally.storage.files import Files, literal
 from reeltally.storage.scratch import materialize_lookup
 
@@ -65,6 +66,17 @@ def lookup(rows: DataFrame, label: str) -> DataFrame:
     return materialize_lookup(rows, label, MAX_LOOKUP_BYTES)
 
 
+def store_by_id(docs: DataFrame, path: str) -> DataFrame:
+    """Store documents in buckets of `doc_id` and return the stored rows.
+
+    Joins with ids or spans of any size then shuffle only those, and leave the texts in place.
+    """
+    spark = docs.sparkSession
+    uri, buckets = Files(spark).qualified(path), shuffle_partitions(spark)
+    write_buckets(docs, uri, ["doc_id"], buckets)
+    return read_buckets(spark, docs.schema, uri, ["doc_id"], buckets)
+
+
 def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The documents whose `doc_id` is not in `unwanted`, with all their columns."""
     ids = lookup(unwanted.select("doc_id"), "unwanted")
@@ -79,12 +91,15 @@ def rewrite(docs: DataFrame, edits: DataFrame, edit: Callable[[Column], Column])
     packed = one_per_id(docs).select("doc_id", F.struct("*").alias("row"))
     marked = lookup(edits.withColumn("edited", F.lit(True)), "edits")
     joined = packed.join(marked, "doc_id", "left")
-    joined = joined.select("row", F.when(F.col("edited"), edit(F.col("row.text"))).alias("new"))
+    new = F.when(F.col("edited"), edit(F.col("row.text")))
+    joined = joined.select("doc_id", "row", new.alias("new"))
     row = F.col("row").withField("text", F.coalesce("new", "row.text"))
     if "n_chars" in docs.columns:
         length = F.length("new").cast(docs.schema["n_chars"].dataType)
         row = row.withField("n_chars", F.coalesce(length, "row.n_chars"))
-    return joined.select(row.alias("row")).select("row.*")
+    # The id is taken from the join, so that Spark still knows the rows to be partitioned by it.
+    columns = {name: F.col("row")[name].alias(name) for name in docs.columns} | {"doc_id": "doc_id"}
+    return joined.select("doc_id", row.alias("row")).select(*columns.values())
 
 
 def in_small_batches(job: Callable) -> Callable:

@@ -2,11 +2,13 @@ import re
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
-from reeltally.llm import plain_sql, queries
+from reeltally.llm import corpus, plain_sql, queries
 from reeltally.llm.__main__ import main
 from reeltally.llm.corpus import read_corpus_table
+from reeltally.session import session_settings
 from reeltally.storage.scratch import materialize
 from tests.llm import made_up
 from tests.llm.made_up import by_id, odd_documents, text
@@ -58,6 +60,20 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
     assert len({use.offset for use in mix}) == len({(use.doc_id, use.epoch) for use in mix}) > 300
 
 
+@pytest.mark.parametrize("stage", [corpus_pipeline.decontaminate, corpus_pipeline.redact])
+def test_bucketed_texts_stay_in_place_for_verdicts_of_any_size(spark, tmp_path, monkeypatch, stage):
+    monkeypatch.setattr(corpus, "MAX_LOOKUP_BYTES", 0)
+    # The credential is made up for the test.
+    rows = made_up.numbered([text(n, 30) for n in range(80)] + ["password=made-up-value"])
+    folder = made_up.write_corpus(tmp_path, documents=rows, benchmark=[(1, text(3, 30))])
+    plain = read_corpus_table(spark, folder, "documents")
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        result = stage(spark, corpus.store_by_id(plain, str(tmp_path / "buckets")), folder)
+        plan = final_plan(result.groupBy("doc_id").agg(F.max("text")))
+    assert "Bucketed: true" in plan and plan.count("Exchange ") == 1
+    assert by_id(result) == by_id(stage(spark, plain, folder)) != by_id(plain)
+
+
 def test_an_empty_corpus_gives_an_empty_mix(spark, tmp_path):
     mix = corpus_pipeline.run(spark, made_up.write_corpus(tmp_path))
     assert mix.collect() == [] and {"doc_id", "text", "epoch", "offset"} <= set(mix.columns)
