@@ -11,7 +11,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reeltally.llm.corpus import read_corpus_table, trusted_ids, without
+from reeltally.llm.corpus import read_corpus_table, store_by_id, trusted_ids, without
 from reeltally.llm.decontamination import drop_contaminated
 from reeltally.llm.jaccard_join import duplicate_classes
 from reeltally.llm.kneser_ney import classify_quality
@@ -19,7 +19,6 @@ from reeltally.llm.mixing import mix_documents
 from reeltally.llm.secret_scan import redact_secrets
 from reeltally.session import build_session
 from reeltally.storage.files import join
-from reeltally.storage.parquet import store
 from reeltally.storage.scratch import scratch_folder, scratch_scope
 
 
@@ -63,12 +62,13 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to `documents`.
 
     Each stage's output is stored as Parquet in the shared folder, and its working tables are freed.
+    The output is bucketed by id, so the stages after the first shuffle no text to meet a verdict.
     """
     docs = read_corpus_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         output = join(scratch_folder(spark, name), "documents")
         with scratch_scope(spark):
-            docs = store(stage(spark, docs, sf_dir), output)
+            docs = store_by_id(stage(spark, docs, sf_dir), output)
     return docs
 
 
