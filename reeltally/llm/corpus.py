@@ -19,12 +19,15 @@ from pyspark.sql import functions as F
 from reeltally.session import session_settings, shuffle_partitions
 from reeltally.sources.tables import table_path
 from reeltally.storage.buckets import read_buckets, write_buckets
-from reeltally.storage.files import Files, literal
-from reeltally.storage.scratch import materialize_lookup
+from reeltally.storage.files import Files, join, literal
+from reeltally.storage.parquet import store
+from reeltally.storage.scratch import materialize_lookup, scratch_folder
 
 WHITE_SPACE = r"\x20\x09-\x0D"
 WORD = f"[^{WHITE_SPACE}]+"
+# Stored sizes of a table that is broadcast, and of the share of one that a task hashes.
 MAX_LOOKUP_BYTES = 8 * 2**20
+MAX_HASHED_BYTES = 8 * 2**20
 MIN_BYTES_PER_CORE = 4 * 2**20
 MAX_BATCH_BYTES = 8 * 2**20
 
@@ -62,10 +65,28 @@ def one_per_id(rows: DataFrame, key: str = "doc_id") -> DataFrame:
 
 
 def lookup(rows: DataFrame, label: str) -> DataFrame:
-    """Store facts for a join with the texts, which stay in place if the facts prove small."""
+    """Store rows for later joins, marked for broadcast if they prove small."""
     return materialize_lookup(rows, label, MAX_LOOKUP_BYTES)
 
 
+def join_by_id(docs: DataFrame, facts: DataFrame, how: str, reused: bool = False) -> DataFrame:
+    """Join texts with a few rows of `facts` per `doc_id`, as cheaply as their stored size allows.
+
+    Small facts are broadcast. Larger ones are hashed as long as each task's share is small, which
+    spares the texts a sort and its spill. Beyond a broadcast, a result that is `reused` is stored
+    in buckets, so that neither a further pass nor a further join by id shuffles the texts again.
+    """
+    spark = docs.sparkSession
+    folder = scratch_folder(spark, "by-id")
+    facts = store(facts, join(folder, "facts"))
+    size = Files(spark).size(folder)
+    if size <= MAX_LOOKUP_BYTES:
+        return docs.join(F.broadcast(facts), "doc_id", how)
+    strategy = "shuffle_hash" if size <= MAX_HASHED_BYTES * shuffle_partitions(spark) else "merge"
+    joined = docs.join(facts.hint(strategy), "doc_id", how)
+    return store_by_id(joined, join(folder, "texts")) if reused else joined
+
+
 def store_by_id(docs: DataFrame, path: str) -> DataFrame:
     """Store documents in buckets of `doc_id` and return the stored rows.
 
@@ -79,8 +100,8 @@ def store_by_id(docs: DataFrame, path: str) -> DataFrame:
 
 def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The documents whose `doc_id` is not in `unwanted`, with all their columns."""
-    ids = lookup(unwanted.select("doc_id"), "unwanted")
-    return one_per_id(docs).join(ids, "doc_id", "left_anti").to(docs.schema.toNullable())
+    kept = join_by_id(one_per_id(docs), unwanted.select("doc_id"), "left_anti")
+    return kept.to(docs.schema.toNullable())
 
 
 def rewrite(docs: DataFrame, edits: DataFrame, edit: Callable[[Column], Column]) -> DataFrame:
@@ -89,8 +110,7 @@ def rewrite(docs: DataFrame, edits: DataFrame, edit: Callable[[Column], Column])
     `edit` may use the columns of `edits`. A column `n_chars` follows the new text.
     """
     packed = one_per_id(docs).select("doc_id", F.struct("*").alias("row"))
-    marked = lookup(edits.withColumn("edited", F.lit(True)), "edits")
-    joined = packed.join(marked, "doc_id", "left")
+    joined = join_by_id(packed, edits.withColumn("edited", F.lit(True)), "left")
     new = F.when(F.col("edited"), edit(F.col("row.text")))
     joined = joined.select("doc_id", "row", new.alias("new"))
     row = F.col("row").withField("text", F.coalesce("new", "row.text"))

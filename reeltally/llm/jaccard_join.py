@@ -23,7 +23,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reeltally.llm.corpus import documents, in_small_batches, lookup
+from reeltally.llm.corpus import documents, in_small_batches, join_by_id, lookup
 from reeltally.llm.kernels import shingles
 from reeltally.operators.components import connected_components
 from reeltally.operators.joins import splittable
@@ -107,8 +107,8 @@ def _shingle_sets(docs: DataFrame, width: int, ratio: Fraction) -> tuple[DataFra
     slices = min(shingles.SLICES, math.ceil(shingles.SLICES * (1.1 - ratio)))
     members = _members(docs, width, slices)
     is_distinct = (F.col("doc_id") == F.col("representative")) & (F.col("size") > 0)
-    others = lookup(members.where(~is_distinct).select("doc_id"), "copies")
-    docs, distinct = docs.join(others, "doc_id", "left_anti"), members.where(is_distinct)
+    distinct, others = members.where(is_distinct), members.where(~is_distinct)
+    docs = join_by_id(docs, others.select("doc_id"), "left_anti", reused=True)
     hot = _hot_shingles(docs, width)
 
     in_slice = _shared_shingles(docs, distinct.select("sliced"), width, slices, hot)
@@ -117,7 +117,7 @@ def _shingle_sets(docs: DataFrame, width: int, ratio: Fraction) -> tuple[DataFra
     hopeful = hopeful.where(_reaches(most_shared, F.col("size"), ratio)).select("doc_id", "size")
     hopeful = lookup(hopeful, "hopeful")
 
-    docs = docs.join(hopeful, "doc_id", "left_semi")
+    docs = join_by_id(docs, hopeful.select("doc_id"), "left_semi")
     rarest_first = F.sort_array(F.collect_list(F.struct("sets", "shingle")))["shingle"]
     sets = (
         _shared_shingles(docs, hopeful.select("size"), width, shingles.SLICES, hot)

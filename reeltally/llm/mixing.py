@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reeltally.llm.corpus import WORD, documents, lookup, one_per_id
+from reeltally.llm.corpus import WORD, documents, join_by_id, lookup, one_per_id
 from reeltally.operators.joins import join_null_safe
 from reeltally.operators.ranking import rank_all
 from reeltally.storage.scratch import materialize
@@ -35,7 +35,7 @@ def mix_documents(
     sizes = document_sizes(docs)
     weights = repeating_weights(sizes) if weights is None else weights
     uses = fair_queue(sizes, source_targets(sizes, weights, budget, max_epochs), max_epochs, seed)
-    return one_per_id(docs).drop("epoch", "offset").join(lookup(uses.drop("size"), "mix"), "doc_id")
+    return join_by_id(one_per_id(docs).drop("epoch", "offset"), uses.drop("size"), "inner")
 
 
 def document_sizes(docs: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reeltally.llm.corpus import WORD, documents, lookup, words
+from reeltally.llm.corpus import WORD, documents, join_by_id, words
 
 # For the model, a run of punctuation is a token of its own.
 TOKEN = r"\p{Punct}+|[^\s\p{Punct}]+"
@@ -115,9 +115,9 @@ def _buckets(buckets: int) -> list[Column]:
 
 def _bucket_weights(docs: DataFrame, trusted: DataFrame, buckets: int) -> list[float]:
     """Each bucket's log ratio. The trusted side is smoothed toward the corpus."""
-    marks = lookup(trusted.select("doc_id", F.lit(True).alias("trusted")).distinct(), "trusted")
+    marks = trusted.select("doc_id", F.lit(True).alias("trusted")).distinct()
     counts = (
-        _token_rows(docs.join(marks, "doc_id", "left"))
+        _token_rows(join_by_id(docs, marks, "left"))
         .where(F.isnotnull("token"))
         .select("trusted", F.explode(F.array(*_buckets(buckets))).alias("bucket"))
         .groupBy("bucket")

@@ -10,7 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reeltally.llm.corpus import documents, lookup, rewrite
+from reeltally.llm.corpus import documents, join_by_id, rewrite
 from reeltally.llm.spans import gaps, merge_spans
 from reeltally.llm.trigram_index import ANY_TEXT, build_index, search, trigram_query
 
@@ -67,14 +67,13 @@ def find_secrets(
     indexed = {kind: query for kind, query in queries.items() if query != ANY_TEXT}
     if index is None:
         index = build_index(docs, set().union(*(query.trigrams() for query in indexed.values())))
-    candidates = lookup(search(index, indexed), "candidates")
 
     verified = [_matches(rule, rule.kind in indexed) for rule in rules]
     end = F.sum(F.col("match.gap") + F.col("match.length")).over(
         Window.partitionBy("doc_id", "kind").orderBy("number")
     )
     return (
-        docs.join(candidates, "doc_id", "left")
+        join_by_id(docs, search(index, indexed), "left")
         .select("doc_id", F.inline(F.array(*verified)))
         .select("doc_id", "kind", F.posexplode("matches").alias("number", "match"))
         .repartition("doc_id")

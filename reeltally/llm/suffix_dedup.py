@@ -22,7 +22,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reeltally.llm.corpus import WHITE_SPACE, documents, lookup, rewrite
+from reeltally.llm.corpus import WHITE_SPACE, documents, join_by_id, lookup, rewrite
 from reeltally.llm.kernels import suffixes
 from reeltally.llm.spans import cut_words, merge_spans
 from reeltally.storage.scratch import materialize
@@ -46,7 +46,7 @@ def repeated_spans(docs: DataFrame, min_words: int = 50) -> DataFrame:
 
     salt = F.pmod(F.xxhash64("doc_id", "position"), F.ceil(F.sqrt("count")))
     matches = materialize(
-        docs.join(_wanted_anchors(seeds.join(repeated, "seed", "left_semi")), "doc_id")
+        join_by_id(docs, _wanted_anchors(seeds.join(repeated, "seed", "left_semi")), "inner")
         .mapInArrow(
             partial(suffixes.list_suffixes, shape=shape),
             "seed long, doc_id long, position int, after binary, before binary",
@@ -84,19 +84,15 @@ def repeat_report(docs: DataFrame, min_words: int = 50) -> DataFrame:
     spans = materialize(merge_spans(repeated_spans(docs, min_words), "is_later"), "repeats")
     everywhere = merge_spans(spans.select("doc_id", F.inline("spans")))
     later = spans.where("is_later").select("doc_id", F.col("spans").alias("removed_spans"))
-    facts = lookup(everywhere.join(later, "doc_id", "left"), "repeat-spans")
+    facts = everywhere.join(later, "doc_id", "left")
     removed = F.col("removed_spans")
     remainder = F.when(removed.isNotNull(), cut_words(F.col("text"), removed, WHITE_SPACE))
-    return (
-        documents(docs)
-        .join(facts, "doc_id", "left")
-        .select(
-            "doc_id",
-            _words_in(F.col("spans")).alias("n_repeated_words"),
-            _words_in(removed).alias("n_removed_words"),
-            F.coalesce(removed, F.array()).alias("removed_spans"),
-            F.coalesce(remainder, "text").alias("text"),
-        )
+    return join_by_id(documents(docs), facts, "left").select(
+        "doc_id",
+        _words_in(F.col("spans")).alias("n_repeated_words"),
+        _words_in(removed).alias("n_removed_words"),
+        F.coalesce(removed, F.array()).alias("removed_spans"),
+        F.coalesce(remainder, "text").alias("text"),
     )
 
 
@@ -104,8 +100,7 @@ def _wanted_anchors(anchors: DataFrame) -> DataFrame:
     """Each document's anchor numbers as a bitmap, which is far smaller than its text."""
     blocks = anchors.groupBy("doc_id", F.shiftright("number", 6).alias("block"))
     blocks = blocks.agg(F.expr("bit_or(shiftleft(1L, number % 64))").alias("bits"))
-    wanted = blocks.groupBy("doc_id").agg(F.collect_list(F.struct("block", "bits")).alias("wanted"))
-    return lookup(wanted, "wanted-anchors")
+    return blocks.groupBy("doc_id").agg(F.collect_list(F.struct("block", "bits")).alias("wanted"))
 
 
 def _words_in(spans: Column) -> Column:

@@ -7,7 +7,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from reeltally.llm import jaccard_join, queries
+from reeltally.llm import corpus, jaccard_join, queries
 from reeltally.llm.kernels.shingles import shingle_sets
 from tests.llm import made_up
 from tests.llm.made_up import by_id, lower, numbered, odd_documents, prose, split, texts_of
@@ -68,7 +68,9 @@ def test_shingle_hashes_are_equal_exactly_where_shingles_are(texts, width):
     assert len(set(hashes)) == len(frozenset().union(*sets))
 
 
-def test_components_equal_brute_force(spark, tmp_path, small_slabs):
+@pytest.mark.parametrize("max_lookup_bytes", [corpus.MAX_LOOKUP_BYTES, 0])
+def test_components_equal_brute_force(spark, tmp_path, small_slabs, monkeypatch, max_lookup_bytes):
+    monkeypatch.setattr(corpus, "MAX_LOOKUP_BYTES", max_lookup_bytes)
     rows = tangled_corpus()
     sets = {key: shingles_of(text, 4) for key, text in texts_of(rows).items()}
     links = links_by_hand(sets, Fraction(85, 100))
