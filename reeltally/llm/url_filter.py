@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reeltally.llm.corpus import lookup, lower_ascii, one_per_id
-from reeltally.storage.scratch import materialize
+from reeltally.storage.scratch import materialize, materialize_lookup
 
 HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 # A suffix's share of blocked URLs starts from this many URLs at the overall share.
@@ -75,7 +75,8 @@ class UrlModel:
         examples = examples.limit(max_examples).withColumn("fold", F.pmod(F.hash("url"), FOLDS))
         examples = materialize(_with_parts(examples), "url-examples")
         share = examples.agg(F.avg("label")).first()[0] or 0.0
-        suffixes = lookup(_suffix_risks(examples, share), "url-suffixes")
+        # Bounded by the examples and worth a larger broadcast: a shuffle would gather all of "com".
+        suffixes = materialize_lookup(_suffix_risks(examples, share), "url-suffixes")
         if share in (0, 1):
             return cls(None, suffixes, share)
         booster = GBTClassifier(maxIter=trees, maxDepth=depth, stepSize=0.3, seed=0)

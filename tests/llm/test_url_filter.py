@@ -4,9 +4,11 @@ import random
 
 import pytest
 
-from reeltally.llm import queries, url_filter
+from reeltally.llm import corpus, queries, url_filter
+from reeltally.session import session_settings
 from tests.llm import made_up
 from tests.llm.made_up import by_id
+from tests.support import final_plan
 
 # A URL with its host, its path, the rule that wins and that rule's verdict.
 CASES = [
@@ -63,3 +65,12 @@ def test_trees_tell_held_out_spam_from_articles(spark):
     model = url_filter.UrlModel.fit(urls.where("NOT features"), max_examples=600, trees=5)
     scored = model.score(urls.where("features")).collect()
     assert sum((row.block_probability > 0.5) == row.blocked for row in scored) >= 0.98 * 300
+
+
+def test_urls_are_not_shuffled_by_their_suffix(spark, monkeypatch):
+    monkeypatch.setattr(corpus, "MAX_LOOKUP_BYTES", 0)
+    # The hosts are made up for the test.
+    urls = spark.range(60).selectExpr("concat('https://h', id, '.com/') url", "id < 10 blocked")
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = final_plan(url_filter.UrlModel.fit(urls, trees=1).score(urls))
+    assert "BroadcastHashJoin" in plan and "ShuffleQueryStage" not in plan
