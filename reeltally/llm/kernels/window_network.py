@@ -14,7 +14,16 @@ import pandas as pd
 import pyarrow as pa
 
 from reeltally.kernels.arrays import offsets, ranges
-from reeltally.llm.kernels.words import mix, padded, runs, split_words, text_slabs
+from reeltally.llm.kernels.words import (
+    Words,
+    mix,
+    padded,
+    runs,
+    split_words,
+    sums,
+    text_slabs,
+    to_ragged,
+)
 
 TRAINING_BATCH = 2048
 # Few enough for all values of a batch to stay in the processor's cache.
@@ -27,17 +36,22 @@ _MAX_LOGIT = 70
 
 
 class Layout(NamedTuple):
-    """What is fixed about a network. Id 0 stands for all rare words, and the last for padding."""
+    """What is fixed about a network.
+
+    Words outside the `vocabulary` are hashed to the first `tail_ids` ids. Those of the vocabulary
+    follow, and the last id stands for padding.
+    """
 
     vocabulary: np.ndarray
     class_borders: np.ndarray
     radius: int
     embedding_size: int
     hidden_size: int
+    tail_ids: int = 1
 
     def shapes(self) -> dict[str, tuple[int, int]]:
         """The weight matrices. The last column of all but the first is a bias."""
-        ids, inputs = len(self.vocabulary) + 1, 2 * self.radius * self.embedding_size
+        ids, inputs = self.tail_ids + len(self.vocabulary), 2 * self.radius * self.embedding_size
         return {
             "embeddings": (ids + 1, self.embedding_size),
             "hidden": (self.hidden_size, inputs + 1),
@@ -153,7 +167,7 @@ def train(
     # Not `ones_like`: an unpickled array's copy of its type keeps `add.at` off its fast path.
     squares, gradient, spare = np.ones((3, len(flat)), np.float32)
     for slab in text_slabs(batches):
-        ids, positions, counts = _encode(slab["text"], index, layout.radius)
+        ids, positions, counts = _encode(split_words(slab["text"]), index, layout)
         text_seeds = mix(mix(slab["doc_id"].to_numpy().view(np.uint64)) + np.uint64(seed))
         lots = mix(ranges(text_seeds.view(np.int64), counts).view(np.uint64)) >> np.uint64(32)
         masked = np.flatnonzero(lots < int(mask_share * 2**32))
@@ -171,17 +185,29 @@ def train(
 
 
 def score(
-    batches: Iterator[pa.RecordBatch], layout: Layout, flat: np.ndarray, rare_words: int
+    batches: Iterator[pa.RecordBatch], layout: Layout, flat: np.ndarray, tail_totals: np.ndarray
 ) -> Iterator[pa.RecordBatch]:
-    """Each text's number of words and the sum of their log-probabilities."""
-    index = pd.Index(layout.vocabulary)
+    """Each text's number of words, the sum of their log-probabilities, and its `tail_words`.
+
+    A tail word is scored as one use among the `tail_totals` of its id. The logarithm of its own
+    count remains to be added.
+    """
+    index, log_totals = pd.Index(layout.vocabulary), np.log(tail_totals)
     for slab in text_slabs(batches):
-        ids, positions, counts = _encode(slab["text"], index, layout.radius)
+        words = split_words(slab["text"])
+        ids, positions, counts = _encode(words, index, layout)
         scores = _score_by_class(layout, flat, ids, positions)
-        scores -= np.log(max(rare_words, 1)) * (ids[positions] == 0)
+        in_tail = ids[positions] < layout.tail_ids
+        scores[in_tail] -= log_totals[ids[positions[in_tail]]]
+        tail_words = words.hashes.view(np.int64)[in_tail]
         totals = np.bincount(np.repeat(np.arange(len(counts)), counts), scores, len(counts))
         yield pa.record_batch(
-            {"doc_id": slab["doc_id"], "n_words": counts, "log_likelihood": totals.astype(float)}
+            {
+                "doc_id": slab["doc_id"],
+                "n_words": counts,
+                "log_likelihood": totals.astype(float),
+                "tail_words": to_ragged(tail_words, sums(in_tail, counts)),
+            }
         )
 
 
@@ -219,10 +245,12 @@ def _hidden_layer(weights: dict[str, np.ndarray], contexts: np.ndarray) -> tuple
     return inputs, hidden
 
 
-def _encode(texts: pa.Array, vocabulary: pd.Index, radius: int) -> tuple[np.ndarray, ...]:
-    words = split_words(texts)
-    ids = vocabulary.get_indexer(words.hashes.view(np.int64)).astype(np.int32) + 1
-    spread, starts = padded(ids, words.counts, radius, len(vocabulary) + 1)
+def _encode(words: Words, vocabulary: pd.Index, layout: Layout) -> tuple[np.ndarray, ...]:
+    hashes = words.hashes.view(np.int64)
+    ids = vocabulary.get_indexer(hashes).astype(np.int32) + layout.tail_ids
+    tail = np.flatnonzero(ids < layout.tail_ids)
+    ids[tail] = hashes[tail] % layout.tail_ids
+    spread, starts = padded(ids, words.counts, layout.radius, layout.tail_ids + len(vocabulary))
     return spread, ranges(starts, words.counts), words.counts
 
 

@@ -5,6 +5,10 @@ documents, and all of them take part in training: in each pass every task improv
 weights on its own texts, and the changes are averaged. No text is shuffled. The weights depend a
 little on how the corpus is split, and not at all on retries.
 
+Every word of the corpus has a probability of its own. The commonest have their own ids in the
+network. The others, the tail, are hashed to further ids, and the words of one id share its output
+in proportion to their counts. The counts stay in a table that is joined with the tail's hashes.
+
 A to Z are lower-cased, and words are split at ASCII white space. Odd documents are treated as in
 `corpus`.
 """
@@ -18,21 +22,27 @@ from pyspark.sql import functions as F
 
 from reeltally.llm.corpus import documents
 from reeltally.llm.kernels import window_network as network
+from reeltally.llm.kernels.ngrams import NAT
 from reeltally.llm.vector_sums import sum_over_tasks
 from reeltally.llm.vocabulary import most_frequent, word_counts
+from reeltally.operators.joins import MAX_HASHED_KEYS
+from reeltally.session import partitions_for
 from reeltally.storage.scratch import materialize
 
 WORD_CLASSES = 64
-SCORE_SCHEMA = "doc_id long, n_words long, log_likelihood double"
+# What each tail id sets aside for a word that the corpus lacks: less than for one seen once.
+UNSEEN_COUNT = 0.5
+SCORE_SCHEMA = "doc_id long, n_words long, log_likelihood double, tail_words array<long>"
 
 
 @dataclass(frozen=True)
 class MaskedModel:
-    """A trained network. The `rare_words` outside its vocabulary share one output evenly."""
+    """A trained network. `counts` has every word's count, and `tail_totals` each tail id's."""
 
     layout: network.Layout
     weights: np.ndarray
-    rare_words: int
+    counts: DataFrame
+    tail_totals: np.ndarray
 
     @classmethod
     def fit(
@@ -46,19 +56,22 @@ class MaskedModel:
         mask_share: float = 0.15,
         rate: float = 0.1,
         seed: int = 0,
+        tail_ids: int = 4096,
     ) -> "MaskedModel":
         """Learn to predict a word from `radius` words on either side.
 
         Each of the `passes` masks another `mask_share` of the words throughout every document.
+        Words beyond the `vocabulary_size` commonest are hashed to at most `tail_ids` ids.
         """
         docs = documents(docs)
         counted = materialize(word_counts(docs), "word-counts")
-        distinct, total = counted.agg(F.count("*"), F.zeroifnull(F.sum("count"))).first()
         vocabulary, counts = most_frequent(counted, vocabulary_size)
-        counts = np.append(max(total - counts.sum(), 1), counts)
+        tail_ids = max(min(tail_ids, counted.count() - len(vocabulary)), 1)
+        tail_totals = _tail_totals(counted, vocabulary, counts, tail_ids)
+        counts = np.append(tail_totals, counts)
 
         layout = network.Layout(
-            vocabulary, _class_borders(counts), radius, embedding_size, hidden_size
+            vocabulary, _class_borders(counts), radius, embedding_size, hidden_size, tail_ids
         )
         weights = network.initial_weights(layout, counts, seed)
         for number in range(passes):
@@ -73,7 +86,7 @@ class MaskedModel:
             summed = sum_over_tasks(docs, train, len(weights) + 1)
             change = summed[:-1] / max(summed[-1], 1) / network.WEIGHT_UNIT
             weights = weights + change.astype(np.float32)
-        return cls(layout, weights, distinct - len(vocabulary))
+        return cls(layout, weights, counted, tail_totals)
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Per document its `n_words`, their summed `log_likelihood` and the `pseudo_perplexity`.
@@ -81,11 +94,38 @@ class MaskedModel:
         Every word is predicted in turn. A text without words has 0, 0 and null.
         """
         score = partial(
-            network.score, layout=self.layout, flat=self.weights, rare_words=self.rare_words
+            network.score, layout=self.layout, flat=self.weights, tail_totals=self.tail_totals
         )
-        scores = documents(docs).mapInArrow(score, SCORE_SCHEMA)
+        scores = materialize(documents(docs).mapInArrow(score, SCORE_SCHEMA), "network-scores")
+        total = F.col("log_likelihood") + F.zeroifnull("log_counts")
         mean = F.try_divide("log_likelihood", "n_words")
-        return scores.withColumn("pseudo_perplexity", F.exp(-mean))
+        return (
+            scores.join(self._log_counts(scores), "doc_id", "left")
+            .select("doc_id", "n_words", total.alias("log_likelihood"))
+            .withColumn("pseudo_perplexity", F.exp(-mean))
+        )
+
+    def _log_counts(self, scores: DataFrame) -> DataFrame:
+        """Per document with `tail_words`, the sum of the logarithms of their counts."""
+        partitions = partitions_for(scores.sparkSession, self.counts.count(), MAX_HASHED_KEYS)
+        counts = self.counts.repartition(partitions, "word").hint("shuffle_hash")
+        units = F.rint(F.log(F.coalesce("count", F.lit(UNSEEN_COUNT))) * NAT).cast("long")
+        return (
+            scores.select("doc_id", F.explode("tail_words").alias("word"))
+            .join(counts, "word", "left")
+            .groupBy("doc_id")
+            .agg((F.sum(units) / NAT).alias("log_counts"))
+        )
+
+
+def _tail_totals(
+    counted: DataFrame, vocabulary: np.ndarray, counts: np.ndarray, tail_ids: int
+) -> np.ndarray:
+    """Per tail id, the uses of its words outside the `vocabulary`, plus `UNSEEN_COUNT`."""
+    by_id = counted.groupBy(F.pmod("word", F.lit(tail_ids))).agg(F.sum("count")).toArrow()
+    ids, uses = (column.to_numpy() for column in by_id.columns)
+    in_vocabulary = np.bincount(vocabulary % tail_ids, counts, tail_ids)
+    return np.bincount(ids, uses, tail_ids) - in_vocabulary + UNSEEN_COUNT
 
 
 def _class_borders(counts: np.ndarray) -> np.ndarray:

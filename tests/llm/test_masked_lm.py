@@ -1,5 +1,6 @@
 import math
 import random
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -61,28 +62,59 @@ def test_scoring_by_class_equals_the_training_pass(monkeypatch, spread):
     flat += rng.normal(0, spread, len(flat)).astype(np.float32)
     ids = np.array([7, *rng.integers(0, 7, 100), 7])
     batch = pa.record_batch({"doc_id": [1], "text": [" ".join(names[n] for n in ids[1:-1])]})
-    (scored,) = network.score(iter([batch]), layout, flat, rare_words=1)
+    (scored,) = network.score(iter([batch]), layout, flat, tail_totals=np.ones(1))
     expected = network.log_probabilities(layout, flat, np.c_[ids[:-2], ids[2:]], ids[1:-1])
     assert scored["log_likelihood"].to_pylist() == [pytest.approx(expected.sum(), rel=1e-4)]
 
 
 def test_held_out_text_scores_far_better_than_its_shuffled_words(docs_of, small_slabs):
-    training = docs_of(numbered(" ".join(chained(seed)) for seed in range(1200)))
-    model = MaskedModel.fit(training, vocabulary_size=37)
+    texts = [" ".join(chained(seed)) for seed in range(1200)]
+    model = MaskedModel.fit(docs_of(numbered(texts)), vocabulary_size=37)
     fluent = chained(-1)
     shuffled = random.Random(0).sample(fluent, len(fluent))
     found = by_id(model.score(docs_of(numbered([" ".join(fluent), " ".join(shuffled)]))))
     assert found[0].pseudo_perplexity < 4 and found[1].pseudo_perplexity > 40
 
-    known = {word: place + 1 for place, word in enumerate(model.layout.vocabulary)}
+    known = {word: place + 3 for place, word in enumerate(model.layout.vocabulary)}
     hashes = split_words(pa.array([" ".join(fluent)])).hashes.view(np.int64)
-    ids = [38, 38, *(known.get(word, 0) for word in hashes), 38, 38]
+    ids = [40, 40, *(known.get(word, word % 3) for word in hashes), 40, 40]
     expected = sum(
         log_probability_by_hand(model.layout, model.weights, [a, b, c, d], word)
         for a, b, word, c, d in zip(*(ids[shift:] for shift in range(5)))
     )
-    rare = ids.count(0) * math.log(model.rare_words)
-    assert found[0].log_likelihood == pytest.approx(expected - rare, rel=1e-4)
+    counts = Counter(split_words(pa.array(texts)).hashes.view(np.int64))
+    tail = {word: count for word, count in counts.items() if word not in known}
+    totals = [0.5 + sum(tail[word] for word in tail if word % 3 == own) for own in range(3)]
+    shares = sum(math.log(tail[word] / totals[word % 3]) for word in hashes if word in tail)
+    assert found[0].log_likelihood == pytest.approx(expected + shares, rel=1e-4)
+
+
+def test_words_outside_the_vocabulary_score_by_their_own_counts(docs_of):
+    counts = {f"w{count}": count for count in range(1, 60)}
+    training = docs_of(numbered(" ".join([word] * count) for word, count in counts.items()))
+    untrained = MaskedModel.fit(training, vocabulary_size=5, passes=0)
+    found = by_id(untrained.score(docs_of(numbered([*counts, "unseen"]))))
+    odds = [math.exp(found[key].log_likelihood - found[0].log_likelihood) for key in range(60)]
+    assert odds == pytest.approx([*counts.values(), 0.5], rel=1e-4)
+
+
+def test_all_words_and_the_unseen_share_a_probability_of_one(docs_of):
+    training = docs_of(numbered(" ".join(chained(seed)) for seed in range(100)))
+    model = MaskedModel.fit(training, vocabulary_size=5, tail_ids=4)
+    unseen = [f"unseen{n}" for n in range(50)]
+    one_per_tail_id = dict(zip(split_words(pa.array(unseen)).hashes.view(np.int64) % 4, unseen))
+    words = [*(f"w{n}" for n in range(40)), *one_per_tail_id.values()]
+    found = model.score(docs_of(numbered(words))).collect()
+    assert sum(math.exp(row.log_likelihood) for row in found) == pytest.approx(1, abs=1e-5)
+
+
+def test_words_outside_the_vocabulary_are_told_apart_as_context(docs_of, small_slabs):
+    texts = [" ".join(chained(seed)) for seed in range(1200)] + ["filler " * 10_000]
+    model = MaskedModel.fit(docs_of(numbered(texts)), vocabulary_size=1)
+    fluent = chained(-1)
+    shuffled = random.Random(0).sample(fluent, len(fluent))
+    found = by_id(model.score(docs_of(numbered([" ".join(fluent), " ".join(shuffled)]))))
+    assert 5 * found[0].pseudo_perplexity < found[1].pseudo_perplexity
 
 
 def test_every_word_of_odd_documents_is_scored(spark, tmp_path):
