@@ -89,6 +89,15 @@ def test_a_stuttering_text_scores_as_if_its_repeats_were_unknown(docs_of):
     assert [found[key].kept for key in range(202)] == [True] * 200 + [False] * 2
 
 
+def test_shortness_does_not_save_a_text_of_unknown_words(docs_of):
+    # The junk is made up for the test.
+    junk = [" ".join(f"zq{n}##" for n in range(length)) for length in range(1, 11)]
+    short = [text(-length, length) for length in range(3, 13)]
+    docs = docs_of(numbered([text(seed, 150) for seed in range(200)] + short + junk))
+    found = by_id(kneser_ney.classify_quality(docs, docs.where("doc_id < 100")))
+    assert [found[key].kept for key in range(220)] == [True] * 210 + [False] * 10
+
+
 def test_a_flood_of_copies_does_not_set_the_limit(docs_of):
     # The junk is made up for the test.
     junk = text("junk", 150).replace(" ", "## ")
