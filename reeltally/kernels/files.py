@@ -1,17 +1,13 @@
 """What Spark's file sources cannot read, read by Arrow inside tasks."""
 
-import io
 import json
 from collections.abc import Iterator
 from urllib.parse import quote
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyarrow import fs
 
-CHUNK_BYTES = 4 * 2**20
-
 _UNITS = {"milliseconds": "MILLIS", "microseconds": "MICROS", "nanoseconds": "NANOS"}
 
 
@@ -34,32 +30,6 @@ def footer_types(batches: Iterator[pa.RecordBatch], shards: set[str]) -> Iterato
         yield pa.record_batch(found)
 
 
-def read_splits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The lines that start within each split, which is `length` bytes of a `part` at `offset`."""
-    for batch in batches:
-        for row, split in enumerate(batch.to_pylist()):
-            position = 0
-            for chunk in _whole_lines(split["part"], split["offset"], split["length"]):
-                lines = chunk.removesuffix(b"\n").split(b"\n")
-                rows = batch.take(np.full(len(lines), row))
-                rows = rows.append_column("position", pa.array(position + np.arange(len(lines))))
-                yield rows.append_column("value", pa.array(lines, pa.binary()))
-                position += len(lines)
-
-
-def _whole_lines(uri: str, offset: int, length: int) -> Iterator[bytes]:
-    system, location = fs.FileSystem.from_uri(uri)
-    source = system.open_input_file(location) if offset else system.open_input_stream(location)
-    with io.BufferedReader(source) as stream:
-        if offset:
-            stream.seek(offset - 1)
-            length -= len(stream.readline()) - 1
-        while length > 0 and (chunk := stream.read(min(length, CHUNK_BYTES))):
-            chunk += b"" if chunk.endswith(b"\n") else stream.readline()
-            length -= len(chunk)
-            yield chunk
-
-
 def _type_name(column: pq.ColumnSchema) -> str:
     """A column's type as Parquet's own tools print it."""
     logical = json.loads(column.logical_type.to_json())

@@ -16,18 +16,17 @@ from pyspark.sql.types import StructType
 
 from reeltally.functions.numbers import or_zero, quotient
 from reeltally.kernels import ARROW_SETTINGS
-from reeltally.kernels.files import read_splits, to_uri
+from reeltally.kernels.files import to_uri
 from reeltally.kernels.lines import number_and_carry
 from reeltally.operators.joins import union_all
 from reeltally.session import session_settings
-from reeltally.storage.files import Files, is_hidden, literal
-from reeltally.storage.scratch import materialize_lookup
+from reeltally.storage.files import Files, is_hidden, join, literal
+from reeltally.storage.scratch import materialize_lookup, scratch_folder
 
 LINES_PER_PIECE = 2_000_000
-HIDDEN_SPLIT_BYTES = 64 * 2**20
 
 _NAME_PREFIX = "file_name="
-_COMPRESSED = (".gz", ".bz2", ".zst", ".lz4")
+_COPY_PREFIX = "v"
 _SPLIT_LINES = "file_name string, part string, offset bigint, position bigint, line_text string"
 _SPLIT_COUNT_SETTING = "spark.sql.files.minPartitionNum"
 
@@ -150,17 +149,16 @@ def _scan(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
 
 
 def _scan_hidden(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """`_scan` for the files that Spark's own reader would pass over without a word."""
-    files, splits = Files(spark), []
+    """`_scan` for files of one folder that Spark's reader would pass over without a word.
+
+    It reads copies with visible names in the shared folder. `part` still names the originals.
+    """
+    files, copies = Files(spark), scratch_folder(spark, "visible-copies")
     for path in paths:
-        length = 2**62 if path.endswith(_COMPRESSED) else HIDDEN_SPLIT_BYTES
-        splits += [(to_uri(path), offset, length) for offset in range(0, files.size(path), length)]
-    columns = "part string, offset long, length long"
-    return (
-        spark.createDataFrame(splits, columns)
-        .mapInArrow(read_splits, f"{columns}, position long, value binary")
-        .select("part", "offset", "position", F.col("value").cast("string"))
-    )
+        files.copy(path, join(copies, _COPY_PREFIX + path.rpartition("/")[2]))
+    folder = to_uri(files.qualified(paths[0]).rpartition("/")[0] + "/")
+    name = F.substr(F.substring_index("part", "/", -1), F.lit(len(_COPY_PREFIX) + 1))
+    return _scan(spark, [copies]).withColumn("part", F.concat(F.lit(folder), name))
 
 
 def _folder_of(files: Mapping[str, str]) -> str:

@@ -40,10 +40,11 @@ def is_hidden(name: str) -> bool:
 
 
 class Files:
-    """Listings and tiny marker files. Table data never passes through this class."""
+    """Listings, copies and tiny marker files. Table data never passes through Python here."""
 
     def __init__(self, spark: SparkSession):
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._file_util = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil")
         self._parquet_reader = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
         self._configuration = spark._jsparkSession.sessionState().newHadoopConf()
 
@@ -144,6 +145,13 @@ class Files:
         self.write_text(draft, text)
         self.rename(draft, path)
 
+    def copy(self, source: str, target: str) -> None:
+        """Stream a file to a name that is still free, which may be on another file system."""
+        ends = (*self._locate(source), *self._locate(target))
+        delete_source = overwrite = False
+        if not self._file_util.copy(*ends, delete_source, overwrite, self._configuration):
+            raise OSError(f"could not copy {source} to {target}")
+
     def rename(self, source: str, target: str) -> None:
         """Give `source` a name that is still free."""
         system, location = self._locate(target)

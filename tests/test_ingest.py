@@ -15,7 +15,6 @@ from reeltally.ingest import delivery, flat, plain_sql, queries, resumable, sect
 from reeltally.ingest.outcomes import REJECTED
 from reeltally.ingest.resumable import ResumableIngest
 from reeltally.session import session_settings
-from reeltally.sources import text
 from reeltally.sources.text import list_files, numbered_lines, write_lines
 from reeltally.storage.commits import CommitLog
 from reeltally.storage.lock import RunInProgressError, exclusive_run
@@ -109,18 +108,34 @@ def test_a_failed_load_keeps_the_earlier_ratings(spark, raw_dir, tmp_path):
     assert spark.table(warehouse.sql_name("typed_ratings")).count() == len(GOOD)
 
 
-@pytest.mark.parametrize("split_bytes", [text.HIDDEN_SPLIT_BYTES, 61])
-def test_files_with_hidden_names_load_and_markers_do_not(spark, tmp_path, monkeypatch, split_bytes):
-    monkeypatch.setattr(text, "HIDDEN_SPLIT_BYTES", split_bytes)
+@pytest.mark.parametrize("split_bytes", [64 * 2**20, 61])
+def test_files_with_hidden_names_load_and_markers_do_not(spark, tmp_path, split_bytes):
     lines = [(start + name, *rest) for start in ("_", ".", "") for name, *rest in LINES]
     vote = [(1, "1:"), (2, "1,1,")]
     markers = [(name, *line) for name in ("_SUCCESS", ".DS_Store") for line in vote]
     raw = write_files(tmp_path, lines + markers)
     (tmp_path / "_late.gz").write_bytes(gzip.compress(b"8:\n9,4,"))
-    loaded = delivery.load_ratings(raw, Warehouse(spark))
+    splits = {
+        "spark.sql.files.maxPartitionBytes": str(split_bytes),
+        "spark.sql.files.maxPartitionNum": "8",
+    }
+    with session_settings(spark, splits):
+        loaded = delivery.load_ratings(raw, Warehouse(spark))
     assert_same_rows(loaded.collect(), [*by_hand.good_ratings(lines), ("_late.gz", 8, 9, 4, None)])
 
 
+def test_hidden_names_are_read_on_a_file_system_that_only_spark_knows(spark, tmp_path):
+    names = ("_late 100%+é.txt", ".early[1]", "plain")
+    lines = [(name, n, f"line {n}") for name in names for n in (1, 2, 3)]
+    write_files(tmp_path, lines)
+    with (
+        session_settings(spark, {"fs.viewfs.mounttable.raw.link./in": tmp_path.as_uri()}),
+        numbered_lines(spark, list_files(spark, "viewfs://raw/in")) as found,
+    ):
+        assert_same_rows(found.select("file_name", "line_no", "line_text").collect(), lines)
+    assert sorted(os.listdir(tmp_path)) == sorted(names)
+
+
 def test_a_sum_that_overflows_only_on_the_way_is_exact(spark, tmp_path):
     ratings = [awkward.HUGE_RATING] * 10 + [-awkward.HUGE_RATING] * 10 + [5]
     lines = [("a", n, line) for n, line in enumerate(["1:", *(f"1,{one}," for one in ratings)])]
