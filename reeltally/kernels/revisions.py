@@ -1,4 +1,4 @@
-"""The state that a stream keeps for one user and movie: their winning event."""
+"""The state that a stream keeps for a group of user and movie pairs: each pair's winning event."""
 
 from collections.abc import Iterator
 
@@ -6,21 +6,31 @@ import numpy as np
 import pandas as pd
 from pyspark.sql.streaming.state import GroupState
 
+from reeltally.kernels.arrays import run_starts
+
 WITHDRAWN, NO_EVENT = 0, -1
 
+_EVENT = ["user_id", "movie_id", "at", "event_id", "stars"]
 _CHANGE = pd.Index(["movie_id", "new", "former"])
 
 
 def revise(
-    pair: tuple, events: Iterator[pd.DataFrame], state: GroupState
+    _group: tuple, events: Iterator[pd.DataFrame], state: GroupState
 ) -> Iterator[pd.DataFrame]:
-    """If an event beats the pair's winner, yield the movie with its new and its former stars.
+    """For each pair whose winner an event beats, yield the movie with its new and former stars.
 
-    The events' last three columns are their time, id and stars, and so is the state.
+    The state holds one row of 64-bit integers per pair, with the columns of an event.
     """
-    former = state.getOption
-    newest = tuple(max(max(chunk.to_numpy()[:, -3:].tolist()) for chunk in events))
-    if former is None or newest > former:
-        state.update(newest)
-        change = [pair[-1], newest[-1], former[-1] if former else NO_EVENT]
-        yield pd.DataFrame(np.array([change]), columns=_CHANGE)
+    (packed,) = state.getOption or (b"",)
+    known = np.frombuffer(packed, "<i8").reshape(-1, len(_EVENT))
+    rows = np.concatenate([known, *(chunk.to_numpy()[:, -len(_EVENT) :] for chunk in events)])
+    # Pair by pair, the greatest event first. The sort is stable, so a winner beats its own copies.
+    order = np.lexsort(~rows.T[::-1])
+    users, movies, _, _, stars = rows[order].T
+    starts, is_known = run_starts(users, movies), order < len(known)
+    is_beaten = ~is_known[starts]
+    if is_beaten.any():
+        state.update((rows[order[starts]].astype("<i8").tobytes(),))
+        former = np.maximum.reduceat(np.where(is_known, stars, NO_EVENT), starts)
+        changes = np.column_stack([movies[starts], stars[starts], former])
+        yield pd.DataFrame(changes[is_beaten], columns=_CHANGE)

@@ -143,6 +143,19 @@ def test_movie_scores(spark, tmp_path):
     assert_same_rows(_replay(spark, tmp_path, MovieScores).result().collect(), expected)
 
 
+def test_scores_cost_a_python_call_per_group_and_not_per_pair(spark, tmp_path):
+    feed, job = tmp_path / "feed", MovieScores(spark, str(tmp_path / "out"))
+    job.state_groups = 4
+    for wave in (EVENTS[::2], EVENTS):
+        _land(spark, wave, feed)
+        (query,) = job.start(read_feed(spark, str(feed)))
+        query.awaitTermination()
+        assert query.lastProgress.stateOperators[0].numRowsUpdated == 4
+    ratings = _grouped((e.movie_id, e.rating) for e in _winners())
+    expected = [(movie, len(r) - r.count(None), r.count(None)) for movie, r in ratings.items()]
+    assert_same_rows(job.result().drop("mean_rating").collect(), expected)
+
+
 def test_sessions(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(sessions, "MAX_PUSHED_IDS", 5)
     sittings = []
