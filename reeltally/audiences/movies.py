@@ -75,8 +75,8 @@ def movie_centrality(ratings: DataFrame, steps: int = 10, damping: float = 0.85)
     with VoteMatrix(materialize(liked_pairs(ratings), "likes")) as matrix:
 
         def two_steps(movies: DataFrame) -> DataFrame:
-            users = matrix.per_user(movies, outflow)
-            return matrix.per_movie(users, links.alias("fans"), value.alias("centrality"), outflow)
+            per_movie = [links.alias("fans"), value.alias("centrality"), outflow]
+            return matrix.round_trip(movies, outflow, *per_movie)
 
         start = matrix.votes.groupBy("movie_id").agg((1 / links).alias("outflow"))
         return iterate(two_steps, start, steps // 2).drop("outflow")

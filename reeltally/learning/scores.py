@@ -32,8 +32,8 @@ def bias_adjusted_scores(
             return (F.sum(residual) / (F.count("*") + damping)).alias("offset")
 
         def sweep(movies: DataFrame) -> DataFrame:
-            users = matrix.per_user(movies, offset(F.col("offset"), user_damping))
-            return matrix.per_movie(users, offset(F.col("offset"), movie_damping))
+            per_user = offset(F.col("offset"), user_damping)
+            return matrix.round_trip(movies, per_user, offset(F.col("offset"), movie_damping))
 
         first = votes * (F.col("mean_rating") - mean) / (votes + movie_damping)
         offsets = iterate(sweep, plain.select("movie_id", first.alias("offset")), sweeps - 1)
@@ -54,7 +54,7 @@ def trust_weighted_scores(ratings: DataFrame, sweeps: int = 5) -> DataFrame:
     with VoteMatrix(stored_stars(ratings)) as matrix:
 
         def sweep(movies: DataFrame) -> DataFrame:
-            return matrix.per_movie(matrix.per_user(movies, weight), score)
+            return matrix.round_trip(movies, weight, score)
 
         plain = _plain_scores(matrix)
         first = plain.select("movie_id", F.col("mean_rating").alias("trusted_rating"))
