@@ -1,10 +1,14 @@
 """What one task, one shuffle or the driver has to hold as the tables grow."""
 
+from functools import partial
+
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from reeltally.learning import tuning
+from reeltally.learning import embeddings, tuning
 from reeltally.learning.tastes import TasteModel
+from reeltally.operators.vote_matrix import VoteMatrix
 from reeltally.storage.scratch import materialize
 
 
@@ -27,3 +31,11 @@ def _ratings(spark, rows: int, users: int, movies: int):
 def test_the_vectors_of_many_movies_do_not_pass_through_the_driver(spark):
     model = TasteModel.fit(_ratings(spark, 80_000, 500, 80_000), tuning.CANDIDATES, sweeps=1)
     assert (model.users.count(), model.movies.count()) == (500, 80_000)
+
+
+@pytest.mark.usefixtures("no_broadcast")
+def test_the_width_of_embeddings_counts_against_a_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(embeddings, "VoteMatrix", partial(VoteMatrix, max_broadcast_movies=100))
+    found = embeddings.movie_embeddings(_ratings(spark, 600, 80, 12)).collect()
+    directions = np.array([row.factors for row in found])
+    assert directions.T @ directions == pytest.approx(np.eye(8), abs=1e-6)
