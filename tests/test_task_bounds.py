@@ -1,15 +1,20 @@
 """What one task, one shuffle or the driver has to hold as the tables grow."""
 
+from fractions import Fraction
 from functools import partial
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from reeltally.audiences import accounts
 from reeltally.learning import embeddings, tuning
 from reeltally.learning.tastes import TasteModel
+from reeltally.operators import joins
 from reeltally.operators.vote_matrix import VoteMatrix
+from reeltally.operators.votes import rated_pairs
 from reeltally.storage.scratch import materialize
+from tests.support import assert_same_rows
 
 
 @pytest.fixture
@@ -39,3 +44,21 @@ def test_the_width_of_embeddings_counts_against_a_broadcast(spark, monkeypatch):
     found = embeddings.movie_embeddings(_ratings(spark, 600, 80, 12)).collect()
     directions = np.array([row.factors for row in found])
     assert directions.T @ directions == pytest.approx(np.eye(8), abs=1e-6)
+
+
+def _assert_tasks_follow_the_rows(job, ratings, monkeypatch):
+    """With room for a twentieth of the ratings in a task, twenty or more give the same rows."""
+    expected = job(ratings).collect()
+    monkeypatch.setattr(joins, "MAX_HASHED_KEYS", ratings.count() // 20)
+    found = job(ratings).withColumn("task", F.spark_partition_id()).collect()
+    assert len({row.task for row in found}) >= 20
+    assert_same_rows([row[:-1] for row in found], expected)
+
+
+def test_accounts_are_signed_in_tasks_of_bounded_size(spark, monkeypatch):
+    def signed(ratings):
+        rated = materialize(rated_pairs(ratings), "rated")
+        sizes = materialize(rated.groupBy("user_id").agg(F.count("*").alias("movies")), "sizes")
+        return accounts.signatures(rated, sizes, Fraction(7, 10), 3)
+
+    _assert_tasks_follow_the_rows(signed, _ratings(spark, 6000, 300, 200), monkeypatch)
