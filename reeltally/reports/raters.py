@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reeltally.functions.dates import day_of
-from reeltally.operators.joins import splittable
+from reeltally.operators.joins import in_small_tasks, unsorted
 from reeltally.operators.skew import apply_per_key, hot_keys
 from reeltally.operators.summary import movie_decades, summed
-from reeltally.operators.votes import PAIR, current_votes, valid_votes
+from reeltally.operators.votes import PAIR, stored_stars, valid_votes
+from reeltally.storage.scratch import materialize
 
 
 def user_profiles(ratings: DataFrame, titles: DataFrame) -> DataFrame:
@@ -74,19 +75,23 @@ def rater_deviation(ratings: DataFrame, min_votes: int = 10) -> DataFrame:
 
     The others' mean is the movie's total less the rater's own vote, so raters are never paired.
     """
-    votes = current_votes(ratings)
-    shared_movies = (
+    votes = stored_stars(ratings)
+    shared_movies = materialize(
         votes.groupBy("movie_id")
         .agg(F.count("*").alias("votes"), F.sum("rating").alias("stars"))
-        .where(F.col("votes") > 1)
+        .where(F.col("votes") > 1),
+        "movie-totals",
     )
     others_mean = (F.col("stars") - F.col("rating")) / (F.col("votes") - 1)
+    gaps = votes.join(unsorted(shared_movies, ["movie_id"]), "movie_id").select(
+        "user_id", "rating", F.abs(F.col("rating") - others_mean).alias("gap")
+    )
     return (
-        votes.join(splittable(shared_movies), "movie_id")
+        in_small_tasks(gaps, ["user_id"], votes.count())
         .groupBy("user_id")
         .agg(
             F.count("*").alias("compared_votes"),
-            F.avg(F.abs(F.col("rating") - others_mean)).alias("mean_gap"),
+            F.avg("gap").alias("mean_gap"),
             (F.min("rating") == F.max("rating")).alias("single_value"),
         )
         .where(F.col("compared_votes") >= min_votes)

@@ -13,6 +13,7 @@ from reeltally.learning.tastes import TasteModel
 from reeltally.operators import joins
 from reeltally.operators.vote_matrix import VoteMatrix
 from reeltally.operators.votes import rated_pairs
+from reeltally.reports.raters import rater_deviation
 from reeltally.storage.scratch import materialize
 from tests.support import assert_same_rows
 
@@ -62,3 +63,7 @@ def test_accounts_are_signed_in_tasks_of_bounded_size(spark, monkeypatch):
         return accounts.signatures(rated, sizes, Fraction(7, 10), 3)
 
     _assert_tasks_follow_the_rows(signed, _ratings(spark, 6000, 300, 200), monkeypatch)
+
+
+def test_deviations_are_summed_in_tasks_of_bounded_size(spark, monkeypatch):
+    _assert_tasks_follow_the_rows(rater_deviation, _ratings(spark, 6000, 300, 200), monkeypatch)
