@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reeltally.audiences import accounts
-from reeltally.learning import embeddings, tuning
+from reeltally.learning import embeddings, forecasts, tuning
 from reeltally.learning.tastes import TasteModel
 from reeltally.operators import joins
 from reeltally.operators.vote_matrix import VoteMatrix
@@ -67,3 +67,8 @@ def test_accounts_are_signed_in_tasks_of_bounded_size(spark, monkeypatch):
 
 def test_deviations_are_summed_in_tasks_of_bounded_size(spark, monkeypatch):
     _assert_tasks_follow_the_rows(rater_deviation, _ratings(spark, 6000, 300, 200), monkeypatch)
+
+
+def test_the_histories_of_raters_are_built_in_tasks_of_bounded_size(spark, monkeypatch):
+    histories = partial(forecasts._snapshots, key="user_id", horizon=90, cutoffs=3, spans=[14])
+    _assert_tasks_follow_the_rows(histories, _ratings(spark, 6000, 300, 200), monkeypatch)
