@@ -72,3 +72,8 @@ def test_deviations_are_summed_in_tasks_of_bounded_size(spark, monkeypatch):
 def test_the_histories_of_raters_are_built_in_tasks_of_bounded_size(spark, monkeypatch):
     histories = partial(forecasts._snapshots, key="user_id", horizon=90, cutoffs=3, spans=[14])
     _assert_tasks_follow_the_rows(histories, _ratings(spark, 6000, 300, 200), monkeypatch)
+
+
+def test_the_histories_of_movies_are_built_in_tasks_of_bounded_size(spark, monkeypatch):
+    histories = partial(forecasts._snapshots, key="movie_id", horizon=28, cutoffs=4, spans=[7])
+    _assert_tasks_follow_the_rows(histories, _ratings(spark, 6000, 300, 200), monkeypatch)
