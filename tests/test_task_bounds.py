@@ -4,15 +4,17 @@ from fractions import Fraction
 from functools import partial
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from reeltally.audiences import accounts
+from reeltally.kernels import overlaps as kernel
 from reeltally.learning import embeddings, forecasts, tuning
 from reeltally.learning.tastes import TasteModel
-from reeltally.operators import joins
+from reeltally.operators import joins, overlap
 from reeltally.operators.vote_matrix import VoteMatrix
-from reeltally.operators.votes import rated_pairs
+from reeltally.operators.votes import rated_pairs, stored_stars
 from reeltally.reports.raters import rater_deviation
 from reeltally.storage.scratch import materialize
 from tests.support import assert_same_rows
@@ -77,3 +79,39 @@ def test_the_histories_of_raters_are_built_in_tasks_of_bounded_size(spark, monke
 def test_the_histories_of_movies_are_built_in_tasks_of_bounded_size(spark, monkeypatch):
     histories = partial(forecasts._snapshots, key="movie_id", horizon=28, cutoffs=4, spans=[7])
     _assert_tasks_follow_the_rows(histories, _ratings(spark, 6000, 300, 200), monkeypatch)
+
+
+def _dealt_lists(blocks: int, members: int, min_share: Fraction = Fraction(0)):
+    """Lists of 60 among 2,000 items, as their blocks receive them."""
+    chance = np.random.default_rng(1)
+    items = np.sort(chance.random((members, 2000)).argsort()[:, :60]).ravel()
+    numbered = pa.table({"item": np.arange(2000), "size": np.arange(2000) + 1000})
+    lists = {
+        "member": np.arange(len(items)) // 60,
+        "item": items,
+        "size": items + 1000,
+        "value": chance.integers(1, 6, len(items)),
+        "block": items % blocks,
+        "meets": np.full_like(items, kernel.ALL_STRIPES),
+        **dict.fromkeys(["stripe", "piece"], np.zeros_like(items)),
+    }
+    product = kernel.Product(25, min_share, ["shared"], [], 1, numbered, complete=True)
+    dealt = kernel.deal_tails(iter([pa.record_batch(lists)]), product)
+    return pa.Table.from_batches(list(dealt)), product
+
+
+def test_a_pair_costs_under_two_bytes_of_shuffle():
+    dealt, _ = _dealt_lists(blocks=100, members=1000)
+    assert dealt.nbytes < 2 * 1000 * (60 * 59 // 2)
+
+
+def test_overlaps_do_not_depend_on_how_many_items_are_numbered(spark, monkeypatch):
+    votes = stored_stars(_ratings(spark, 1500, 40, 60))
+    a, b = (votes.toDF("user_id", f"item_{side}", side) for side in "ab")
+    pairs = a.join(b, "user_id").where("item_a < item_b").groupBy("item_a", "item_b")
+    expected = pairs.agg(F.count("*"), F.sum("a"), F.sum("b")).collect()
+    for numbered in (0, 30):
+        monkeypatch.setattr(overlap, "MAX_NUMBERED_ITEMS", numbered)
+        found = overlap.overlaps(votes, "movie_id", "user_id", 1, value="rating")
+        found = found.select("item_a", "item_b", "shared", "sum_a", "sum_b")
+        assert_same_rows(found.collect(), expected)
