@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from reeltally.audiences import accounts
+from reeltally.audiences import accounts, neighbors
 from reeltally.kernels import overlaps as kernel
 from reeltally.learning import embeddings, forecasts, tuning
 from reeltally.learning.tastes import TasteModel
@@ -17,7 +17,7 @@ from reeltally.operators.vote_matrix import VoteMatrix
 from reeltally.operators.votes import rated_pairs, stored_stars
 from reeltally.reports.raters import rater_deviation
 from reeltally.storage.scratch import materialize
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, final_plan
 
 
 @pytest.fixture
@@ -115,3 +115,14 @@ def test_overlaps_do_not_depend_on_how_many_items_are_numbered(spark, monkeypatc
         found = overlap.overlaps(votes, "movie_id", "user_id", 1, value="rating")
         found = found.select("item_a", "item_b", "shared", "sum_a", "sum_b")
         assert_same_rows(found.collect(), expected)
+
+
+def test_no_shuffle_carries_a_list_of_neighbors_with_each_vote(spark):
+    seeds = stored_stars(_ratings(spark, 300, 40, 30)).withColumn("weight", F.lit(1.0))
+    nearest = spark.range(30).selectExpr("id movie_id", "id + 1 neighbor_id", "0.5d similarity")
+    best = neighbors.best_neighbors(seeds, nearest, 3)
+    assert best.select("user_id").distinct().count() == 40
+    with VoteMatrix(seeds, max_broadcast_movies=0) as matrix:
+        routed = neighbors._best_within_tasks(matrix, nearest, 3)
+        assert "Exchange" not in final_plan(routed).split("InMemoryTableScan")[0]
+        assert_same_rows(routed.collect(), best.collect())
