@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from reeltally.functions.dates import decade_of, has_known_year
 from reeltally.functions.numbers import exact_sum, rounded_mean
-from reeltally.operators.joins import splittable
+from reeltally.operators.joins import splittable, unsorted
 
 TITLE_KEY = ["title", "year_of_release"]
 TOTALS = ["votes_number", "rating_total"]
@@ -33,10 +33,10 @@ def movie_decades(titles: DataFrame) -> DataFrame:
 def enrich(ratings: DataFrame, titles: DataFrame) -> DataFrame:
     """Every rating with the year and title of each dated catalog row of its movie.
 
-    The catalog grows with the data, so there is no broadcast hint: Spark broadcasts it while it
-    is under the size threshold, and beyond that splits the hot movies of a shuffled join.
+    The catalog grows with the data, so there is no broadcast hint: Spark broadcasts a small one.
+    A larger one is hashed in parts, so that no task has to sort the ratings of a hot movie.
     """
-    joined = ratings.join(dated_titles(titles), "movie_id")
+    joined = ratings.join(unsorted(dated_titles(titles), ["movie_id"]), "movie_id")
     return joined.select(*ratings.columns, "year_of_release", "title")
 
 

@@ -2,6 +2,7 @@
 
 from fractions import Fraction
 from functools import partial
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
@@ -15,8 +16,11 @@ from reeltally.learning.tastes import TasteModel
 from reeltally.operators import joins, overlap
 from reeltally.operators.vote_matrix import VoteMatrix
 from reeltally.operators.votes import rated_pairs, stored_stars
+from reeltally.plans import build
 from reeltally.reports.raters import rater_deviation
+from reeltally.session import session_settings
 from reeltally.storage.scratch import materialize
+from reeltally.storage.warehouse import Warehouse
 from tests.support import assert_same_rows, final_plan
 
 
@@ -126,3 +130,18 @@ def test_no_shuffle_carries_a_list_of_neighbors_with_each_vote(spark):
         routed = neighbors._best_within_tasks(matrix, nearest, 3)
         assert "Exchange" not in final_plan(routed).split("InMemoryTableScan")[0]
         assert_same_rows(routed.collect(), best.collect())
+
+
+def _assert_ratings_are_not_sorted(spark, store, job):
+    """`job(ratings, titles)` gives `store.replace` a join with a large catalog that has no sort."""
+    titles = spark.range(20_000).selectExpr("id movie_id", "1999d year_of_release", "'A' title")
+    replacing = patch.object(store, "replace", autospec=True, side_effect=store.replace)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), replacing as spy:
+        job(_ratings(spark, 3000, 300, 3), titles)
+        joined = spy.call_args_list[0].args[-1]
+        assert "Sort" not in final_plan(joined) and joined.count() == 3000
+
+
+def test_enriching_does_not_sort_a_hot_movie(spark):
+    job = partial(build.store_enriched, warehouse=Warehouse(spark))
+    _assert_ratings_are_not_sorted(spark, Warehouse, job)
