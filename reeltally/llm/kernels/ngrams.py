@@ -1,10 +1,14 @@
-"""N-grams as rows of word ids, packed for a shuffle, and their Kneser-Ney probabilities."""
+"""N-grams as rows of word ids, packed for a shuffle, and their Kneser-Ney probabilities.
+
+A word of the `vocabulary` has a short id. Any other word is rare, and its id is its negative hash.
+"""
 
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from reeltally.kernels.arrays import ranges, run_starts
 from reeltally.llm.kernels.words import mix, padded, runs, split_words, sums, text_slabs
@@ -13,9 +17,9 @@ Batches = Iterator[pa.RecordBatch]
 UNKNOWN, START, FIRST_WORD = 0, 1, 2
 # Log-probabilities are added as integers in this unit, so that their order never matters.
 NAT = 2**24
-SCORE_COLUMNS = ["doc_id", "words", "known_grams", "log_probability"]
-# A bigram's bit in the model's filter is (first id * PAIR_FACTOR + second id) % FILTER_BITS.
-PAIR_FACTOR, FILTER_BITS = 10_368_889, 16_777_213
+SCORE_COLUMNS = ["doc_id", "grams", "known_grams", "log_probability"]
+
+_SIGN_BIT = np.int64(-(2**63))
 
 
 def grams_of(
@@ -26,8 +30,9 @@ def grams_of(
     A word is unknown where it follows `max_run` copies of itself.
     """
     words = split_words(texts)
-    places = vocabulary.get_indexer(words.hashes.view(np.int64))
-    ids = np.where(places < 0, UNKNOWN, places + FIRST_WORD).astype(np.int32)
+    hashes = words.hashes.view(np.int64)
+    places = vocabulary.get_indexer(hashes)
+    ids = np.where(places < 0, hashes | _SIGN_BIT, places + FIRST_WORD)
     spread, starts = padded(ids, words.counts, order - 1, START)
     positions = ranges(starts, words.counts)
     if max_run:
@@ -36,11 +41,41 @@ def grams_of(
     return np.stack([spread[positions - back] for back in reversed(range(order))]), words.counts
 
 
-def list_grams(batches: Batches, vocabulary: np.ndarray, names: list[str]) -> Batches:
-    """Every n-gram of the texts as a row."""
+def list_grams(batches: Batches, vocabulary: np.ndarray, order: int, shards: int) -> Batches:
+    """Every n-gram of the texts, in a block for the shard of its last word but one."""
     index = pd.Index(vocabulary)
-    for slab in text_slabs(batches):
-        yield pa.record_batch(list(grams_of(slab["text"], index, len(names))[0]), names=names)
+    for slab in text_slabs(batches, size=2):
+        grams, _ = grams_of(slab["text"], index, order)
+        for shard, picked in _by_shard(grams[-2], shards):
+            yield pa.record_batch({"shard": [shard], **_packed(grams.take(picked, axis=1))})
+
+
+def count_shard(blocks: pa.Table, order: int, filter_bytes: int) -> pa.Table:
+    """One row with a shard's distinct n-grams and how often each was `seen`.
+
+    For the model as a whole it also has the `frequencies` of the counts 1 to 4 at each length from
+    2, the `count` of words that precede each `word`, and the shard's part of the `bigram_filter`.
+    """
+    grams = np.hstack([_unpacked(*block) for block in zip(blocks["size"], blocks["planes"])])
+    grams, seen = _counted(grams)
+    by_context = np.argsort(grams[-2], kind="stable")
+    grams, seen = grams.take(by_context, axis=1), seen[by_context]
+    levels = _levels(grams, seen)
+    frequencies = [np.bincount(np.minimum(counts, 5), minlength=5)[1:5] for _, counts in levels]
+    bigrams = levels[0][0]
+    (words,), predecessors = _counted(bigrams[1:])
+    bits = np.zeros(8 * filter_bytes, bool)
+    bits[_filter_bits(bigrams, filter_bytes)] = True
+    row = {
+        "shard": blocks["shard"][:1],
+        **_packed(grams),
+        "seen": [seen],
+        "frequencies": [np.concatenate(frequencies)],
+        "word": [words],
+        "count": [predecessors],
+        "bigram_filter": [np.packbits(bits, bitorder="little").tobytes()],
+    }
+    return pa.table(row)
 
 
 def deal_grams(
@@ -49,40 +84,45 @@ def deal_grams(
     unigrams: np.ndarray,
     bigram_filter: np.ndarray,
     order: int,
-    shards: int,
     max_run: int | None,
+    shards: range,
 ) -> Batches:
-    """Per slab and shard, a compressed block of the n-grams whose counts lie in that shard.
+    """Per slab and one of `shards`, a compressed block of the n-grams whose counts lie in that shard.
 
     That is the shard of the last word but one. After an unknown word no count applies, so those
-    n-grams, which are many, may go anywhere. Words that the filter proves irrelevant are blanked:
-    those before an unseen bigram, and a last one after it, whose unigram factor is `settled` here.
+    n-grams may go anywhere. Words that the filter proves irrelevant are blanked: those before an
+    unseen bigram, and a last one after it.
+
+    Each word's unigram factor is `settled` here, a rare word's as that of an unknown one. Its own
+    shard corrects that by the n-gram after it, so a text ends with one more that predicts `START`.
     """
-    index, codec = pd.Index(vocabulary), pa.Codec("zstd", 1)
-    may_occur, log_unigrams = np.unpackbits(bigram_filter).view(bool), _in_units(unigrams)
+    index, log_unigrams = pd.Index(vocabulary), _in_units(unigrams)
+    log_unigrams[START] = 0
+    is_wanted = np.isin(np.arange(len(bigram_filter)), shards)
     for slab in text_slabs(batches, size=2):
         grams, counts = grams_of(slab["text"], index, order, max_run)
-        owners = np.repeat(np.arange(len(counts), dtype=np.int32), counts)
-        is_seen = may_occur[(grams[:-1] * np.int64(PAIR_FACTOR) + grams[1:]) % FILTER_BITS]
-        grams[:-2] *= is_seen[:-1] | (grams[1:-1] == START)
-        settled = log_unigrams[grams[-1]] * ~is_seen[-1]
-        grams[-1] = np.where(is_seen[-1], grams[-1], START)
-        shard = np.where(grams[-2] != UNKNOWN, grams[-2], owners) % shards
-        shard = shard.astype(np.min_scalar_type(shards))
-        by_shard = np.argsort(shard, kind="stable")
-        for first, last in runs(shard[by_shard]):
-            picked = by_shard[first:last]
+        ends = np.cumsum(counts)[counts > 0]
+        closing = np.vstack([grams[1:, ends - 1], np.full(len(ends), START)])
+        grams = np.insert(grams, ends, closing, axis=1)
+        owners = np.repeat(np.arange(len(counts), dtype=np.int32), counts + (counts > 0))
+        doc_ids = slab["doc_id"].to_numpy()
+        homes = np.where(grams[-2] != UNKNOWN, grams[-2], doc_ids[owners]) % len(is_wanted)
+        wanted = np.flatnonzero(is_wanted[homes])
+        grams, owners, homes = grams.take(wanted, axis=1), owners[wanted], homes[wanted]
+        settled = log_unigrams[np.maximum(grams[-1], UNKNOWN)]
+        pairs = (grams[place : place + 2] for place in range(order - 1))
+        matters = np.stack([_may_occur(pair, bigram_filter) | (pair[1] == START) for pair in pairs])
+        grams[:-2] *= matters[:-1]
+        grams[-1] *= matters[-1]
+        for shard, picked in _by_shard(homes, len(bigram_filter)):
             firsts = run_starts(owners[picked])
-            # Low ids are frequent, so each byte of the ids compresses best on its own.
-            planes = grams.take(picked, axis=1).view(np.uint8).reshape(order, -1, 4).swapaxes(1, 2)
-            packed = [codec.compress(p.tobytes(), asbytes=True) for word in planes for p in word]
             yield pa.record_batch(
                 {
-                    "shard": [int(shard[picked[0]])],
-                    "doc_ids": [slab["doc_id"].to_numpy()[owners[picked[firsts]]]],
+                    "shard": [shard],
+                    "doc_ids": [doc_ids[owners[picked[firsts]]]],
                     "counts": [np.diff(firsts, append=len(picked)).astype(np.int32)],
                     "settled": [np.add.reduceat(settled[picked], firsts)],
-                    "planes": [packed],
+                    **_packed(grams.take(picked, axis=1)),
                 }
             )
 
@@ -91,46 +131,109 @@ def score_shard(
     blocks: pa.Table, counts: pa.Table, unigrams: np.ndarray, discounts: dict[int, list[float]]
 ) -> pa.Table:
     """Join blocks of n-grams with their shard's counts, and add up log-probabilities per text."""
-    order, codec = max(discounts), pa.Codec("zstd")
-    levels = [_Level(counts, length, order, discounts[length]) for length in range(2, order + 1)]
+    lowest, levels = _Unigrams(unigrams, counts), []
+    for size, planes, seen in zip(*counts.select(["size", "planes", "seen"]).drop_null().columns):
+        for grams, adjusted in _levels(_unpacked(size, planes), seen.values.to_numpy()):
+            levels.append(_Level(grams, adjusted, discounts[len(grams)], lowest))
     scored = {name: [np.zeros(0, np.int64)] for name in SCORE_COLUMNS}
-    columns = blocks.select(["doc_ids", "counts", "settled", "planes"]).columns
-    for doc_ids, sizes, settled, planes in zip(*columns):
-        sizes = sizes.values.to_numpy().astype(np.int64)
-        raw = [np.frombuffer(codec.decompress(p, sizes.sum()), np.uint8) for p in planes.as_py()]
-        grams = np.stack(raw, axis=1).view(np.int32).T
-        probability = np.where(grams[-1] == START, 1.0, unigrams[grams[-1]])
+    columns = blocks.select(["doc_ids", "counts", "settled", "size", "planes"]).columns
+    for doc_ids, sizes, settled, *packed in zip(*columns):
+        sizes, grams = sizes.values.to_numpy().astype(np.int64), _unpacked(*packed)
+        lift, is_known = np.ones(grams.shape[1]), np.zeros(grams.shape[1], np.int64)
         for level in levels:
-            is_known = level.interpolate(grams, probability)
+            is_known = level.interpolate(grams, lift)
+        units, rare = _in_units(lift) * (grams[-1] != START), np.flatnonzero(grams[-2] < 0)
+        units[rare] += _in_units(lowest.of(grams[-2, rare])) - _in_units(unigrams[UNKNOWN])
         scored["doc_id"].append(doc_ids.values.to_numpy())
-        scored["words"].append(sizes)
+        scored["grams"].append(sizes)
         scored["known_grams"].append(sums(is_known, sizes))
-        looked_up = sums(_in_units(probability), sizes)
-        scored["log_probability"].append(looked_up + settled.values.to_numpy())
+        scored["log_probability"].append(sums(units, sizes) + settled.values.to_numpy())
     return pa.table({name: np.concatenate(parts) for name, parts in scored.items()})
 
 
+class _Unigrams:
+    """The lowest order for the words of the vocabulary and for a shard's rare words."""
+
+    def __init__(self, common: np.ndarray, counts: pa.Table):
+        words, rare = (pc.list_flatten(counts[name]).to_numpy() for name in ("word", "probability"))
+        self.common, self.words = common, pd.Index(words)
+        self.rare = np.append(rare, common[UNKNOWN])
+
+    def of(self, ids: np.ndarray) -> np.ndarray:
+        probabilities, rare = self.common[np.maximum(ids, UNKNOWN)], np.flatnonzero(ids < 0)
+        probabilities[rare] = self.rare[self.words.get_indexer(ids[rare])]
+        return probabilities
+
+
 class _Level:
     """A shard's n-grams of one length: their discounted shares, and what their contexts pass on."""
 
-    def __init__(self, counts: pa.Table, length: int, order: int, discounts: list[float]):
-        own = counts.filter(counts["length"].to_numpy() == length)
-        grams = np.stack([own[f"w{i}"].to_numpy() for i in range(order - length, order)])
-        seen = own["count"].to_numpy()
+    def __init__(
+        self, grams: np.ndarray, seen: np.ndarray, discounts: list[float], lowest: _Unigrams
+    ):
         discount = np.array(discounts)[np.minimum(seen, 3) - 1]
         context, contexts = pd.factorize(_keys(grams[:-1]))
         totals = np.bincount(context, seen)
-        self.length, self.contexts, self.grams = length, pd.Index(contexts), pd.Index(_keys(grams))
+        self.length, self.contexts = len(grams), pd.Index(contexts)
+        self.grams = pd.Index(_keys(grams))
         self.backoffs = np.bincount(context, discount) / totals
-        self.shares = np.append((seen - discount) / totals[context], 0.0)
+        self.shares = np.append((seen - discount) / totals[context] / lowest.of(grams[-1]), 0.0)
 
-    def interpolate(self, grams: np.ndarray, probability: np.ndarray) -> np.ndarray:
-        """Raise each `probability` from the order below to this one; tell which n-grams occur."""
+    def interpolate(self, grams: np.ndarray, lift: np.ndarray) -> np.ndarray:
+        """Raise each `lift`, a probability over the unigram's, to this order; tell which occur."""
         context = self.contexts.get_indexer(_keys(grams[-self.length : -1]))
         known = np.flatnonzero(context >= 0)
         share = self.shares[self.grams.get_indexer(_keys(grams[-self.length :, known]))]
-        probability[known] = share + self.backoffs[context[known]] * probability[known]
-        return np.bincount(known[share > 0], minlength=len(probability))
+        lift[known] = share + self.backoffs[context[known]] * lift[known]
+        return np.bincount(known[share > 0], minlength=len(lift))
+
+
+def _levels(grams: np.ndarray, seen: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+    """N-grams and counts from length 2 up. A shorter one counts the different words before it."""
+    shorter = _levels(*_counted(grams[1:])) if len(grams) > 2 else []
+    return [*shorter, (grams, seen)]
+
+
+def _counted(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    keys = _keys(grams)
+    order = np.argsort(keys)
+    starts = run_starts(keys[order])
+    return grams.take(order[starts], axis=1), np.diff(starts, append=len(keys))
+
+
+def _by_shard(ids: np.ndarray, shards: int) -> Iterator[tuple[int, np.ndarray]]:
+    if not len(ids):
+        return
+    shard = (ids % shards).astype(np.min_scalar_type(shards))
+    order = np.argsort(shard, kind="stable")
+    for first, last in runs(shard[order]):
+        yield int(shard[order[first]]), order[first:last]
+
+
+def _filter_bits(bigrams: np.ndarray, filter_bytes: int) -> np.ndarray:
+    return _keys(bigrams) % (8 * filter_bytes)
+
+
+def _may_occur(bigrams: np.ndarray, bigram_filter: np.ndarray) -> np.ndarray:
+    shards, filter_bytes = bigram_filter.shape
+    bits = _filter_bits(bigrams, filter_bytes)
+    return (bigram_filter[bigrams[0] % shards, bits >> 3] >> (bits & 7) & 1).astype(bool)
+
+
+def _packed(grams: np.ndarray) -> dict[str, list]:
+    """Low ids are frequent, so each byte of them compresses best on its own. Rare ids come last."""
+    codec, short = pa.Codec("zstd", 1), (np.maximum(grams, -1) + 1).astype("<i4", order="C")
+    planes = short.view(np.uint8).reshape(len(grams), -1, 4).swapaxes(1, 2)
+    packed = [codec.compress(plane.tobytes(), asbytes=True) for word in planes for plane in word]
+    return {"size": [grams.shape[1]], "planes": [[*packed, grams[grams < 0].tobytes()]]}
+
+
+def _unpacked(size: pa.Scalar, planes: pa.Scalar) -> np.ndarray:
+    codec, (*packed, rare) = pa.Codec("zstd"), planes.as_py()
+    raw = [np.frombuffer(codec.decompress(plane, size.as_py()), np.uint8) for plane in packed]
+    grams = np.stack(raw, axis=1).view("<i4").T.astype(np.int64, order="C") - 1
+    grams[grams < 0] = np.frombuffer(rare, np.int64)
+    return grams
 
 
 def _in_units(probabilities: np.ndarray) -> np.ndarray:

@@ -111,3 +111,23 @@ def test_without_trusted_text_all_documents_with_words_stay(docs_of):
     docs = docs_of(numbered([text(1, 80), "!!! ###", ""]))
     found = by_id(kneser_ney.classify_quality(docs, docs.limit(0)))
     assert [found[key].kept for key in range(3)] == [True, True, False]
+
+
+def test_every_trusted_text_is_counted(docs_of):
+    # The one-word texts are made up for the test. One that is not counted scores like the last.
+    docs = docs_of(numbered([f"word{n}" for n in range(20_101)]))
+    found = by_id(kneser_ney.classify_quality(docs, docs.where("doc_id < 20100")))
+    untrusted = found.pop(20_100)
+    (perplexity,) = {row.perplexity for row in found.values()}
+    assert perplexity < untrusted.perplexity
+
+
+def test_words_without_a_short_id_keep_their_own_counts(docs_of, monkeypatch):
+    monkeypatch.setattr(kneser_ney, "SHORT_IDS", 20)
+    training = [text(seed, 150) for seed in range(100)]
+    scored = training[:5] + [text(-n, n * n) for n in range(1, 15)]
+    fitted, model = kneser_ney.KneserNey.fit(docs_of(numbered(training))), ModelByHand(training, 3)
+    found = by_id(fitted.perplexities(docs_of(numbered(scored))))
+    for key, one in enumerate(scored):
+        logs = [math.log(model.probability(gram)) for gram in grams_of(one, 3)]
+        assert found[key].perplexity == pytest.approx(math.exp(-sum(logs) / len(logs)), rel=1e-6)

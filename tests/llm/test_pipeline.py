@@ -51,7 +51,8 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
         kept = by_id(docs)
         removed.append(ids - kept.keys())
         ids = set(kept)
-    assert removed == [{300, 9000, 9001, 9002}, {301, 302}, {303}, set()]
+    wholly_unknown = {9006, -(2**63), 2**63 - 1}
+    assert removed == [{300, 9000, 9001, 9002} | wholly_unknown, {301, 302}, {303}, set()]
     assert kept[304].text == f"{text('secret', 100)} [REDACTED]"
     assert all(kept[row[0]][:4] == row for row in clean)
 
