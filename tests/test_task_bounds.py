@@ -1,5 +1,6 @@
 """What one task, one shuffle or the driver has to hold as the tables grow."""
 
+import tracemalloc
 from fractions import Fraction
 from functools import partial
 from unittest.mock import patch
@@ -13,12 +14,14 @@ from reeltally.audiences import accounts, neighbors
 from reeltally.kernels import overlaps as kernel
 from reeltally.learning import embeddings, forecasts, tuning
 from reeltally.learning.tastes import TasteModel
+from reeltally.maintenance.propagation import EditableDashboard
 from reeltally.operators import joins, overlap
 from reeltally.operators.vote_matrix import VoteMatrix
 from reeltally.operators.votes import rated_pairs, stored_stars
 from reeltally.plans import build
 from reeltally.reports.raters import rater_deviation
 from reeltally.session import session_settings
+from reeltally.storage.keyed_table import KeyedTable
 from reeltally.storage.scratch import materialize
 from reeltally.storage.warehouse import Warehouse
 from tests.support import assert_same_rows, final_plan
@@ -145,3 +148,12 @@ def _assert_ratings_are_not_sorted(spark, store, job):
 def test_enriching_does_not_sort_a_hot_movie(spark):
     job = partial(build.store_enriched, warehouse=Warehouse(spark))
     _assert_ratings_are_not_sorted(spark, Warehouse, job)
+
+
+def test_a_block_is_multiplied_in_few_bytes_per_pair():
+    block, product = _dealt_lists(blocks=100, members=2000)
+    tracemalloc.start()
+    kernel.multiply_block(block, product)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 20 * 2000 * (60 * 59 // 2)
