@@ -157,3 +157,7 @@ def test_a_block_is_multiplied_in_few_bytes_per_pair():
     _, peak = tracemalloc.get_traced_memory()
     tracemalloc.stop()
     assert peak < 20 * 2000 * (60 * 59 // 2)
+
+
+def test_building_the_editable_dashboard_does_not_sort_a_hot_movie(spark):
+    _assert_ratings_are_not_sorted(spark, KeyedTable, EditableDashboard(Warehouse(spark)).build)
