@@ -1,12 +1,65 @@
 """Long tables travel in parcels and are not sorted whole, and jobs give the same rows that way."""
 
+from functools import partial
+from unittest.mock import patch
+
+import numpy as np
+import pyarrow as pa
+import pytest
+
+from reeltally.kernels import parcels as kernel
 from reeltally.learning.tastes import Settings, TasteModel
+from reeltally.operators import parcels
+from reeltally.operators.votes import current_votes
 from reeltally.session import session_settings
+from reeltally.sources.tables import read_table
 from tests.support import assert_same_rows, final_plan
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
+@pytest.fixture
+def ratings(spark, awkward_dir):
+    return read_table(spark, awkward_dir, "ratings")
+
+
+@pytest.fixture
+def packing(spark, monkeypatch):
+    """Send even small tables in parcels, in many steps, and record the tables that go."""
+    monkeypatch.setattr(parcels, "MIN_ROWS", 0)
+    monkeypatch.setattr(parcels, "FEW_ROWS", 0)
+    monkeypatch.setattr(kernel, "SLAB_BYTES", 2000)
+    monkeypatch.setattr(kernel, "ROWS_PER_BATCH", 30)
+    with (
+        session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "50"}),
+        patch.object(parcels, "_packed", side_effect=parcels._packed) as spy,
+    ):
+        yield spy
+
+
+def _assert_same_in_parcels(job, packing, column: str):
+    """The job sends a table with `column` in parcels, and gives the rows of plain shuffles."""
+    with patch.object(parcels, "MAX_ROWS", 0):
+        expected = job().collect()
+    assert expected and not packing.called
+    assert_same_rows(job().collect(), expected)
+    assert any(column in call.args[0].columns for call in packing.call_args_list)
+
+
+def test_a_vote_takes_under_five_bytes_in_a_parcel():
+    chance, size = np.random.default_rng(1), 100_000
+    users, stars = chance.integers(0, 10**7, size), chance.integers(1, 6, size)
+    votes = pa.table({"movie_id": np.arange(size) // 100, "user_id": users, "rating": stars})
+    packed = kernel.packed(votes, users % 20)
+    assert packed.nbytes < 5 * size
+    unpacked = pa.Table.from_batches(kernel.unpack(packed.to_batches()))
+    assert unpacked == votes.take(np.argsort(users % 20, kind="stable"))
+
+
+def test_current_votes_are_chosen_from_parcels(ratings, packing):
+    _assert_same_in_parcels(partial(current_votes, ratings), packing, "winner")
+
+
 def test_predicting_does_not_sort_pairs_with_their_vectors(spark):
     vectors = spark.range(20_000).selectExpr("id", "array(0.25d, 0.5d) AS small")
     sides = vectors.toDF("user_id", "small"), vectors.toDF("movie_id", "small")
