@@ -9,7 +9,7 @@ import pytest
 
 from reeltally.kernels import parcels as kernel
 from reeltally.learning.tastes import Settings, TasteModel
-from reeltally.operators import parcels
+from reeltally.operators import overlap, parcels
 from reeltally.operators.votes import current_votes
 from reeltally.session import session_settings
 from reeltally.sources.tables import read_table
@@ -69,3 +69,13 @@ def test_predicting_does_not_sort_pairs_with_their_vectors(spark):
         predicted = model.predict(pairs)
         assert "Sort" not in final_plan(predicted)
     assert_same_rows(predicted.collect(), [(1, 1, 3.75), (1, -1, 3.25), (-1, -1, 3.0)])
+
+
+def test_short_lists_do_not_crowd_a_block_with_their_own_entries(spark):
+    rows = spark.range(4000).selectExpr("id % 400 AS item", "id div 2 AS member")
+    with patch.object(overlap, "_multiply", side_effect=overlap._multiply) as spy:
+        found = overlap.overlaps(rows, "item", "member", 3, products_per_block=1000)
+    blocks = spy.call_args.args[-1]
+    assert 2000 / blocks < 100
+    expected = [(item, item + 1, 10, 10, 10) for item in range(0, 400, 2)]
+    assert_same_rows(found.collect(), expected)
