@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from reeltally.functions.dates import day_of
 from reeltally.functions.numbers import or_zero
 from reeltally.operators.joins import in_small_tasks
+from reeltally.operators.parcels import merge_repeats
 from reeltally.operators.votes import valid_votes
 from reeltally.storage.scratch import materialize
 
@@ -87,10 +88,10 @@ def _snapshots(
     for days in (horizon, *spans):
         measures += [votes_aged(0, days - 1), F.count_if(age.between(0, days - 1))]
     size, by_day = ratings.count(), [key, "day"]
-    dated = in_small_tasks(votes.select(key, day_of().alias("day")), by_day, size)
+    daily = merge_repeats(votes.select(key, day_of().alias("day")), by_day, size)
     # Counting by day first leaves even a hot key with few rows.
     return (
-        in_small_tasks(dated.groupBy(*by_day).count(), [key], size)
+        in_small_tasks(daily, [key], size)
         .withColumn("horizons_ago", F.explode(F.sequence(F.lit(1), F.lit(cutoffs))))
         .withColumn("age", F.date_diff(F.lit(last_day), "day") - F.col("horizons_ago") * horizon)
         .where(age >= -horizon)

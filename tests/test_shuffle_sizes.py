@@ -8,6 +8,7 @@ import pyarrow as pa
 import pytest
 
 from reeltally.kernels import parcels as kernel
+from reeltally.learning import forecasts
 from reeltally.learning.tastes import Settings, TasteModel
 from reeltally.operators import overlap, parcels
 from reeltally.operators.votes import current_votes
@@ -79,3 +80,8 @@ def test_short_lists_do_not_crowd_a_block_with_their_own_entries(spark):
     assert 2000 / blocks < 100
     expected = [(item, item + 1, 10, 10, 10) for item in range(0, 400, 2)]
     assert_same_rows(found.collect(), expected)
+
+
+def test_daily_votes_are_counted_from_parcels(ratings, packing):
+    histories = partial(forecasts._snapshots, ratings, "movie_id", 28, cutoffs=4, spans=[7])
+    _assert_same_in_parcels(histories, packing, "day")
