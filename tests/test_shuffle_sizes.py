@@ -7,6 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from reeltally.audiences import neighbors
 from reeltally.kernels import parcels as kernel
 from reeltally.learning import forecasts
 from reeltally.learning.tastes import Settings, TasteModel
@@ -85,3 +86,7 @@ def test_short_lists_do_not_crowd_a_block_with_their_own_entries(spark):
 def test_daily_votes_are_counted_from_parcels(ratings, packing):
     histories = partial(forecasts._snapshots, ratings, "movie_id", 28, cutoffs=4, spans=[7])
     _assert_same_in_parcels(histories, packing, "day")
+
+
+def test_the_seeds_of_recommendations_are_merged_from_parcels(ratings, packing):
+    _assert_same_in_parcels(partial(neighbors.neighbor_recommendations, ratings), packing, "weight")
