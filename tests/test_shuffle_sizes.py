@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from reeltally.audiences import neighbors
+from reeltally.audiences import movies, neighbors
 from reeltally.kernels import parcels as kernel
 from reeltally.learning import forecasts
 from reeltally.learning.tastes import Settings, TasteModel
@@ -90,3 +90,8 @@ def test_daily_votes_are_counted_from_parcels(ratings, packing):
 
 def test_the_seeds_of_recommendations_are_merged_from_parcels(ratings, packing):
     _assert_same_in_parcels(partial(neighbors.neighbor_recommendations, ratings), packing, "weight")
+
+
+def test_audiences_are_paired_from_parcels(ratings, packing, monkeypatch):
+    monkeypatch.setattr(movies, "overlaps", partial(overlap.overlaps, products_per_block=500))
+    _assert_same_in_parcels(partial(movies.movie_families, ratings), packing, "piece")
