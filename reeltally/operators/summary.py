@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from reeltally.functions.dates import decade_of, has_known_year
 from reeltally.functions.numbers import exact_sum, rounded_mean
-from reeltally.operators.joins import splittable, unsorted
+from reeltally.operators.joins import splittable
+from reeltally.operators.parcels import attach
 
 TITLE_KEY = ["title", "year_of_release"]
 TOTALS = ["votes_number", "rating_total"]
@@ -34,10 +35,9 @@ def enrich(ratings: DataFrame, titles: DataFrame) -> DataFrame:
     """Every rating with the year and title of each dated catalog row of its movie.
 
     The catalog grows with the data, so there is no broadcast hint: Spark broadcasts a small one.
-    A larger one is hashed in parts, so that no task has to sort the ratings of a hot movie.
+    A larger one is joined in parts, so that no task has to hold the ratings of a hot movie.
     """
-    joined = ratings.join(unsorted(dated_titles(titles), ["movie_id"]), "movie_id")
-    return joined.select(*ratings.columns, "year_of_release", "title")
+    return attach(ratings, dated_titles(titles), "movie_id")
 
 
 def vote_totals() -> list[Column]:

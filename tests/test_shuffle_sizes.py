@@ -12,6 +12,7 @@ from reeltally.kernels import parcels as kernel
 from reeltally.learning import forecasts
 from reeltally.learning.tastes import Settings, TasteModel
 from reeltally.operators import overlap, parcels
+from reeltally.operators.summary import enrich
 from reeltally.operators.votes import current_votes
 from reeltally.session import session_settings
 from reeltally.sources.tables import read_table
@@ -95,3 +96,8 @@ def test_the_seeds_of_recommendations_are_merged_from_parcels(ratings, packing):
 def test_audiences_are_paired_from_parcels(ratings, packing, monkeypatch):
     monkeypatch.setattr(movies, "overlaps", partial(overlap.overlaps, products_per_block=500))
     _assert_same_in_parcels(partial(movies.movie_families, ratings), packing, "piece")
+
+
+def test_ratings_meet_their_titles_in_parcels(spark, awkward_dir, ratings, packing):
+    titles = read_table(spark, awkward_dir, "titles")
+    _assert_same_in_parcels(partial(enrich, ratings, titles.union(titles)), packing, "title")
