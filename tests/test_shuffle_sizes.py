@@ -6,16 +6,19 @@ from unittest.mock import patch
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from reeltally.audiences import movies, neighbors
 from reeltally.kernels import parcels as kernel
 from reeltally.learning import forecasts
 from reeltally.learning.tastes import Settings, TasteModel
+from reeltally.maintenance.propagation import EditableDashboard
 from reeltally.operators import overlap, parcels
 from reeltally.operators.summary import enrich
 from reeltally.operators.votes import current_votes
 from reeltally.session import session_settings
 from reeltally.sources.tables import read_table
+from reeltally.storage.warehouse import Warehouse
 from tests.support import assert_same_rows, final_plan
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -101,3 +104,22 @@ def test_audiences_are_paired_from_parcels(ratings, packing, monkeypatch):
 def test_ratings_meet_their_titles_in_parcels(spark, awkward_dir, ratings, packing):
     titles = read_table(spark, awkward_dir, "titles")
     _assert_same_in_parcels(partial(enrich, ratings, titles.union(titles)), packing, "title")
+
+
+def test_edits_of_the_catalog_do_not_sort_a_hot_movie(spark):
+    titles = spark.range(20_000).selectExpr("id movie_id", "1999d year_of_release", "'A' title")
+    now = "timestamp_ntz '2024-01-01'"
+    ratings = spark.range(45_000).selectExpr(
+        "id % 3 movie_id", "id user_id", "3L rating", f"{now} rating_date"
+    )
+    changes = titles.where("movie_id > 0").withColumn("title", F.lit("B"))
+    changes = changes.selectExpr(
+        "*", "movie_id change_id", f"{now} changed_at", "movie_id = 2 removed"
+    )
+    dashboard = EditableDashboard(Warehouse(spark))
+    with session_settings(spark, NO_BROADCAST):
+        dashboard.build(ratings, titles)
+        dashboard.apply(changes, ratings)
+        found = dashboard.combined().groupBy("movie_id", "title").count()
+        assert "Sort" not in final_plan(found)
+    assert_same_rows(found.collect(), [(0, "A", 15_000), (1, "B", 15_000)])
