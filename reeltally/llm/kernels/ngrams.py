@@ -11,6 +11,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from reeltally.kernels.arrays import ranges, run_starts
+from reeltally.kernels.parcels import packed as in_parcels
 from reeltally.llm.kernels.words import mix, padded, runs, split_words, sums, text_slabs
 
 Batches = Iterator[pa.RecordBatch]
@@ -151,6 +152,11 @@ def score_shard(
     return pa.table({name: np.concatenate(parts) for name, parts in scored.items()})
 
 
+def by_document(scores: pa.Table, tasks: int) -> pa.Table:
+    """A shard's `scores` as one parcel for each of the `tasks` that share the documents."""
+    return in_parcels(scores, mix(scores["doc_id"].to_numpy().astype(np.uint64)) % np.uint64(tasks))
+
+
 class _Unigrams:
     """The lowest order for the words of the vocabulary and for a shard's rare words."""
 

@@ -3,6 +3,7 @@ import random
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import PandasCogroupedOps
 
 from reeltally.llm import kneser_ney, queries
 from tests.llm import made_up
@@ -131,3 +132,18 @@ def test_words_without_a_short_id_keep_their_own_counts(docs_of, monkeypatch):
     for key, one in enumerate(scored):
         logs = [math.log(model.probability(gram)) for gram in grams_of(one, 3)]
         assert found[key].perplexity == pytest.approx(math.exp(-sum(logs) / len(logs)), rel=1e-6)
+
+
+def test_a_shard_does_not_answer_with_a_row_per_document(spark, docs_of, monkeypatch):
+    docs = docs_of(numbered([text(seed, 150) for seed in range(200)]))
+    model, answers = kneser_ney.KneserNey.fit(docs), []
+    apply = PandasCogroupedOps.applyInArrow
+
+    def counted(*arguments):
+        rows = apply(*arguments)
+        answers.append(rows.count())
+        return rows
+
+    monkeypatch.setattr(PandasCogroupedOps, "applyInArrow", counted)
+    assert [row.n_words for row in model.perplexities(docs).collect()] == [150] * 200
+    assert 0 < sum(answers) <= kneser_ney.MIN_SHARDS * spark.sparkContext.defaultParallelism
