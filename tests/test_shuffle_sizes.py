@@ -1,5 +1,6 @@
 """Long tables travel in parcels and are not sorted whole, and jobs give the same rows that way."""
 
+from datetime import datetime
 from functools import partial
 from unittest.mock import patch
 
@@ -8,6 +9,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from reeltally import schemas
 from reeltally.audiences import movies, neighbors
 from reeltally.kernels import parcels as kernel
 from reeltally.learning import forecasts
@@ -18,6 +20,8 @@ from reeltally.operators.summary import enrich
 from reeltally.operators.votes import current_votes
 from reeltally.session import session_settings
 from reeltally.sources.tables import read_table
+from reeltally.storage.day_table import DAY, DayTable
+from reeltally.storage.files import Files
 from reeltally.storage.warehouse import Warehouse
 from tests.support import assert_same_rows, final_plan
 
@@ -92,6 +96,18 @@ def test_daily_votes_are_counted_from_parcels(ratings, packing):
     _assert_same_in_parcels(histories, packing, "day")
 
 
+def test_days_are_clustered_from_parcels_and_a_large_one_is_split(spark, ratings, packing):
+    busy = datetime(2030, 1, 1)
+    burst = ratings.withColumn("rating_date", F.lit(str(busy)).cast("timestamp_ntz"))
+    table = DayTable(spark, Warehouse(spark).path("days"), schemas.SHARD)
+    clustered = partial(table.clustered, ratings.union(burst))
+    _assert_same_in_parcels(clustered, packing, DAY)
+    rows = clustered().select(DAY, "movie_id", F.spark_partition_id().alias("task")).toPandas()
+    tasks = rows.groupby(DAY).task.nunique()
+    assert tasks.pop(busy.date()) > 1 and set(tasks) == {1}
+    assert rows.dropna().groupby([DAY, "task"]).movie_id.is_monotonic_increasing.all()
+
+
 def test_the_seeds_of_recommendations_are_merged_from_parcels(ratings, packing):
     _assert_same_in_parcels(partial(neighbors.neighbor_recommendations, ratings), packing, "weight")
 
@@ -123,3 +139,15 @@ def test_edits_of_the_catalog_do_not_sort_a_hot_movie(spark):
         found = dashboard.combined().groupBy("movie_id", "title").count()
         assert "Sort" not in final_plan(found)
     assert_same_rows(found.collect(), [(0, "A", 15_000), (1, "B", 15_000)])
+
+
+def test_a_stored_rating_takes_under_six_bytes(spark):
+    ratings = spark.range(0, 100_000, 1, 1).selectExpr(
+        "id div 100 AS movie_id",
+        "pmod(xxhash64(id), 10000000) AS user_id",
+        "1L + pmod(hash(id), 5) AS rating",
+        "timestamp_ntz '2024-01-01' AS rating_date",
+    )
+    warehouse = Warehouse(spark)
+    assert ratings.exceptAll(warehouse.replace("ratings", ratings)).isEmpty()
+    assert Files(spark).size(warehouse.path("ratings")) < 6 * 100_000
