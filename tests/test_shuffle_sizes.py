@@ -14,6 +14,7 @@ from reeltally.audiences import movies, neighbors
 from reeltally.kernels import parcels as kernel
 from reeltally.learning import forecasts
 from reeltally.learning.tastes import Settings, TasteModel
+from reeltally.maintenance import plain_sql, queries
 from reeltally.maintenance.propagation import EditableDashboard
 from reeltally.operators import overlap, parcels
 from reeltally.operators.summary import enrich
@@ -23,7 +24,7 @@ from reeltally.sources.tables import read_table
 from reeltally.storage.day_table import DAY, DayTable
 from reeltally.storage.files import Files
 from reeltally.storage.warehouse import Warehouse
-from tests.support import assert_same_rows, final_plan
+from tests.support import assert_matches_sql, assert_same_rows, final_plan
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -122,6 +123,13 @@ def test_ratings_meet_their_titles_in_parcels(spark, awkward_dir, ratings, packi
     _assert_same_in_parcels(partial(enrich, ratings, titles.union(titles)), packing, "title")
 
 
+def test_erasing_rewrites_and_counts_days_from_parcels(spark, awkward_dir, packing):
+    assert_matches_sql(queries.erase_users(spark, awkward_dir), plain_sql.ERASE_USERS, awkward_dir)
+    tables = [call.args[0] for call in packing.call_args_list]
+    assert [DAY, "user_id", "count"] in [rows.columns for rows in tables]
+    assert sum("versions" in rows.columns for rows in tables) == 2
+
+
 def test_edits_of_the_catalog_do_not_sort_a_hot_movie(spark):
     titles = spark.range(20_000).selectExpr("id movie_id", "1999d year_of_release", "'A' title")
     now = "timestamp_ntz '2024-01-01'"
